@@ -1,0 +1,16 @@
+"""The reports that jobs leave behind. Each run publishes a new version and earlier ones stay."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.sources.folders import current_version, publish_version
+
+
+def publish_report(rows: DataFrame, location: str) -> DataFrame:
+    """Write ``rows`` as the current report at ``location`` and return them as stored."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(publish_version(spark, location, rows.write.parquet))
+
+
+def read_report(spark: SparkSession, location: str) -> DataFrame:
+    """The report that was published last."""
+    return spark.read.parquet(current_version(spark, location, "report"))
