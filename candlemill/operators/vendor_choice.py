@@ -18,15 +18,14 @@ def choose_vendor(symbols: DataFrame) -> DataFrame:
 def newest_responses(chosen: DataFrame, payloads: DataFrame, interval: Fetch) -> DataFrame:
     """The parsed newest response of each symbol that uses the JSON vendor."""
     offered = payloads.where(F.col("bar_interval") == interval.label)
-    newest = latest_per_key(offered, ["symbol"], ["fetched_at", "payload_id"])
-    return parse_payloads(newest.join(chosen.where("source = 'json'"), "symbol", "left_semi"))
+    newest = offered.groupBy("symbol").agg(F.expr("max(struct(fetched_at, payload_id)).payload_id AS payload_id"))
+    wanted = newest.join(chosen.where("source = 'json'"), "symbol", "left_semi")
+    return parse_payloads(offered.join(wanted, "payload_id", "left_semi"))
 
 
-def chosen_bars(
-    chosen: DataFrame, landed: DataFrame, responses: DataFrame, interval: Fetch
-) -> DataFrame:
+def chosen_bars(chosen: DataFrame, landed: DataFrame, responses: DataFrame, interval: Fetch) -> DataFrame:
     """The bars of each symbol's newest fetch. Nothing stands in for a fetch that is empty or rejected."""
-    frames = newest_run_bars(landed.join(chosen.where("source = 'frame'"), "symbol", "left_semi"), interval)
+    frames = newest_run_bars(landed, interval, chosen.where("source = 'frame'"))
     return frames.selectExpr("symbol", "ts", "'frame' AS source", *OHLCV).unionByName(
         payload_bars(responses).selectExpr("symbol", "ts", "'json' AS source", *OHLCV)
     )
@@ -45,3 +44,11 @@ def symbols_without_bars(
         .join(reasons, ["symbol", "source"], "left")
         .fillna({"reason": "not_fetched"})
     )
+
+
+def name_fetch_errors(without_bars: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Give the ``error`` of a live fetch that failed as its symbol's reason."""
+    errors = fetched.where("error IS NOT NULL").selectExpr("symbol", "concat('fetch_failed: ', error) AS failure")
+    return without_bars.join(errors, "symbol", "left").selectExpr(
+        "symbol", "source", "coalesce(failure, reason) AS reason"
+    )

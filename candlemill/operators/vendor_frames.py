@@ -69,10 +69,12 @@ def history_bars(landed: DataFrame) -> DataFrame:
     return add_indicators(_last_landed(rows), RUN_KEY, split)
 
 
-def newest_run_bars(landed: DataFrame, fetch: Fetch) -> DataFrame:
-    """Each symbol's bars from its newest run of one kind. Older runs never fill its gaps."""
+def newest_run_bars(landed: DataFrame, fetch: Fetch, symbols: DataFrame | None = None) -> DataFrame:
+    """The bars of each symbol's newest run of one kind, for ``symbols`` or all. Older runs never fill gaps."""
     runs = landed.where(F.col("bar_interval") == fetch.vendor_code)
     newest = runs.groupBy("symbol").agg(F.max("run_at").alias("run_at"))
+    if symbols is not None:
+        newest = newest.join(symbols, "symbol", "left_semi")
     rows = _within_lookback(runs, [fetch]).join(newest, ["symbol", "run_at"], "left_semi")
     return _last_landed(rows).select("symbol", "ts", *OHLCV)
 

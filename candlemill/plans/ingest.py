@@ -12,7 +12,7 @@ from candlemill.functions.times import time_literal
 from candlemill.operators import vendor_choice
 from candlemill.operators.coverage import stored_rows
 from candlemill.operators.merge import BAR_VERSION, FINAL_SEQ
-from candlemill.operators.vendor_frames import history_bars, run_source
+from candlemill.operators.vendor_frames import history_bars, ingest_requests, run_source
 from candlemill.operators.vendor_payloads import RESPONSE_COLUMNS, parse_payloads, payload_bars, payload_rejects
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import materialize, run_together
@@ -51,7 +51,7 @@ def crawl_to_lake(symbols: DataFrame, landed: DataFrame, lake: str, manifest: St
 
 def scheduled_ingest(
     symbols: DataFrame,
-    landed: DataFrame,
+    landed: DataFrame | FrameFetcher,
     loaded_at: datetime,
     lake: str,
     manifest: StoredTable,
@@ -60,9 +60,12 @@ def scheduled_ingest(
 ) -> DataFrame:
     """The hourly job: land the snapshots, then upsert what they hold, prices and indicators alike.
 
-    The newest run wins each bar in whatever order runs are loaded. Returns the rows now stored per loaded
-    series, which are also published at ``report``.
+    ``landed`` holds the vendor's runs, or is a function that fetches a new one at ``loaded_at``. The newest
+    run wins each bar in whatever order runs are loaded. Returns the rows now stored per loaded series, which
+    are also published at ``report``.
     """
+    if callable(landed):
+        landed = fetch_frames(ingest_requests(symbols, loaded_at), landed, loaded_at)
     written = _land(symbols, landed, lake)
     updates = read_snapshots(written).withColumns(
         {"source": run_source(), "source_seq": F.lit(FINAL_SEQ), "created_at": time_literal(loaded_at)}
@@ -86,15 +89,20 @@ def multi_symbol_ingest(
     ``run_at``. The symbols without bars are published at ``report``.
     """
     chosen = vendor_choice.choose_vendor(symbols)
+    live = []
     if callable(frames):
         settings = {"vendor_code": F.lit(interval.vendor_code), "lookback": F.lit(interval.lookback)}
         frames = fetch_frames(chosen.where("source = 'frame'").withColumns(settings), frames, run_at)
+        live.append(frames)
     if callable(payloads):
         requests = chosen.where("source = 'json'").withColumn("bar_interval", F.lit(interval.label))
         payloads = fetch_payloads(requests, payloads, run_at, pace)
+        live.append(payloads)
     responses = materialize(vendor_choice.newest_responses(chosen, payloads, interval))
     bars = materialize(vendor_choice.chosen_bars(chosen, frames, responses, interval))
     without_bars = vendor_choice.symbols_without_bars(chosen, frames, responses, bars, interval)
+    for fetched in live:
+        without_bars = vendor_choice.name_fetch_errors(without_bars, fetched)
     return FetchedBars(bars, publish_report(without_bars, report))
 
 

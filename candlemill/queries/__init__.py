@@ -4,3 +4,22 @@ Every function takes ``(spark, data_dir)`` and returns a DataFrame. The input is
 writes starts from a copy in a fresh workspace under ``spark.checkpoint.dir``. The ``*_sql`` modules state the
 same results in DuckDB SQL, as an independent check.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("vendors", "lake", "bars", "serving", "analyses", "assistant", "vectors", "models", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,6 +10,7 @@ from candlemill.queries.settings import LOADED_AT, scratch_warehouse, stored_bar
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
 from candlemill.streaming import bar_feeds, exchanges, scoring, trade_bars
+from candlemill.streaming.triggers import await_all
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.table(layouts.LATE_TICKS),
         warehouse.checkpoint("closed_bars"),
     )
-    for query in running:
-        query.awaitTermination()
+    await_all(running)
     return trade_bars.read_closed_bars(spark, warehouse.closed_bars)
 
 

@@ -1,5 +1,6 @@
 """Markers and versioned outputs on any file system that Spark can write to."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,11 @@ from pyspark.sql import SparkSession
 _PUBLISHED = "_PUBLISHED"
 
 
+def escape_pattern(path: str) -> str:
+    """``path`` as a literal part of a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A few small operations on the names inside one folder. Nothing here deletes."""
 
@@ -26,7 +32,7 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._child(pattern)) or []
+        found = self._files.globStatus(self._path_class(f"{escape_pattern(self._root.toString())}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def mark(self, name: str) -> None:

@@ -1,10 +1,9 @@
 """Reading the input tables from a folder that holds one ``<name>.parquet`` file or folder for each."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_TABLES
+from candlemill.sources.folders import escape_pattern
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,5 +24,4 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder. A pattern may match a single file too.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{escape_pattern(data_dir)}/{{{name}.parquet}}")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from candlemill.schemas import INPUT_TABLES
+from candlemill.sources.folders import Folder
 from candlemill.sources.inputs import read_table
 from candlemill.sources.stored_table import Layout, StoredTable
 
@@ -29,8 +30,9 @@ class Warehouse:
 
     def table(self, layout: Layout) -> StoredTable:
         """The table of a layout."""
+        offered = self.initial_dir is not None and layout.name in INPUT_TABLES
         initial = None
-        if self.initial_dir is not None and layout.name in INPUT_TABLES:
+        if offered and Folder(self.spark, self.initial_dir).has(f"{layout.name}.parquet"):
             initial = read_table(self.spark, self.initial_dir, layout.name)
         return StoredTable(self.spark, f"{self.root}/tables/{layout.name}", layout, initial)
 

@@ -1,13 +1,11 @@
 """Starting streams the same way everywhere."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-HOURLY = "1 hour"
-
 # Gives the time at which a batch is loaded.
 Clock = Callable[[], datetime]
 
@@ -18,7 +16,7 @@ def utc_now() -> datetime:
 
 
 def resumable(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs a batch at ``every`` interval, or without one, until it has caught up."""
+    """A writer that runs a batch at ``every`` interval, such as ``1 hour``, or else until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
@@ -32,3 +30,14 @@ def for_each_batch(
         handle(batch)
 
     return resumable(stream, checkpoint, every).foreachBatch(on_batch).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams of a job have ended. If one fails, the others are stopped."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -9,11 +10,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from candlemill.operators.watch_list import WatchList
 from candlemill.schemas import INPUT_TABLES
 
 at = datetime.fromisoformat
 
+CREATED_AT = at("2020-01-01")
+LOADED_AT = at("2025-03-15")
+
 
 def arrow_rows(name, rows):
     """Dicts as an Arrow table with the schema of an input table; columns left out are null."""
@@ -25,12 +31,94 @@ def table(spark, name, rows):
     return spark.createDataFrame(arrow_rows(name, rows), INPUT_TABLES[name])
 
 
+def frame(spark, ddl, rows):
+    """Tuples as a DataFrame."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def lake_rows(bucket, contents):
+    """Rows of ``lake_objects`` from a mapping of keys to content."""
+    return [
+        {"bucket": bucket, "object_key": key, "content": text, "size_bytes": len(text), "last_modified": LOADED_AT}
+        for key, text in contents.items()
+    ]
+
+
+def landed_row(row_id, ts, close=1.0, symbol="A", code="1d", run_at="2025-03-14 21:00"):
+    """A row of ``vendor_bars``."""
+    return {
+        "row_id": row_id,
+        "symbol": symbol,
+        "bar_interval": code,
+        "run_at": at(run_at),
+        "bar_date": ts and at(ts),
+        "close": close,
+    }
+
+
+def payload_row(payload_id, body, symbol="A", interval="60min", fetched_at="2025-03-14"):
+    """A row of ``vendor_payloads``; a ``body`` that is not text is written as JSON."""
+    return {
+        "payload_id": payload_id,
+        "symbol": symbol,
+        "bar_interval": interval,
+        "fetched_at": at(fetched_at),
+        "payload": body if body is None or isinstance(body, str) else json.dumps(body),
+    }
+
+
+def question_row(question_id, question="?", answer="ok", chat_id="chat", asked_at="2025-03-14 12:00", **more):
+    """A row of ``chat_questions`` whose recorded reply holds ``answer``."""
+    return {
+        "question_id": question_id,
+        "chat_id": chat_id,
+        "question": question,
+        "asked_at": at(asked_at),
+        "reply_status": 200,
+        "reply_body": json.dumps({"candidates": [{"content": {"parts": [{"text": answer}]}}]}),
+        **more,
+    }
+
+
+def watch_list(spark, *symbols, **options):
+    """A watch list of ``symbols`` in that order, beside a tracked symbol that is not watched."""
+    rows = [{"symbol": symbol, "watch_rank": rank} for rank, symbol in enumerate(symbols)]
+    return WatchList(table(spark, "tracked_symbols", [{"symbol": "UNWATCHED"}, *reversed(rows)]), **options)
+
+
+def data_files(folder):
+    """The data files under a folder, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def values(rows: DataFrame, *columns):
     """The rows as tuples in a stable order; plain values if there is one column."""
     found = _ordered(_tuples((rows.select(*columns) if columns else rows).toArrow()))
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def as_if_large(spark):
+    """Keep small shuffle partitions apart and rule out automatic broadcasts, as large data would."""
+    return session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, before it adapts at run time."""
     return rows._jdf.queryExecution().executedPlan().toString()
