@@ -140,7 +140,8 @@ def _predict(run: Run) -> DataFrame:
     """score every legacy bar with the saved close model"""
     model = load_model(run.spark, run.warehouse.model("close"))
     scored = close_model.predict_close(run.table(layouts.LEGACY_BARS).read(), model)
-    return publish_report(scored.select("symbol", "ts", "close", "predicted_close"), run.warehouse.report("predictions"))
+    predictions = scored.select("symbol", "ts", "close", "predicted_close")
+    return publish_report(predictions, run.warehouse.report("predictions"))
 
 
 def _sql(run: Run) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlemill import schemas
+from candlemill.functions.arrays import using
 from candlemill.functions.times import parse_timestamp
 
 # Declares a member that is kept as JSON text, whatever it holds.
@@ -25,7 +26,7 @@ def parse_document(text: Column) -> Column:
     def unseal(values: Column) -> Column:
         return F.when(F.get(values, 1).try_cast("bigint") == seal, F.get(values, 0))
 
-    return F.get(F.transform(F.array(F.try_parse_json(sealed).try_cast("array<variant>")), unseal), 0)
+    return using(F.try_parse_json(sealed).try_cast("array<variant>"), unseal)
 
 
 def object_members(text: Column) -> Column:

@@ -77,6 +77,17 @@ def hourly_lookback(lookback: str) -> str:
     return FETCHES["hourly"].lookback if lookback in TOO_LONG_FOR_HOURLY else lookback
 
 
+def history_fetch(timeframe: str, lookback: str) -> Fetch:
+    """A fetch of any look-back. A ``timeframe`` that is no known label is passed on as the vendor's code."""
+    code = FETCHES[timeframe].vendor_code if timeframe in FETCHES else timeframe
+    return Fetch(timeframe, code, hourly_lookback(lookback) if code == FETCHES["hourly"].vendor_code else lookback)
+
+
+def intraday_fetch(interval: str) -> Fetch:
+    """The fetch of an intraday interval; an unknown one is fetched as ``60min``."""
+    return next((fetch for fetch in INTRADAY_FETCHES if fetch.label == interval), FETCHES["60min"])
+
+
 def lookback_start(lookback: str, as_of: Column) -> Column:
     """``as_of`` minus a number of days (``60d``), calendar months (``3mo``) or calendar years (``5y``)."""
     parts = re.fullmatch(r"(\d+)(d|mo|y)", lookback)

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.arrays import text_array
 from candlemill.operators.columns import evaluate_once
 from candlemill.operators.ranking import rank_newest_first, top_rows
 from candlemill.operators.series import measure_series
-from candlemill.operators.skew import broadcast_if_small
+from candlemill.operators.skew import Lookup, broadcast_if_small
 from candlemill.session import materialize
 
 
@@ -22,7 +23,7 @@ def search_analyses(analyses: DataFrame, phrases: Sequence[str], columns: Sequen
 
     Phrases are literal and ignore case. The empty phrase finds nothing. The text is scanned only once.
     """
-    wanted = F.lit([phrase for phrase in dict.fromkeys(phrases) if phrase]).cast("array<string>")
+    wanted = text_array(phrase for phrase in dict.fromkeys(phrases) if phrase)
     found = F.filter(wanted, lambda phrase: F.contains("_lowered", F.lower(phrase)))
     lowered = evaluate_once(analyses, _lowered=F.lower("content"))
     hits = materialize(lowered.select(F.explode(found).alias("phrase"), *columns))
@@ -34,7 +35,7 @@ def analyses_by_symbol(analyses: DataFrame, symbols: DataFrame) -> DataFrame:
     """The analyses tagged with each of ``symbols``, with ``rank`` from 1 at the symbol's newest."""
     tags = analyses.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("symbols")))).drop("symbols")
     return rank_newest_first(
-        tags.join(symbols.select("symbol"), "symbol", "left_semi"),
+        Lookup(symbols.select("symbol"), ["symbol"]).join(tags, "left_semi", ["id"]),
         ["symbol"],
         time="created_at",
         ties=[F.desc("id")],

@@ -19,10 +19,10 @@ def bars_without_vectors(bars: DataFrame, store: DataFrame) -> DataFrame:
     """The bars that have no vector yet, with their features.
 
     ``action`` is ``inserted`` if the store has no row for the bar and ``filled`` if its row lacks the vector.
-    Such a row brings its ``id`` and ``metadata`` along.
+    Such a row brings its ``id``, ``metadata`` and ``created_at`` along.
     """
     features = add_bar_features(bars.where(all_present(LEGACY_BAR_KEY)).select(*LEGACY_BAR_KEY, "close", "volume"))
-    known = store.selectExpr(*LEGACY_BAR_KEY, "id", "metadata", "embedding IS NOT NULL AS _embedded")
+    known = store.selectExpr(*LEGACY_BAR_KEY, "id", "metadata", "created_at", "embedding IS NOT NULL AS _embedded")
     return (
         features.join(known, list(LEGACY_BAR_KEY), "left")
         .where("_embedded IS NOT true")

@@ -37,7 +37,7 @@ def fit_linear(bars: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, regression]).fit(_training_rows(bars))
 
 
-def fit_boosted(bars: DataFrame, trees: int = 6, depth: int = 4) -> PipelineModel:
+def fit_boosted(bars: DataFrame, trees: int = 5, depth: int = 3) -> PipelineModel:
     """Gradient-boosted trees that learn where in its range a bar closes, given where it opened.
 
     Trees predict steps, so on raw prices they could not follow symbols that trade at 2 and at 2,000. Places

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import transcript_line
-from candlemill.operators.skew import fan_out_join, task_count
+from candlemill.operators.skew import salted_join, task_count
 
 _BLOCK_TURNS = 64
 
@@ -65,7 +65,7 @@ def question_histories(questions: DataFrame, messages: DataFrame, max_turns: int
     )
     askers = questions.select("question_id", "chat_id", "asked_at")
     earlier = F.expr("filter(turns, turn -> turn.created_at < asked_at).line")
-    return fan_out_join(askers, chats, ["chat_id"], ["question_id"], _BLOCK_TURNS).select(
+    return salted_join(askers, chats, ["chat_id"], ["question_id"], rows_per_salt=_BLOCK_TURNS).select(
         "question_id", _as_text(earlier, max_turns).alias("history")
     )
 

@@ -11,6 +11,7 @@ from candlemill.functions.text import fill_template, joined_in_order, template_s
 from candlemill.functions.timeframes import TIMEFRAMES
 from candlemill.functions.times import minute_label
 from candlemill.operators.columns import all_present
+from candlemill.operators.indicators import AVERAGE_SPANS
 from candlemill.operators.ranking import newest_per_series
 from candlemill.schemas import BAR_KEY, SERIES_KEY
 
@@ -47,8 +48,8 @@ _FIGURES_LINE = (
     "high {recent_high} over the last 20; averages over 20, 50 and 200: {sma_20}, {sma_50}, {sma_200}"
 )
 
-_AVERAGE_SPANS = {"sma_20": 20, "sma_50": 50, "sma_200": 200}
-_FIGURES = ("close", *_AVERAGE_SPANS, "recent_mean", "recent_low", "recent_high")
+_AVERAGES = {f"sma_{span}": span for span in AVERAGE_SPANS}
+_FIGURES = ("close", *_AVERAGES, "recent_mean", "recent_low", "recent_high")
 
 
 def horizon_figures(bars: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def horizon_figures(bars: DataFrame) -> DataFrame:
     Only the last 200 bars of a series are shuffled. Averages that a horizon does not show are null.
     """
     usable = bars.where(all_present(BAR_KEY) & F.col("timeframe").isin(*TIMEFRAMES))
-    newest = newest_per_series(usable.select(*BAR_KEY, "high", "low", "close"), SERIES_KEY, max(_AVERAGE_SPANS.values()))
+    newest = newest_per_series(usable.select(*BAR_KEY, "high", "low", "close"), SERIES_KEY, max(AVERAGE_SPANS))
     figures = newest.groupBy(*SERIES_KEY).agg(
         F.expr("max(ts) AS ts"),
         F.expr("max_by(close, ts) AS close"),
@@ -66,7 +67,7 @@ def horizon_figures(bars: DataFrame) -> DataFrame:
                 f"IF(count(close) FILTER (WHERE rank <= {span}) = {span}, "
                 f"avg(close) FILTER (WHERE rank <= {span}), NULL) AS {name}"
             )
-            for name, span in _AVERAGE_SPANS.items()
+            for name, span in _AVERAGES.items()
         ),
         F.expr("avg(close) FILTER (WHERE rank <= 20) AS recent_mean"),
         F.expr("min(low) FILTER (WHERE rank <= 20) AS recent_low"),
@@ -79,7 +80,7 @@ def horizon_figures(bars: DataFrame) -> DataFrame:
         return F.when(F.col("horizon").isin(showing), F.col(average))
 
     return figures.withColumn("horizon", F.explode(F.array_compact(F.array(*horizons)))).withColumns(
-        {average: shown(average) for average in _AVERAGE_SPANS}
+        {average: shown(average) for average in _AVERAGES}
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.series import SeriesSplit, measure_series
 from candlemill.schemas import INDICATORS, SERIES_KEY
 
-LONGEST_SPAN = 200
+AVERAGE_SPANS = (20, 50, 200)
 
 _FILLED = ("close", "volume")
 
@@ -27,14 +27,14 @@ def add_indicators(
     * ``volatility_10d``: the sample standard deviation of ten returns.
     * ``rs_50``: the close divided by ``sma_50``.
     """
-    parts, over = _in_parts(bars, key, LONGEST_SPAN - 1, split)
+    parts, over = _in_parts(bars, key, max(AVERAGE_SPANS) - 1, split)
 
-    def trailing_sum(column: str, step: int, span: int) -> str:
-        earlier = (f"lag({column}, {back}) OVER ({over})" for back in range(step, span, step))
-        return " + ".join([column, *earlier])
+    # Spark sums a sliding frame anew for every row. The long means are therefore put together from sums of
+    # ten, which halves the time and makes them null as soon as one close is.
+    def mean_close(span: int) -> str:
+        earlier = (f"lag(_sum_10, {back}) OVER ({over})" for back in range(10, span, 10))
+        return f"({' + '.join(['_sum_10', *earlier])}) / {span} AS _sma_{span}"
 
-    # A sliding frame is summed anew for every row. Long sums are therefore put together from shorter
-    # ones, which also makes them null as soon as one close is.
     last_ten = f"({over} ROWS 9 PRECEDING)"
     return (
         parts.selectExpr(
@@ -45,21 +45,17 @@ def add_indicators(
         )
         .selectExpr(
             "*",
-            f"{trailing_sum('_sum_10', 10, 20)} AS _sum_20",
-            f"{trailing_sum('_sum_10', 10, 50)} AS _sum_50",
+            *map(mean_close, AVERAGE_SPANS),
             f"IF(count(_return) OVER {last_ten} = 10, stddev(_return) OVER {last_ten}, NULL) AS _volatility",
         )
-        .selectExpr("*", f"{trailing_sum('_sum_50', 50, LONGEST_SPAN)} AS _sum_200")
         .where("_own")
         .selectExpr(
             *(f"`{name}`" for name in bars.columns if name not in INDICATORS),
-            "_sum_20 / 20 AS sma_20",
-            "_sum_50 / 50 AS sma_50",
-            "_sum_200 / 200 AS sma_200",
+            *(f"_sma_{span} AS sma_{span}" for span in AVERAGE_SPANS),
             "_return AS daily_return",
             "_volatility AS volatility_10d",
             "_volume_change AS volume_change",
-            "try_divide(close, _sum_50 / 50) AS rs_50",
+            "try_divide(close, _sma_50) AS rs_50",
         )
     )
 

@@ -18,6 +18,12 @@ BAR_VERSION = ("source", "source_seq")
 FINAL_SEQ = 2**63 - 1
 
 
+def with_bar_version(updates: DataFrame, source: Column, sequence: Column) -> DataFrame:
+    """Stamp bar updates with their snapshot and their place in it. They speak for the bar as a whole."""
+    whole_bar = F.lit(None).cast("array<string>")
+    return updates.withColumns({"source": source, "source_seq": sequence.cast("long"), "column_sources": whole_bar})
+
+
 def upsert(
     stored: DataFrame,
     updates: DataFrame,
@@ -31,10 +37,9 @@ def upsert(
     are used for new rows alone. With ``version`` columns the greatest version wins, whether it is stored
     or among the updates. Without them the updates must be unique by key.
     """
-    if version:
-        updates = latest_per_key(updates, key, version)
     wins = "new._present"
     if version:
+        updates = latest_per_key(updates, key, version)
         new, old = (", ".join(f"{side}.{name}" for name in version) for side in ("new", "old"))
         wins += f" AND struct({new}) >= struct({old})"
     supplied = set(updates.columns)
@@ -47,41 +52,36 @@ def upsert(
         condition = "old._present IS NULL" if name in insert_only else wins
         return f"IF({condition}, new.{name}, old.{name}) AS {name}"
 
-    return _side_by_side(stored, updates, key).selectExpr(*map(merged, stored.columns))
+    old_rows = stored.withColumn("_present", F.lit(True)).alias("old")
+    new_rows = updates.withColumn("_present", F.lit(True)).alias("new")
+    return old_rows.join(new_rows, list(key), "full_outer").selectExpr(*map(merged, stored.columns))
 
 
 def upsert_supplied_columns(stored: DataFrame, lines: DataFrame, created_at: Column) -> DataFrame:
     """Merge snapshot lines into stored bars, each line overwriting only the columns it has ``supplied``.
 
     Every column takes its value from the greatest snapshot that names it, so one bar can mix snapshots.
-    ``column_sources`` lists the columns that are older than the bar's ``source``. That lets a late snapshot
+    ``column_sources`` records that snapshot for each of ``BAR_VALUES``. A snapshot that comes late can then
     fill exactly the columns for which it is still the newest.
     """
-    cells = lines.groupBy(*BAR_KEY).agg(
-        F.expr("max(struct(object_key AS source, bigint(line_no) AS source_seq)) AS newest"),
-        *(
-            F.expr(
-                f"max(struct(object_key AS source, line_no, {name} AS value)) "
-                f"FILTER (WHERE array_contains(supplied, '{name}')) AS {name}"
-            )
-            for name in BAR_VALUES
-        ),
+    newest_cells = (
+        f"max(struct(object_key AS source, line_no, {name} AS value)) FILTER (WHERE supplied[{index}])"
+        for index, name in enumerate(BAR_VALUES)
     )
-    held = {name: f"coalesce(old.column_sources['{name}'], old.source, '')" for name in BAR_VALUES}
-    sources = ", ".join(f"'{name}', greatest(new.{name}.source, {held[name]})" for name in BAR_VALUES)
-    merged = _side_by_side(stored, cells.withColumn("created_at", created_at), BAR_KEY).selectExpr(
-        *BAR_KEY,
-        *(f"IF(new.{name}.source >= {held[name]}, new.{name}.value, old.{name}) AS {name}" for name in held),
-        "coalesce(old.created_at, new.created_at) AS created_at",
-        "greatest(new.newest, struct(old.source, old.source_seq)) AS newest",
-        f"IF(new._present, map({sources}), old.column_sources) AS column_sources",
+    offered = lines.groupBy(*BAR_KEY).agg(
+        F.expr("max(struct(object_key AS source, bigint(line_no) AS source_seq)) AS version"),
+        F.expr(f"array({', '.join(newest_cells)}) AS cells"),
+    )
+    held = f"coalesce(column_sources, array_repeat(coalesce(source, ''), {len(BAR_VALUES)}))"
+    compared = stored.join(offered, list(BAR_KEY), "full_outer").withColumn(
+        "newer", F.expr(f"zip_with(cells.source, {held}, (offered, held) -> offered >= held)")
     )
-    return merged.selectExpr(
+    return compared.withColumn("created_at", F.coalesce("created_at", created_at)).selectExpr(
         *BAR_KEY,
-        *BAR_VALUES,
+        *(f"IF(newer[{index}], cells[{index}].value, {name}) AS {name}" for index, name in enumerate(BAR_VALUES)),
         "created_at",
-        "newest.*",
-        "map_filter(column_sources, (name, origin) -> origin != newest.source) AS column_sources",
+        *(f"greatest(version, struct(source, source_seq)).{name} AS {name}" for name in BAR_VERSION),
+        f"coalesce(zip_with(cells.source, {held}, (a, b) -> greatest(a, b)), column_sources) AS column_sources",
     )
 
 
@@ -90,9 +90,3 @@ def relabel_timeframes(bars: DataFrame) -> DataFrame:
     coded = F.col("timeframe").isin(*TIMEFRAME_OF_CODE)
     moved = bars.where(coded).withColumn("timeframe", look_up(F.col("timeframe"), TIMEFRAME_OF_CODE))
     return upsert(bars.where(~coded), moved, BAR_KEY)
-
-
-def _side_by_side(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    old = stored.withColumn("_present", F.lit(True)).alias("old")
-    new = updates.withColumn("_present", F.lit(True)).alias("new")
-    return old.join(new, list(key), "full_outer")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import vector_blocks as blocks
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.skew import broadcast_if_small, spread, task_count
+from candlemill.operators.skew import broadcast_if_small, fits_broadcast, spread, task_count
 from candlemill.operators.vector_cells import assign_cells, measure_vectors, rough_anchors
 from candlemill.session import materialize
 
@@ -27,7 +27,8 @@ from candlemill.session import materialize
 EXACT = 1.0
 APPROXIMATE = 0.35
 
-MAX_BROADCAST_QUERY_BYTES = 8 << 20
+# With more queries than this, skipping cells saves more than the shuffle costs.
+MAX_BROADCAST_QUERIES = 16_384
 
 # No task compares more queries or stored vectors than about this many at once.
 _TILE_ROWS = 8_192
@@ -50,7 +51,7 @@ def nearest(
     k: int,
     unit: bool = False,
     reach: float = EXACT,
-    max_broadcast_bytes: int = MAX_BROADCAST_QUERY_BYTES,
+    max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and Euclidean ``distance`` of each query's ``k`` nearest vectors.
 
@@ -59,8 +60,8 @@ def nearest(
     """
     queries, store = _comparable(queries, "query_id", unit), _comparable(store, "id", unit)
     if reach >= EXACT:
-        query_bytes = queries.agg(F.sum(F.size("embedding")) * 8).first()[0] or 0
-        if query_bytes <= max_broadcast_bytes:
+        query_count, dimension = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        if query_count <= max_broadcast_queries and fits_broadcast(query_count, 8 * (dimension or 0)):
             return _best(_scan(queries, store, k, unit), k)
 
     extent = measure_vectors(store)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.text import fill_template
 from candlemill.operators.history import question_histories
-from candlemill.operators.market_context import add_question_symbols, bars_per_symbol_list, context_texts
+from candlemill.operators.market_context import (
+    add_question_symbols,
+    bars_per_symbol_list,
+    context_texts,
+    for_each_question,
+)
 from candlemill.operators.retrieval import vector_context
 from candlemill.operators.watch_list import WatchList
 
@@ -42,12 +47,10 @@ def build_prompts(
     """
     about = add_question_symbols(questions, knowledge.watched)
     from_bars = context_texts(bars_per_symbol_list(about, knowledge.watched, knowledge.bars))
-    from_vectors = vector_context(questions, knowledge.vectors)
-    joined = (
-        about.join(from_vectors.selectExpr("question_id", "context AS _from_vectors"), "question_id", "left")
-        .join(question_histories(questions, knowledge.messages, max_turns), "question_id", "left")
-        .join(from_bars.selectExpr("symbols", "context AS _from_bars"), "symbols", "left")
-    )
+    from_vectors = vector_context(questions, knowledge.vectors).withColumnRenamed("context", "_from_vectors")
+    histories = question_histories(questions, knowledge.messages, max_turns)
+    retrieved = about.join(from_vectors, "question_id", "left").join(histories, "question_id", "left")
+    joined = for_each_question(retrieved, from_bars, "left").withColumnRenamed("context", "_from_bars")
     context = F.coalesce("_from_vectors", "_from_bars")
     slots = {"history": F.coalesce("history", F.lit("")), "question": F.col("question")}
     prompt = F.when(

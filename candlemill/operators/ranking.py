@@ -36,8 +36,9 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: s
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 by a range sort; only one count per partition is collected."""
-    ordered = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    """Number all rows from 1, by a range sort if there is an ``order``. One count per partition is collected."""
+    ordered = rows.orderBy(*order) if order else rows
+    ordered = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     counts = dict(ordered.groupBy(partition).count().collect())
     firsts = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=1)

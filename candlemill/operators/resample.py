@@ -44,9 +44,7 @@ def bars_from_trades(trades: DataFrame, timeframe: str) -> DataFrame:
 def resample_ticks(ticks: DataFrame, timeframes: Sequence[str] = BAR_SIZES) -> DataFrame:
     """Bars at several sizes. Trades are aggregated once, into minutes; all sizes are built from those."""
     minutes = bars_from_trades(usable_trades(ticks), "1min")
-    # With the minutes of a day in one task, the partial aggregation leaves about one row per result.
-    by_day = minutes.repartition("symbol", F.col("ts").cast("date"))
-    return _coarsen(by_day, _buckets(timeframes), F.sum("tick_count").alias("tick_count"))
+    return _coarsen(minutes, _buckets(timeframes), F.sum("tick_count").alias("tick_count"))
 
 
 def rollup_bars(bars: DataFrame, rollups: Mapping[str, Sequence[str]] = ROLLUPS) -> DataFrame:

@@ -7,6 +7,7 @@ from candlemill.functions.text import joined_in_order
 from candlemill.operators.encoders import Encoder
 from candlemill.operators.neighbours import APPROXIMATE, EXACT, nearest
 from candlemill.operators.ranking import top_per_group
+from candlemill.operators.skew import broadcast_if_small, salted_join, spread
 from candlemill.session import materialize
 
 HITS = 5
@@ -28,7 +29,7 @@ def similar_documents(questions: DataFrame, store: DataFrame, k: int = HITS, rea
     hits = nearest(as_queries(questions, "question_id"), store, k, unit=True, reach=reach)
     # Between vectors of length 1 the squared distance is 2 - 2 cos.
     scored = hits.selectExpr("query_id AS question_id", "rank", "id", "1 - distance * distance / 2 AS similarity")
-    return scored.join(store.drop("embedding"), "id")
+    return broadcast_if_small(scored).join(store.drop("embedding"), "id")
 
 
 def vector_context(questions: DataFrame, store: DataFrame, k: int = HITS) -> DataFrame:
@@ -52,7 +53,13 @@ def similar_rows(store: DataFrame, k: int = HITS, reach: float = APPROXIMATE) ->
 
 
 def retrieve_by_text(questions: DataFrame, documents: DataFrame, encoder: Encoder, k: int = HITS) -> DataFrame:
-    """:func:`similar_documents` from raw text: one encoder embeds each ``question`` and each ``document``."""
-    asked = encoder(questions.select("question_id", "question"), "question").drop("question")
-    stored = encoder(documents.drop("embedding"), "document")
-    return similar_documents(materialize(asked), materialize(stored), k)
+    """:func:`similar_documents` from raw text: one encoder embeds each ``question`` and each ``document``.
+
+    A question that many ask is encoded and searched for once.
+    """
+    wordings = questions.groupBy("question").agg(F.min("question_id").alias("question_id"))
+    asked = materialize(encoder(wordings, "question"))
+    stored = materialize(encoder(spread(documents.drop("embedding")), "document"))
+    hits = similar_documents(asked, stored, k).join(asked.drop("embedding"), "question_id").drop("question_id")
+    askers = questions.select("question_id", "question")
+    return salted_join(askers, hits, ["question"], ["question_id"]).drop("question")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import epoch_micros
 from candlemill.operators.skew import broadcast_if_small, task_count
-from candlemill.session import materialize
 
 # A series is long when it exceeds a quarter of one task's fair share, within these bounds.
 _PARTS_PER_TASK = 4
@@ -49,10 +48,8 @@ class SeriesSplit:
 
     def attach(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
         """Add the columns of each row's slice. They are null for the rows of ordinary series."""
-        slices = materialize(slices)
-        return rows.withColumn("_slice", self._slice_number()).join(
-            broadcast_if_small(slices, slices.count()), [*self.long_series.columns, "_slice"], "left"
-        )
+        sliced = rows.withColumn("_slice", self._slice_number())
+        return sliced.join(broadcast_if_small(slices), [*self.long_series.columns, "_slice"], "left")
 
     def _slice_number(self) -> Column:
         return F.call_function("div", epoch_micros(F.col(self.time)), F.lit(self.slice_micros))
@@ -84,7 +81,7 @@ def split_from_sizes(
     if (longest or 0) <= part_rows:
         return NO_SPLIT
     long_series = sizes.where(F.col("row_count") > part_rows).select(*key)
-    slice_micros = min(max(int(densest * part_rows / _SLICES_PER_PART), 1), _MAX_SLICE_MICROS)
+    slice_micros = min(max(int((densest or 0) * part_rows / _SLICES_PER_PART), 1), _MAX_SLICE_MICROS)
     return SeriesSplit(broadcast_if_small(long_series, sizable_count), time, slice_micros, part_rows)
 
 

@@ -5,51 +5,81 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+from candlemill.session import materialize
 
+MAX_BROADCAST_BYTES = 64 << 20
+# The size of a row that holds a key and a few numbers.
+NARROW_ROW_BYTES = 128
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their known count allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+# More salts than this would only make more copies, not more even tasks.
+_SALTS_PER_TASK = 4
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, if they come from only a few files."""
+def task_count(rows: DataFrame) -> int:
+    """The session's shuffle width. Naming it in ``repartition`` keeps Spark from merging small inputs."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(row_count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether so many rows of about that size may be sent to every executor."""
+    return row_count * row_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if their number allows it; otherwise the join shuffles.
+
+    Unless a bound on ``row_count`` is known already, the rows are computed once and counted.
+    """
+    if row_count is None:
+        rows = materialize(rows)
+        row_count = rows.count()
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+
+
+def spread(rows: DataFrame, pieces: int | None = None) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, if they come in few ``pieces`` or files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= cores // 2 else rows
+    pieces = len(rows.inputFiles()) if pieces is None else pieces
+    return rows.repartition(cores) if 0 < pieces <= cores // 2 else rows
 
 
-def fan_out_join(
-    askers: DataFrame,
-    answers: DataFrame,
+class Lookup:
+    """A table with a bounded number of rows per key, for joining to large tables in which a key may be hot.
+
+    It is computed once and counted. If it is small it is broadcast, and the large table is not shuffled at
+    all. Otherwise the join is a :func:`salted_join`.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], row_bytes: int = NARROW_ROW_BYTES):
+        self.rows = materialize(rows)
+        self._key = list(key)
+        self._small = fits_broadcast(self.rows.count(), row_bytes)
+
+    def join(self, rows: DataFrame, how: str, row_id: Sequence[str]) -> DataFrame:
+        """An inner or left join of ``rows`` with this table. ``row_id`` tells the rows of a key apart."""
+        if self._small:
+            return rows.join(F.broadcast(self.rows), self._key, how)
+        return salted_join(rows, self.rows, self._key, row_id, how)
+
+
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
     key: Sequence[str],
-    asker_id: Sequence[str],
-    askers_per_salt: int = 2_000,
+    row_id: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = 500,
 ) -> DataFrame:
-    """Give every asker all answer rows of its key, salting the keys that many ask for.
+    """An inner or left join that deals the rows of a crowded key of ``many`` out to several tasks.
 
-    Adaptive skew handling goes by the size of a join's input. It misses a key whose input is small and
-    whose output is huge, which is the usual shape here. ``asker_id`` tells the askers of a key apart.
+    Adaptive skew handling goes by the size of a join's input, so it misses a key whose input is small and
+    whose output is huge. Here the keys are counted, and only the crowded ones have their ``few`` rows copied.
     """
-    crowded = (
-        askers.groupBy(*key)
-        .agg(F.ceil(F.count("*") / askers_per_salt).alias("_salts"))
-        .where("_salts > 1")
-    )
+    key = list(key)
+    wanted = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_SALTS_PER_TASK * task_count(many)))
+    crowded = many.groupBy(key).agg(wanted.alias("_salts")).where("_salts > 1")
     salts = F.coalesce("_salts", F.lit(1))
-    salted_askers = askers.join(crowded, list(key), "left").select(
-        *askers.columns, F.pmod(F.xxhash64(*asker_id), salts).alias("_salt")
-    )
-    salted_answers = answers.join(crowded, list(key), "left").select(
-        *answers.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return (
-        salted_askers.repartition(task_count(askers), *key, "_salt")
-        .join(salted_answers, [*key, "_salt"])
-        .drop("_salt")
-    )
-
-
-def task_count(rows: DataFrame) -> int:
-    """The session's shuffle width. Naming it in ``repartition`` keeps Spark from merging small inputs."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt, every_salt = F.pmod(F.xxhash64(*row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = many.join(crowded, key, "left").select(*many.columns, own_salt.alias("_salt"))
+    copies = few.join(crowded, key, "left").select(*few.columns, every_salt.alias("_salt"))
+    return salted.repartition(task_count(many), *key, "_salt").join(copies, [*key, "_salt"], how).drop("_salt")

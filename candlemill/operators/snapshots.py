@@ -8,10 +8,12 @@ row, so reading needs no shuffle and a bad file never affects another.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.arrays import text_array, using
 from candlemill.functions.numbers import finite, parse_number
 from candlemill.functions.object_keys import BAR_BUCKET, first_segment, is_snapshot, snapshot_timeframe
 from candlemill.functions.times import parse_timestamp
 from candlemill.operators.columns import all_present, evaluate_once
+from candlemill.operators.merge import BAR_VERSION, with_bar_version
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.skew import spread
 from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV, SERIES_KEY
@@ -24,8 +26,8 @@ def parse_snapshots(objects: DataFrame, bucket: str = BAR_BUCKET, source_zone: s
     """One row per object of the bar bucket, with its verdict and its parsed ``lines``.
 
     ``status`` is ``skipped`` (not a snapshot), ``empty``, ``rejected`` (see ``reason``) or ``loaded``.
-    ``supplied`` lists the value columns that the header names. Times without an offset are read in
-    ``source_zone``, by default UTC.
+    ``supplied`` says for each of ``BAR_VALUES`` whether the header names it. Times without an offset are
+    read in ``source_zone``, by default UTC.
     """
     key, header = F.col("object_key"), F.col("header")
     files = spread(objects.where(F.col("bucket") == bucket).select("object_key", "content"))
@@ -39,10 +41,13 @@ def parse_snapshots(objects: DataFrame, bucket: str = BAR_BUCKET, source_zone: s
         files,
         symbol_at=place_of("symbol"),
         time_at=place_of("timestamp"),
-        values_at=F.transform(F.lit(list(BAR_VALUES)), place_of),
+        values_at=F.transform(text_array(BAR_VALUES), place_of),
     )
-    cells = F.expr("transform(slice(texts, 2, size(texts)), line -> split(line, ','))")
-    files = evaluate_once(files, lines=F.transform(cells, lambda line: _read_line(line, source_zone)))
+    lines = F.transform(
+        F.expr("slice(texts, 2, size(texts))"),
+        lambda text: using(F.split(text, ","), lambda cells: _read_line(cells, source_zone)),
+    )
+    files = evaluate_once(files, lines=lines)
 
     reason = (
         F.when(F.expr("time_at < 0"), "no_timestamp_column")
@@ -68,7 +73,7 @@ def parse_snapshots(objects: DataFrame, bucket: str = BAR_BUCKET, source_zone: s
             F.when(is_snapshot(key), snapshot_timeframe(key)).alias("timeframe"),
             F.expr("bigint(array_size(lines)) AS line_count"),
             F.expr(f"bigint(IF(status = 'loaded', {bar_count}, 0)) AS bar_count"),
-            F.array_intersect(F.lit(list(BAR_VALUES)), header).alias("supplied"),
+            F.expr("transform(values_at, at -> at >= 0) AS supplied"),
             F.expr("IF(status = 'loaded', lines, NULL) AS lines"),
         )
     )
@@ -87,9 +92,8 @@ def snapshot_bars(files: DataFrame) -> DataFrame:
 
 def snapshot_prices(files: DataFrame) -> DataFrame:
     """The prices and volumes of :func:`snapshot_bars` as updates, versioned by file and line."""
-    return snapshot_bars(files).selectExpr(
-        *BAR_KEY, *OHLCV, "object_key AS source", "bigint(line_no) AS source_seq"
-    )
+    prices = snapshot_bars(files).select("object_key", "line_no", *BAR_KEY, *OHLCV)
+    return with_bar_version(prices, F.col("object_key"), F.col("line_no")).drop("object_key", "line_no")
 
 
 def snapshot_rejects(files: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def snapshot_rejects(files: DataFrame) -> DataFrame:
 
 def load_check(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Per series of the lake, how many of its bars are missing from, differ from or equal ``stored``."""
-    lake = latest_per_key(snapshot_prices(files), BAR_KEY, ["source", "source_seq"])
+    lake = latest_per_key(snapshot_prices(files), BAR_KEY, BAR_VERSION)
     values = f"struct({', '.join(OHLCV)})"
     both = lake.selectExpr(*BAR_KEY, f"{values} AS lake").join(
         stored.where(all_present(BAR_KEY)).selectExpr(*BAR_KEY, f"{values} AS held"), list(BAR_KEY), "full_outer"

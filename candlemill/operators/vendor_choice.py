@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.timeframes import Fetch
-from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.skew import broadcast_if_small
 from candlemill.operators.vendor_frames import newest_run_bars
 from candlemill.operators.vendor_payloads import parse_payloads, payload_bars
 from candlemill.schemas import OHLCV
@@ -15,27 +15,27 @@ def choose_vendor(symbols: DataFrame) -> DataFrame:
     return symbols.selectExpr("symbol", "IF(data_source = 'json' AND has_api_key, 'json', 'frame') AS source")
 
 
-def newest_responses(chosen: DataFrame, payloads: DataFrame, interval: Fetch) -> DataFrame:
+def newest_responses(chosen: DataFrame, payloads: DataFrame, fetch: Fetch) -> DataFrame:
     """The parsed newest response of each symbol that uses the JSON vendor."""
-    offered = payloads.where(F.col("bar_interval") == interval.label)
+    offered = payloads.where(F.col("bar_interval") == fetch.label)
     newest = offered.groupBy("symbol").agg(F.expr("max(struct(fetched_at, payload_id)).payload_id AS payload_id"))
     wanted = newest.join(chosen.where("source = 'json'"), "symbol", "left_semi")
-    return parse_payloads(offered.join(wanted, "payload_id", "left_semi"))
+    return parse_payloads(offered.join(broadcast_if_small(wanted), "payload_id", "left_semi"))
 
 
-def chosen_bars(chosen: DataFrame, landed: DataFrame, responses: DataFrame, interval: Fetch) -> DataFrame:
+def chosen_bars(chosen: DataFrame, landed: DataFrame, responses: DataFrame, fetch: Fetch) -> DataFrame:
     """The bars of each symbol's newest fetch. Nothing stands in for a fetch that is empty or rejected."""
-    frames = newest_run_bars(landed, interval, chosen.where("source = 'frame'"))
+    frames = newest_run_bars(landed, fetch, chosen.where("source = 'frame'"))
     return frames.selectExpr("symbol", "ts", "'frame' AS source", *OHLCV).unionByName(
         payload_bars(responses).selectExpr("symbol", "ts", "'json' AS source", *OHLCV)
     )
 
 
 def symbols_without_bars(
-    chosen: DataFrame, landed: DataFrame, responses: DataFrame, bars: DataFrame, interval: Fetch
+    chosen: DataFrame, landed: DataFrame, responses: DataFrame, bars: DataFrame, fetch: Fetch
 ) -> DataFrame:
     """The symbols that got no bars. The ``reason`` is ``not_fetched``, ``empty_fetch`` or a JSON status."""
-    fetched = landed.where(F.col("bar_interval") == interval.vendor_code).select("symbol").distinct()
+    fetched = landed.where(F.col("bar_interval") == fetch.vendor_code).select("symbol").distinct()
     reasons = fetched.selectExpr("symbol", "'frame' AS source", "'empty_fetch' AS reason").unionByName(
         responses.selectExpr("symbol", "'json' AS source", "status AS reason")
     )

@@ -6,18 +6,29 @@ landed last is the truth about its bar.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import finite
 from candlemill.functions.object_keys import snapshot_key
-from candlemill.functions.timeframes import HISTORY_FETCHES, INTRADAY_FETCHES, Fetch, look_up, lookback_start
+from candlemill.functions.timeframes import (
+    HISTORY_FETCHES,
+    INTRADAY_FETCHES,
+    Fetch,
+    in_lookback,
+    look_up,
+    lookback_start,
+)
 from candlemill.functions.times import second_fraction, time_literal
 from candlemill.operators.indicators import add_indicators
+from candlemill.operators.merge import with_bar_version
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.series import measure_series
-from candlemill.schemas import BAR_KEY, OHLCV, SERIES_KEY
+from candlemill.operators.skew import Lookup
+from candlemill.schemas import OHLCV, SERIES_KEY
 
 RUN_KEY = (*SERIES_KEY, "run_at")
 
@@ -59,10 +70,14 @@ def intraday_bars(landed: DataFrame) -> DataFrame:
     return bars.withColumnRenamed("timeframe", "bar_interval")
 
 
-def history_bars(landed: DataFrame) -> DataFrame:
-    """The bars of every run at the stored timeframes, with indicators computed over that run alone."""
-    rows = _within_lookback(landed, HISTORY_FETCHES)
-    split = measure_series(rows, RUN_KEY)
+def history_bars(
+    landed: DataFrame, symbols: DataFrame | None = None, fetches: Sequence[Fetch] = HISTORY_FETCHES
+) -> DataFrame:
+    """The bars of every run of ``symbols``, or of all, with indicators computed over that run alone."""
+    split = measure_series(normalize_bars(landed, fetches), RUN_KEY)
+    rows = _within_lookback(landed, fetches)
+    if symbols is not None:
+        rows = Lookup(symbols.select("symbol"), ["symbol"]).join(rows, "left_semi", ["row_id"])
     if not split.needed:
         # One shuffle then serves both the removal of repeats and the indicators.
         rows = rows.repartition(*RUN_KEY)
@@ -75,7 +90,7 @@ def newest_run_bars(landed: DataFrame, fetch: Fetch, symbols: DataFrame | None =
     newest = runs.groupBy("symbol").agg(F.max("run_at").alias("run_at"))
     if symbols is not None:
         newest = newest.join(symbols, "symbol", "left_semi")
-    rows = _within_lookback(runs, [fetch]).join(newest, ["symbol", "run_at"], "left_semi")
+    rows = Lookup(newest, ["symbol", "run_at"]).join(_within_lookback(runs, [fetch]), "left_semi", ["row_id"])
     return _last_landed(rows).select("symbol", "ts", *OHLCV)
 
 
@@ -88,15 +103,13 @@ def run_source() -> Column:
 def price_updates(landed: DataFrame) -> DataFrame:
     """Every timed row of a stored timeframe as an update, versioned by its run and landing order."""
     timed = normalize_bars(landed).where("ts IS NOT NULL")
-    return timed.select(*BAR_KEY, *OHLCV, run_source().alias("source"), F.col("row_id").alias("source_seq"))
+    return with_bar_version(timed, run_source(), F.col("row_id")).drop("run_at", "row_id")
 
 
 def _within_lookback(landed: DataFrame, fetches: Sequence[Fetch]) -> DataFrame:
     ts, run_at = F.col("ts"), F.col("run_at")
-    start = F.coalesce(
-        *(F.when(F.col("timeframe") == fetch.label, lookback_start(fetch.lookback, run_at)) for fetch in fetches)
-    )
-    return normalize_bars(landed, fetches).where((ts > start) & (ts <= run_at))
+    wanted = ((F.col("timeframe") == fetch.label) & in_lookback(ts, fetch.lookback, run_at) for fetch in fetches)
+    return normalize_bars(landed, fetches).where(reduce(or_, wanted))
 
 
 def _last_landed(rows: DataFrame) -> DataFrame:

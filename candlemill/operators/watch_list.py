@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.arrays import text_array
 from candlemill.functions.text import contains_word
 from candlemill.operators.columns import evaluate_once
 
@@ -24,8 +25,8 @@ class WatchList:
     def first(self, count: int) -> Column:
         """The first symbols of the list, as a constant array."""
         if self._inline is not None:
-            return _text_array(self._inline[:count])
-        return _text_array([row.symbol for row in self._table.orderBy(*_WATCH_ORDER).take(count)])
+            return text_array(self._inline[:count])
+        return text_array([row.symbol for row in self._table.orderBy(*_WATCH_ORDER).take(count)])
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``symbol`` is watched."""
@@ -41,7 +42,7 @@ class WatchList:
 
         texts = evaluate_once(rows, _text=folded(F.coalesce(text, F.lit(""))))
         if self._inline is not None:
-            found = F.filter(_text_array(self._inline), lambda symbol: F.contains("_text", folded(symbol)))
+            found = F.filter(text_array(self._inline), lambda symbol: F.contains("_text", folded(symbol)))
             return texts.select(*rows.columns, found.alias("symbols"))
 
         wanted = self._table.withColumn("_piece", folded(F.col("symbol")))
@@ -53,14 +54,10 @@ class WatchList:
             .groupBy(row_id)
             .agg(F.sort_array(F.collect_set(F.struct(*_WATCH_ORDER)))["symbol"].alias("symbols"))
         )
-        symbols = F.coalesce("symbols", _text_array([]))
+        symbols = F.coalesce("symbols", text_array([]))
         return rows.join(found, row_id, "left").select(*rows.columns, symbols.alias("symbols"))
 
 
 def whole_word_mentions(text: Column, mentions: Column) -> Column:
     """Those ``mentions`` that also occur in ``text`` as a word of their own."""
     return F.filter(mentions, lambda symbol: contains_word(F.coalesce(text, F.lit("")), symbol))
-
-
-def _text_array(texts: list[str]) -> Column:
-    return F.lit(texts).cast("array<string>")

@@ -57,7 +57,8 @@ def answer_questions(
 
     stored = answers.read_near(questions).join(questions, "question_id", "left_semi")
     asked = questions.select("question_id", "user_id", "question", "asked_at", "save_analysis")
-    save_exchanges(asked.join(stored.select("question_id", "chat_id", "answer"), "question_id"), knowledge.watched, outputs)
+    answered = asked.join(stored.select("question_id", "chat_id", "answer"), "question_id")
+    save_exchanges(answered, knowledge.watched, outputs)
     return stored
 
 

@@ -10,10 +10,11 @@ from candlemill.functions.times import time_literal
 from candlemill.operators import merge
 from candlemill.operators.indicators import add_indicators
 from candlemill.operators.series import measure_series
+from candlemill.operators.skew import Lookup
 from candlemill.operators.vendor_frames import normalize_bars, price_updates
-from candlemill.schemas import BAR_KEY, SERIES_KEY
-from candlemill.session import run_together
-from candlemill.sources.quarantine import null_key_entries, refused_entries, set_aside
+from candlemill.schemas import BAR_KEY, INDICATORS, SERIES_KEY
+from candlemill.session import materialize, run_together
+from candlemill.sources.quarantine import null_key_entries, set_aside
 from candlemill.sources.stored_table import StoredTable
 
 
@@ -25,10 +26,12 @@ def upsert_vendor_prices(
     Snapshot order decides between updates. In the legacy table, where timeframes share a key, weekly
     therefore beats monthly, which beats hourly, which beats daily.
     """
-    rejects = [null_key_entries(normalize_bars(landed), BAR_KEY, "vendor_bars", "row_id"), *refused_entries(bars)]
+    rejects = null_key_entries(normalize_bars(landed), BAR_KEY, "vendor_bars", "row_id")
     updates = price_updates(landed).withColumn("created_at", time_literal(loaded_at))
     run_together(
-        bars.spark, lambda: set_aside(quarantine, *rejects), lambda: bars.upsert(updates, merge.BAR_VERSION)
+        bars.spark,
+        lambda: set_aside(quarantine, rejects, refused_by=[bars]),
+        lambda: bars.upsert(updates, merge.BAR_VERSION),
     )
 
 
@@ -36,21 +39,22 @@ def upsert_and_restate(updates: DataFrame, bars: StoredTable, loaded_at: datetim
     """Upsert versioned prices and recompute every series they touch over its whole history, in one write."""
 
     def merge_and_restate(stored: DataFrame, new: DataFrame) -> DataFrame:
-        touched = new.select(*SERIES_KEY).distinct()
-        merged = merge.upsert(stored.join(touched, list(SERIES_KEY), "left_semi"), new, BAR_KEY, merge.BAR_VERSION)
+        touched = Lookup(new.select(*SERIES_KEY).distinct(), SERIES_KEY)
+        merged = merge.upsert(touched.join(stored, "left_semi", ["ts"]), new, BAR_KEY, merge.BAR_VERSION)
         split = measure_series(stored.select(*BAR_KEY).unionByName(new.select(*BAR_KEY)), SERIES_KEY)
-        untouched = stored.join(touched, list(SERIES_KEY), "left_anti")
-        return add_indicators(merged, split=split).unionByName(untouched)
+        if split.needed:
+            # Cutting a long series reads it twice, which would repeat the merge.
+            merged = materialize(merged.drop(*INDICATORS))
+        return add_indicators(merged, split=split).unionByName(touched.join(stored, "left_anti", ["ts"]))
 
     bars.rewrite(updates.withColumn("created_at", time_literal(loaded_at)), merge_and_restate, by=["tier"])
 
 
 def relabel_timeframes(bars: StoredTable, quarantine: StoredTable) -> None:
     """Move the bars stored under a vendor code to its label. Only their folders are rewritten."""
-    rejects = refused_entries(bars)
     coded = bars.read().where(F.col("timeframe").isin(*TIMEFRAME_OF_CODE)).select(*BAR_KEY)
     run_together(
         bars.spark,
-        lambda: set_aside(quarantine, *rejects),
+        lambda: set_aside(quarantine, refused_by=[bars]),
         lambda: bars.rewrite(coded, lambda stored, _: merge.relabel_timeframes(stored)),
     )

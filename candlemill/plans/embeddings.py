@@ -35,16 +35,16 @@ def refresh_bar_embeddings(
     dimension = sample[0] if sample else None
     last_id = stored.agg(F.max("id")).first()[0] or 0
 
-    pending = number_rows(bars_without_vectors(bars, stored), LEGACY_BAR_KEY, "position")
+    pending = number_rows(bars_without_vectors(bars, stored), order=(), name="position")
     described = add_bar_documents(pending).withColumns(
         {
             "id": F.coalesce("id", F.col("position") + last_id),
             "metadata": F.coalesce("metadata", F.lit("{}")),
-            "created_at": time_literal(loaded_at),
+            "created_at": F.coalesce("created_at", time_literal(loaded_at)),
         }
     )
     embedded = (encoder or hashing_encoder(dimension or DEFAULT_DIMENSION))(described, "document")
-    store.upsert(embedded if dimension is None else _of_dimension(embedded, dimension))
+    store.replace_rows(embedded if dimension is None else _of_dimension(embedded, dimension))
     return pending.select(*LEGACY_BAR_KEY, "action")
 
 

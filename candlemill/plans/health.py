@@ -3,10 +3,14 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from candlemill.functions.object_keys import BAR_BUCKET
 from candlemill.operators.coverage import warehouse_beside_lake
 from candlemill.operators.serving import recent_bars
+from candlemill.operators.snapshots import parse_snapshots
 from candlemill.sources.reports import publish_report
+from candlemill.sources.snapshot_files import read_object_folder
 
 NEWEST_BARS_SHOWN = 3
 
@@ -24,3 +28,20 @@ def check_data(bars: DataFrame, objects: DataFrame, report: str) -> HealthReport
         publish_report(warehouse_beside_lake(bars, objects), f"{report}/symbols"),
         publish_report(recent_bars(bars, NEWEST_BARS_SHOWN), f"{report}/newest_bars"),
     )
+
+
+def audit_snapshots(manifest: DataFrame, lake: str) -> DataFrame:
+    """Compare a manifest with the files that are really in the lake's folder, read as a load would read them.
+
+    A file is ``complete``, ``changed`` if it gives another number of bars, ``missing`` or ``unlisted``.
+    """
+    files = parse_snapshots(read_object_folder(manifest.sparkSession, lake, BAR_BUCKET))
+    found = files.selectExpr("object_key", "bar_count AS found_bars")
+    listed = manifest.select(
+        F.substring_index("file_path", "/", -3).alias("object_key"), F.col("row_count").alias("listed_bars")
+    )
+    verdict = (
+        "CASE WHEN found_bars IS NULL THEN 'missing' WHEN listed_bars IS NULL THEN 'unlisted' "
+        "WHEN found_bars = listed_bars THEN 'complete' ELSE 'changed' END"
+    )
+    return listed.join(found, "object_key", "full_outer").withColumn("verdict", F.expr(verdict))

@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.timeframes import FETCHES, Fetch
+from candlemill.functions.timeframes import intraday_fetch
 from candlemill.functions.times import time_literal
 from candlemill.operators import vendor_choice
 from candlemill.operators.coverage import stored_rows
-from candlemill.operators.merge import BAR_VERSION, FINAL_SEQ
+from candlemill.operators.merge import BAR_VERSION, FINAL_SEQ, with_bar_version
 from candlemill.operators.vendor_frames import history_bars, ingest_requests, run_source
 from candlemill.operators.vendor_payloads import RESPONSE_COLUMNS, parse_payloads, payload_bars, payload_rejects
 from candlemill.schemas import SERIES_KEY
@@ -67,9 +67,8 @@ def scheduled_ingest(
     if callable(landed):
         landed = fetch_frames(ingest_requests(symbols, loaded_at), landed, loaded_at)
     written = _land(symbols, landed, lake)
-    updates = read_snapshots(written).withColumns(
-        {"source": run_source(), "source_seq": F.lit(FINAL_SEQ), "created_at": time_literal(loaded_at)}
-    )
+    loaded = read_snapshots(written).withColumn("created_at", time_literal(loaded_at))
+    updates = with_bar_version(loaded, run_source(), F.lit(FINAL_SEQ))
     run_together(bars.spark, lambda: manifest.upsert(written), lambda: bars.upsert(updates, BAR_VERSION))
     return publish_report(stored_rows(written.select(*SERIES_KEY).distinct(), bars.read()), report)
 
@@ -80,7 +79,7 @@ def multi_symbol_ingest(
     payloads: DataFrame | JsonFetcher,
     run_at: datetime,
     report: str,
-    interval: Fetch = FETCHES["60min"],
+    interval: str = "60min",
     pace: Pace = Pace(),
 ) -> FetchedBars:
     """Intraday bars for all symbols, each from its own vendor.
@@ -88,19 +87,19 @@ def multi_symbol_ingest(
     ``frames`` and ``payloads`` are the vendors' landed answers, or functions that fetch them now, at
     ``run_at``. The symbols without bars are published at ``report``.
     """
-    chosen = vendor_choice.choose_vendor(symbols)
+    fetch, chosen = intraday_fetch(interval), vendor_choice.choose_vendor(symbols)
     live = []
     if callable(frames):
-        settings = {"vendor_code": F.lit(interval.vendor_code), "lookback": F.lit(interval.lookback)}
+        settings = {"vendor_code": F.lit(fetch.vendor_code), "lookback": F.lit(fetch.lookback)}
         frames = fetch_frames(chosen.where("source = 'frame'").withColumns(settings), frames, run_at)
         live.append(frames)
     if callable(payloads):
-        requests = chosen.where("source = 'json'").withColumn("bar_interval", F.lit(interval.label))
+        requests = chosen.where("source = 'json'").withColumn("bar_interval", F.lit(fetch.label))
         payloads = fetch_payloads(requests, payloads, run_at, pace)
         live.append(payloads)
-    responses = materialize(vendor_choice.newest_responses(chosen, payloads, interval))
-    bars = materialize(vendor_choice.chosen_bars(chosen, frames, responses, interval))
-    without_bars = vendor_choice.symbols_without_bars(chosen, frames, responses, bars, interval)
+    responses = materialize(vendor_choice.newest_responses(chosen, payloads, fetch))
+    bars = materialize(vendor_choice.chosen_bars(chosen, frames, responses, fetch))
+    without_bars = vendor_choice.symbols_without_bars(chosen, frames, responses, bars, fetch)
     for fetched in live:
         without_bars = vendor_choice.name_fetch_errors(without_bars, fetched)
     return FetchedBars(bars, publish_report(without_bars, report))
@@ -117,5 +116,4 @@ def validate_payloads(payloads: DataFrame, quarantine: StoredTable) -> Validated
 
 
 def _land(symbols: DataFrame, landed: DataFrame, lake: str) -> DataFrame:
-    tracked = landed.join(symbols.select("symbol"), "symbol", "left_semi")
-    return materialize(write_snapshots(history_bars(tracked), lake))
+    return materialize(write_snapshots(history_bars(landed, symbols), lake))

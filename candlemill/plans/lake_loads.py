@@ -12,7 +12,7 @@ from candlemill.operators.snapshots import parse_snapshots, snapshot_bars, snaps
 from candlemill.plans.bar_updates import upsert_and_restate
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import materialize, run_together
-from candlemill.sources.quarantine import refused_entries, set_aside
+from candlemill.sources.quarantine import set_aside
 from candlemill.sources.reports import publish_report
 from candlemill.sources.stored_table import StoredTable
 
@@ -33,10 +33,9 @@ def upsert_snapshots(
     """
     files = materialize(parse_snapshots(objects))
     lines, created_at = snapshot_bars(files), time_literal(loaded_at)
-    rejects = [snapshot_rejects(files), *refused_entries(bars)]
     run_together(
         bars.spark,
-        lambda: set_aside(quarantine, *rejects),
+        lambda: set_aside(quarantine, snapshot_rejects(files), refused_by=[bars]),
         lambda: bars.rewrite(lines, lambda stored, new: upsert_supplied_columns(stored, new, created_at)),
     )
     return lines
@@ -64,10 +63,9 @@ def lake_backfill(
     """
     files = materialize(parse_snapshots(objects))
     updates = snapshot_prices(files).withColumn("created_at", time_literal(loaded_at))
-    rejects = [snapshot_rejects(files), *refused_entries(legacy, main)]
     run_together(
         main.spark,
-        lambda: set_aside(quarantine, *rejects),
+        lambda: set_aside(quarantine, snapshot_rejects(files), refused_by=[legacy, main]),
         lambda: legacy.upsert(updates, BAR_VERSION),
         lambda: main.upsert(updates, BAR_VERSION),
     )
@@ -79,10 +77,9 @@ def backfill_and_restate(
 ) -> None:
     """Replay the lake's prices into the main table and recompute the indicators of the series touched."""
     files = materialize(parse_snapshots(objects))
-    rejects = [snapshot_rejects(files), *refused_entries(bars)]
     run_together(
         bars.spark,
-        lambda: set_aside(quarantine, *rejects),
+        lambda: set_aside(quarantine, snapshot_rejects(files), refused_by=[bars]),
         lambda: upsert_and_restate(snapshot_prices(files), bars, loaded_at),
     )
 

@@ -136,5 +136,5 @@ def _knowledge(spark: SparkSession, data_dir: str) -> prompts.Knowledge:
 
 def _bars_per_symbol_list(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     watched = _watched(spark, data_dir)
-    about = materialize(context.add_question_symbols(_questions(spark, data_dir), watched).select("question_id", "symbols"))
+    about = context.add_question_symbols(_questions(spark, data_dir), watched).select("question_id", "symbols")
     return about, context.bars_per_symbol_list(about, watched, read_table(spark, data_dir, "stock_data"))

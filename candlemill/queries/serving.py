@@ -79,7 +79,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of the main table as the JSON record that clients get."""
-    return serving.add_client_records(read_table(spark, data_dir, "stock_data_v2")).select("id", "iso_timestamp", "record")
+    bars = read_table(spark, data_dir, "stock_data_v2")
+    return serving.add_client_records(bars).select("id", "iso_timestamp", "record")
 
 
 def available_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def search_saved_index(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_workspace(spark, "vector-index")
     embeddings.build_vector_index(_store(spark, data_dir), location)
     asking = retrieval.as_queries(_questions(spark, data_dir), "question_id")
-    return search_index(asking, load_index(spark, location), retrieval.HITS).withColumnRenamed("query_id", "question_id")
+    hits = search_index(asking, load_index(spark, location), retrieval.HITS)
+    return hits.withColumnRenamed("query_id", "question_id")
 
 
 def retrieve_by_question_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from candlemill.functions.timeframes import FETCHES
 from candlemill.operators import vendor_frames
 from candlemill.operators.vendor_payloads import DAILY, parse_payloads
-from candlemill.plans import ingest
+from candlemill.plans import health, ingest
 from candlemill.queries.settings import LOADED_AT, RUN_AT, scratch_warehouse, stored_bars
 from candlemill.schemas import OHLCV
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table
+from candlemill.sources.warehouse import Warehouse
 
 
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +65,14 @@ def symbols_without_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one CSV snapshot per tracked series and run, and return their manifest."""
-    warehouse = scratch_warehouse(spark, data_dir, "crawl")
-    return ingest.crawl_to_lake(
-        read_table(spark, data_dir, "tracked_symbols"),
-        read_table(spark, data_dir, "vendor_bars"),
-        warehouse.lake,
-        warehouse.table(layouts.MANIFEST),
-    )
+    return _crawl(spark, data_dir, scratch_warehouse(spark, data_dir, "crawl"))
+
+
+def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the snapshots, then check the stored manifest against the files found in the lake's folder."""
+    warehouse = scratch_warehouse(spark, data_dir, "audit")
+    _crawl(spark, data_dir, warehouse)
+    return health.audit_snapshots(warehouse.table(layouts.MANIFEST).read(), warehouse.lake)
 
 
 def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,11 @@ def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(bars)
 
 
+def _crawl(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    symbols, landed = read_table(spark, data_dir, "tracked_symbols"), read_table(spark, data_dir, "vendor_bars")
+    return ingest.crawl_to_lake(symbols, landed, warehouse.lake, warehouse.table(layouts.MANIFEST))
+
+
 def _fetch_all(spark: SparkSession, data_dir: str) -> ingest.FetchedBars:
     return ingest.multi_symbol_ingest(
         read_table(spark, data_dir, "tracked_symbols"),

@@ -9,7 +9,6 @@ INT = T.IntegerType()
 LONG = T.LongType()
 TEXT = T.StringType()
 TEXT_LIST = T.ArrayType(TEXT)
-TEXT_MAP = T.MapType(TEXT, TEXT)
 TIME = T.TimestampNTZType()
 VECTOR = T.ArrayType(T.FloatType())
 

@@ -35,6 +35,10 @@ class Folder:
         found = self._files.globStatus(self._path_class(f"{escape_pattern(self._root.toString())}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._files.mkdirs(self._root)
+
     def mark(self, name: str) -> None:
         """Create an empty file."""
         self._files.create(self._child(name), True).close()

@@ -18,7 +18,6 @@ from candlemill.schemas import (
     OHLCV,
     TEXT,
     TEXT_LIST,
-    TEXT_MAP,
     TIME,
     VECTOR,
     doubles,
@@ -59,7 +58,7 @@ BARS = Layout(
         created_at=TIME,
         source=TEXT,
         source_seq=LONG,
-        column_sources=TEXT_MAP,
+        column_sources=TEXT_LIST,
     ),
     key=BAR_KEY,
     folders={"tier": _TIER, "span": _SPAN},
@@ -235,5 +234,5 @@ PREDICTIONS = Layout(
     "predictions",
     schema_of(row_id=LONG, symbol=TEXT, ts=TIME, predicted_close=DOUBLE, run_at=TIME),
     key=("row_id",),
-    folders={"month": _month("run_at")},
+    folders={"day": _day("run_at")},
 )

@@ -11,8 +11,17 @@ from candlemill.operators.columns import all_present, conform
 from candlemill.sources.stored_table import StoredTable
 
 
-def set_aside(quarantine: StoredTable, *entries: DataFrame) -> None:
-    """Store entries of ``origin``, ``item``, ``reason`` and an optional ``detail`` in a single write."""
+def set_aside(quarantine: StoredTable, *entries: DataFrame, refused_by: Sequence[StoredTable] = ()) -> None:
+    """Store entries of ``origin``, ``item``, ``reason`` and an optional ``detail`` in a single write.
+
+    The initial rows that the tables ``refused_by`` leave out go with them, unless they are stored already.
+    """
+    entries = list(entries)
+    for table in refused_by:
+        refused = table.refused_rows()
+        if refused is not None and not quarantine.has_folder(kind=table.layout.name):
+            item = "id" if "id" in refused.columns else None
+            entries.append(null_key_entries(refused, table.layout.key, table.layout.name, item))
     if entries:
         shaped = (conform(rows, quarantine.layout.schema) for rows in entries)
         quarantine.append_new(reduce(DataFrame.unionByName, shaped))
@@ -28,14 +37,3 @@ def null_key_entries(rows: DataFrame, key: Sequence[str], origin: str, item: str
         F.concat(F.lit("null_"), missing).alias("reason"),
         record.alias("detail"),
     )
-
-
-def refused_entries(*tables: StoredTable) -> list[DataFrame]:
-    """Entries for the initial rows that the tables will leave out when they are first written."""
-    entries = []
-    for table in tables:
-        refused = table.refused_rows()
-        if refused is not None:
-            item = "id" if "id" in refused.columns else None
-            entries.append(null_key_entries(refused, table.layout.key, table.layout.name, item))
-    return entries

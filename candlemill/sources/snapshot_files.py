@@ -35,7 +35,8 @@ _ROWS_PER_BATCH = 10_000
 
 def write_snapshots(bars: DataFrame, lake: str) -> DataFrame:
     """A manifest whose evaluation writes the snapshots of ``bars``, oldest bar first. Evaluate it once."""
-    root = Folder(bars.sparkSession, lake).qualified_path()
+    root = Folder(bars.sparkSession, lake)
+    root.create()
     symbol, run_at = _plain_name(F.col("symbol")), F.col("run_at")
     file_name = F.concat(run_stamp(run_at), second_fraction(run_at), F.lit(".csv"))
     line = F.concat_ws(
@@ -50,7 +51,7 @@ def write_snapshots(bars: DataFrame, lake: str) -> DataFrame:
         .sortWithinPartitions(*RUN_KEY, "ts")
         .select(
             *RUN_KEY,
-            F.concat_ws("/", F.lit(root), symbol, "timeframe", file_name).alias("file_path"),
+            F.concat_ws("/", F.lit(root.qualified_path()), symbol, "timeframe", file_name).alias("file_path"),
             line.alias("line"),
         )
     )
@@ -76,9 +77,12 @@ def read_object_folder(spark: SparkSession, folder: str, bucket: str) -> DataFra
 
     Spark skips empty files and names that start with ``_`` or ``.``. Content is read only if it is used.
     """
+    root = Folder(spark, folder)
+    if not root.has():
+        raise FileNotFoundError(f"There is no folder {folder}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
-        F.substr("path", F.lit(len(Folder(spark, folder).qualified_path()) + 2)).alias("object_key"),
+        F.substr("path", F.lit(len(root.qualified_path()) + 2)).alias("object_key"),
         F.lit(bucket).alias("bucket"),
         F.col("length").alias("size_bytes"),
         from_instant(F.col("modificationTime")).alias("last_modified"),

@@ -52,6 +52,10 @@ class StoredTable:
         """Whether the table has been written. Initial rows count as written only once all of them are."""
         return self._folder.has() if self._initial is None else self._folder.has(_COMPLETE)
 
+    def has_folder(self, **values: str) -> bool:
+        """Whether any row has been stored under these values of the leading folder columns."""
+        return self._folder.has("/".join(f"{name}={value}" for name, value in values.items()))
+
     def read(self) -> DataFrame:
         """All rows. Read again after a write: a DataFrame keeps the files that it first saw."""
         return self._scan().select(*self.layout.schema.names) if self.exists() else self._starting_rows()
@@ -65,8 +69,8 @@ class StoredTable:
         return self._scan().where(folder.isin(touched)).select(*self.layout.schema.names)
 
     def refused_rows(self) -> DataFrame | None:
-        """The initial rows that the first write will leave out for a null key part, if it is yet to come."""
-        if self._initial is None or not self.layout.key_required or self.exists():
+        """The initial rows that the table leaves out for a null key part, if it can have any."""
+        if self._initial is None or not self.layout.key_required:
             return None
         return self._initial.where(~all_present(self.layout.key))
 
@@ -86,6 +90,15 @@ class StoredTable:
         """Store :func:`candlemill.operators.merge.upsert` of the table and ``updates``."""
         self.rewrite(updates, lambda stored, rows: upsert(stored, rows, self.layout.key, version))
 
+    def replace_rows(self, rows: DataFrame) -> None:
+        """Store whole rows, unique by key, in place of any with their key. Only their keys are joined."""
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            others = stored.join(new.select(*self.layout.key), list(self.layout.key), "left_anti")
+            return others.unionByName(conform(new, self.layout.schema))
+
+        self.rewrite(rows, merge)
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet, each key once."""
         key = list(self.layout.key)

@@ -52,7 +52,9 @@ def fetch_frames(requests: DataFrame, fetcher: FrameFetcher, run_at: datetime) -
 
     values = ", ".join(f"{name} double" for name in OHLCV)
     schema = f"row_id long, symbol string, bar_interval string, bar_datetime timestamp_ntz, {values}, error string"
-    fetched = requests.select("symbol", "vendor_code", "lookback").repartition(task_count(requests)).mapInPandas(fetch, schema)
+    fetched = requests.select("symbol", "vendor_code", "lookback").repartition(task_count(requests)).mapInPandas(
+        fetch, schema
+    )
     return materialize(
         fetched.withColumns({"run_at": time_literal(run_at), "bar_date": F.lit(None).cast("timestamp_ntz")})
     )

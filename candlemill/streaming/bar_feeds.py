@@ -7,6 +7,7 @@ correction is too late, and neither batching, order nor replays change the resul
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.operators.skew import spread
 from candlemill.operators.vendor_frames import price_updates
 from candlemill.plans.bar_updates import upsert_and_restate
 from candlemill.plans.ingest import validate_payloads
@@ -24,7 +25,11 @@ def ingest_snapshots(
     clock: Clock = utc_now,
 ) -> StreamingQuery:
     """Load every CSV snapshot into the main table as it lands."""
-    return for_each_batch(objects, lambda batch: upsert_snapshots(batch, bars, quarantine, clock()), checkpoint, every)
+
+    def load(batch: DataFrame) -> None:
+        upsert_snapshots(_ready_to_parse(batch), bars, quarantine, clock())
+
+    return for_each_batch(objects, load, checkpoint, every)
 
 
 def restate_indicators(
@@ -42,6 +47,10 @@ def ingest_payloads(
     """Validate JSON responses as they arrive, and keep each bar as the newest response gave it."""
 
     def load(batch: DataFrame) -> None:
-        bars.upsert(validate_payloads(batch, quarantine).bars, version=["fetched_at", "payload_id"])
+        bars.upsert(validate_payloads(_ready_to_parse(batch), quarantine).bars, version=["fetched_at", "payload_id"])
 
     return for_each_batch(payloads, load, checkpoint, every)
+
+
+def _ready_to_parse(batch: DataFrame) -> DataFrame:
+    return spread(batch, batch.rdd.getNumPartitions())

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import CLOCK_MINUTES, bucket_start, to_instant
 from candlemill.operators.resample import TRADE_COLUMNS, USABLE_TICK, bars_from_trades, trade_aggregates
+from candlemill.operators.skew import broadcast_if_small
 from candlemill.sources.layouts import TRADE_BARS
 from candlemill.sources.stored_table import StoredTable
 from candlemill.streaming.triggers import for_each_batch, resumable
@@ -34,7 +35,7 @@ def maintain_bars(
         arrived = batch.where(USABLE_TICK).select(*TRADE_COLUMNS)
         trades.append_new(arrived)
         bucket = bucket_start(F.col("traded_at"), timeframe).alias("bucket")
-        touched = arrived.select("symbol", bucket).distinct()
+        touched = broadcast_if_small(arrived.select("symbol", bucket).distinct())
         affected = trades.read_near(arrived).select("*", bucket).join(touched, ["symbol", "bucket"], "left_semi")
         bars.upsert(bars_from_trades(affected, timeframe))
 

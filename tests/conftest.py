@@ -1,6 +1,10 @@
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from candlemill.session import build_session
@@ -8,6 +12,22 @@ from candlemill.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
 
+NEVER_NULL = {
+    "tracked_symbols": {"symbol"},
+    "vendor_bars": {"row_id", "symbol", "bar_interval", "run_at"},
+    "vendor_payloads": {"payload_id", "symbol", "bar_interval", "fetched_at"},
+    "trade_ticks": {"tick_id", "received_at"},
+    "lake_objects": {"object_key", "bucket", "size_bytes", "last_modified", "content"},
+    "stock_data": {"id", "created_at"},
+    "stock_data_v2": {"id", "created_at"},
+    "series_requests": {"request_id", "symbol", "requested_at"},
+    "chat_messages": {"id", "is_bot", "created_at"},
+    "chat_questions": {"question_id", "chat_id", "question", "asked_at"},
+    "stock_analyses": {"id", "created_at"},
+    "stock_embeddings": {"id", "created_at"},
+}
+REDELIVERED = {"vendor_bars", "vendor_payloads", "trade_ticks"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +38,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.driver.memory": "6g",
         },
     )
@@ -40,6 +61,32 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory):
+    """The small tables, shuffled, with a null in every tenth optional cell and many rows delivered again."""
+    folder, draw = tmp_path_factory.mktemp("odd"), np.random.default_rng(7)
+    for name, required in NEVER_NULL.items():
+        rows = pq.read_table(f"{small_dir}/{name}.parquet")
+        if name in REDELIVERED:
+            # Rows with the same id must stay identical, so the nulls go in before any copies are made.
+            rows = rows.take(np.unique(rows[0], return_index=True)[1])
+        for index, field in enumerate(rows.schema):
+            if field.name not in required:
+                holed = pc.if_else(draw.random(len(rows)) < 0.1, pa.scalar(None, field.type), rows[index])
+                rows = rows.set_column(index, field.name, holed)
+        copies = draw.integers(1, 4 if name in REDELIVERED else 2, len(rows))
+        pq.write_table(rows.take(draw.permutation(np.arange(len(rows)).repeat(copies))), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in NEVER_NULL:
+        pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))

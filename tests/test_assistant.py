@@ -37,7 +37,8 @@ def test_symbols_are_found_alike_in_a_short_and_a_long_watch_list(spark, inline_
     texts = ["the market for qelt", "", "^XaB unwatched", "Z\nMARKET ^X.B, Z", None]
     rows = frame(spark, "question_id long, question string", enumerate(texts))
     default = ["QELT", "^X.B", "RK", "QEL"]
-    assert [row[1:] for row in values(context.add_question_symbols(rows, watched), "question_id", "symbols", "is_default")] == [
+    about = context.add_question_symbols(rows, watched)
+    assert [row[1:] for row in values(about, "question_id", "symbols", "is_default")] == [
         (["QELT", "RK", "QEL"], False),
         (default, True),
         (default, True),
@@ -155,13 +156,22 @@ def test_a_turn_sees_the_answers_before_it_even_after_a_failure(spark, max_turns
         question_row(4, "", chat_id="Chat"),
     ]
     played = generation.play_chats(table(spark, "chat_questions", questions), model, "{history}|{question}", max_turns)
-    assert values(played, "question_id", "turn", "answer") == [(1, 2, None), (2, 3, last_answer), (3, 1, "<|a>"), (4, 1, "<|>")]
+    assert values(played, "question_id", "turn", "answer") == [
+        (1, 2, None),
+        (2, 3, last_answer),
+        (3, 1, "<|a>"),
+        (4, 1, "<|>"),
+    ]
 
 
 def test_new_messages_follow_the_earlier_ones_in_the_order_asked(spark, tmp_path):
     earlier = table(spark, "chat_messages", [message(40, "earlier"), message(41, "earlier")])
     messages = StoredTable(spark, str(tmp_path / "messages"), layouts.MESSAGES, earlier)
-    first = [question_row(1, "q2", "a2"), question_row(2, "q3", reply_status=500), question_row(3, "q1", "a1", asked_at="2025-02-01")]
+    first = [
+        question_row(1, "q2", "a2"),
+        question_row(2, "q3", reply_status=500),
+        question_row(3, "q1", "a1", asked_at="2025-02-01"),
+    ]
     for batch in (first, [*first, question_row(4, "q4", "a4")]):
         assistant.append_messages(generation.add_reply_texts(table(spark, "chat_questions", batch)), messages)
     texts = ["earlier", "earlier", "q1", "a1", "q2", "a2", "q3", "Error generating response", "q4", "a4"]
@@ -177,18 +187,23 @@ def test_a_stopped_run_is_completed_without_asking_or_saving_twice(spark, wareho
     def stop(_rows):
         raise OSError("stopped")
 
-    questions = table(spark, "chat_questions", [question_row(1), question_row(2, "fail"), question_row(3, save_analysis=False)])
+    questions = table(
+        spark, "chat_questions", [question_row(1), question_row(2, "fail"), question_row(3, save_analysis=False)]
+    )
     answers, outputs = warehouse.table(layouts.ANSWERS), assistant.ExchangeTables.of(warehouse)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(outputs.records, "append", stop)
         assistant.answer_questions(questions, knowledge(spark), model, answers, outputs)
     given = values(answers.read(), "question_id", "answer")
 
-    assert values(assistant.answer_questions(questions, knowledge(spark), model, answers, outputs), "question_id", "answer") == given
+    completed = assistant.answer_questions(questions, knowledge(spark), model, answers, outputs)
+    assert values(completed, "question_id", "answer") == given
     said = values(outputs.messages.read().where("is_bot"), "question_id", "message_text")
     assert said == [given[0], (2, "Error generating response"), given[2]]
     assert values(outputs.analyses.read(), "id", "content", "symbols") == [(1, given[0][1], ["AAA"])]
-    records = [json.loads(line) for path in data_files(outputs.records.path) for line in Path(path).read_text().splitlines()]
+    records = [
+        json.loads(line) for path in data_files(outputs.records.path) for line in Path(path).read_text().splitlines()
+    ]
     assert records == [
         {
             "title": "Stock Analysis - 2025-03-14 12:00",
@@ -205,10 +220,22 @@ def test_a_stopped_run_is_completed_without_asking_or_saving_twice(spark, wareho
 
 def test_search_is_literal_and_can_be_held_to_the_newest_page(spark):
     contents = ["up 5% in the SUPPORT zone", "support zone 55", None, "Đo 5%, 5%"]
-    rows = table(spark, "stock_analyses", [{"id": n, "content": text, "created_at": CREATED_AT} for n, text in enumerate(contents)])
+    rows = table(
+        spark,
+        "stock_analyses",
+        [{"id": n, "content": text, "created_at": CREATED_AT} for n, text in enumerate(contents)],
+    )
     phrases = ["Support Zone", "5%", "5%", "đO", "_", ""]
-    assert values(analyses.search_analyses(rows, phrases, ["id"])) == [("5%", 0, 2), ("5%", 3, 2), ("Support Zone", 0, 1), ("đO", 3, 1)]
-    assert values(analyses.search_analyses(analyses.newest_analyses(rows, 3), phrases, ["id"])) == [("5%", 3, 1), ("đO", 3, 1)]
+    assert values(analyses.search_analyses(rows, phrases, ["id"])) == [
+        ("5%", 0, 2),
+        ("5%", 3, 2),
+        ("Support Zone", 0, 1),
+        ("đO", 3, 1),
+    ]
+    assert values(analyses.search_analyses(analyses.newest_analyses(rows, 3), phrases, ["id"])) == [
+        ("5%", 3, 1),
+        ("đO", 3, 1),
+    ]
 
 
 def test_reports_name_the_symbol_and_the_averages_that_they_show(spark, small_dir):
@@ -232,7 +259,9 @@ def test_reports_take_a_callers_templates_and_slots(spark):
 
 def test_every_symbol_and_horizon_gets_a_commentary_in_four_sections(spark, data_dir):
     written = horizon_report_commentary(spark, data_dir)
-    assert values(written, "symbol", "horizon") == sorted(set(values(horizon_reports(spark, data_dir), "symbol", "horizon")))
+    assert values(written, "symbol", "horizon") == sorted(
+        set(values(horizon_reports(spark, data_dir), "symbol", "horizon"))
+    )
     for row in written.collect():
         sections = [f"{heading}: {row[slot]}" for slot, heading in horizons.COMMENTARY_SECTIONS.items()]
         assert row.symbol in row.prompt and row.error is None and row.commentary == "\n".join(sections)
@@ -240,4 +269,6 @@ def test_every_symbol_and_horizon_gets_a_commentary_in_four_sections(spark, data
 
 def test_sections_are_found_under_decorated_headings(spark):
     answer = F.lit("Sure.\n**Trend:** up\nand up\n\n## Risks:\n- conclusion: hold")
-    assert values(spark.range(1).select(*horizons.commentary_sections(answer).values())) == [("up\nand up", None, None, "hold")]
+    assert values(spark.range(1).select(*horizons.commentary_sections(answer).values())) == [
+        ("up\nand up", None, None, "hold")
+    ]

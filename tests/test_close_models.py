@@ -88,7 +88,8 @@ def test_a_model_halves_the_error_of_predicting_the_open_on_later_bars(spark, da
     held_out = complete_bars(data_dir, "ts").query("ts >= '2025-03-01'")
     scored = query(spark, data_dir).toArrow().to_pandas()
     assert sorted(scored["id"]) == sorted(held_out["id"]) and np.isfinite(scored["predicted_close"]).all()
-    assert (scored["predicted_close"] - scored["close"]).abs().mean() <= 0.5 * (scored["open"] - scored["close"]).abs().mean()
+    errors = scored[["predicted_close", "open"]].sub(scored["close"], axis=0).abs().mean()
+    assert errors["predicted_close"] <= 0.5 * errors["open"]
 
 
 def test_retraining_replaces_the_model_unless_the_fit_fails(spark, tmp_path):
@@ -96,7 +97,9 @@ def test_retraining_replaces_the_model_unless_the_fit_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No close model"):
         load_model(spark, location)
     for factor in (2, 3):
-        training.retrain_close_model(as_table(spark, random_bars("A")).withColumn("close", F.col("open") * factor), location)
+        training.retrain_close_model(
+            as_table(spark, random_bars("A")).withColumn("close", F.col("open") * factor), location
+        )
     with pytest.raises(ValueError, match="no complete bars"):
         training.retrain_close_model(as_table(spark, random_bars("A", close=None)), location)
     assert values(predict_close(probe, load_model(spark, location)), "predicted_close") == [pytest.approx(30)]
@@ -116,7 +119,9 @@ def test_an_outside_model_never_sees_a_missing_input(spark):
 
 
 def test_every_stored_series_gets_its_best_fit(spark, data_dir):
-    assert_best_fits(models.close_model_per_series(spark, data_dir), complete_bars(data_dir, "symbol", "timeframe", "ts"))
+    assert_best_fits(
+        models.close_model_per_series(spark, data_dir), complete_bars(data_dir, "symbol", "timeframe", "ts")
+    )
 
 
 def test_constant_and_dependent_inputs_still_fit(spark):
@@ -141,7 +146,9 @@ def test_series_models_replace_the_earlier_ones(spark, tmp_path):
 
 
 def test_walking_forward_equals_refitting_every_month(spark, data_dir):
-    assert_same_rows(models.close_model_walk_forward(spark, data_dir), monthly_errors(complete_bars(data_dir, "ts")), 1e-8)
+    assert_same_rows(
+        models.close_model_walk_forward(spark, data_dir), monthly_errors(complete_bars(data_dir, "ts")), 1e-8
+    )
 
 
 def test_walking_forward_ignores_an_input_that_never_changes(spark):

@@ -73,7 +73,8 @@ def test_times_are_printed_in_each_format(spark):
     def printed(x):
         return F.array(times.iso_text(x), times.minute_label(x), times.run_stamp(x), times.file_stamp(x))
 
-    assert applied(spark, "timestamp_ntz", [at("2025-03-09 02:30:05"), at("2025-03-09 02:30:05.25"), None], printed) == [
+    moments = [at("2025-03-09 02:30:05"), at("2025-03-09 02:30:05.25"), None]
+    assert applied(spark, "timestamp_ntz", moments, printed) == [
         ["2025-03-09T02:30:05", "2025-03-09 02:30", "2025-03-09_02-30-05", "20250309_023005"],
         ["2025-03-09T02:30:05.250000", "2025-03-09 02:30", "2025-03-09_02-30-05", "20250309_023005"],
         [None] * 4,

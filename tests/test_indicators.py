@@ -54,7 +54,10 @@ def check(spark, all_series, part_rows=None):
 
 def test_series_of_every_boundary_length_stay_apart(spark):
     lengths = (0, 1, 9, 10, 11, 19, 20, 49, 50, 199, 200, 201)
-    check(spark, [series([length + 0.37 * i * (-1) ** i for i in range(length)], symbol=f"S{length}") for length in lengths])
+    check(
+        spark,
+        [series([length + 0.37 * i * (-1) ** i for i in range(length)], symbol=f"S{length}") for length in lengths],
+    )
 
 
 def test_gaps_fill_forward_and_a_zero_divisor_gives_null(spark):

@@ -8,19 +8,21 @@ from hypothesis import strategies as st
 
 from candlemill.functions.object_keys import ANALYSIS_BUCKET, BAR_BUCKET, COIN_BUCKET
 from candlemill.operators import inventory, json_objects, snapshots
-from candlemill.plans import health, lake_loads
+from candlemill.plans import bar_updates, health, lake_loads
 from candlemill.sources import layouts
 from candlemill.sources.exports import EXPORT_FORMATS, read_export, write_export
 from candlemill.sources.object_store import ObjectStore
 from candlemill.sources.reports import read_report
 from candlemill.sources.snapshot_files import read_object_folder
 from candlemill.sources.stored_table import StoredTable
-from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, frame, lake_rows, table, values
+from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, frame, lake_rows, landed_row, table, values
 
 # These files are made up for the test, and several are broken on purpose.
 SNAPSHOTS = {
     "A/daily/reordered.csv": "close,sma_20,timestamp,extra\r\n2,bad,2025-03-03,x,y\r\n\r\ninf,1.5,2025-03-04\r\n",
-    "A/1h/re do/^deep=1%20é.csv": "symbol,timeframe,timestamp,close\nB,1d,2025-03-03 09:30:00-05:00\n,1d,2025-03-04,1\nB",
+    "A/1h/re do/^deep=1%20é.csv": (
+        "symbol,timeframe,timestamp,close\nB,1d,2025-03-03 09:30:00-05:00\n,1d,2025-03-04,1\nB"
+    ),
     "A/short.csv": "\ntimestamp,close\n2025-03-05T01:00:00Z,NaN\n2025-03-05T01:00:00Z,3",
     "A/daily/bad number.csv": "timestamp,close\n2025-03-06,1\n, 2",
     "A/daily/bad time.csv": "timestamp,close\n2025-03-06,1\npending,2",
@@ -100,6 +102,20 @@ def test_each_column_comes_from_the_greatest_file_that_names_it_in_any_load_orde
     assert values(report) == [(symbol, "daily", 1) for symbol in orders]
 
 
+def test_a_snapshot_does_not_undo_a_newer_vendor_run(spark, warehouse):
+    bars, quarantine = warehouse.table(layouts.BARS), warehouse.table(layouts.QUARANTINE)
+
+    def load(day):
+        lake = {f"A/daily/2025-03-{day}_00-00-00.csv": f"timestamp,close\n2025-03-03,{day}"}
+        lake_loads.upsert_snapshots(objects(spark, lake), bars, quarantine, LOADED_AT)
+        return values(bars.read(), "close")
+
+    assert load(10) == [10.0]
+    landed = table(spark, "vendor_bars", [landed_row(1, "2025-03-03", 12.0, run_at="2025-03-12")])
+    bar_updates.upsert_vendor_prices(landed, bars, quarantine, LOADED_AT)
+    assert (load(11), load(13)) == ([12.0], [13.0])
+
+
 def test_a_backfill_creates_both_tables_and_can_be_repeated(spark, warehouse):
     lake = {
         "A/daily/1.csv": "timestamp,close,volume,sma_20\n2025-03-03,1,5,4",
@@ -108,7 +124,9 @@ def test_a_backfill_creates_both_tables_and_can_be_repeated(spark, warehouse):
     }
     legacy, main, quarantine = map(warehouse.table, (layouts.LEGACY_BARS, layouts.BARS, layouts.QUARANTINE))
     for loaded_at in (LOADED_AT, at("2026-01-01")):
-        counts = lake_loads.lake_backfill(objects(spark, lake), legacy, main, quarantine, loaded_at, warehouse.report("counts"))
+        counts = lake_loads.lake_backfill(
+            objects(spark, lake), legacy, main, quarantine, loaded_at, warehouse.report("counts")
+        )
         assert values(counts) == [("stock_data", 1, True), ("stock_data_v2", 2, True)]
         assert values(legacy.read(), "close", "volume", "created_at") == [(2.0, None, LOADED_AT)]
         assert values(main.read(), "timeframe", "close", "sma_20") == [("daily", 1.0, None), ("weekly", 2.0, None)]
@@ -123,7 +141,9 @@ def test_prefixes_are_literal_and_may_overlap(spark):
 def test_the_smallest_key_wins_among_equally_new_files(spark):
     rows = lake_rows(BAR_BUCKET, {"A/c": "1", "A/b": "22", "A/a": "", "root": "4444"})
     rows[2]["last_modified"] = CREATED_AT
-    assert values(inventory.lake_inventory(table(spark, "lake_objects", rows))) == [(BAR_BUCKET, "A", 3, 3, "A/b", LOADED_AT, 4)]
+    assert values(inventory.lake_inventory(table(spark, "lake_objects", rows))) == [
+        (BAR_BUCKET, "A", 3, 3, "A/b", LOADED_AT, 4)
+    ]
 
 
 def test_the_health_check_publishes_both_sides_and_the_newest_bars(spark, warehouse):
@@ -138,7 +158,9 @@ def test_the_health_check_publishes_both_sides_and_the_newest_bars(spark, wareho
 def test_coin_snapshots_load_once_and_a_bad_member_spoils_no_other(spark, warehouse):
     # These records are made up for the test, and several are broken on purpose.
     lake = {
-        "C/1.json": json.dumps({"id": "c", "total_volume": "12", "ath": 3, "last_updated": "2025-03-13T20:00:00-04:00"}),
+        "C/1.json": json.dumps(
+            {"id": "c", "total_volume": "12", "ath": 3, "last_updated": "2025-03-13T20:00:00-04:00"}
+        ),
         "C/2.json": json.dumps({"id": "c", "ATH": 3, "last_updated": "2025-03-15T00:00:00.000Z"}),
         "C/3.json": json.dumps({"id": "c", "last_updated": "soon"}),
         "C/4.json": '{"id": 4}',
@@ -153,15 +175,22 @@ def test_coin_snapshots_load_once_and_a_bad_member_spoils_no_other(spark, wareho
         ("C/2.json", None, None),
         ("C/3.json", None, None),
     ]
-    assert values(quarantine.read(), "item", "reason") == [("C/4.json", "no_coin_id"), ("C/5.json", "not_a_json_object")]
+    assert values(quarantine.read(), "item", "reason") == [
+        ("C/4.json", "no_coin_id"),
+        ("C/5.json", "not_a_json_object"),
+    ]
     assert values(json_objects.records_on_date(coins.read(), date(2025, 3, 14)), "object_key") == ["C/1.json"]
 
 
 def test_analysis_files_are_imported_under_the_names_of_the_table(spark, warehouse):
     # This analysis is made up for the test, and its second copy is cut off on purpose.
-    text = json.dumps({"title": 1, "timestamp": "2025-03-03T10:00:00.5", "analysis": "é\n", "symbols": ["A", None]}, indent=2)
+    text = json.dumps(
+        {"title": 1, "timestamp": "2025-03-03T10:00:00.5", "analysis": "é\n", "symbols": ["A", None]}, indent=2
+    )
     analyses, quarantine = warehouse.table(layouts.IMPORTED_ANALYSES), warehouse.table(layouts.QUARANTINE)
-    lake_loads.import_analysis_files(objects(spark, {"1.json": text, "2.json": text[:-1]}, ANALYSIS_BUCKET), analyses, quarantine)
+    lake_loads.import_analysis_files(
+        objects(spark, {"1.json": text, "2.json": text[:-1]}, ANALYSIS_BUCKET), analyses, quarantine
+    )
     assert values(analyses.read(), "title", "content", "symbols", "created_at") == [
         (None, "é\n", ["A", None], at("2025-03-03 10:00:00.5"))
     ]
@@ -184,7 +213,9 @@ def test_the_object_store_replaces_keys_and_ignores_missing_ones(spark, tmp_path
 def test_exports_read_back_without_loss_and_a_rerun_replaces_them(spark, tmp_path_factory, file_format, drawn):
     texts = [None, "", " ", '""', '"\x00', "a\r\nb", "a\rb", "\\", "null", "text", "x" * 50_000, *drawn]
     times = [at("2025-03-09 02:30:00.000001"), None]
-    rows = frame(spark, "id long, text string, ts timestamp_ntz", [(n, text, times[n % 2]) for n, text in enumerate(texts)])
+    rows = frame(
+        spark, "id long, text string, ts timestamp_ntz", [(n, text, times[n % 2]) for n, text in enumerate(texts)]
+    )
     location = str(tmp_path_factory.mktemp("export"))
     write_export(rows.limit(1), location, file_format)
     write_export(rows, location, file_format)

@@ -120,3 +120,8 @@ def check_query(spark, data_dir, query):
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     check_query(spark, data_dir, query)
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_among_nulls_and_repeats(spark, odd_dir, query):
+    check_query(spark, odd_dir, query)

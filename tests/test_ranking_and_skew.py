@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from candlemill.operators import skew
 from candlemill.operators.ranking import newest_per_series, number_rows, rank_newest_first
 from candlemill.operators.series import measure_series
-from candlemill.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small, fan_out_join
+from candlemill.operators.skew import Lookup, broadcast_if_small, salted_join
 from tests.support import as_if_large, assert_same_rows, at, frame, plan_of, values
 
 
@@ -31,23 +32,31 @@ def test_a_sliced_series_ranks_like_one_window(spark, limited):
     ]
     rows = frame(spark, "key string, ts timestamp_ntz, id long, depth int", events)
     split = measure_series(rows, ["key"], part_rows=50)
-    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("ts"), F.desc("id"))))
-    ranked = rank_newest_first(rows, ["key"], ties=[F.desc("id")], limit=F.col("depth") if limited else None, split=split)
+    expected = rows.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("ts"), F.desc("id")))
+    )
+    ranked = rank_newest_first(
+        rows, ["key"], ties=[F.desc("id")], limit=F.col("depth") if limited else None, split=split
+    )
     assert split.needed
     assert_same_rows(ranked, expected.where("rank <= depth") if limited else expected)
 
 
 @pytest.mark.parametrize("limit", [3, 1_500])
 def test_the_newest_rows_of_a_long_series_for_any_limit(spark, limit):
-    rows = spark.range(60_000).selectExpr("id", "'A' AS key", "TIMESTAMP_NTZ'2025-01-01' + INTERVAL 1 MINUTE * id AS ts")
-    assert values(newest_per_series(rows, ["key"], limit), "rank", "id") == [(n, 60_000 - n) for n in range(1, limit + 1)]
+    rows = spark.range(60_000).selectExpr(
+        "id", "'A' AS key", "TIMESTAMP_NTZ'2025-01-01' + INTERVAL 1 MINUTE * id AS ts"
+    )
+    assert values(newest_per_series(rows, ["key"], limit), "rank", "id") == [
+        (n, 60_000 - n) for n in range(1, limit + 1)
+    ]
 
 
 def test_a_crowded_key_is_joined_whole_in_many_tasks(spark):
     askers = spark.range(3_000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")
     answers = frame(spark, "key long, answer int", [(key, n) for key in (-1, 0, 3, 4) for n in range(10)])
     with as_if_large(spark):
-        joined = fan_out_join(askers, answers, ["key"], ["id"], askers_per_salt=50)
+        joined = salted_join(askers, answers, ["key"], ["id"], rows_per_salt=50)
         assert_same_rows(joined, askers.join(answers, "key"))
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 20_000 / 3
 
@@ -56,4 +65,18 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     rows = spark.range(10)
     with as_if_large(spark):
         assert "Broadcast" in plan_of(rows.join(broadcast_if_small(rows, 10), "id"))
-        assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(rows, MAX_BROADCAST_ROWS + 1), "id"))
+        assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(rows, 10**9), "id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(27_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 ELSE nullif(id, 5) END AS key"
+    )
+    keys = frame(spark, "key long", [(-1,), (2,), (4,)])
+    with as_if_large(spark):
+        joined = Lookup(keys, ["key"]).join(rows, how, ["id"])
+        assert "Broadcast" not in plan_of(joined)
+        assert_same_rows(joined, rows.join(keys, "key", how))
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 6_000

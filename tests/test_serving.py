@@ -11,7 +11,9 @@ REQUESTS = "request_id long, symbol string, period string, timeframe string, row
 
 
 def bars(symbol, count, **more):
-    return [{"symbol": symbol, "ts": at("2024-01-01") + timedelta(days=n), "close": float(n), **more} for n in range(count)]
+    return [
+        {"symbol": symbol, "ts": at("2024-01-01") + timedelta(days=n), "close": float(n), **more} for n in range(count)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def test_requests_fall_back_to_the_legacy_table_without_mixing(spark, stored):
         ("MAIN", "1d", None, 5): (None, None, []),
         ("both", "1d", None, 5): (None, None, []),
     }
-    served = serving.serve_requests(frame(spark, REQUESTS, [(n, *request) for n, request in enumerate(requests)]), *stored)
+    served = serving.serve_requests(
+        frame(spark, REQUESTS, [(n, *request) for n, request in enumerate(requests)]), *stored
+    )
     assert values(served, "request_id", "bar_no", "timeframe", "source_table", "close") == [
         (request_id, bar_no, timeframe, source, close)
         for request_id, (timeframe, source, closes) in enumerate(requests.values())
@@ -61,7 +65,15 @@ def test_a_long_series_is_served_to_many_requests(spark, stored):
 
 
 def test_a_chart_tries_other_periods_only_without_legacy_bars(spark, stored):
-    asked = [("MAIN", "1w"), ("MAIN", "1w"), ("MAIN", "1m"), ("MAIN", "1y"), ("BOTH", "1h"), ("MINUTES", "1d"), ("NONE", "1d")]
+    asked = [
+        ("MAIN", "1w"),
+        ("MAIN", "1w"),
+        ("MAIN", "1m"),
+        ("MAIN", "1y"),
+        ("BOTH", "1h"),
+        ("MINUTES", "1d"),
+        ("NONE", "1d"),
+    ]
     charts = serving.chart_series(frame(spark, "symbol string, period string", asked), *stored)
     assert values(charts.groupBy("symbol", "period", "used_period", "source_table").count()) == [
         ("BOTH", "1h", "1h", "stock_data", 3),

@@ -96,9 +96,13 @@ def test_a_folder_is_restored_after_a_kill_in_the_middle_of_its_swap(spark, bars
 def test_appending_again_adds_nothing_and_rewrites_nothing(spark, warehouse):
     predictions = warehouse.table(layouts.PREDICTIONS)
     assert values(predictions.read()) == []
-    predictions.append_new(frame(spark, "row_id long, run_at timestamp_ntz", [(1, LOADED_AT), (1, LOADED_AT), (2, None)]))
+    predictions.append_new(
+        frame(spark, "row_id long, run_at timestamp_ntz", [(1, LOADED_AT), (1, LOADED_AT), (2, None)])
+    )
     files = data_files(predictions.path)
-    predictions.append_new(frame(spark, "row_id long, run_at timestamp_ntz", [(1, LOADED_AT), (2, None), (3, LOADED_AT)]))
+    predictions.append_new(
+        frame(spark, "row_id long, run_at timestamp_ntz", [(1, LOADED_AT), (2, None), (3, LOADED_AT)])
+    )
     assert values(predictions.read(), "row_id") == [1, 2, 3]
     assert files.items() <= data_files(predictions.path).items()
 
@@ -123,7 +127,9 @@ def test_weekly_bars_win_the_legacy_table(spark, warehouse):
         for place, code in enumerate(codes)
         if place >= day
     ]
-    bar_updates.upsert_vendor_prices(table(spark, "vendor_bars", rows), legacy, warehouse.table(layouts.QUARANTINE), LOADED_AT)
+    bar_updates.upsert_vendor_prices(
+        table(spark, "vendor_bars", rows), legacy, warehouse.table(layouts.QUARANTINE), LOADED_AT
+    )
     assert [close for _, close in values(legacy.read(), "ts", "close")] == [0.0, 1.0, 2.0, 3.0]
 
 

@@ -69,7 +69,9 @@ def test_snapshots_arriving_in_any_order_end_like_one_load(spark, tmp_path, data
     bars, quarantine = warehouse.table(layouts.BARS), warehouse.table(layouts.QUARANTINE)
 
     def start():
-        return bar_feeds.ingest_snapshots(feed.stream, bars, quarantine, warehouse.checkpoint("job"), clock=lambda: LOADED_AT)
+        return bar_feeds.ingest_snapshots(
+            feed.stream, bars, quarantine, warehouse.checkpoint("job"), clock=lambda: LOADED_AT
+        )
 
     feed.play(data_dir, start, bars)
     assert_matches_sql(stored_bars(bars), data_dir, lake_sql.BARS_WITH_SNAPSHOT_COLUMNS)
@@ -90,24 +92,36 @@ def test_late_and_revised_bars_restate_their_series(spark, tmp_path, data_dir, w
 def test_an_old_response_never_beats_a_newer_one(spark, tmp_path, data_dir, warehouse):
     feed = Feed(spark, tmp_path, "vendor_payloads")
     bars, quarantine = warehouse.table(layouts.PAYLOAD_BARS), warehouse.table(layouts.QUARANTINE)
-    feed.play(data_dir, lambda: bar_feeds.ingest_payloads(feed.stream, bars, quarantine, warehouse.checkpoint("job")), bars)
+    feed.play(
+        data_dir, lambda: bar_feeds.ingest_payloads(feed.stream, bars, quarantine, warehouse.checkpoint("job")), bars
+    )
     assert_matches_sql(bars.read(), data_dir, streams_sql.NEWEST_PAYLOAD_BARS)
-    rejected = f"SELECT payload_id::VARCHAR AS item, status AS reason FROM ({vendors_sql.PAYLOAD_VERDICTS}) WHERE status != 'ok'"
+    rejected = f"""
+        SELECT payload_id::VARCHAR AS item, status AS reason FROM ({vendors_sql.PAYLOAD_VERDICTS}) WHERE status != 'ok'
+    """
     assert_matches_sql(quarantine.read().select("item", "reason"), data_dir, rejected)
 
 
 def test_every_trade_counts_once_however_late(spark, tmp_path, data_dir, warehouse):
     feed = Feed(spark, tmp_path, "trade_ticks")
     trades, bars = warehouse.table(layouts.TRADES), warehouse.table(layouts.TRADE_BARS)
-    feed.play(data_dir, lambda: trade_bars.maintain_bars(feed.stream, trades, bars, warehouse.checkpoint("job")), trades)
+    feed.play(
+        data_dir, lambda: trade_bars.maintain_bars(feed.stream, trades, bars, warehouse.checkpoint("job")), trades
+    )
     assert_matches_sql(bars.read(), data_dir, streams_sql.HOURLY_BARS)
 
 
 def test_exchanges_are_saved_exactly_once(spark, tmp_path, data_dir, warehouse):
     feed, outputs = Feed(spark, tmp_path, "chat_questions"), ExchangeTables.of(warehouse)
     watched = WatchList(read_table(spark, data_dir, "tracked_symbols"))
-    feed.play(data_dir, lambda: exchanges.save_exchanges(feed.stream, watched, outputs, warehouse.checkpoint("job")), outputs.messages)
-    assert_matches_sql(chat_activity(outputs.messages.read(), outputs.analyses.read()), data_dir, streams_sql.CHAT_ACTIVITY)
+    feed.play(
+        data_dir,
+        lambda: exchanges.save_exchanges(feed.stream, watched, outputs, warehouse.checkpoint("job")),
+        outputs.messages,
+    )
+    assert_matches_sql(
+        chat_activity(outputs.messages.read(), outputs.analyses.read()), data_dir, streams_sql.CHAT_ACTIVITY
+    )
     for stored in (outputs.messages, outputs.analyses):
         ids = values(stored.read(), "id")
         assert len(set(ids)) == len(ids)
@@ -119,13 +133,17 @@ def test_each_row_is_scored_once_and_only_with_a_saved_model(spark, tmp_path, sm
     feed, predictions = Feed(spark, tmp_path, "vendor_bars"), warehouse.table(layouts.PREDICTIONS)
 
     def start():
-        return scoring.score_vendor_bars(feed.stream, warehouse.model("close"), predictions, warehouse.checkpoint("job"))
+        return scoring.score_vendor_bars(
+            feed.stream, warehouse.model("close"), predictions, warehouse.checkpoint("job")
+        )
 
     with pytest.raises(FileNotFoundError, match="No close model"):
         start()
     retrain_close_model(read_table(spark, small_dir, "stock_data_v2"), warehouse.model("close"))
     feed.play(small_dir, start, predictions)
-    assert values(predictions.read(), "row_id") == sorted(set(values(read_table(spark, small_dir, "vendor_bars"), "row_id")))
+    assert values(predictions.read(), "row_id") == sorted(
+        set(values(read_table(spark, small_dir, "vendor_bars"), "row_id"))
+    )
 
 
 def publish(spark, feed, warehouse):

@@ -14,7 +14,7 @@ from candlemill.sources.stored_table import StoredTable
 from candlemill.sources.vector_index import load_index
 from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, frame, table, values
 
-BY_CELLS = {"max_broadcast_bytes": -1}
+BY_CELLS = {"max_broadcast_queries": 0}
 
 
 def vector_rows(spark, id_column, matrix):
@@ -68,7 +68,9 @@ def test_both_exact_plans_equal_brute_force(spark, awkward_vectors, monkeypatch,
     monkeypatch.setattr(neighbours, "_MIN_EXACT_CELL_ROWS", 1)
     monkeypatch.setattr(neighbours, "_TILE_ROWS", 16)
     queries, store = awkward_vectors
-    found = neighbours.nearest(vector_rows(spark, "query_id", queries), vector_rows(spark, "id", store), 7, unit, **plan)
+    found = neighbours.nearest(
+        vector_rows(spark, "query_id", queries), vector_rows(spark, "id", store), 7, unit, **plan
+    )
     assert_same_rows(found, brute_force(queries, store, 7, unit))
 
 
@@ -90,7 +92,9 @@ def test_a_search_gives_what_there_is(spark, plan, query_count, stored_count):
 
 def test_copies_are_each_others_neighbours_but_never_their_own(spark):
     found = retrieval.similar_rows(vector_rows(spark, "id", np.ones((40, 3))), k=2)
-    expected = [(n, rank, other, 0.0) for n in range(40) for rank, other in enumerate([m for m in range(3) if m != n][:2], 1)]
+    expected = [
+        (n, rank, other, 0.0) for n in range(40) for rank, other in enumerate([m for m in range(3) if m != n][:2], 1)
+    ]
     assert_same_rows(found, expected)
 
 
@@ -112,7 +116,9 @@ def test_cells_settle_around_their_means(spark, data_dir):
     centres = store.groupby(placed["cell"].to_numpy()).mean()
     assert list(placed["id"]) == list(store.index)
     assert set(centres.index) <= set(range(cell_count)) and len(centres) >= cell_count / 2
-    assert np.allclose(placed["distance"], np.linalg.norm(store.to_numpy() - centres.loc[placed["cell"]].to_numpy(), axis=1))
+    assert np.allclose(
+        placed["distance"], np.linalg.norm(store.to_numpy() - centres.loc[placed["cell"]].to_numpy(), axis=1)
+    )
     nearest = np.min([np.linalg.norm(store - centre, axis=1) for centre in centres.to_numpy()], axis=0)
     assert (placed["distance"] <= nearest + 1e-9).mean() >= 0.95
 
@@ -122,7 +128,9 @@ def test_a_saved_index_reports_its_fit_and_searches_exactly(spark, awkward_vecto
     cells = embeddings.build_vector_index(vector_rows(spark, "id", store), str(tmp_path))
     index = load_index(spark, str(tmp_path))
     assert cells.iterations >= 1
-    assert cells.squared_distance_sum == pytest.approx(sum(distance**2 for distance in values(index.members, "distance")))
+    assert cells.squared_distance_sum == pytest.approx(
+        sum(distance**2 for distance in values(index.members, "distance"))
+    )
     assert len(set(values(index.members.where("id % 3 = 0"), "cell"))) == 1
     found = neighbours.search_index(vector_rows(spark, "query_id", queries), index, 4, neighbours.EXACT)
     assert_same_rows(found, brute_force(queries, store, 4))
@@ -139,10 +147,14 @@ def test_a_vector_depends_only_on_the_words_of_its_text(spark):
 def test_analyses_that_share_words_are_closer(spark, data_dir):
     contents = pd.read_parquet(f"{data_dir}/stock_analyses.parquet").set_index("id")["content"].fillna("")
     embedded = values(vectors.embed_analyses(spark, data_dir))
-    assert {n: has_vector for n, has_vector, _ in embedded} == {n: any(map(str.isalnum, text)) for n, text in contents.items()}
+    assert {n: has_vector for n, has_vector, _ in embedded} == {
+        n: any(map(str.isalnum, text)) for n, text in contents.items()
+    }
     texts = [(set(contents[n].lower().split()), np.array(vector)) for n, has_vector, vector in embedded if has_vector]
     pairs = [(len(a & b) / len(a | b), x @ y) for (a, x), (b, y) in combinations(texts, 2)]
-    assert np.mean([cos for shared, cos in pairs if shared >= 0.5]) >= np.mean([cos for shared, cos in pairs if not shared]) + 0.2
+    alike = np.mean([cosine for shared, cosine in pairs if shared >= 0.5])
+    unrelated = np.mean([cosine for shared, cosine in pairs if shared == 0])
+    assert alike >= unrelated + 0.2
 
 
 def length_encoder(dimension):
@@ -151,26 +163,47 @@ def length_encoder(dimension):
 
 def test_only_new_analyses_go_through_a_callers_encoder(spark, warehouse):
     stored = warehouse.table(layouts.ANALYSIS_VECTORS)
-    rows = [{"id": n, "content": text, "created_at": CREATED_AT} for n, text in enumerate(["abc", "...", None, "later"])]
+    rows = [
+        {"id": n, "content": text, "created_at": CREATED_AT} for n, text in enumerate(["abc", "...", None, "later"])
+    ]
     embeddings.embed_analyses(table(spark, "stock_analyses", rows[:3]), stored, length_encoder(1))
     embeddings.embed_analyses(table(spark, "stock_analyses", rows), stored, length_encoder(2))
-    assert values(stored.read(), "id", "content", "embedding") == [(0, "abc", [3]), (1, "...", None), (2, None, None), (3, "later", [5, 5])]
+    assert values(stored.read(), "id", "content", "embedding") == [
+        (0, "abc", [3]),
+        (1, "...", None),
+        (2, None, None),
+        (3, "later", [5, 5]),
+    ]
 
 
 def test_a_refresh_fills_the_gaps_once_and_refuses_another_dimension(spark, tmp_path):
     days = [at(f"2025-03-0{day} 15:00") for day in (2, 3, 4)]
-    bars = table(spark, "stock_data", [{"symbol": "A", "ts": ts, "close": 10.0 * 2**n} for n, ts in enumerate(days)] + [{}])
+    bars = table(
+        spark, "stock_data", [{"symbol": "A", "ts": ts, "close": 10.0 * 2**n} for n, ts in enumerate(days)] + [{}]
+    )
     known = {"symbol": "A", "document": "kept", "metadata": '{"a": 1}', "created_at": CREATED_AT}
-    initial = [known | {"id": 7, "ts": days[0], "embedding": [0.0] * 4}, known | {"id": 3, "ts": days[1]}, known | {"id": 1}]
+    initial = [
+        known | {"id": 7, "ts": days[0], "embedding": [0.0] * 4},
+        known | {"id": 3, "ts": days[1]},
+        known | {"id": 1},
+    ]
     store = StoredTable(spark, str(tmp_path / "store"), layouts.BAR_VECTORS, table(spark, "stock_embeddings", initial))
 
     with pytest.raises(Exception, match="dimension 4, not 3"):
         embeddings.refresh_bar_embeddings(bars, store, LOADED_AT, length_encoder(3))
-    assert values(embeddings.refresh_bar_embeddings(bars, store, LOADED_AT), "ts", "action") == [(days[1], "filled"), (days[2], "inserted")]
+    assert values(embeddings.refresh_bar_embeddings(bars, store, LOADED_AT), "ts", "action") == [
+        (days[1], "filled"),
+        (days[2], "inserted"),
+    ]
     kept, filled, inserted = store.read().orderBy("ts").collect()
     assert (kept.id, kept.document, kept.embedding) == (7, "kept", [0.0] * 4)
     assert (filled.id, filled.metadata, filled.created_at, len(filled.embedding)) == (3, '{"a": 1}', CREATED_AT, 4)
-    assert (inserted.metadata, inserted.created_at, inserted.day_of_week, inserted.price_change_pct) == ("{}", LOADED_AT, 2, 100)
+    assert (inserted.metadata, inserted.created_at, inserted.day_of_week, inserted.price_change_pct) == (
+        "{}",
+        LOADED_AT,
+        2,
+        100,
+    )
     assert inserted.id > 7 and inserted.document == (
         "A at 2025-03-04 15:00:00: close 40.0000, day of week 2, hour 15, "
         "price change in percent 100.0000, volume change in percent n/a."
@@ -181,7 +214,10 @@ def test_a_refresh_fills_the_gaps_once_and_refuses_another_dimension(spark, tmp_
 
 def test_every_bar_ends_up_with_a_vector(spark, data_dir):
     key = ["symbol", "ts"]
-    bars, stored = (pd.read_parquet(f"{data_dir}/{name}.parquet").dropna(subset=key).set_index(key) for name in ("stock_data", "stock_embeddings"))
+    bars, stored = (
+        pd.read_parquet(f"{data_dir}/{name}.parquet").dropna(subset=key).set_index(key)
+        for name in ("stock_data", "stock_embeddings")
+    )
     result = vectors.refresh_bar_embeddings(spark, data_dir).toArrow().to_pandas().set_index(key)
     by_action = {action: set(rows.index) for action, rows in result.groupby("action")}
     assert result.index.is_unique and set(result.index) == set(bars.index) | set(stored.index)
@@ -194,6 +230,8 @@ def test_every_bar_ends_up_with_a_vector(spark, data_dir):
 def test_questions_retrieve_the_documents_that_share_their_words(spark):
     # The questions and documents are made up for the test.
     questions = frame(spark, "question_id long, question string", [(1, "Is copper volume thin?"), (2, "?")])
-    documents = frame(spark, "id long, document string", enumerate(["gold rallied", "copper volume is thin", "copper fell", None]))
+    documents = frame(
+        spark, "id long, document string", enumerate(["gold rallied", "copper volume is thin", "copper fell", None])
+    )
     hits = retrieval.retrieve_by_text(questions, documents, hashing_encoder(), k=2)
     assert_same_rows(hits.select("question_id", "rank", "id", "similarity"), [(1, 1, 1, 1.0), (1, 2, 2, 8**-0.5)], 1e-6)

@@ -1,5 +1,6 @@
 import json
 import time
+from itertools import product
 from pathlib import Path
 
 import pandas as pd
@@ -7,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.functions.object_keys import BAR_BUCKET
-from candlemill.functions.timeframes import FETCHES
+from candlemill.functions.timeframes import FETCHES, history_fetch
 from candlemill.operators import vendor_frames
 from candlemill.operators.snapshots import parse_snapshots, snapshot_bars
 from candlemill.operators.vendor_payloads import parse_payloads, payload_bars
-from candlemill.plans import ingest
+from candlemill.plans import health, ingest
 from candlemill.queries import vendors, vendors_sql
 from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV
 from candlemill.sources import layouts
@@ -19,7 +20,17 @@ from candlemill.sources.inputs import read_table
 from candlemill.sources.reports import read_report
 from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, read_object_folder
 from candlemill.sources.vendors import Pace, fetch_payloads
-from tests.support import LOADED_AT, assert_matches_sql, assert_same_rows, at, frame, landed_row, payload_row, table, values
+from tests.support import (
+    LOADED_AT,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    landed_row,
+    payload_row,
+    table,
+    values,
+)
 
 SERIES = "Time Series (60min)"
 ONE_BAR = {"2025-03-14 13:30:00": {"1. open": "10.0", "4. close": "11.0"}}
@@ -30,7 +41,8 @@ def tracked(spark, *symbols):
 
 
 def lake_files(warehouse):
-    return {str(path.relative_to(warehouse.lake)): path.read_text() for path in Path(warehouse.lake).rglob("*.*") if path.is_file()}
+    lake = Path(warehouse.lake)
+    return {str(path.relative_to(lake)): path.read_text() for path in lake.rglob("*") if path.is_file()}
 
 
 def test_the_last_landed_row_within_the_lookback_counts(spark):
@@ -43,14 +55,19 @@ def test_the_last_landed_row_within_the_lookback_counts(spark):
         landed_row(6, "2020-01-01", 7.0, code="5m") | {"bar_datetime": at("2025-03-13 21:00")},
         landed_row(7, "2025-03-14", code="1mo"),
     ]
-    assert values(vendor_frames.intraday_bars(table(spark, "vendor_bars", rows * 2)), "bar_interval", "ts", "close") == [
+    bars = vendor_frames.intraday_bars(table(spark, "vendor_bars", rows * 2))
+    assert values(bars, "bar_interval", "ts", "close") == [
         ("1min", at("2025-03-14 21:00"), None),
         ("5min", at("2025-03-13 21:00"), 7.0),
     ]
 
 
 def test_an_older_run_never_stands_in_for_an_empty_newer_one(spark):
-    rows = [landed_row(1, None), landed_row(2, "2025-03-10", run_at="2025-03-11"), landed_row(3, "2025-03-10", symbol="B")]
+    rows = [
+        landed_row(1, None),
+        landed_row(2, "2025-03-10", run_at="2025-03-11"),
+        landed_row(3, "2025-03-10", symbol="B"),
+    ]
     assert values(vendor_frames.newest_run_bars(table(spark, "vendor_bars", rows), FETCHES["daily"]), "symbol") == ["B"]
 
 
@@ -81,7 +98,14 @@ def test_every_kind_of_response_gets_its_status(spark):
 
 
 def test_fields_bind_by_name_and_daily_responses_survive_an_error(spark):
-    entry = {"7. close": 4, "5. adjusted close": "9", "6. volume": "1e3", "1. open": "NaN", "2. high": None, "3. low. x": "2"}
+    entry = {
+        "7. close": 4,
+        "5. adjusted close": "9",
+        "6. volume": "1e3",
+        "1. open": "NaN",
+        "2. high": None,
+        "3. low. x": "2",
+    }
     body = {"Error Message": "", "Time Series (Daily)": {"2025-03-13": entry, "2025-03-14T01:00:00+01:00": {}}}
     parsed = parse_payloads(table(spark, "vendor_payloads", [payload_row(1, body, interval="Daily")]))
     assert values(payload_bars(parsed), "ts", *OHLCV) == [
@@ -188,7 +212,10 @@ def test_a_rerun_replaces_only_its_own_snapshots(spark, warehouse):
 def test_runs_may_be_ingested_in_any_order_and_again(spark, warehouse):
     bars = warehouse.table(layouts.BARS)
     newer = [landed_row(1, "2025-03-10", 2.0), landed_row(2, "2025-03-11", 3.0)]
-    older = [landed_row(3, "2025-03-07", 8.0, run_at="2025-03-10"), landed_row(4, "2025-03-10", 9.0, run_at="2025-03-10")]
+    older = [
+        landed_row(3, "2025-03-07", 8.0, run_at="2025-03-10"),
+        landed_row(4, "2025-03-10", 9.0, run_at="2025-03-10"),
+    ]
     for rows in (newer, older, older):
         report = ingest.scheduled_ingest(
             tracked(spark, "A"),
@@ -199,7 +226,11 @@ def test_runs_may_be_ingested_in_any_order_and_again(spark, warehouse):
             bars,
             warehouse.report("stored_rows"),
         )
-    assert [row[1:] for row in values(bars.read(), "ts", "close", "daily_return")] == [(8.0, None), (2.0, None), (3.0, 50.0)]
+    assert [row[1:] for row in values(bars.read(), "ts", "close", "daily_return")] == [
+        (8.0, None),
+        (2.0, None),
+        (3.0, 50.0),
+    ]
     assert values(report) == [("A", "daily", 3)]
 
 
@@ -208,7 +239,9 @@ def test_a_live_run_keeps_awkward_symbols_inside_the_lake(spark, warehouse):
     bars = warehouse.table(layouts.BARS)
     ingest.scheduled_ingest(
         tracked(spark, *symbols),
-        lambda _symbol, code, _lookback: pd.DataFrame({"Date": ["2025-03-10"], "Close": [1.0]}).head(int(code == "1wk")),
+        lambda _symbol, code, _lookback: pd.DataFrame({"Date": ["2025-03-10"], "Close": [1.0]}).head(
+            int(code == "1wk")
+        ),
         LOADED_AT,
         warehouse.lake,
         warehouse.table(layouts.MANIFEST),
@@ -217,3 +250,28 @@ def test_a_live_run_keeps_awkward_symbols_inside_the_lake(spark, warehouse):
     )
     assert values(bars.read(), "symbol", "timeframe") == [(symbol, "weekly") for symbol in sorted(symbols)]
     assert [name.count("/") for name in lake_files(warehouse)] == [2] * len(symbols)
+
+
+def test_an_audit_finds_missing_changed_and_unlisted_files(spark, warehouse):
+    manifest = warehouse.table(layouts.MANIFEST)
+    landed = table(spark, "vendor_bars", [landed_row(n, "2025-03-10", symbol=name) for n, name in enumerate("ABC")])
+    ingest.crawl_to_lake(tracked(spark, *"ABC"), landed, warehouse.lake, manifest)
+    _, changed, moved = (Path(warehouse.lake, name) for name in sorted(lake_files(warehouse)))
+    changed.write_text("timestamp\n")
+    moved.rename(moved.with_name("stray.csv"))
+    audit = values(health.audit_snapshots(manifest.read(), warehouse.lake), "object_key", "verdict")
+    assert [verdict for _, verdict in audit] == ["complete", "changed", "missing", "unlisted"]
+
+
+def test_history_can_be_asked_for_any_lookback(spark):
+    days = ["2020-01-01", "2024-12-01", "2025-01-01", "2025-03-10"]
+    codes = ["1h", "1d", "3mo"]
+    rows = [landed_row(n, day, code=code) for n, (day, code) in enumerate(product(days, codes))]
+
+    def counts(*fetches):
+        bars = vendor_frames.history_bars(table(spark, "vendor_bars", rows), fetches=fetches)
+        return dict(values(bars.groupBy("timeframe").count()))
+
+    asked = history_fetch("hourly", "1y"), history_fetch("daily", "ytd"), history_fetch("3mo", "max")
+    assert counts(*asked) == {"hourly": 1, "daily": 2, "3mo": 4}
+    assert counts(history_fetch("hourly", "6mo")) == {"hourly": 3}
