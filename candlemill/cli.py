@@ -20,7 +20,7 @@ from candlemill.queries import all_queries
 from candlemill.session import build_session
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
-from candlemill.sources.reports import publish_report
+from candlemill.sources.published import publish_rows
 from candlemill.sources.saved_models import load_model
 from candlemill.sources.snapshot_files import read_object_folder
 from candlemill.sources.stored_table import Layout, StoredTable
@@ -141,7 +141,7 @@ def _predict(run: Run) -> DataFrame:
     model = load_model(run.spark, run.warehouse.model("close"))
     scored = close_model.predict_close(run.table(layouts.LEGACY_BARS).read(), model)
     predictions = scored.select("symbol", "ts", "close", "predicted_close")
-    return publish_report(predictions, run.warehouse.report("predictions"))
+    return publish_rows(predictions, run.warehouse.report("predictions"))
 
 
 def _sql(run: Run) -> DataFrame:

@@ -95,7 +95,8 @@ def minute_label(ts: Column) -> Column:
 
 def run_stamp(ts: Column) -> Column:
     """``yyyy-MM-dd_HH-mm-ss``, the name of a snapshot."""
-    return F.translate(F.substring(ts.cast("string"), 1, 19), " :", "_-")
+    text = F.substring(ts.cast("string"), 1, 19)
+    return F.replace(F.replace(text, F.lit(" "), F.lit("_")), F.lit(":"), F.lit("-"))
 
 
 def file_stamp(ts: Column) -> Column:

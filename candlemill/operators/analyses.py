@@ -9,7 +9,7 @@ from candlemill.functions.arrays import text_array
 from candlemill.operators.columns import evaluate_once
 from candlemill.operators.ranking import rank_newest_first, top_rows
 from candlemill.operators.series import measure_series
-from candlemill.operators.skew import Lookup, broadcast_if_small
+from candlemill.operators.skew import Lookup
 from candlemill.session import materialize
 
 
@@ -28,7 +28,8 @@ def search_analyses(analyses: DataFrame, phrases: Sequence[str], columns: Sequen
     lowered = evaluate_once(analyses, _lowered=F.lower("content"))
     hits = materialize(lowered.select(F.explode(found).alias("phrase"), *columns))
     counts = hits.groupBy("phrase").agg(F.count("*").alias("hit_count"))
-    return hits.join(broadcast_if_small(counts, len(phrases)), "phrase")
+    # There is at most one count for each of the caller's phrases.
+    return hits.join(F.broadcast(counts), "phrase")
 
 
 def analyses_by_symbol(analyses: DataFrame, symbols: DataFrame) -> DataFrame:

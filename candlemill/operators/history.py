@@ -51,23 +51,24 @@ def conversation_history(messages: DataFrame, max_turns: int | None = None) -> D
     )
 
 
-def question_histories(questions: DataFrame, messages: DataFrame, max_turns: int | None = None) -> DataFrame:
-    """The ``history`` of messages that each question's chat held when it was asked, in order of saving.
+def add_question_history(
+    questions: DataFrame, messages: DataFrame, max_turns: int | None = None, asked: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``history`` of messages that each question's chat held when it was asked, in order of saving.
 
-    A question whose chat has no messages before any of its questions gets no row.
+    ``asked`` is a cheaper table with the ``chat_id`` and ``asked_at`` of the same questions.
     """
-    last_asked = questions.groupBy("chat_id").agg(F.max("asked_at").alias("last_asked"))
+    asked = questions if asked is None else asked
+    last_asked = asked.groupBy("chat_id").agg(F.max("asked_at").alias("last_asked"))
     chats = (
         messages.join(last_asked, "chat_id")
         .where("created_at < last_asked")
         .groupBy("chat_id")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "created_at", _line().alias("line")))).alias("turns"))
-    )
-    askers = questions.select("question_id", "chat_id", "asked_at")
-    earlier = F.expr("filter(turns, turn -> turn.created_at < asked_at).line")
-    return salted_join(askers, chats, ["chat_id"], ["question_id"], rows_per_salt=_BLOCK_TURNS).select(
-        "question_id", _as_text(earlier, max_turns).alias("history")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "created_at", _line().alias("line")))).alias("_turns"))
     )
+    joined = salted_join(questions, chats, ["chat_id"], ["question_id"], "left", _BLOCK_TURNS, counted_on=asked)
+    earlier = F.expr("filter(_turns, turn -> turn.created_at < asked_at).line")
+    return joined.select(*questions.columns, _as_text(earlier, max_turns).alias("history"))
 
 
 def _line() -> Column:

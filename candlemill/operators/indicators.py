@@ -29,12 +29,12 @@ def add_indicators(
     """
     parts, over = _in_parts(bars, key, max(AVERAGE_SPANS) - 1, split)
 
-    # Spark sums a sliding frame anew for every row. The long means are therefore put together from sums of
-    # ten, which halves the time and makes them null as soon as one close is.
-    def mean_close(span: int) -> str:
-        earlier = (f"lag(_sum_10, {back}) OVER ({over})" for back in range(10, span, 10))
-        return f"({' + '.join(['_sum_10', *earlier])}) / {span} AS _sma_{span}"
+    def trailing_sum(step: int, span: int) -> str:
+        earlier = (f"lag(_sum_{step}, {back}) OVER ({over})" for back in range(step, span, step))
+        return f"{' + '.join([f'_sum_{step}', *earlier])} AS _sum_{span}"
 
+    # Spark sums a sliding frame anew for every row. Long sums are therefore put together from shorter ones,
+    # which takes about half the time and makes them null as soon as one close is.
     last_ten = f"({over} ROWS 9 PRECEDING)"
     return (
         parts.selectExpr(
@@ -45,17 +45,19 @@ def add_indicators(
         )
         .selectExpr(
             "*",
-            *map(mean_close, AVERAGE_SPANS),
+            trailing_sum(10, 20),
+            trailing_sum(10, 50),
             f"IF(count(_return) OVER {last_ten} = 10, stddev(_return) OVER {last_ten}, NULL) AS _volatility",
         )
+        .selectExpr("*", trailing_sum(50, 200))
         .where("_own")
         .selectExpr(
             *(f"`{name}`" for name in bars.columns if name not in INDICATORS),
-            *(f"_sma_{span} AS sma_{span}" for span in AVERAGE_SPANS),
+            *(f"_sum_{span} / {span} AS sma_{span}" for span in AVERAGE_SPANS),
             "_return AS daily_return",
             "_volatility AS volatility_10d",
             "_volume_change AS volume_change",
-            "try_divide(close, _sma_50) AS rs_50",
+            "try_divide(close, _sum_50 / 50) AS rs_50",
         )
     )
 

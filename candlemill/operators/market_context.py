@@ -25,10 +25,6 @@ HEADING = "\n== {symbol} ==\n"
 BAR_LINE = "{time}: open={open}, high={high}, low={low}, close={close}, volume={volume}\n"
 CHANGE_LINE = "Period change: {change_pct}% (from ${first_close} to ${last_close})\n"
 
-# Generous sizes of a row that holds a symbol list, and of one that also holds the text of 50 bars.
-_LIST_ROW_BYTES = 512
-_CONTEXT_BYTES = 8_192
-
 
 def add_question_symbols(questions: DataFrame, watched: WatchList) -> DataFrame:
     """Add the ``symbols`` that each question is about. One that names none ``is_default``."""
@@ -84,8 +80,7 @@ def context_texts(list_bars: DataFrame) -> DataFrame:
 
 def for_each_question(questions: DataFrame, per_list: DataFrame, how: str = "inner") -> DataFrame:
     """Join every question with the rows of its ``symbols`` list, however many questions share that list."""
-    row_bytes = _CONTEXT_BYTES if "context" in per_list.columns else _LIST_ROW_BYTES
-    return Lookup(per_list, ["symbols"], row_bytes).join(questions, how, ["question_id"]).drop("symbols")
+    return Lookup(per_list, ["symbols"]).join(questions, how, ["question_id"]).drop("symbols")
 
 
 def _per_symbol(list_bars: DataFrame, *more: Column) -> DataFrame:

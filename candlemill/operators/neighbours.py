@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import vector_blocks as blocks
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.skew import broadcast_if_small, fits_broadcast, spread, task_count
+from candlemill.operators.skew import MAX_BROADCAST_BYTES, spread, task_count
 from candlemill.operators.vector_cells import assign_cells, measure_vectors, rough_anchors
 from candlemill.session import materialize
 
@@ -34,6 +34,8 @@ MAX_BROADCAST_QUERIES = 16_384
 _TILE_ROWS = 8_192
 # An exact search visits many cells, so they must be large enough to be worth a shuffled query each.
 _MIN_EXACT_CELL_ROWS = 2_048
+# In smaller cells than this, most neighbours lie across a border.
+_MIN_CELL_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -61,13 +63,13 @@ def nearest(
     queries, store = _comparable(queries, "query_id", unit), _comparable(store, "id", unit)
     if reach >= EXACT:
         query_count, dimension = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        if query_count <= max_broadcast_queries and fits_broadcast(query_count, 8 * (dimension or 0)):
+        if query_count <= max_broadcast_queries and 8 * query_count * (dimension or 0) <= MAX_BROADCAST_BYTES:
             return _best(_scan(queries, store, k, unit), k)
 
     extent = measure_vectors(store)
     if extent.rows == 0:
         return _best(_no_pairs(store), k)
-    cell_count = extent.cell_count(_MIN_EXACT_CELL_ROWS if reach >= EXACT else 1)
+    cell_count = extent.cell_count(_MIN_EXACT_CELL_ROWS if reach >= EXACT else _MIN_CELL_ROWS)
     anchors = rough_anchors(store, extent, cell_count, unit)
     return search_index(queries, VectorIndex(anchors, assign_cells(store, anchors, unit=unit), unit), k, reach)
 
@@ -171,7 +173,8 @@ class _CellSearch:
             )
             .where("lanes > 0")
         )
-        grid = broadcast_if_small(grid, len(self._index.anchors))
+        # With three numbers per cell, the grid is smaller than the anchors, whose size is capped.
+        grid = F.broadcast(grid)
         asking = visits.join(grid, "cell").selectExpr(
             "cell AS query_cell",
             "pmod(xxhash64(query_id), lanes) AS lane",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import fill_template
-from candlemill.operators.history import question_histories
+from candlemill.operators.history import add_question_history
 from candlemill.operators.market_context import (
     add_question_symbols,
     bars_per_symbol_list,
@@ -48,11 +48,12 @@ def build_prompts(
     about = add_question_symbols(questions, knowledge.watched)
     from_bars = context_texts(bars_per_symbol_list(about, knowledge.watched, knowledge.bars))
     from_vectors = vector_context(questions, knowledge.vectors).withColumnRenamed("context", "_from_vectors")
-    histories = question_histories(questions, knowledge.messages, max_turns)
-    retrieved = about.join(from_vectors, "question_id", "left").join(histories, "question_id", "left")
-    joined = for_each_question(retrieved, from_bars, "left").withColumnRenamed("context", "_from_bars")
+    retrieved = about.join(from_vectors, "question_id", "left")
+    # Histories and bar texts repeat across questions. Adding them last keeps those copies out of shuffles.
+    remembered = add_question_history(retrieved, knowledge.messages, max_turns, asked=questions)
+    joined = for_each_question(remembered, from_bars, "left").withColumnRenamed("context", "_from_bars")
     context = F.coalesce("_from_vectors", "_from_bars")
-    slots = {"history": F.coalesce("history", F.lit("")), "question": F.col("question")}
+    slots = {"history": F.col("history"), "question": F.col("question")}
     prompt = F.when(
         context.isNotNull(), fill_template(templates.with_data, {**slots, "context": context})
     ).otherwise(fill_template(templates.without_data, slots))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import epoch_micros
 from candlemill.operators.skew import broadcast_if_small, task_count
 
-# A series is long when it exceeds a quarter of one task's fair share, within these bounds.
+# A series is too long when it exceeds one task's fair share of all rows, within these bounds.
+_MIN_TASK_ROWS = 30_000
+_MAX_TASK_ROWS = 8_000_000
 _PARTS_PER_TASK = 4
-_MIN_PART_ROWS = 25_000
-_MAX_PART_ROWS = 5_000_000
 
 _SLICES_PER_PART = 16
 # A few stray times far from the rest must not widen the slices beyond a day.
@@ -26,33 +26,30 @@ _MAX_SLICE_MICROS = 24 * 3600 * 1_000_000
 
 @dataclass(frozen=True)
 class SeriesSplit:
-    """Which series are too long for one task, and how finely to cut them."""
+    """The series to cut into parts of about ``part_rows``. ``widths`` has the length of each one's slices."""
 
-    long_series: DataFrame | None = None
+    widths: DataFrame | None = None
+    key: tuple[str, ...] = ()
     time: str = "ts"
-    slice_micros: int = 0
     part_rows: int = 0
 
     @property
     def needed(self) -> bool:
-        return self.long_series is not None
+        """Whether any series has to be cut."""
+        return self.widths is not None
 
     def slices(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per long series and ``_slice``, with its ``_size`` and any further aggregates."""
-        key = self.long_series.columns
-        return (
-            rows.join(self.long_series, key, "left_semi")
-            .groupBy(*key, self._slice_number().alias("_slice"))
-            .agg(F.count("*").alias("_size"), *aggregates)
-        )
+        by_slice = self._with_slice(rows, "inner").groupBy(*self.key, "_slice")
+        return by_slice.agg(F.count("*").alias("_size"), *aggregates)
 
     def attach(self, rows: DataFrame, slices: DataFrame) -> DataFrame:
         """Add the columns of each row's slice. They are null for the rows of ordinary series."""
-        sliced = rows.withColumn("_slice", self._slice_number())
-        return sliced.join(broadcast_if_small(slices), [*self.long_series.columns, "_slice"], "left")
+        return self._with_slice(rows, "left").join(broadcast_if_small(slices), [*self.key, "_slice"], "left")
 
-    def _slice_number(self) -> Column:
-        return F.call_function("div", epoch_micros(F.col(self.time)), F.lit(self.slice_micros))
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        number = F.call_function("div", epoch_micros(F.col(self.time)), F.col("_slice_micros"))
+        return rows.join(self.widths, list(self.key), how).withColumn("_slice", number).drop("_slice_micros")
 
 
 # For series whose length the calendar bounds, such as one bar per clock hour.
@@ -69,26 +66,21 @@ def series_sizes(rows: DataFrame, key: Sequence[str], time: str = "ts") -> DataF
 def split_from_sizes(
     sizes: DataFrame, key: Sequence[str], time: str = "ts", part_rows: int | None = None
 ) -> SeriesSplit:
-    """Decide on a split from :func:`series_sizes`. ``part_rows`` overrides what counts as long."""
-    sizable = F.col("row_count") > (part_rows or _MIN_PART_ROWS)
-    micros_per_row = (epoch_micros(F.col("latest")) - epoch_micros(F.col("earliest"))) / F.col("row_count")
-    total, longest, sizable_count, densest = sizes.agg(
-        F.sum("row_count"), F.max("row_count"), F.count_if(sizable), F.min(F.when(sizable, micros_per_row))
-    ).first()
-    if part_rows is None:
-        fair_share = (total or 0) // (task_count(sizes) * _PARTS_PER_TASK)
-        part_rows = min(max(fair_share, _MIN_PART_ROWS), _MAX_PART_ROWS)
-    if (longest or 0) <= part_rows:
+    """Decide on a split from :func:`series_sizes`. Given ``part_rows``, any longer series is cut."""
+    total, longest = sizes.agg(F.sum("row_count"), F.max("row_count")).first()
+    task_rows = part_rows or min(max((total or 0) // task_count(sizes), _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    if (longest or 0) <= task_rows:
         return NO_SPLIT
-    long_series = sizes.where(F.col("row_count") > part_rows).select(*key)
-    slice_micros = min(max(int((densest or 0) * part_rows / _SLICES_PER_PART), 1), _MAX_SLICE_MICROS)
-    return SeriesSplit(broadcast_if_small(long_series, sizable_count), time, slice_micros, part_rows)
+
+    part_rows = part_rows or task_rows // _PARTS_PER_TASK
+    micros_per_row = (epoch_micros(F.col("latest")) - epoch_micros(F.col("earliest"))) / F.col("row_count")
+    width = F.least(F.floor(micros_per_row * part_rows / _SLICES_PER_PART) + 1, F.lit(_MAX_SLICE_MICROS))
+    widths = sizes.where(F.col("row_count") > part_rows).select(*key, width.alias("_slice_micros"))
+    return SeriesSplit(broadcast_if_small(widths), tuple(key), time, part_rows)
 
 
-def measure_series(
-    rows: DataFrame, key: Sequence[str], time: str = "ts", part_rows: int | None = None
-) -> SeriesSplit:
-    """Find the long series with one pass over the key and time columns.
+def measure_series(rows: DataFrame, key: Sequence[str], time: str = "ts", part_rows: int | None = None) -> SeriesSplit:
+    """Find the long series from the key and time columns alone.
 
     A split affects only speed, so it may be measured on a cheaper superset of the rows it is used for.
     """

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from candlemill.session import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
-# The size of a row that holds a key and a few numbers.
-NARROW_ROW_BYTES = 128
 
+# What a value takes up in a broadcast table, apart from its text.
+_VALUE_BYTES = 16
 # More salts than this would only make more copies, not more even tasks.
 _SALTS_PER_TASK = 4
 
@@ -20,20 +20,10 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(row_count: int, row_bytes: int = NARROW_ROW_BYTES) -> bool:
-    """Whether so many rows of about that size may be sent to every executor."""
-    return row_count * row_bytes <= MAX_BROADCAST_BYTES
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their number allows it; otherwise the join shuffles.
-
-    Unless a bound on ``row_count`` is known already, the rows are computed once and counted.
-    """
-    if row_count is None:
-        rows = materialize(rows)
-        row_count = rows.count()
-    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and mark them for broadcast if their size allows it. Otherwise a join shuffles."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
 def spread(rows: DataFrame, pieces: int | None = None) -> DataFrame:
@@ -46,14 +36,14 @@ def spread(rows: DataFrame, pieces: int | None = None) -> DataFrame:
 class Lookup:
     """A table with a bounded number of rows per key, for joining to large tables in which a key may be hot.
 
-    It is computed once and counted. If it is small it is broadcast, and the large table is not shuffled at
+    It is computed once and measured. If it is small it is broadcast, and the large table is not shuffled at
     all. Otherwise the join is a :func:`salted_join`.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], row_bytes: int = NARROW_ROW_BYTES):
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.rows = materialize(rows)
         self._key = list(key)
-        self._small = fits_broadcast(self.rows.count(), row_bytes)
+        self._small = _fits_broadcast(self.rows)
 
     def join(self, rows: DataFrame, how: str, row_id: Sequence[str]) -> DataFrame:
         """An inner or left join of ``rows`` with this table. ``row_id`` tells the rows of a key apart."""
@@ -69,17 +59,25 @@ def salted_join(
     row_id: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = 500,
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the rows of a crowded key of ``many`` out to several tasks.
 
     Adaptive skew handling goes by the size of a join's input, so it misses a key whose input is small and
     whose output is huge. Here the keys are counted, and only the crowded ones have their ``few`` rows copied.
+    ``counted_on`` is a cheaper table with the same keys as ``many``.
     """
     key = list(key)
     wanted = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_SALTS_PER_TASK * task_count(many)))
-    crowded = many.groupBy(key).agg(wanted.alias("_salts")).where("_salts > 1")
+    crowded = (many if counted_on is None else counted_on).groupBy(key).agg(wanted.alias("_salts")).where("_salts > 1")
     salts = F.coalesce("_salts", F.lit(1))
     own_salt, every_salt = F.pmod(F.xxhash64(*row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     salted = many.join(crowded, key, "left").select(*many.columns, own_salt.alias("_salt"))
     copies = few.join(crowded, key, "left").select(*few.columns, every_salt.alias("_salt"))
     return salted.repartition(task_count(many), *key, "_salt").join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    texts = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    sizes = [f"{_VALUE_BYTES * len(rows.columns)}L", *(f"ifnull(octet_length(string(`{name}`)), 0)" for name in texts)]
+    return (rows.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0) <= MAX_BROADCAST_BYTES

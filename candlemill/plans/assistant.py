@@ -18,7 +18,7 @@ from candlemill.operators.ranking import number_rows
 from candlemill.operators.watch_list import WatchList
 from candlemill.session import materialize, run_together
 from candlemill.sources import layouts
-from candlemill.sources.reports import publish_report
+from candlemill.sources.published import publish_rows
 from candlemill.sources.stored_table import StoredTable
 from candlemill.sources.warehouse import Warehouse
 
@@ -89,7 +89,7 @@ def save_analyses(answered: DataFrame, watched: WatchList, analyses: StoredTable
 
 def batch_generate(prompts: DataFrame, model: TextModel, location: str) -> DataFrame:
     """Send every ``prompt`` through the model once, and return the results as stored at ``location``."""
-    return publish_report(generate(prompts, model).withColumn("failed", F.isnotnull("error")), location)
+    return publish_rows(generate(prompts, model).withColumn("failed", F.isnotnull("error")), location)
 
 
 def write_commentaries(bars: DataFrame, model: TextModel, location: str) -> DataFrame:

@@ -36,18 +36,23 @@ def upsert_vendor_prices(
 
 
 def upsert_and_restate(updates: DataFrame, bars: StoredTable, loaded_at: datetime) -> None:
-    """Upsert versioned prices and recompute every series they touch over its whole history, in one write."""
+    """Upsert versioned prices, and recompute every series that they touch over its whole history."""
+    updates = updates.withColumn("created_at", time_literal(loaded_at))
+    if bars.exists():
+        bars.upsert(updates, merge.BAR_VERSION)
+        restate_series(bars, updates)
+    else:
+        # The first write covers every folder anyway, so it does both at once.
+        bars.rewrite(updates, _merged_and_restated)
 
-    def merge_and_restate(stored: DataFrame, new: DataFrame) -> DataFrame:
-        touched = Lookup(new.select(*SERIES_KEY).distinct(), SERIES_KEY)
-        merged = merge.upsert(touched.join(stored, "left_semi", ["ts"]), new, BAR_KEY, merge.BAR_VERSION)
-        split = measure_series(stored.select(*BAR_KEY).unionByName(new.select(*BAR_KEY)), SERIES_KEY)
-        if split.needed:
-            # Cutting a long series reads it twice, which would repeat the merge.
-            merged = materialize(merged.drop(*INDICATORS))
-        return add_indicators(merged, split=split).unionByName(touched.join(stored, "left_anti", ["ts"]))
 
-    bars.rewrite(updates.withColumn("created_at", time_literal(loaded_at)), merge_and_restate, by=["tier"])
+def restate_series(bars: StoredTable, series: DataFrame) -> None:
+    """Recompute the stored indicators of the given series. Only folders in which a value changes are rewritten."""
+    wanted = Lookup(series.select(*SERIES_KEY).distinct(), SERIES_KEY)
+    indicators = f"struct({', '.join(INDICATORS)})"
+    stored = bars.read_near(wanted.rows, by=["tier"]).selectExpr(*BAR_KEY, "close", "volume", f"{indicators} AS held")
+    restated = add_indicators(wanted.join(stored, "left_semi", ["ts"]))
+    bars.upsert(restated.where(f"held != {indicators}").select(*BAR_KEY, *INDICATORS))
 
 
 def relabel_timeframes(bars: StoredTable, quarantine: StoredTable) -> None:
@@ -58,3 +63,13 @@ def relabel_timeframes(bars: StoredTable, quarantine: StoredTable) -> None:
         lambda: set_aside(quarantine, refused_by=[bars]),
         lambda: bars.rewrite(coded, lambda stored, _: merge.relabel_timeframes(stored)),
     )
+
+
+def _merged_and_restated(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    touched = Lookup(updates.select(*SERIES_KEY).distinct(), SERIES_KEY)
+    merged = merge.upsert(touched.join(stored, "left_semi", ["ts"]), updates, BAR_KEY, merge.BAR_VERSION)
+    split = measure_series(stored.select(*BAR_KEY).unionByName(updates.select(*BAR_KEY)), SERIES_KEY)
+    if split.needed:
+        # Cutting a long series reads it twice, which would repeat the merge.
+        merged = materialize(merged.drop(*INDICATORS))
+    return add_indicators(merged, split=split).unionByName(touched.join(stored, "left_anti", ["ts"]))

@@ -9,7 +9,7 @@ from candlemill.functions.object_keys import BAR_BUCKET
 from candlemill.operators.coverage import warehouse_beside_lake
 from candlemill.operators.serving import recent_bars
 from candlemill.operators.snapshots import parse_snapshots
-from candlemill.sources.reports import publish_report
+from candlemill.sources.published import publish_rows
 from candlemill.sources.snapshot_files import read_object_folder
 
 NEWEST_BARS_SHOWN = 3
@@ -25,8 +25,8 @@ class HealthReport(NamedTuple):
 def check_data(bars: DataFrame, objects: DataFrame, report: str) -> HealthReport:
     """Run both checks and publish their results under ``report``."""
     return HealthReport(
-        publish_report(warehouse_beside_lake(bars, objects), f"{report}/symbols"),
-        publish_report(recent_bars(bars, NEWEST_BARS_SHOWN), f"{report}/newest_bars"),
+        publish_rows(warehouse_beside_lake(bars, objects), f"{report}/symbols"),
+        publish_rows(recent_bars(bars, NEWEST_BARS_SHOWN), f"{report}/newest_bars"),
     )
 
 

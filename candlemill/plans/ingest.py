@@ -16,8 +16,8 @@ from candlemill.operators.vendor_frames import history_bars, ingest_requests, ru
 from candlemill.operators.vendor_payloads import RESPONSE_COLUMNS, parse_payloads, payload_bars, payload_rejects
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import materialize, run_together
+from candlemill.sources.published import publish_rows
 from candlemill.sources.quarantine import set_aside
-from candlemill.sources.reports import publish_report
 from candlemill.sources.snapshot_files import read_snapshots, write_snapshots
 from candlemill.sources.stored_table import StoredTable
 from candlemill.sources.vendors import FrameFetcher, JsonFetcher, Pace, fetch_frames, fetch_payloads
@@ -67,10 +67,10 @@ def scheduled_ingest(
     if callable(landed):
         landed = fetch_frames(ingest_requests(symbols, loaded_at), landed, loaded_at)
     written = _land(symbols, landed, lake)
-    loaded = read_snapshots(written).withColumn("created_at", time_literal(loaded_at))
-    updates = with_bar_version(loaded, run_source(), F.lit(FINAL_SEQ))
+    loaded = read_snapshots(written.select(*SERIES_KEY, run_source().alias("run"), "file_path"))
+    updates = with_bar_version(loaded, F.col("run"), F.lit(FINAL_SEQ)).withColumn("created_at", time_literal(loaded_at))
     run_together(bars.spark, lambda: manifest.upsert(written), lambda: bars.upsert(updates, BAR_VERSION))
-    return publish_report(stored_rows(written.select(*SERIES_KEY).distinct(), bars.read()), report)
+    return publish_rows(stored_rows(written.select(*SERIES_KEY).distinct(), bars.read()), report)
 
 
 def multi_symbol_ingest(
@@ -102,7 +102,7 @@ def multi_symbol_ingest(
     without_bars = vendor_choice.symbols_without_bars(chosen, frames, responses, bars, fetch)
     for fetched in live:
         without_bars = vendor_choice.name_fetch_errors(without_bars, fetched)
-    return FetchedBars(bars, publish_report(without_bars, report))
+    return FetchedBars(bars, publish_rows(without_bars, report))
 
 
 def validate_payloads(payloads: DataFrame, quarantine: StoredTable) -> ValidatedPayloads:

@@ -12,8 +12,8 @@ from candlemill.operators.snapshots import parse_snapshots, snapshot_bars, snaps
 from candlemill.plans.bar_updates import upsert_and_restate
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import materialize, run_together
+from candlemill.sources.published import publish_rows
 from candlemill.sources.quarantine import set_aside
-from candlemill.sources.reports import publish_report
 from candlemill.sources.stored_table import StoredTable
 
 
@@ -46,7 +46,7 @@ def load_snapshots(
 ) -> DataFrame:
     """:func:`upsert_snapshots`, then publish and return the rows now stored per loaded series."""
     lines = upsert_snapshots(objects, bars, quarantine, loaded_at)
-    return publish_report(stored_rows(lines.select(*SERIES_KEY).distinct(), bars.read()), report)
+    return publish_rows(stored_rows(lines.select(*SERIES_KEY).distinct(), bars.read()), report)
 
 
 def lake_backfill(
@@ -69,7 +69,7 @@ def lake_backfill(
         lambda: legacy.upsert(updates, BAR_VERSION),
         lambda: main.upsert(updates, BAR_VERSION),
     )
-    return publish_report(table_counts({table.layout.name: table.read() for table in (legacy, main)}), report)
+    return publish_rows(table_counts({table.layout.name: table.read() for table in (legacy, main)}), report)
 
 
 def backfill_and_restate(

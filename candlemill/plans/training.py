@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.operators.close_model import fit_linear
 from candlemill.operators.least_squares import fit_per_series
-from candlemill.sources.reports import publish_report
+from candlemill.sources.published import publish_rows
 from candlemill.sources.saved_models import load_model, save_model
 
 
@@ -24,4 +24,4 @@ def retrain_close_model(
 
 def retrain_series_models(bars: DataFrame, location: str) -> DataFrame:
     """Fit one linear model per series, save them in place of the earlier ones and return them as stored."""
-    return publish_report(fit_per_series(bars), location)
+    return publish_rows(fit_per_series(bars), location)

@@ -3,73 +3,67 @@
 Spark's own CSV writer cannot name its files, and commits them one by one in a single process. A run has a
 file for every series, so the tasks write them directly. A file appears whole or not at all and its content
 is fixed by its rows, which makes a repeated task or run harmless.
+
+Tasks reach the lake through PyArrow, which takes its credentials from the executor's environment.
 """
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from datetime import datetime
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.object_keys import snapshot_key
-from candlemill.functions.times import from_instant, run_stamp, second_fraction
+from candlemill.functions.times import from_instant, run_stamp
 from candlemill.operators.skew import task_count
 from candlemill.operators.vendor_frames import RUN_KEY
-from candlemill.schemas import BAR_VALUES
+from candlemill.schemas import BAR_VALUES, LONG, TEXT, TIME, doubles, schema_of
 from candlemill.sources.folders import Folder
 
 SNAPSHOT_HEADER = ("symbol", "timestamp", "timeframe", *BAR_VALUES)
 
-_RUN_SCHEMA = "symbol string, timeframe string, run_at timestamp_ntz"
+_HEADER_LINE = ",".join(SNAPSHOT_HEADER).encode() + b"\n"
 _CELL_TYPES = {"timestamp": pa.timestamp("us", "UTC"), **dict.fromkeys(BAR_VALUES, pa.float64())}
-_ROWS_PER_BATCH = 10_000
+_WRITTEN = schema_of(symbol=TEXT, timeframe=TEXT, run_at=TIME, file_path=TEXT, row_count=LONG)
+_BLOCK_BYTES = 2 << 20
 
 
 def write_snapshots(bars: DataFrame, lake: str) -> DataFrame:
     """A manifest whose evaluation writes the snapshots of ``bars``, oldest bar first. Evaluate it once."""
     root = Folder(bars.sparkSession, lake)
     root.create()
-    symbol, run_at = _plain_name(F.col("symbol")), F.col("run_at")
-    file_name = F.concat(run_stamp(run_at), second_fraction(run_at), F.lit(".csv"))
-    line = F.concat_ws(
-        ",",
-        symbol,
-        F.expr("concat(string(ts), '+00:00')"),
-        "timeframe",
-        *(F.expr(f"coalesce(string({name}), '')") for name in BAR_VALUES),
-    )
-    lines = (
-        bars.repartition(*RUN_KEY)
-        .sortWithinPartitions(*RUN_KEY, "ts")
-        .select(
-            *RUN_KEY,
-            F.concat_ws("/", F.lit(root.qualified_path()), symbol, "timeframe", file_name).alias("file_path"),
-            line.alias("line"),
-        )
-    )
-    written = lines.mapInArrow(_write_files, f"{_RUN_SCHEMA}, file_path string, row_count long")
-    return written.select(
+    ordered = bars.repartition(*RUN_KEY).sortWithinPartitions(*RUN_KEY, "ts")
+    cells = ordered.selectExpr(*RUN_KEY, "concat(string(ts), '+00:00') AS timestamp", *BAR_VALUES)
+    return cells.mapInArrow(partial(_write_files, root.qualified_path()), _WRITTEN).select(
         *RUN_KEY,
-        run_stamp(run_at).alias("execution_date"),
-        snapshot_key(F.col("symbol"), F.col("timeframe"), run_at).alias("object_key"),
+        run_stamp(F.col("run_at")).alias("execution_date"),
+        snapshot_key(*map(F.col, RUN_KEY)).alias("object_key"),
         "file_path",
         "row_count",
     )
 
 
 def read_snapshots(manifest: DataFrame) -> DataFrame:
-    """The bars of the snapshots that a manifest names, with declared types. The lake is never listed."""
-    values = ", ".join(f"{name} double" for name in BAR_VALUES)
-    files = manifest.select(*RUN_KEY, "file_path").repartition(task_count(manifest), "file_path")
-    return files.mapInArrow(_read_files, f"{_RUN_SCHEMA}, ts timestamp_ntz, {values}")
+    """The bars in each ``file_path``, with declared types, beside the manifest's other columns.
+
+    The lake is never listed, and no list of files is collected.
+    """
+    kept = {field.name: field.dataType for field in manifest.schema if field.name != "file_path"}
+    files = manifest.repartition(task_count(manifest), "file_path")
+    return files.mapInArrow(_read_files, schema_of(**kept, ts=TIME, **doubles(*BAR_VALUES)))
 
 
 def read_object_folder(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
@@ -82,7 +76,7 @@ def read_object_folder(spark: SparkSession, folder: str, bucket: str) -> DataFra
         raise FileNotFoundError(f"There is no folder {folder}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
-        F.substr("path", F.lit(len(root.qualified_path()) + 2)).alias("object_key"),
+        F.substr("path", F.lit(len(root.qualified_path().rstrip("/")) + 2)).alias("object_key"),
         F.lit(bucket).alias("bucket"),
         F.col("length").alias("size_bytes"),
         from_instant(F.col("modificationTime")).alias("last_modified"),
@@ -90,72 +84,90 @@ def read_object_folder(spark: SparkSession, folder: str, bucket: str) -> DataFra
     )
 
 
-def _plain_name(symbol: Column) -> Column:
-    """A symbol as is, or percent-encoded if it could break a line apart or lead out of its folder."""
-    encoded = F.concat(F.lit("%"), F.replace(F.url_encode(symbol), F.lit("."), F.lit("%2E")))
-    return F.when(symbol.rlike(r"^[A-Za-z0-9^][A-Za-z0-9^=._-]*\z"), symbol).otherwise(encoded)
+class _FileSystems:
+    """A task's connections, one for each file system that it meets."""
+
+    def __init__(self):
+        self._connected = {}
 
+    def locate(self, uri: str) -> tuple[arrow_fs.FileSystem, str]:
+        """The file system that holds a Hadoop-style ``uri``, and the path by which it knows the file."""
+        scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups()
+        address = f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/"
+        if address not in self._connected:
+            self._connected[address] = arrow_fs.FileSystem.from_uri(address)
+        files, top = self._connected[address]
+        return files, top.rstrip("/") + path
 
-def _open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system that holds ``uri``, and the text in front of the paths that it understands."""
-    remote = re.match(r"(\w+)://([^/]*)", uri)
-    if remote is None or remote[1] == "file":
-        return arrow_fs.LocalFileSystem(), re.match(r"(file:(//)?)?", uri)[0]
-    scheme = "s3" if remote[1] in ("s3a", "s3n") else remote[1]
-    files, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{remote[2]}/")
-    return files, remote[0] if root.strip("/") == "" else f"{remote[1]}://"
 
+def _plain_name(symbol: str) -> str:
+    """A symbol as it is, or percent-encoded if it could break a line apart or lead out of its folder."""
+    return symbol if re.fullmatch(r"[A-Za-z0-9^][A-Za-z0-9^=._-]*", symbol) else "%" + quote(symbol, safe="")
 
-def _file_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches wherever the file changes."""
+
+def _file_name(run_at: datetime) -> str:
+    return run_at.isoformat("_").replace(":", "-") + ".csv"
+
+
+def _cut_at_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches wherever the run changes, and give each piece with its run."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["file_path"])
-        ends = runs.run_ends.to_pylist()
-        for path, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield path, batch.slice(start, end - start)
-
-
-def _write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = prefix = None
-    for uri, pieces in groupby(_file_pieces(batches), key=itemgetter(0)):
-        if files is None:
-            files, prefix = _open_file_system(uri)
-        path = uri.removeprefix(prefix)
+        changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in RUN_KEY], axis=0)
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), batch.num_rows]):
+            yield tuple(batch[name][start].as_py() for name in RUN_KEY), batch[start:end]
+
+
+def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_systems = _FileSystems()
+    unquoted = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
+    for (symbol, timeframe, run_at), pieces in groupby(_cut_at_runs(batches), key=itemgetter(0)):
+        name = _plain_name(symbol)
+        uri = f"{root}/{name}/{timeframe}/{_file_name(run_at)}"
+        files, path = file_systems.locate(uri)
         folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
         files.create_dir(folder)
-        row_count = 0
-        with files.open_output_stream(draft) as out:
-            out.write(",".join(SNAPSHOT_HEADER).encode() + b"\n")
+        draft, row_count = f"{folder}/.{uuid.uuid4().hex}.part", 0
+        with files.open_output_stream(draft, compression=None) as out:
+            out.write(_HEADER_LINE)
             for _, piece in pieces:
-                out.write("\n".join(piece["line"].to_pylist()).encode() + b"\n")
+                cells = [pa.repeat(name, piece.num_rows), *piece.select(SNAPSHOT_HEADER[1:]).columns]
+                arrow_csv.write_csv(pa.record_batch(cells, SNAPSHOT_HEADER), out, unquoted)
                 row_count += piece.num_rows
         files.move(draft, path)
-        yield piece.slice(0, 1).drop_columns("line").append_column("row_count", pa.array([row_count]))
+        yield pa.record_batch([*piece[:1].select(RUN_KEY).columns, [uri], [row_count]], _WRITTEN.names)
 
 
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, pending_rows = [], 0
-    for bars in _bars_per_file(batches):
-        pending.append(bars)
-        pending_rows += bars.num_rows
-        if pending_rows >= _ROWS_PER_BATCH:
-            yield pa.concat_batches(pending)
-            pending, pending_rows = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _bars_per_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    reading = arrow_csv.ReadOptions(use_threads=False)
-    converting = arrow_csv.ConvertOptions(column_types=_CELL_TYPES, include_columns=list(_CELL_TYPES))
-    files = prefix = None
-    for batch in batches:
-        for index, uri in enumerate(batch["file_path"].to_pylist()):
-            if files is None:
-                files, prefix = _open_file_system(uri)
-            with files.open_input_stream(uri.removeprefix(prefix)) as source:
-                for cells in arrow_csv.open_csv(source, reading, convert_options=converting):
-                    run = [pa.repeat(batch[name][index], cells.num_rows) for name in RUN_KEY]
-                    ts = cells["timestamp"].cast(pa.timestamp("us"))
-                    yield pa.record_batch([*run, ts, *cells.columns[1:]], [*RUN_KEY, "ts", *BAR_VALUES])
+    """Snapshots are small and share a header, so the lines of many are parsed in one go."""
+    file_systems = _FileSystems()
+    for manifest in batches:
+        blocks, size = [], 0
+        for entry, uri in enumerate(manifest["file_path"].to_pylist()):
+            for lines in _line_blocks(*file_systems.locate(uri)):
+                blocks.append((entry, lines))
+                size += len(lines)
+                if size >= _BLOCK_BYTES:
+                    yield from _parse_blocks(manifest, blocks)
+                    blocks, size = [], 0
+        if blocks:
+            yield from _parse_blocks(manifest, blocks)
+
+
+def _line_blocks(files: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
+    with io.BufferedReader(files.open_input_stream(path, compression=None)) as source:
+        if source.readline() != _HEADER_LINE:
+            raise ValueError(f"{path} does not have the header of a snapshot")
+        while lines := source.read(_BLOCK_BYTES) + source.readline():
+            yield lines
+
+
+def _parse_blocks(manifest: pa.RecordBatch, blocks: list[tuple[int, bytes]]) -> list[pa.RecordBatch]:
+    entries, texts = zip(*blocks)
+    cells = arrow_csv.read_csv(
+        pa.py_buffer(b"".join(texts)),
+        arrow_csv.ReadOptions(column_names=SNAPSHOT_HEADER, use_threads=False),
+        convert_options=arrow_csv.ConvertOptions(column_types=_CELL_TYPES, include_columns=list(_CELL_TYPES)),
+    )
+    origins = manifest.drop_columns("file_path").take(np.repeat(entries, [text.count(b"\n") for text in texts]))
+    columns = [*origins.columns, cells["timestamp"].cast(pa.timestamp("us")), *cells.select(BAR_VALUES).columns]
+    return pa.table(columns, [*origins.column_names, "ts", *BAR_VALUES]).to_batches()

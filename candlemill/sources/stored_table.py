@@ -74,17 +74,12 @@ class StoredTable:
             return None
         return self._initial.where(~all_present(self.layout.key))
 
-    def rewrite(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        by: Sequence[str] | None = None,
-    ) -> None:
+    def rewrite(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the folders that ``changes`` fall in with ``merge(their rows, changes)``."""
         if self.exists():
             self._finish_stopped_overwrite()
             changes = materialize(changes)
-        self._write(merge(self.read_near(changes, by), changes), "overwrite")
+        self._write(merge(self.read_near(changes), changes), "overwrite")
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = ()) -> None:
         """Store :func:`candlemill.operators.merge.upsert` of the table and ``updates``."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import CLOCK_MINUTES, bucket_start, to_instant
-from candlemill.operators.resample import TRADE_COLUMNS, USABLE_TICK, bars_from_trades, trade_aggregates
+from candlemill.operators.resample import TRADE_COLUMNS, USABLE_TICK, trade_aggregates
 from candlemill.operators.skew import broadcast_if_small
 from candlemill.sources.layouts import TRADE_BARS
 from candlemill.sources.stored_table import StoredTable
@@ -34,10 +34,10 @@ def maintain_bars(
     def refresh(batch: DataFrame) -> None:
         arrived = batch.where(USABLE_TICK).select(*TRADE_COLUMNS)
         trades.append_new(arrived)
-        bucket = bucket_start(F.col("traded_at"), timeframe).alias("bucket")
+        bucket = bucket_start(F.col("traded_at"), timeframe).alias("ts")
         touched = broadcast_if_small(arrived.select("symbol", bucket).distinct())
-        affected = trades.read_near(arrived).select("*", bucket).join(touched, ["symbol", "bucket"], "left_semi")
-        bars.upsert(bars_from_trades(affected, timeframe))
+        affected = trades.read_near(arrived).select("*", bucket).join(touched, ["symbol", "ts"], "left_semi")
+        bars.upsert(affected.groupBy("symbol", "ts").agg(*trade_aggregates()))
 
     return for_each_batch(ticks, refresh, checkpoint, every)
 
@@ -46,7 +46,8 @@ def closed_bars(ticks: DataFrame, timeframe: str = CLOSED_BAR_SIZE, grace_minute
     """A stream of final bars from ticks that come in ``received_at`` order.
 
     A bar counts the ticks received before its deadline, which is its end plus the grace period. It is given
-    out, and its state dropped, once any tick has been received at or after that deadline.
+    out, and its state dropped, once any tick has been received at or after that deadline. A tick that was
+    received in time but reaches the stream only after that is taken for a repeat and ignored.
     """
     received = F.col("received_at")
 

@@ -4,7 +4,7 @@ from candlemill import cli
 from candlemill.queries import vendors_sql
 from candlemill.queries.settings import stored_bars
 from candlemill.sources import layouts
-from candlemill.sources.reports import read_report
+from candlemill.sources.published import read_published
 from tests.support import assert_matches_sql, values
 
 
@@ -42,7 +42,7 @@ def test_predicting_needs_a_trained_model(spark, run, warehouse):
         run("predict")
     run("retrain", "--boosted")
     run("predict")
-    assert read_report(spark, warehouse.report("predictions")).where("predicted_close > 0").count() > 0
+    assert read_published(spark, warehouse.report("predictions")).where("predicted_close > 0").count() > 0
 
 
 def test_questions_are_answered_by_a_named_model(run, warehouse):

@@ -10,7 +10,7 @@ from candlemill.operators.least_squares import fit_per_series, walk_forward
 from candlemill.plans import training
 from candlemill.queries import models, streams
 from candlemill.schemas import OHLCV
-from candlemill.sources.reports import read_report
+from candlemill.sources.published import read_published
 from candlemill.sources.saved_models import load_model
 from tests.support import assert_same_rows, at, table, values
 
@@ -142,7 +142,7 @@ def test_constant_and_dependent_inputs_still_fit(spark):
 def test_series_models_replace_the_earlier_ones(spark, tmp_path):
     for symbol in "AB":
         training.retrain_series_models(as_table(spark, random_bars(symbol)), str(tmp_path))
-    assert values(read_report(spark, str(tmp_path)), "symbol") == ["B"]
+    assert values(read_published(spark, str(tmp_path)), "symbol") == ["B"]
 
 
 def test_walking_forward_equals_refitting_every_month(spark, data_dir):

@@ -12,7 +12,7 @@ from candlemill.plans import bar_updates, health, lake_loads
 from candlemill.sources import layouts
 from candlemill.sources.exports import EXPORT_FORMATS, read_export, write_export
 from candlemill.sources.object_store import ObjectStore
-from candlemill.sources.reports import read_report
+from candlemill.sources.published import read_published
 from candlemill.sources.snapshot_files import read_object_folder
 from candlemill.sources.stored_table import StoredTable
 from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, frame, lake_rows, landed_row, table, values
@@ -150,9 +150,9 @@ def test_the_health_check_publishes_both_sides_and_the_newest_bars(spark, wareho
     bars = [{"symbol": "W", "ts": at(f"2025-03-03 00:00:0{second}")} for second in ("0.9", "1", "2", "3.1")] + [{}]
     location = warehouse.report("health")
     health.check_data(table(spark, "stock_data", bars), objects(spark, {"L/x": "abc", "root": ""}), location)
-    symbols = read_report(spark, f"{location}/symbols").drop("earliest", "latest", "latest_modified")
+    symbols = read_published(spark, f"{location}/symbols").drop("earliest", "latest", "latest_modified")
     assert values(symbols) == [("L", 0, None, 1, 3, "L/x", 5, 2), ("W", 4, 2, 0, 0, None, 5, 2)]
-    assert [ts.second for _, ts in values(read_report(spark, f"{location}/newest_bars"), "rank", "ts")] == [3, 2, 1]
+    assert [ts.second for _, ts in values(read_published(spark, f"{location}/newest_bars"), "rank", "ts")] == [3, 2, 1]
 
 
 def test_coin_snapshots_load_once_and_a_bad_member_spoils_no_other(spark, warehouse):

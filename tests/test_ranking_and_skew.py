@@ -61,11 +61,13 @@ def test_a_crowded_key_is_joined_whole_in_many_tasks(spark):
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 20_000 / 3
 
 
-def test_only_a_side_of_checked_size_is_broadcast(spark):
+def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
     rows = spark.range(10)
     with as_if_large(spark):
-        assert "Broadcast" in plan_of(rows.join(broadcast_if_small(rows, 10), "id"))
-        assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(rows, 10**9), "id"))
+        assert "Broadcast" in plan_of(rows.join(broadcast_if_small(rows), "id"))
+        for large in (spark.range(100), rows.selectExpr("id", "array(repeat('x', 100)) AS texts")):
+            assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(large), "id"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])

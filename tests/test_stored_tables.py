@@ -1,16 +1,29 @@
 import json
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.operators.indicators import add_indicators
 from candlemill.operators.merge import BAR_VERSION
 from candlemill.plans import bar_updates
 from candlemill.sources import layouts
 from candlemill.sources.folders import current_version, publish_version
 from candlemill.sources.stored_table import StoredTable
-from tests.support import CREATED_AT, LOADED_AT, at, data_files, frame, landed_row, plan_of, table, values
+from tests.support import (
+    CREATED_AT,
+    LOADED_AT,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    landed_row,
+    plan_of,
+    table,
+    values,
+)
 
 
 def stored_bar(number, ts, timeframe="daily", **more):
@@ -133,6 +146,17 @@ def test_weekly_bars_win_the_legacy_table(spark, warehouse):
     assert [close for _, close in values(legacy.read(), "ts", "close")] == [0.0, 1.0, 2.0, 3.0]
 
 
+def test_restating_rewrites_only_the_folders_that_a_revision_reaches(spark, tmp_path):
+    days = [at("2022-01-01") + timedelta(days=n) for n in range(1_150)]
+    bars = bar_table(spark, tmp_path, [stored_bar(n, str(day), close=1 + n / 7) for n, day in enumerate(days)])
+    bar_updates.upsert_and_restate(updates(spark, ("2025-03-03", 5.0, "run 1")), bars, LOADED_AT)
+    before = data_files(bars.path)
+
+    bar_updates.upsert_and_restate(updates(spark, ("2023-12-01", None, "run 2")), bars, LOADED_AT)
+    assert {path.parent.name for path in data_files(bars.path).keys() - before.keys()} == {"span=2023", "span=2024"}
+    assert_same_rows(bars.read(), add_indicators(bars.read()).select(bars.read().columns), tolerance=0)
+
+
 def test_relabelling_a_stored_table_leaves_no_vendor_code(spark, tmp_path, warehouse):
     bars = bar_table(
         spark,

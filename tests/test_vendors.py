@@ -17,8 +17,8 @@ from candlemill.queries import vendors, vendors_sql
 from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table
-from candlemill.sources.reports import read_report
-from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, read_object_folder
+from candlemill.sources.published import read_published
+from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, read_object_folder, read_snapshots
 from candlemill.sources.vendors import Pace, fetch_payloads
 from tests.support import (
     LOADED_AT,
@@ -151,7 +151,7 @@ def test_live_fetchers_replace_the_landed_answers(spark, warehouse):
         ("JSON", "json", at("2025-03-14 13:30"), 11.0),
         ("NO_KEY", "frame", at("2025-03-14 13:30"), 3.0),
     ]
-    assert values(read_report(spark, report), "symbol", "reason") == [
+    assert values(read_published(spark, report), "symbol", "reason") == [
         ("DOWN", "fetch_failed: TimeoutError()"),
         ("EMPTY", "empty_fetch"),
         ("LOST", "fetch_failed: KeyError('LOST')"),
@@ -275,3 +275,22 @@ def test_history_can_be_asked_for_any_lookback(spark):
     asked = history_fetch("hourly", "1y"), history_fetch("daily", "ytd"), history_fetch("3mo", "max")
     assert counts(*asked) == {"hourly": 1, "daily": 2, "3mo": 4}
     assert counts(history_fetch("hourly", "6mo")) == {"hourly": 3}
+
+
+def test_a_run_larger_than_a_batch_is_one_ordered_file_that_reads_back_exactly(spark, warehouse):
+    landed = spark.range(60_000).selectExpr(
+        "id AS row_id",
+        "IF(id < 3, string(id), 'LONG') AS symbol",
+        "'1h' AS bar_interval",
+        "TIMESTAMP_NTZ'2025-03-14 00:00:00.5' AS run_at",
+        "CAST(NULL AS timestamp_ntz) AS bar_date",
+        "TIMESTAMP_NTZ'2025-03-14' - INTERVAL '1.5' SECOND * id AS bar_datetime",
+        *(f"nullif(id % 1000, 7) / 7 * 1e{power} AS {name}" for name, power in zip(OHLCV, (-9, 0, 0, 0, 20))),
+    )
+    manifest = ingest.crawl_to_lake(
+        landed.select("symbol").distinct(), landed, warehouse.lake, warehouse.table(layouts.MANIFEST)
+    )
+    expected = vendor_frames.history_bars(landed)
+    assert_same_rows(read_snapshots(manifest).select(expected.columns), expected, tolerance=0)
+    times = pd.read_csv(f"{warehouse.lake}/LONG/hourly/2025-03-14_00-00-00.500000.csv")["timestamp"]
+    assert len(times) == 59_997 and pd.to_datetime(times, format="ISO8601").is_monotonic_increasing
