@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -239,7 +240,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("candlemill").setLevel(logging.INFO)
     try:
         result = options.handler(Run(SparkSession.getActiveSession() or build_session(), options))
-    except (StatementError, FileNotFoundError) as failure:
+        if result is not None:
+            result.show(options.show, truncate=40)
+    except (StatementError, FileNotFoundError, PySparkException) as failure:
         raise SystemExit(f"candlemill: {failure}") from failure
-    if result is not None:
-        result.show(options.show, truncate=40)

@@ -8,6 +8,7 @@ from candlemill.functions.times import iso_text, minute_label
 from candlemill.operators.generation import FAILED_ANSWER
 from candlemill.operators.watch_list import WatchList, whole_word_mentions
 
+# The user of a question that names none, and how the title of an analysis starts.
 ANONYMOUS = "anonymous"
 TITLE_PREFIX = "Stock Analysis - "
 

@@ -15,6 +15,7 @@ from candlemill.operators.skew import Lookup
 from candlemill.operators.watch_list import WatchList
 from candlemill.schemas import OHLCV, PRICES
 
+# The symbols for a question that names none, the bars fetched for it, and those printed per symbol.
 DEFAULT_SYMBOL_COUNT = 4
 FETCHED_BARS = 50
 PRINTED_BARS = 5

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.timeframes import TIMEFRAME_OF_CODE, look_up
 from candlemill.operators.ranking import latest_per_key
+from candlemill.operators.skew import fits_broadcast
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 
 BAR_VERSION = ("source", "source_seq")
@@ -57,6 +58,15 @@ def upsert(
     return old_rows.join(new_rows, list(key), "full_outer").selectExpr(*map(merged, stored.columns))
 
 
+def upsert_sparse(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """:func:`upsert` for updates that are cheap to read again. If they are few, untouched rows skip the shuffle."""
+    keys = updates.select(*key)
+    if not fits_broadcast(keys):
+        return upsert(stored, updates, key, version)
+    touched, untouched = (stored.join(F.broadcast(keys), list(key), how) for how in ("left_semi", "left_anti"))
+    return upsert(touched, updates, key, version).unionByName(untouched)
+
+
 def upsert_supplied_columns(stored: DataFrame, lines: DataFrame, created_at: Column) -> DataFrame:
     """Merge snapshot lines into stored bars, each line overwriting only the columns it has ``supplied``.
 
@@ -89,4 +99,4 @@ def relabel_timeframes(bars: DataFrame) -> DataFrame:
     """Move bars stored under a vendor code to its label, where they overwrite a bar of the same time."""
     coded = F.col("timeframe").isin(*TIMEFRAME_OF_CODE)
     moved = bars.where(coded).withColumn("timeframe", look_up(F.col("timeframe"), TIMEFRAME_OF_CODE))
-    return upsert(bars.where(~coded), moved, BAR_KEY)
+    return upsert_sparse(bars.where(~coded), moved, BAR_KEY)

@@ -21,7 +21,7 @@ def rule_based_commentator(prompt: str) -> str:
     figure = r"(-?\d+\.\d+)"
     found = re.findall(rf"close {figure}, mean {figure}, low {figure}, high {figure}", prompt)
     if not found:
-        raise ValueError("The prompt holds no complete set of figures")
+        return "Trend: unknown.\nKey levels: unknown.\nRisks: recent prices are missing.\nConclusion: wait for data."
     close, mean, low, high = map(float, found[0])
     direction = "rising" if close > mean else "falling" if close < mean else "flat"
     nearer = "support" if close - low < high - close else "resistance"

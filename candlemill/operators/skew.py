@@ -20,10 +20,17 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, text included, against the limit on what is sent to every executor."""
+    texts = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    sizes = [f"{_VALUE_BYTES * len(rows.columns)}L", *(f"ifnull(octet_length(string(`{name}`)), 0)" for name in texts)]
+    return (rows.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if their size allows it. Otherwise a join shuffles."""
     rows = materialize(rows)
-    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(rows: DataFrame, pieces: int | None = None) -> DataFrame:
@@ -43,7 +50,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         self.rows = materialize(rows)
         self._key = list(key)
-        self._small = _fits_broadcast(self.rows)
+        self._small = fits_broadcast(self.rows)
 
     def join(self, rows: DataFrame, how: str, row_id: Sequence[str]) -> DataFrame:
         """An inner or left join of ``rows`` with this table. ``row_id`` tells the rows of a key apart."""
@@ -75,9 +82,3 @@ def salted_join(
     salted = many.join(crowded, key, "left").select(*many.columns, own_salt.alias("_salt"))
     copies = few.join(crowded, key, "left").select(*few.columns, every_salt.alias("_salt"))
     return salted.repartition(task_count(many), *key, "_salt").join(copies, [*key, "_salt"], how).drop("_salt")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    texts = [name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
-    sizes = [f"{_VALUE_BYTES * len(rows.columns)}L", *(f"ifnull(octet_length(string(`{name}`)), 0)" for name in texts)]
-    return (rows.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -22,7 +22,6 @@ MAX_CENTRE_BYTES = 256 << 20
 
 _SAMPLE_PER_CELL = 40
 _SAMPLE_ITERATIONS = 2
-_HASH_RANGE = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -110,8 +109,8 @@ def assign_cells(
 def _sample(vectors: DataFrame, extent: Extent, cell_count: int) -> DataFrame:
     """Distinct vectors picked by their hash, so the choice is repeatable and copies carry no weight."""
     share = min(1.0, _SAMPLE_PER_CELL * cell_count / max(extent.distinct, 1))
-    picked = F.pmod(F.xxhash64("embedding"), F.lit(_HASH_RANGE)) < int(share * _HASH_RANGE)
-    return vectors.select("embedding").where(picked).distinct()
+    greatest_hash = int(share * 2**64) - 2**63 - 1
+    return vectors.select("embedding").where(F.xxhash64("embedding") <= greatest_hash).distinct()
 
 
 def _seeds(sample: DataFrame, count: int, unit: bool) -> np.ndarray:

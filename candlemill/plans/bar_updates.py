@@ -48,6 +48,7 @@ def upsert_and_restate(updates: DataFrame, bars: StoredTable, loaded_at: datetim
 
 def restate_series(bars: StoredTable, series: DataFrame) -> None:
     """Recompute the stored indicators of the given series. Only folders in which a value changes are rewritten."""
+    bars.recover()
     wanted = Lookup(series.select(*SERIES_KEY).distinct(), SERIES_KEY)
     indicators = f"struct({', '.join(INDICATORS)})"
     stored = bars.read_near(wanted.rows, by=["tier"]).selectExpr(*BAR_KEY, "close", "volume", f"{indicators} AS held")
@@ -57,6 +58,7 @@ def restate_series(bars: StoredTable, series: DataFrame) -> None:
 
 def relabel_timeframes(bars: StoredTable, quarantine: StoredTable) -> None:
     """Move the bars stored under a vendor code to its label. Only their folders are rewritten."""
+    bars.recover()
     coded = bars.read().where(F.col("timeframe").isin(*TIMEFRAME_OF_CODE)).select(*BAR_KEY)
     run_together(
         bars.spark,

@@ -30,6 +30,7 @@ def refresh_bar_embeddings(
 
     An encoder whose dimension differs from that of the stored vectors fails the job and changes nothing.
     """
+    store.recover()
     stored = store.read()
     sample = stored.where("embedding IS NOT NULL").select(F.size("embedding")).first()
     dimension = sample[0] if sample else None

@@ -17,6 +17,7 @@ _LAYOUT = Layout(
     schema_of(bucket=TEXT, object_key=TEXT, content=BINARY, put_no=LONG),
     key=tuple(OBJECT_KEY),
     folders={"put": "put_no"},
+    regroup=False,
 )
 
 

@@ -12,6 +12,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 from itertools import groupby, pairwise
@@ -117,23 +118,35 @@ def _cut_at_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.
             yield tuple(batch[name][start].as_py() for name in RUN_KEY), batch[start:end]
 
 
+@contextmanager
+def _whole_file(files: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write to a hidden draft of this attempt's own, which gets its real name once it is complete."""
+    folder = posixpath.dirname(path)
+    files.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    out = files.open_output_stream(draft, compression=None)
+    try:
+        with out:
+            yield out
+    except BaseException:
+        files.delete_file(draft)
+        raise
+    files.move(draft, path)
+
+
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_systems = _FileSystems()
     unquoted = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
     for (symbol, timeframe, run_at), pieces in groupby(_cut_at_runs(batches), key=itemgetter(0)):
         name = _plain_name(symbol)
         uri = f"{root}/{name}/{timeframe}/{_file_name(run_at)}"
-        files, path = file_systems.locate(uri)
-        folder = posixpath.dirname(path)
-        files.create_dir(folder)
-        draft, row_count = f"{folder}/.{uuid.uuid4().hex}.part", 0
-        with files.open_output_stream(draft, compression=None) as out:
+        row_count = 0
+        with _whole_file(*file_systems.locate(uri)) as out:
             out.write(_HEADER_LINE)
             for _, piece in pieces:
                 cells = [pa.repeat(name, piece.num_rows), *piece.select(SNAPSHOT_HEADER[1:]).columns]
                 arrow_csv.write_csv(pa.record_batch(cells, SNAPSHOT_HEADER), out, unquoted)
                 row_count += piece.num_rows
-        files.move(draft, path)
         yield pa.record_batch([*piece[:1].select(RUN_KEY).columns, [uri], [row_count]], _WRITTEN.names)
 
 

@@ -1,8 +1,8 @@
 """A keyed table in plain partitioned files, changed one folder at a time.
 
 An upsert reads and rewrites only the folders that its rows fall in, using Spark's dynamic partition
-overwrite. That assumes one writer per table and is not atomic across folders. Every change made through
-this class is idempotent, so running a stopped job again completes it.
+overwrite. That assumes one writer per table and is not atomic across folders. Upserts and keyed appends
+are idempotent, so running a stopped job again completes it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlemill.operators.columns import all_present, conform
-from candlemill.operators.merge import upsert
+from candlemill.operators.merge import upsert, upsert_sparse
 from candlemill.schemas import TEXT
 from candlemill.session import materialize
 from candlemill.sources.folders import Folder
 
+# Marks that the writing of initial rows has begun, and that a write has ended.
+_BEGUN = "_BEGUN"
 _COMPLETE = "_SUCCESS"
 
 
@@ -27,6 +29,7 @@ class Layout:
 
     ``folders`` maps partition columns to SQL over the table's columns. Two versions of a row must fall in
     the same folder. ``key_required`` is false for tables whose oldest rows were written without the key.
+    ``regroup`` is false if every write fills a single folder, so that its rows need no shuffle.
     """
 
     name: str
@@ -34,6 +37,7 @@ class Layout:
     key: tuple[str, ...]
     folders: Mapping[str, str]
     key_required: bool = True
+    regroup: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -50,7 +54,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table has been written. Initial rows count as written only once all of them are."""
-        return self._folder.has() if self._initial is None else self._folder.has(_COMPLETE)
+        if self._folder.has(_COMPLETE):
+            return True
+        if self._initial is not None and self._folder.has(_BEGUN):
+            return False
+        return bool(self._folder.find(f"{next(iter(self.layout.folders))}=*"))
 
     def has_folder(self, **values: str) -> bool:
         """Whether any row has been stored under these values of the leading folder columns."""
@@ -74,16 +82,30 @@ class StoredTable:
             return None
         return self._initial.where(~all_present(self.layout.key))
 
+    def recover(self) -> None:
+        """Put back a folder that an overwrite had taken away, but not yet replaced, when it was killed.
+
+        :meth:`rewrite` does this itself. A writer that reads the table first has to do it before reading.
+        """
+        pattern = "/".join(f"{name}=*" for name in self.layout.folders)
+        for marker in self._folder.find(f".spark-staging-*/{_COMPLETE}"):
+            staging = marker.split("/")[0]
+            for staged in self._folder.find(f"{staging}/{pattern}"):
+                target = staged.removeprefix(f"{staging}/")
+                if not self._folder.has(target):
+                    self._folder.move(staged, target)
+
     def rewrite(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the folders that ``changes`` fall in with ``merge(their rows, changes)``."""
         if self.exists():
-            self._finish_stopped_overwrite()
+            self.recover()
             changes = materialize(changes)
         self._write(merge(self.read_near(changes), changes), "overwrite")
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = ()) -> None:
         """Store :func:`candlemill.operators.merge.upsert` of the table and ``updates``."""
-        self.rewrite(updates, lambda stored, rows: upsert(stored, rows, self.layout.key, version))
+        merge = upsert_sparse if self.exists() else upsert
+        self.rewrite(updates, lambda stored, rows: merge(stored, rows, self.layout.key, version))
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Store whole rows, unique by key, in place of any with their key. Only their keys are joined."""
@@ -126,21 +148,15 @@ class StoredTable:
         return self.spark.read.load(self.path, self.layout.file_format, schema, **self.layout.options)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        if self._initial is not None and not self.exists():
+            self._folder.mark(_BEGUN)
         folders = list(self.layout.folders)
-        # Rebalancing splits a crowded folder over many tasks and gives each small one a single file.
-        ordered = self._with_folders(rows).hint("rebalance", *folders).sortWithinPartitions(*folders, *self.layout.key)
-        ordered.write.save(
+        rows = self._with_folders(rows)
+        if self.layout.regroup:
+            # Rebalancing splits a crowded folder over many tasks and gives each small one a single file.
+            rows = rows.hint("rebalance", *folders)
+        rows.sortWithinPartitions(*folders, *self.layout.key).write.save(
             self.path, self.layout.file_format, mode, folders, partitionOverwriteMode="dynamic", **self.layout.options
         )
         if not self._folder.has(_COMPLETE):
             self._folder.mark(_COMPLETE)
-
-    def _finish_stopped_overwrite(self) -> None:
-        """Put back a folder that an overwrite had taken away, but not yet replaced, when it was killed."""
-        pattern = "/".join(f"{name}=*" for name in self.layout.folders)
-        for marker in self._folder.find(f".spark-staging-*/{_COMPLETE}"):
-            staging = marker.split("/")[0]
-            for staged in self._folder.find(f"{staging}/{pattern}"):
-                target = staged.removeprefix(f"{staging}/")
-                if not self._folder.has(target):
-                    self._folder.move(staged, target)

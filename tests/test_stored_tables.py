@@ -91,11 +91,19 @@ def test_a_first_write_that_stopped_half_way_is_done_again(spark, bars, tmp_path
     change = updates(spark, ("2025-03-03", 2.0, "run 1"))
     complete = bar_table(spark, tmp_path / "complete", [])
     complete.upsert(change, BAR_VERSION)
-    shutil.copytree(f"{complete.path}/tier=daily", f"{bars.path}/tier=daily")
+    shutil.copytree(complete.path, bars.path, ignore=shutil.ignore_patterns("*_SUCCESS*"))
     bars.upsert(change, BAR_VERSION)
     assert values(bars.read(), "close") == [1.0, 2.0]
 
 
+def test_a_table_copied_without_its_markers_is_not_started_over(spark, bars, tmp_path):
+    original = bar_table(spark, tmp_path / "original", [])
+    original.upsert(updates(spark, ("2025-03-05", 7.0, "run 1")), BAR_VERSION)
+    shutil.copytree(f"{original.path}/tier=daily", f"{bars.path}/tier=daily")
+    bars.upsert(updates(spark, ("2025-03-06", 8.0, "run 2")), BAR_VERSION)
+    assert values(bars.read(), "close") == [7.0, 8.0]
+
+
 def test_a_folder_is_restored_after_a_kill_in_the_middle_of_its_swap(spark, bars):
     bars.upsert(updates(spark, ("2025-03-04", 2.0, "run 1")), BAR_VERSION)
     staging = Path(bars.path, ".spark-staging-killed")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from candlemill.functions.object_keys import BAR_BUCKET
@@ -18,7 +19,7 @@ from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table
 from candlemill.sources.published import read_published
-from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, read_object_folder, read_snapshots
+from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, _whole_file, read_object_folder, read_snapshots
 from candlemill.sources.vendors import Pace, fetch_payloads
 from tests.support import (
     LOADED_AT,
@@ -294,3 +295,12 @@ def test_a_run_larger_than_a_batch_is_one_ordered_file_that_reads_back_exactly(s
     assert_same_rows(read_snapshots(manifest).select(expected.columns), expected, tolerance=0)
     times = pd.read_csv(f"{warehouse.lake}/LONG/hourly/2025-03-14_00-00-00.500000.csv")["timestamp"]
     assert len(times) == 59_997 and pd.to_datetime(times, format="ISO8601").is_monotonic_increasing
+
+
+def test_an_interrupted_write_leaves_the_earlier_snapshot_and_no_draft(tmp_path):
+    snapshot = tmp_path / "snapshot.csv"
+    snapshot.write_text("earlier")
+    with pytest.raises(EOFError), _whole_file(LocalFileSystem(), str(snapshot)) as out:
+        out.write(b"half")
+        raise EOFError
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"snapshot.csv": "earlier"}
