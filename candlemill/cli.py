@@ -23,13 +23,14 @@ from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
 from candlemill.sources.published import publish_rows
 from candlemill.sources.saved_models import load_model
-from candlemill.sources.snapshot_files import read_object_folder
+from candlemill.sources.snapshot_files import read_object_folder, stream_object_folder
 from candlemill.sources.stored_table import Layout, StoredTable
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming import bar_feeds, exchanges, scoring, trade_bars
 from candlemill.streaming.triggers import await_all, utc_now
 
 SQL_TABLES = (layouts.LEGACY_BARS, layouts.BARS, layouts.BAR_VECTORS, layouts.MESSAGES, layouts.ANALYSES)
+STREAM_JOBS = ("snapshots", "restate", "payloads", "hourly-bars", "closed-bars", "predictions", "exchanges")
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,11 @@ class Run:
         folder = self.options.lake
         return read_object_folder(self.spark, folder, BAR_BUCKET) if folder else self.read("lake_objects")
 
+    def arriving_snapshots(self) -> DataFrame:
+        if self.options.lake:
+            return stream_object_folder(self.spark, self.options.lake, BAR_BUCKET, self.options.files_per_batch)
+        return self.stream("lake_objects")
+
     def now(self) -> datetime:
         return self.options.loaded_at or utc_now()
 
@@ -161,14 +167,11 @@ def _stream(run: Run) -> None:
     await_all(_start_streams(run, checkpoint=run.warehouse.checkpoint(run.options.job), every=run.options.every))
 
 
-STREAM_JOBS = ("snapshots", "restate", "payloads", "hourly-bars", "closed-bars", "predictions", "exchanges")
-
-
 def _start_streams(run: Run, **schedule: str | None) -> list[StreamingQuery]:
     bars, quarantine = run.table(layouts.BARS), run.table(layouts.QUARANTINE)
     match run.options.job:
         case "snapshots":
-            return [bar_feeds.ingest_snapshots(run.stream("lake_objects"), bars, quarantine, clock=run.now, **schedule)]
+            return [bar_feeds.ingest_snapshots(run.arriving_snapshots(), bars, quarantine, clock=run.now, **schedule)]
         case "restate":
             return [bar_feeds.restate_indicators(run.stream("vendor_bars"), bars, clock=run.now, **schedule)]
         case "payloads":
@@ -226,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--parameter", nargs=2, action="append", metavar=("NAME", "VALUE"), help="a value for :NAME")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, lake=True)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 hour' or the like")
     stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import time_period
-from candlemill.functions.times import iso_text, minute_label
+from candlemill.functions.times import iso_text, minute_label, parse_timestamp
 from candlemill.operators.generation import FAILED_ANSWER
+from candlemill.operators.json_objects import ANALYSIS_TABLE_NAMES
 from candlemill.operators.watch_list import WatchList, whole_word_mentions
 
 # The user of a question that names none, and how the title of an analysis starts.
@@ -45,6 +46,11 @@ def analysis_records(analyses: DataFrame) -> DataFrame:
     return stamped.withColumnRenamed("content", "analysis").drop("created_at")
 
 
+def analyses_from_records(records: DataFrame) -> DataFrame:
+    """JSON records under the column names of the analysis table, for when that table is not available."""
+    return records.withColumn("timestamp", parse_timestamp(F.col("timestamp"))).withColumnsRenamed(ANALYSIS_TABLE_NAMES)
+
+
 def add_tags(rows: DataFrame, row_id: str, text: str, watched: WatchList) -> DataFrame:
     """Add an answer's ``symbols``, the stricter ``whole_word_symbols`` and its ``time_period``."""
     return watched.add_mentions(rows, row_id, text).withColumns(

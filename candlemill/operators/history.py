@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from candlemill.functions.text import transcript_line
 from candlemill.operators.skew import salted_join, task_count
 
-_BLOCK_TURNS = 64
+# How many histories are cut from one shuffled copy of a chat.
+_COPIES_PER_BLOCK = 64
 
 
 def conversation_history(messages: DataFrame, max_turns: int | None = None) -> DataFrame:
@@ -19,25 +20,28 @@ def conversation_history(messages: DataFrame, max_turns: int | None = None) -> D
 
     ``max_turns`` keeps only that many of the latest turns in the text.
     """
+    before = Window.partitionBy("chat_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     turns = messages.where("chat_id IS NOT NULL").select(
         "chat_id",
         "id",
         "is_bot",
         _line().alias("line"),
-        (F.row_number().over(Window.partitionBy("chat_id").orderBy("id")) - 1).alias("earlier"),
+        F.count("*").over(before).cast("int").alias("earlier"),
+        F.floor(F.count_if(~F.col("is_bot")).over(before) / _COPIES_PER_BLOCK).alias("block"),
     )
-    blocks = turns.groupBy("chat_id", F.expr(f"earlier div {_BLOCK_TURNS} AS block")).agg(
+    blocks = turns.groupBy("chat_id", "block").agg(
+        F.min("earlier").alias("start"),
         F.expr("sort_array(collect_list(struct(earlier, line))).line AS lines"),
         F.expr("collect_list(struct(id, earlier)) FILTER (WHERE NOT is_bot) AS asks"),
     )
-    reach = Window.unboundedPreceding if max_turns is None else -(max_turns // _BLOCK_TURNS + 1)
+    reach = Window.unboundedPreceding if max_turns is None else -(max_turns // _COPIES_PER_BLOCK + 1)
     so_far = Window.partitionBy("chat_id").orderBy("block").rowsBetween(reach, 0)
     transcripts = blocks.select(
         "chat_id",
         "block",
         "asks",
         F.flatten(F.collect_list("lines").over(so_far)).alias("lines"),
-        (F.min("block").over(so_far) * _BLOCK_TURNS).cast("int").alias("skipped"),
+        F.min("start").over(so_far).alias("skipped"),
     )
     return (
         transcripts.repartition(task_count(messages), "chat_id", "block")
@@ -66,7 +70,7 @@ def add_question_history(
         .groupBy("chat_id")
         .agg(F.sort_array(F.collect_list(F.struct("id", "created_at", _line().alias("line")))).alias("_turns"))
     )
-    joined = salted_join(questions, chats, ["chat_id"], ["question_id"], "left", _BLOCK_TURNS, counted_on=asked)
+    joined = salted_join(questions, chats, ["chat_id"], ["question_id"], "left", _COPIES_PER_BLOCK, counted_on=asked)
     earlier = F.expr("filter(_turns, turn -> turn.created_at < asked_at).line")
     return joined.select(*questions.columns, _as_text(earlier, max_turns).alias("history"))
 

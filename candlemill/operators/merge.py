@@ -4,7 +4,8 @@ A stored bar remembers the snapshot that it came from in ``source`` and ``source
 by run time, so an old run that is replayed or arrives late cannot replace a newer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.skew import fits_broadcast
 from candlemill.schemas import BAR_KEY, BAR_VALUES
 
+# From stored rows and their updates to the rows to store.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 BAR_VERSION = ("source", "source_seq")
 # The ``source_seq`` of a bar that is already the last word of its run.
 FINAL_SEQ = 2**63 - 1
@@ -58,13 +62,16 @@ def upsert(
     return old_rows.join(new_rows, list(key), "full_outer").selectExpr(*map(merged, stored.columns))
 
 
-def upsert_sparse(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """:func:`upsert` for updates that are cheap to read again. If they are few, untouched rows skip the shuffle."""
+def merge_touched(stored: DataFrame, updates: DataFrame, key: Sequence[str], merge: Merge) -> DataFrame:
+    """Apply a merge by ``key``. If the updates are few, the stored rows that they leave alone skip its shuffle.
+
+    ``updates`` is read several times, so it should be cheap to read.
+    """
     keys = updates.select(*key)
     if not fits_broadcast(keys):
-        return upsert(stored, updates, key, version)
+        return merge(stored, updates)
     touched, untouched = (stored.join(F.broadcast(keys), list(key), how) for how in ("left_semi", "left_anti"))
-    return upsert(touched, updates, key, version).unionByName(untouched)
+    return merge(touched, updates).unionByName(untouched)
 
 
 def upsert_supplied_columns(stored: DataFrame, lines: DataFrame, created_at: Column) -> DataFrame:
@@ -99,4 +106,4 @@ def relabel_timeframes(bars: DataFrame) -> DataFrame:
     """Move bars stored under a vendor code to its label, where they overwrite a bar of the same time."""
     coded = F.col("timeframe").isin(*TIMEFRAME_OF_CODE)
     moved = bars.where(coded).withColumn("timeframe", look_up(F.col("timeframe"), TIMEFRAME_OF_CODE))
-    return upsert_sparse(bars.where(~coded), moved, BAR_KEY)
+    return merge_touched(bars.where(~coded), moved, BAR_KEY, partial(upsert, key=BAR_KEY))

@@ -9,6 +9,7 @@ from candlemill.functions.object_keys import BAR_BUCKET
 from candlemill.operators.coverage import warehouse_beside_lake
 from candlemill.operators.serving import recent_bars
 from candlemill.operators.snapshots import parse_snapshots
+from candlemill.session import run_together
 from candlemill.sources.published import publish_rows
 from candlemill.sources.snapshot_files import read_object_folder
 
@@ -24,10 +25,12 @@ class HealthReport(NamedTuple):
 
 def check_data(bars: DataFrame, objects: DataFrame, report: str) -> HealthReport:
     """Run both checks and publish their results under ``report``."""
-    return HealthReport(
-        publish_rows(warehouse_beside_lake(bars, objects), f"{report}/symbols"),
-        publish_rows(recent_bars(bars, NEWEST_BARS_SHOWN), f"{report}/newest_bars"),
+    symbols, newest_bars = run_together(
+        bars.sparkSession,
+        lambda: publish_rows(warehouse_beside_lake(bars, objects), f"{report}/symbols"),
+        lambda: publish_rows(recent_bars(bars, NEWEST_BARS_SHOWN), f"{report}/newest_bars"),
     )
+    return HealthReport(symbols, newest_bars)
 
 
 def audit_snapshots(manifest: DataFrame, lake: str) -> DataFrame:

@@ -108,9 +108,11 @@ def multi_symbol_ingest(
 def validate_payloads(payloads: DataFrame, quarantine: StoredTable) -> ValidatedPayloads:
     """Flatten the usable JSON responses, set the others aside and log the rate-limit notes."""
     parsed = materialize(parse_payloads(payloads))
-    set_aside(quarantine, payload_rejects(parsed))
     warnings = parsed.where("rate_limited").select(*RESPONSE_COLUMNS)
-    if warning_count := warnings.count():
+    warning_count, _ = run_together(
+        quarantine.spark, warnings.count, lambda: set_aside(quarantine, payload_rejects(parsed))
+    )
+    if warning_count:
         log.warning("%d vendor responses warn that the rate limit has been reached", warning_count)
     return ValidatedPayloads(payload_bars(parsed), warnings)
 

@@ -1,6 +1,7 @@
 """From the lake's objects into tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,7 @@ def upsert_snapshots(
     run_together(
         bars.spark,
         lambda: set_aside(quarantine, snapshot_rejects(files), refused_by=[bars]),
-        lambda: bars.rewrite(lines, lambda stored, new: upsert_supplied_columns(stored, new, created_at)),
+        lambda: bars.merge_by_key(lines, partial(upsert_supplied_columns, created_at=created_at)),
     )
     return lines
 

@@ -52,12 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent writes side by side, so that a small one does not leave the cluster idle.
 
-    All steps run to their end; the first failure is then raised.
+    All steps run to their end. Their results are then returned, or the first failure is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

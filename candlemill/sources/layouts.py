@@ -140,6 +140,7 @@ ANSWERS = Layout(
     ),
     key=("question_id",),
     folders={"month": _month("answered_at")},
+    regroup=False,
 )
 
 MESSAGES = Layout(

@@ -24,8 +24,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.functions.object_keys import snapshot_key
 from candlemill.functions.times import from_instant, run_stamp
@@ -72,12 +73,25 @@ def read_object_folder(spark: SparkSession, folder: str, bucket: str) -> DataFra
 
     Spark skips empty files and names that start with ``_`` or ``.``. Content is read only if it is used.
     """
-    root = Folder(spark, folder)
-    if not root.has():
-        raise FileNotFoundError(f"There is no folder {folder}")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.substr("path", F.lit(len(root.qualified_path().rstrip("/")) + 2)).alias("object_key"),
+    return _as_objects(spark.read, Folder(spark, folder), bucket)
+
+
+def stream_object_folder(
+    spark: SparkSession, folder: str, bucket: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """:func:`read_object_folder` as a stream of new files. A file that is replaced is not read again."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_objects(reader, Folder(spark, folder), bucket)
+
+
+def _as_objects(reader: DataFrameReader | DataStreamReader, folder: Folder, bucket: str) -> DataFrame:
+    root = folder.qualified_path()
+    if not folder.has():
+        raise FileNotFoundError(f"There is no folder {root}")
+    return reader.load(root, "binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("object_key"),
         F.lit(bucket).alias("bucket"),
         F.col("length").alias("size_bytes"),
         from_instant(F.col("modificationTime")).alias("last_modified"),

@@ -5,15 +5,17 @@ overwrite. That assumes one writer per table and is not atomic across folders. U
 are idempotent, so running a stopped job again completes it.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlemill.operators.columns import all_present, conform
-from candlemill.operators.merge import upsert, upsert_sparse
+from candlemill.operators.merge import Merge, merge_touched, upsert
+from candlemill.operators.skew import fits_broadcast
 from candlemill.schemas import TEXT
 from candlemill.session import materialize
 from candlemill.sources.folders import Folder
@@ -29,7 +31,7 @@ class Layout:
 
     ``folders`` maps partition columns to SQL over the table's columns. Two versions of a row must fall in
     the same folder. ``key_required`` is false for tables whose oldest rows were written without the key.
-    ``regroup`` is false if every write fills a single folder, so that its rows need no shuffle.
+    ``regroup`` is false if a write fills only a folder or two, so that its rows need no shuffle.
     """
 
     name: str
@@ -95,17 +97,20 @@ class StoredTable:
                 if not self._folder.has(target):
                     self._folder.move(staged, target)
 
-    def rewrite(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def rewrite(self, changes: DataFrame, merge: Merge) -> None:
         """Replace the folders that ``changes`` fall in with ``merge(their rows, changes)``."""
         if self.exists():
             self.recover()
             changes = materialize(changes)
         self._write(merge(self.read_near(changes), changes), "overwrite")
 
+    def merge_by_key(self, updates: DataFrame, merge: Merge) -> None:
+        """:meth:`rewrite` for a merge that changes only the rows whose key is among the updates."""
+        self.rewrite(updates, partial(merge_touched, key=self.layout.key, merge=merge) if self.exists() else merge)
+
     def upsert(self, updates: DataFrame, version: Sequence[str] = ()) -> None:
         """Store :func:`candlemill.operators.merge.upsert` of the table and ``updates``."""
-        merge = upsert_sparse if self.exists() else upsert
-        self.rewrite(updates, lambda stored, rows: merge(stored, rows, self.layout.key, version))
+        self.merge_by_key(updates, partial(upsert, key=self.layout.key, version=version))
 
     def replace_rows(self, rows: DataFrame) -> None:
         """Store whole rows, unique by key, in place of any with their key. Only their keys are joined."""
@@ -119,8 +124,11 @@ class StoredTable:
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet, each key once."""
         key = list(self.layout.key)
-        stored_keys = self.read_near(rows).select(*key).where(all_present(key))
-        return rows.dropDuplicates(key).join(stored_keys, key, "left_anti")
+        seen = self.read_near(rows).select(key).where(all_present(key))
+        if self.exists() and fits_broadcast(rows.select(key)):
+            # A small batch picks out its own stored keys, which are no more than it has, and shuffles none.
+            seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
+        return rows.dropDuplicates(key).join(seen, key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be :meth:`unseen`, without rewriting any file."""

@@ -8,7 +8,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from candlemill.operators.exchanges import chat_activity
+from candlemill.functions.object_keys import BAR_BUCKET
+from candlemill.operators.exchanges import analyses_from_records, chat_activity
 from candlemill.operators.watch_list import WatchList
 from candlemill.plans.assistant import ExchangeTables
 from candlemill.plans.training import retrain_close_model
@@ -16,6 +17,7 @@ from candlemill.queries import lake_sql, streams_sql, vendors_sql
 from candlemill.queries.settings import stored_bars
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
+from candlemill.sources.snapshot_files import stream_object_folder
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming import bar_feeds, exchanges, scoring, trade_bars
 from candlemill.streaming.triggers import await_all
@@ -79,6 +81,18 @@ def test_snapshots_arriving_in_any_order_end_like_one_load(spark, tmp_path, data
     assert_matches_sql(rejects, data_dir, lake_sql.SNAPSHOT_REJECTS, unstated=["detail"])
 
 
+def test_files_landing_in_a_folder_are_loaded(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    bars, folder = warehouse.table(layouts.BARS), Path(warehouse.lake, "^A=X", "daily")
+    quarantine = warehouse.table(layouts.QUARANTINE)
+    folder.mkdir(parents=True)
+    for name, lines in [("2.csv", "2025-03-03,2"), ("1.csv", "2025-03-03,1\n2025-03-04,3")]:
+        (folder / name).write_text(f"timestamp,close\n{lines}")
+        arriving = stream_object_folder(spark, warehouse.lake, BAR_BUCKET)
+        bar_feeds.ingest_snapshots(arriving, bars, quarantine, warehouse.checkpoint("job")).awaitTermination()
+    assert values(bars.read(), "symbol", "close") == [("^A=X", 2.0), ("^A=X", 3.0)]
+
+
 def test_late_and_revised_bars_restate_their_series(spark, tmp_path, data_dir, warehouse):
     feed, bars = Feed(spark, tmp_path, "vendor_bars"), warehouse.table(layouts.BARS)
 
@@ -125,8 +139,8 @@ def test_exchanges_are_saved_exactly_once(spark, tmp_path, data_dir, warehouse):
     for stored in (outputs.messages, outputs.analyses):
         ids = values(stored.read(), "id")
         assert len(set(ids)) == len(ids)
-    saved = values(outputs.analyses.read().where("question_id IS NOT NULL"), "question_id", "content")
-    assert values(outputs.records.read(), "question_id", "analysis") == saved
+    saved = outputs.analyses.read().where("question_id IS NOT NULL").drop("id")
+    assert values(analyses_from_records(outputs.records.read()), *saved.columns) == values(saved)
 
 
 def test_each_row_is_scored_once_and_only_with_a_saved_model(spark, tmp_path, small_dir, warehouse):
