@@ -1,14 +1,15 @@
 """Building bars from trades, and coarser bars from finer ones."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.timeframes import look_up
-from candlemill.functions.times import BAR_SIZES, bucket_start
+from candlemill.functions.times import BAR_SIZES, CALENDAR_UNITS, bucket_start
 from candlemill.operators.columns import all_present
-from candlemill.schemas import BAR_KEY, OHLCV
+from candlemill.schemas import BAR_KEY
 
 TRADE_COLUMNS = ("tick_id", "symbol", "traded_at", "price", "quantity")
 USABLE_TICK = "symbol IS NOT NULL AND traded_at IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)"
@@ -44,7 +45,16 @@ def bars_from_trades(trades: DataFrame, timeframe: str) -> DataFrame:
 def resample_ticks(ticks: DataFrame, timeframes: Sequence[str] = BAR_SIZES) -> DataFrame:
     """Bars at several sizes. Trades are aggregated once, into minutes; all sizes are built from those."""
     minutes = bars_from_trades(usable_trades(ticks), "1min")
-    return _coarsen(minutes, _buckets(timeframes), F.sum("tick_count").alias("tick_count"))
+    # A symbol has at most 1,440 minutes a day. With those in one task, only weeks and months shuffle again.
+    by_day = minutes.withColumn("_day", F.col("ts").cast("date")).repartition("symbol", "_day")
+    within_days = [size for size in timeframes if size not in CALENDAR_UNITS]
+    across_days = [size for size in timeframes if size in CALENDAR_UNITS]
+    parts = [
+        _coarsen(by_day, _buckets(sizes), F.sum("tick_count").alias("tick_count"), also_by)
+        for sizes, also_by in ((within_days, ["_day"]), (across_days, []))
+        if sizes
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rollup_bars(bars: DataFrame, rollups: Mapping[str, Sequence[str]] = ROLLUPS) -> DataFrame:
@@ -61,17 +71,18 @@ def _buckets(timeframes: Sequence[str]) -> Column:
     )
 
 
-def _coarsen(bars: DataFrame, buckets: Column, count: Column) -> DataFrame:
-    coarse = (
+def _coarsen(bars: DataFrame, buckets: Column, count: Column, also_by: Sequence[str] = ()) -> DataFrame:
+    return (
         bars.select("*", F.inline(buckets))
-        .groupBy("symbol", "_size", "_start")
+        .groupBy("symbol", *also_by, "_size", "_start")
         .agg(
-            F.expr("min_by(open, IF(open IS NULL, NULL, ts))"),
-            F.max("high"),
-            F.min("low"),
-            F.expr("max_by(close, IF(close IS NULL, NULL, ts))"),
-            F.sum("volume"),
+            F.expr("min_by(open, IF(open IS NULL, NULL, ts)) AS open"),
+            F.expr("max(high) AS high"),
+            F.expr("min(low) AS low"),
+            F.expr("max_by(close, IF(close IS NULL, NULL, ts)) AS close"),
+            F.expr("sum(volume) AS volume"),
             count,
         )
+        .drop(*also_by)
+        .withColumnsRenamed({"_size": "timeframe", "_start": "ts"})
     )
-    return coarse.toDF(*BAR_KEY, *OHLCV, coarse.columns[-1])
