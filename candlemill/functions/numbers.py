@@ -15,9 +15,7 @@ def parse_number(text: Column, missing: str) -> Column:
     Null and text that matches the pattern ``missing`` give null. Anything else gives NaN, so that callers
     can tell a bad value from an absent one without parsing twice.
     """
-    return F.when(text.rlike(_DECIMAL), text.cast("double")).when(
-        ~text.rlike(rf"^(?:{missing})\z"), float("nan")
-    )
+    return F.when(text.rlike(_DECIMAL), text.cast("double")).when(~text.rlike(rf"^(?:{missing})\z"), float("nan"))
 
 
 def finite(name: str) -> Column:

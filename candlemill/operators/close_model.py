@@ -74,9 +74,7 @@ def predict_close(bars: DataFrame, model: PipelineModel | OutsideModel) -> DataF
     if isinstance(model, PipelineModel):
         scored = model.transform(bars)
     else:
-        predict = predict_batch_udf(
-            model, return_type=DOUBLE, batch_size=10_000, input_tensor_shapes=[[len(INPUTS)]]
-        )
+        predict = predict_batch_udf(model, return_type=DOUBLE, batch_size=10_000, input_tensor_shapes=[[len(INPUTS)]])
         # Many estimators refuse missing values, so unusable rows are scored as zeros and masked below.
         inputs = (F.when(usable, F.col(name).cast("double")).otherwise(0.0) for name in INPUTS)
         scored = bars.withColumn("predicted_close", predict(F.array(*inputs)))

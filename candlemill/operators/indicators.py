@@ -17,9 +17,7 @@ AVERAGE_SPANS = (20, 50, 200)
 _FILLED = ("close", "volume")
 
 
-def add_indicators(
-    bars: DataFrame, key: Sequence[str] = SERIES_KEY, split: SeriesSplit | None = None
-) -> DataFrame:
+def add_indicators(bars: DataFrame, key: Sequence[str] = SERIES_KEY, split: SeriesSplit | None = None) -> DataFrame:
     """Add or replace the seven indicators. ``key`` and ``ts`` must be non-null and unique together.
 
     * ``sma_20``, ``sma_50``, ``sma_200``: the mean close; null unless the whole span has closes.
@@ -62,9 +60,7 @@ def add_indicators(
     )
 
 
-def add_bar_features(
-    bars: DataFrame, key: Sequence[str] = ("symbol",), split: SeriesSplit | None = None
-) -> DataFrame:
+def add_bar_features(bars: DataFrame, key: Sequence[str] = ("symbol",), split: SeriesSplit | None = None) -> DataFrame:
     """Add what the vector store keeps about a bar: weekday (0 is Sunday), hour and percent changes."""
     parts, over = _in_parts(bars, key, 1, split)
     features = {
@@ -83,9 +79,7 @@ def _percent_change(column: str, over: str) -> str:
     return f"(try_divide(coalesce({column}, {previous}), {previous}) - 1) * 100"
 
 
-def _in_parts(
-    bars: DataFrame, key: Sequence[str], warm_up: int, split: SeriesSplit | None
-) -> tuple[DataFrame, str]:
+def _in_parts(bars: DataFrame, key: Sequence[str], warm_up: int, split: SeriesSplit | None) -> tuple[DataFrame, str]:
     """Arrange bars into window partitions that can be computed alone; also returns that window's SQL.
 
     ``_own`` is false on the copies that only warm a part up. ``_carried_close`` and ``_carried_volume``

@@ -102,6 +102,4 @@ def records_on_date(records: DataFrame, day: date, column: str = "last_updated")
     """The records whose time falls on a UTC day, as a range that a file scan can use."""
     midnight = datetime.combine(day, time())
     moment = F.col(column)
-    return records.where(
-        (moment >= time_literal(midnight)) & (moment < time_literal(midnight + timedelta(days=1)))
-    )
+    return records.where((moment >= time_literal(midnight)) & (moment < time_literal(midnight + timedelta(days=1))))

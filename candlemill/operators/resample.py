@@ -37,9 +37,7 @@ def trade_aggregates() -> list[Column]:
 
 def bars_from_trades(trades: DataFrame, timeframe: str) -> DataFrame:
     """One bar per symbol and bucket that has :func:`usable_trades`; ``ts`` is the bucket's start."""
-    return trades.groupBy("symbol", bucket_start(F.col("traded_at"), timeframe).alias("ts")).agg(
-        *trade_aggregates()
-    )
+    return trades.groupBy("symbol", bucket_start(F.col("traded_at"), timeframe).alias("ts")).agg(*trade_aggregates())
 
 
 def resample_ticks(ticks: DataFrame, timeframes: Sequence[str] = BAR_SIZES) -> DataFrame:

@@ -29,33 +29,13 @@ def parse_snapshots(objects: DataFrame, bucket: str = BAR_BUCKET, source_zone: s
     ``supplied`` says for each of ``BAR_VALUES`` whether the header names it. Times without an offset are
     read in ``source_zone``, by default UTC.
     """
-    key, header = F.col("object_key"), F.col("header")
-    files = spread(objects.where(F.col("bucket") == bucket).select("object_key", "content"))
-    texts = F.when(is_snapshot(key), F.array_remove(F.split("content", r"\r?\n"), ""))
-    files = evaluate_once(files, texts=texts).withColumn("header", F.split(F.get("texts", 0), ","))
-
-    def place_of(name: Column | str) -> Column:
-        return F.array_position(header, name).cast("int") - 1
-
-    files = evaluate_once(
-        files,
-        symbol_at=place_of("symbol"),
-        time_at=place_of("timestamp"),
-        values_at=F.transform(text_array(BAR_VALUES), place_of),
-    )
-    lines = F.transform(
-        F.expr("slice(texts, 2, size(texts))"),
-        lambda text: using(F.split(text, ","), lambda cells: _read_line(cells, source_zone)),
-    )
-    files = evaluate_once(files, lines=lines)
-
+    key = F.col("object_key")
+    files = _read_files(objects.where(F.col("bucket") == bucket), source_zone)
+    bad_price = f"exists(slice(line.numbers, 1, {len(OHLCV)}), number -> isnan(number))"
     reason = (
         F.when(F.expr("time_at < 0"), "no_timestamp_column")
         .when(F.expr("exists(lines, line -> line.timed AND line.ts IS NULL)"), "unreadable_timestamp")
-        .when(
-            F.expr(f"exists(lines, line -> exists(slice(line.numbers, 1, {len(OHLCV)}), x -> isnan(x)))"),
-            "unreadable_number",
-        )
+        .when(F.expr(f"exists(lines, line -> {bad_price})"), "unreadable_number")
     )
     status = F.expr(
         "CASE WHEN lines IS NULL THEN 'skipped' WHEN size(lines) = 0 THEN 'empty' "
@@ -133,12 +113,31 @@ def load_check(files: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _read_files(objects: DataFrame, source_zone: str | None) -> DataFrame:
+    """Each file's ``lines``, and where its header has the symbol, the time and the values; -1 if nowhere."""
+    texts = F.when(is_snapshot(F.col("object_key")), F.array_remove(F.split("content", r"\r?\n"), ""))
+    files = evaluate_once(spread(objects.select("object_key", "content")), texts=texts)
+
+    def place_of(name: Column | str) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    files = evaluate_once(
+        files.withColumn("header", F.split(F.get("texts", 0), ",")),
+        symbol_at=place_of("symbol"),
+        time_at=place_of("timestamp"),
+        values_at=F.transform(text_array(BAR_VALUES), place_of),
+    )
+    lines = F.transform(
+        F.expr("slice(texts, 2, size(texts))"),
+        lambda text: using(F.split(text, ","), lambda cells: _read_line(cells, source_zone)),
+    )
+    return evaluate_once(files, lines=lines)
+
+
 def _read_line(cells: Column, source_zone: str | None) -> Column:
-    """A line's symbol, time and numbers. Unreadable numbers are NaN."""
+    """A line's symbol, time and numbers. ``timed`` is whether it has a time cell. Unreadable numbers are NaN."""
     symbol_cell, time_cell = F.get(cells, "symbol_at"), F.get(cells, "time_at")
-    symbol = F.when(F.expr("symbol_at < 0"), first_segment(F.col("object_key"))).when(
-        symbol_cell != "", symbol_cell
-    )
+    symbol = F.when(F.expr("symbol_at < 0"), first_segment(F.col("object_key"))).when(symbol_cell != "", symbol_cell)
     return F.struct(
         symbol.alias("symbol"),
         F.coalesce(time_cell != "", F.lit(False)).alias("timed"),

@@ -58,9 +58,7 @@ def nearest_row(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.concatenate([block.argmin(axis=1) for _, block in squared_distances(rows, others)])
 
 
-def closest_pairs(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, stored: np.ndarray, k: int
-) -> Pairs:
+def closest_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, stored: np.ndarray, k: int) -> Pairs:
     """The ``k`` stored vectors nearest to each query, ties to the smaller id.
 
     A matrix product makes the shortlist. Its rounding depends on where a vector sits in the block, so the

@@ -117,9 +117,7 @@ def _seeds(sample: DataFrame, count: int, unit: bool) -> np.ndarray:
     return as_matrix(sample.orderBy(F.xxhash64("embedding")).limit(count).toArrow()["embedding"], unit)
 
 
-def _tally(
-    vectors: DataFrame, anchors: np.ndarray, before: np.ndarray | None = None, unit: bool = False
-) -> _Tally:
+def _tally(vectors: DataFrame, anchors: np.ndarray, before: np.ndarray | None = None, unit: bool = False) -> _Tally:
     """Assign all vectors to ``anchors``, and count those that the anchors ``before`` placed elsewhere."""
     shared = vectors.sparkSession.sparkContext.broadcast((anchors, before))
     # Per cell: the sum of its vectors, then their count, their squares and how many moved in.

@@ -33,9 +33,7 @@ from candlemill.schemas import OHLCV, SERIES_KEY
 RUN_KEY = (*SERIES_KEY, "run_at")
 
 
-def ingest_requests(
-    symbols: DataFrame, run_at: datetime, fetches: Sequence[Fetch] = HISTORY_FETCHES
-) -> DataFrame:
+def ingest_requests(symbols: DataFrame, run_at: datetime, fetches: Sequence[Fetch] = HISTORY_FETCHES) -> DataFrame:
     """What a run asks the vendor for: every symbol at every timeframe, with its code and time range."""
     end = time_literal(run_at)
     requests = (

@@ -18,9 +18,7 @@ from candlemill.sources.quarantine import null_key_entries, set_aside
 from candlemill.sources.stored_table import StoredTable
 
 
-def upsert_vendor_prices(
-    landed: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime
-) -> None:
+def upsert_vendor_prices(landed: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime) -> None:
     """Upsert the prices and volumes of landed rows into either bar table; stored indicators stay.
 
     Snapshot order decides between updates. In the legacy table, where timeframes share a key, weekly

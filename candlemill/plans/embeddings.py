@@ -66,6 +66,4 @@ def build_vector_index(store: DataFrame, location: str) -> Cells:
 def _of_dimension(rows: DataFrame, dimension: int) -> DataFrame:
     size = F.array_size("embedding")
     refusal = F.format_string(f"The store holds vectors of dimension {dimension}, not %d", size)
-    return rows.withColumn(
-        "embedding", F.when(size != dimension, F.raise_error(refusal)).otherwise(F.col("embedding"))
-    )
+    return rows.withColumn("embedding", F.when(size != dimension, F.raise_error(refusal)).otherwise(F.col("embedding")))

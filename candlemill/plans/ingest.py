@@ -62,10 +62,13 @@ def scheduled_ingest(
 
     ``landed`` holds the vendor's runs, or is a function that fetches a new one at ``loaded_at``. The newest
     run wins each bar in whatever order runs are loaded. Returns the rows now stored per loaded series, which
-    are also published at ``report``.
+    are also published at ``report``. Live fetches that fail are published under it as ``failed_fetches``.
     """
     if callable(landed):
         landed = fetch_frames(ingest_requests(symbols, loaded_at), landed, loaded_at)
+        failed = landed.where("error IS NOT NULL").select("symbol", "bar_interval", "error")
+        if failure_count := publish_rows(failed, f"{report}/failed_fetches").count():
+            log.warning("%d fetches failed; see %s/failed_fetches", failure_count, report)
     written = _land(symbols, landed, lake)
     loaded = read_snapshots(written.select(*SERIES_KEY, run_source().alias("run"), "file_path"))
     updates = with_bar_version(loaded, F.col("run"), F.lit(FINAL_SEQ)).withColumn("created_at", time_literal(loaded_at))

@@ -25,9 +25,7 @@ def scan_snapshots(objects: DataFrame, quarantine: StoredTable) -> DataFrame:
     return snapshot_bars(files).drop("supplied")
 
 
-def upsert_snapshots(
-    objects: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime
-) -> DataFrame:
+def upsert_snapshots(objects: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime) -> DataFrame:
     """Upsert snapshots into the main table, each overwriting only the columns that its header names.
 
     Returns the lines that were loaded.
@@ -73,9 +71,7 @@ def lake_backfill(
     return publish_rows(table_counts({table.layout.name: table.read() for table in (legacy, main)}), report)
 
 
-def backfill_and_restate(
-    objects: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime
-) -> None:
+def backfill_and_restate(objects: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime) -> None:
     """Replay the lake's prices into the main table and recompute the indicators of the series touched."""
     files = materialize(parse_snapshots(objects))
     run_together(

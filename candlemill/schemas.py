@@ -44,25 +44,15 @@ INPUT_TABLES = {
         **doubles(*PRICES),
         volume=LONG,
     ),
-    "vendor_payloads": schema_of(
-        payload_id=LONG, symbol=TEXT, bar_interval=TEXT, fetched_at=TIME, payload=TEXT
-    ),
-    "trade_ticks": schema_of(
-        tick_id=LONG, symbol=TEXT, traded_at=TIME, price=DOUBLE, quantity=LONG, received_at=TIME
-    ),
-    "lake_objects": schema_of(
-        object_key=TEXT, bucket=TEXT, size_bytes=LONG, last_modified=TIME, content=TEXT
-    ),
+    "vendor_payloads": schema_of(payload_id=LONG, symbol=TEXT, bar_interval=TEXT, fetched_at=TIME, payload=TEXT),
+    "trade_ticks": schema_of(tick_id=LONG, symbol=TEXT, traded_at=TIME, price=DOUBLE, quantity=LONG, received_at=TIME),
+    "lake_objects": schema_of(object_key=TEXT, bucket=TEXT, size_bytes=LONG, last_modified=TIME, content=TEXT),
     "stock_data": schema_of(id=LONG, symbol=TEXT, ts=TIME, **doubles(*OHLCV), created_at=TIME),
-    "stock_data_v2": schema_of(
-        id=LONG, symbol=TEXT, ts=TIME, timeframe=TEXT, **doubles(*BAR_VALUES), created_at=TIME
-    ),
+    "stock_data_v2": schema_of(id=LONG, symbol=TEXT, ts=TIME, timeframe=TEXT, **doubles(*BAR_VALUES), created_at=TIME),
     "series_requests": schema_of(
         request_id=LONG, symbol=TEXT, period=TEXT, timeframe=TEXT, row_limit=INT, requested_at=TIME
     ),
-    "chat_messages": schema_of(
-        id=LONG, chat_id=TEXT, user_id=TEXT, message_text=TEXT, is_bot=BOOLEAN, created_at=TIME
-    ),
+    "chat_messages": schema_of(id=LONG, chat_id=TEXT, user_id=TEXT, message_text=TEXT, is_bot=BOOLEAN, created_at=TIME),
     "chat_questions": schema_of(
         question_id=LONG,
         chat_id=TEXT,

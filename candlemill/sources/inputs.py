@@ -16,9 +16,7 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first, with its declared schema."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:

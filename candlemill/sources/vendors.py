@@ -52,17 +52,14 @@ def fetch_frames(requests: DataFrame, fetcher: FrameFetcher, run_at: datetime) -
 
     values = ", ".join(f"{name} double" for name in OHLCV)
     schema = f"row_id long, symbol string, bar_interval string, bar_datetime timestamp_ntz, {values}, error string"
-    fetched = requests.select("symbol", "vendor_code", "lookback").repartition(task_count(requests)).mapInPandas(
-        fetch, schema
-    )
+    dealt = requests.select("symbol", "vendor_code", "lookback").repartition(task_count(requests))
+    fetched = dealt.mapInPandas(fetch, schema)
     return materialize(
         fetched.withColumns({"run_at": time_literal(run_at), "bar_date": F.lit(None).cast("timestamp_ntz")})
     )
 
 
-def fetch_payloads(
-    requests: DataFrame, fetcher: JsonFetcher, fetched_at: datetime, pace: Pace = Pace()
-) -> DataFrame:
+def fetch_payloads(requests: DataFrame, fetcher: JsonFetcher, fetched_at: datetime, pace: Pace = Pace()) -> DataFrame:
     """One response for each ``symbol`` and ``bar_interval``; a failed fetch has an ``error`` and no body."""
 
     def fetch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +71,8 @@ def fetch_payloads(
                     successes = 0
                 try:
                     body, error = fetcher(symbol, interval), None
-                    successes += SERIES_MEMBER % interval in body
+                    if SERIES_MEMBER % interval in body:
+                        successes += 1
                 except Exception as failure:
                     body, error = None, repr(failure)
                 yield pd.DataFrame([{"symbol": symbol, "bar_interval": interval, "payload": body, "error": error}])

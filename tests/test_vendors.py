@@ -235,14 +235,17 @@ def test_runs_may_be_ingested_in_any_order_and_again(spark, warehouse):
     assert values(report) == [("A", "daily", 3)]
 
 
-def test_a_live_run_keeps_awkward_symbols_inside_the_lake(spark, warehouse):
+def test_a_live_run_keeps_awkward_symbols_inside_the_lake_and_reports_failures(spark, warehouse):
+    def fetch(symbol, code, _lookback):
+        if (symbol, code) == ("NA", "1d"):
+            raise TimeoutError
+        return pd.DataFrame({"Date": ["2025-03-10"], "Close": [1.0]} if code == "1wk" else {})
+
     symbols = ["..", "../up", "", "a,b\n", "_hidden", "É", "%2E%2E", "NA", "null"]
     bars = warehouse.table(layouts.BARS)
     ingest.scheduled_ingest(
         tracked(spark, *symbols),
-        lambda _symbol, code, _lookback: pd.DataFrame({"Date": ["2025-03-10"], "Close": [1.0]}).head(
-            int(code == "1wk")
-        ),
+        fetch,
         LOADED_AT,
         warehouse.lake,
         warehouse.table(layouts.MANIFEST),
@@ -251,6 +254,8 @@ def test_a_live_run_keeps_awkward_symbols_inside_the_lake(spark, warehouse):
     )
     assert values(bars.read(), "symbol", "timeframe") == [(symbol, "weekly") for symbol in sorted(symbols)]
     assert [name.count("/") for name in lake_files(warehouse)] == [2] * len(symbols)
+    failed = read_published(spark, warehouse.report("stored_rows/failed_fetches"))
+    assert values(failed) == [("NA", "1d", "TimeoutError()")]
 
 
 def test_an_audit_finds_missing_changed_and_unlisted_files(spark, warehouse):
