@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.session import materialize
@@ -13,6 +13,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 _VALUE_BYTES = 16
 # More salts than this would only make more copies, not more even tasks.
 _SALTS_PER_TASK = 4
+# Only so many keys are salted, which bounds their broadcast. Any other key holds under a 10,000th of the rows.
+_SALTED_KEYS = 10_000
 
 
 def task_count(rows: DataFrame) -> int:
@@ -36,7 +38,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, pieces: int | None = None) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, if they come in few ``pieces`` or files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = len(rows.inputFiles()) if pieces is None else pieces
+    # The files are counted in the JVM, which has listed them already; their names are not fetched.
+    pieces = len(rows._jdf.inputFiles()) if pieces is None else pieces
     return rows.repartition(cores) if 0 < pieces <= cores // 2 else rows
 
 
@@ -72,13 +75,19 @@ def salted_join(
 
     Adaptive skew handling goes by the size of a join's input, so it misses a key whose input is small and
     whose output is huge. Here the keys are counted, and only the crowded ones have their ``few`` rows copied.
+    Their hashes are broadcast, so ``many`` is never shuffled by the bare key.
     ``counted_on`` is a cheaper table with the same keys as ``many``.
     """
-    key = list(key)
+    key, key_hash = list(key), F.xxhash64(*key)
     wanted = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_SALTS_PER_TASK * task_count(many)))
-    crowded = (many if counted_on is None else counted_on).groupBy(key).agg(wanted.alias("_salts")).where("_salts > 1")
+    counts = (many if counted_on is None else counted_on).groupBy(key_hash.alias("_key")).agg(wanted.alias("_salts"))
+    crowded = F.broadcast(counts.where("_salts > 1").orderBy(F.desc("_salts"), "_key").limit(_SALTED_KEYS))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn("_key", key_hash).join(crowded, "_key", "left").select(*rows.columns, salt.alias("_salt"))
+
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt, every_salt = F.pmod(F.xxhash64(*row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = many.join(crowded, key, "left").select(*many.columns, own_salt.alias("_salt"))
-    copies = few.join(crowded, key, "left").select(*few.columns, every_salt.alias("_salt"))
-    return salted.repartition(task_count(many), *key, "_salt").join(copies, [*key, "_salt"], how).drop("_salt")
+    dealt = salted(many, F.pmod(F.xxhash64(*row_id), salts)).repartition(task_count(many), *key, "_salt")
+    # Equal keys hash alike only if they are of one type.
+    few = few.withColumns({name: F.col(name).cast(kind) for name, kind in many.select(key).dtypes})
+    return dealt.join(salted(few, F.explode(F.sequence(F.lit(0), salts - 1))), [*key, "_salt"], how).drop("_salt")
