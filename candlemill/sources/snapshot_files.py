@@ -3,8 +3,6 @@
 Spark's own CSV writer cannot name its files, and commits them one by one in a single process. A run has a
 file for every series, so the tasks write them directly. A file appears whole or not at all and its content
 is fixed by its rows, which makes a repeated task or run harmless.
-
-Tasks reach the lake through PyArrow, which takes its credentials from the executor's environment.
 """
 
 import io
@@ -34,6 +32,7 @@ from candlemill.operators.skew import task_count
 from candlemill.operators.vendor_frames import RUN_KEY
 from candlemill.schemas import BAR_VALUES, LONG, TEXT, TIME, doubles, schema_of
 from candlemill.sources.folders import Folder
+from candlemill.sources.task_files import TaskFileSystems, folder_for_tasks
 
 SNAPSHOT_HEADER = ("symbol", "timestamp", "timeframe", *BAR_VALUES)
 
@@ -45,11 +44,11 @@ _BLOCK_BYTES = 2 << 20
 
 def write_snapshots(bars: DataFrame, lake: str) -> DataFrame:
     """A manifest whose evaluation writes the snapshots of ``bars``, oldest bar first. Evaluate it once."""
-    root = Folder(bars.sparkSession, lake)
-    root.create()
+    root = folder_for_tasks(bars.sparkSession, lake)
+    Folder(bars.sparkSession, root).create()
     ordered = bars.repartition(*RUN_KEY).sortWithinPartitions(*RUN_KEY, "ts")
     cells = ordered.selectExpr(*RUN_KEY, "concat(string(ts), '+00:00') AS timestamp", *BAR_VALUES)
-    return cells.mapInArrow(partial(_write_files, root.qualified_path()), _WRITTEN).select(
+    return cells.mapInArrow(partial(_write_files, root), _WRITTEN).select(
         *RUN_KEY,
         run_stamp(F.col("run_at")).alias("execution_date"),
         snapshot_key(*map(F.col, RUN_KEY)).alias("object_key"),
@@ -99,22 +98,6 @@ def _as_objects(reader: DataFrameReader | DataStreamReader, folder: Folder, buck
     )
 
 
-class _FileSystems:
-    """A task's connections, one for each file system that it meets."""
-
-    def __init__(self):
-        self._connected = {}
-
-    def locate(self, uri: str) -> tuple[arrow_fs.FileSystem, str]:
-        """The file system that holds a Hadoop-style ``uri``, and the path by which it knows the file."""
-        scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups()
-        address = f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/"
-        if address not in self._connected:
-            self._connected[address] = arrow_fs.FileSystem.from_uri(address)
-        files, top = self._connected[address]
-        return files, top.rstrip("/") + path
-
-
 def _plain_name(symbol: str) -> str:
     """A symbol as it is, or percent-encoded if it could break a line apart or lead out of its folder."""
     return symbol if re.fullmatch(r"[A-Za-z0-9^][A-Za-z0-9^=._-]*", symbol) else "%" + quote(symbol, safe="")
@@ -149,7 +132,7 @@ def _whole_file(files: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile
 
 
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_systems = _FileSystems()
+    file_systems = TaskFileSystems()
     unquoted = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
     for (symbol, timeframe, run_at), pieces in groupby(_cut_at_runs(batches), key=itemgetter(0)):
         name = _plain_name(symbol)
@@ -166,7 +149,7 @@ def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Snapshots are small and share a header, so the lines of many are parsed in one go."""
-    file_systems = _FileSystems()
+    file_systems = TaskFileSystems()
     for manifest in batches:
         blocks, size = [], 0
         for entry, uri in enumerate(manifest["file_path"].to_pylist()):
