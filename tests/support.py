@@ -126,11 +126,9 @@ def plan_of(rows: DataFrame) -> str:
 
 def run_duckdb(data_dir, sql) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
