@@ -1,6 +1,6 @@
 """Token ids for batches of texts, from a ``tokenizers`` file."""
 
-from itertools import chain
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -8,67 +8,81 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from candlemill.llm.batches import binary_array, flat_bytes, offsets_of
+from candlemill.llm.batches import binary_array, flat_bytes
 
 _CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 500
 # First bytes of the UTF-8 forms of all white space.
-_WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_WHITE_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, encoding a common word only once.
 
-    A byte-level BPE never merges across the space before a word, so a text may be cut there and its words looked up.
-    Any other kind of tokenizer gets whole texts.
+    A byte-level BPE never merges across the space before a word, into the punctuation after it, or across a lone line
+    feed. A text may therefore be cut there and its words looked up. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = self._safe_first_bytes()
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        in_added = _byte_set("".join(token.content for token in added).encode())
+        self._may_cut = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not in_added[list(b" \n")].any()
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        )
+        self._starts_word = ~_byte_set(_WHITE_SPACE_LEADS + b"".join(token.content.encode()[:1] for token in added))
+        self._ends_word = _byte_set((string.ascii_letters + string.digits).encode())
+        self._is_mark = _byte_set(string.punctuation.encode()) & ~in_added
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the number of ids of each text."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[text_offsets] = True
+        if not len(data):
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int32)
+        is_cut = self._safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
-    def _safe_first_bytes(self) -> np.ndarray:
-        """For each byte, whether a text may be cut before a space that this byte follows."""
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        splits_at_spaces = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
-        safe = np.full(256, splits_at_spaces)
-        safe[[*_WHITE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        return safe
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        is_cut, inner = np.zeros(len(data) + 1, bool), data[1:-1]
+        spaces, feeds, marks = (1 + np.flatnonzero(found) for found in (inner == 32, inner == 10, self._is_mark[inner]))
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[marks] = self._ends_word[data[marks - 1]]
+        feeds = feeds[(self._ends_word | self._is_mark)[data[feeds - 1]] & self._starts_word[data[feeds + 1]]]
+        is_cut[feeds] = is_cut[feeds + 1] = True
+        return is_cut
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0
         new_words = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *(self._encode(new_words.slice(at, _WORDS_PER_CALL)) for at in calls)])
+        step = _WORDS_PER_CALL if self._may_cut else 1
+        encoded = (self._encode(new_words.slice(at, step)) for at in range(0, len(new_words), step))
+        ids = pa.concat_arrays([self._ids, *encoded])
         # Common words turn up early, so the cache simply stops growing.
         if len(self._words) < _CACHED_WORDS and self._words.nbytes < 32 * _CACHED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+        # Unlike a batch, one list of words makes one result and starts no threads beside the task's own.
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
