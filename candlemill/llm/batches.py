@@ -76,3 +76,22 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
     return edges[::2], edges[1::2]
+
+
+def bundle(batch: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
+    """One row of lists for each ``shard``. A shuffle of tiny rows costs far more than that of a few long lists."""
+    order = np.argsort(shards)
+    starts = run_starts(shards[order])
+    offsets = np.append(starts, len(order)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, batch[name].take(order)) for name in batch.column_names}
+    return pa.record_batch({"shard": shards[order[starts]].astype(np.int64), **lists})
+
+
+def unbundle(bundles: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that :func:`bundle` was given."""
+    return pa.record_batch({name: bundles[name].flatten() for name in bundles.column_names[1:]})
+
+
+def bundled(schema: str) -> str:
+    """The schema that :func:`bundle` gives to rows of simple columns."""
+    return ", ".join(["shard long", *("{} array<{}>".format(*field.split()) for field in schema.split(","))])

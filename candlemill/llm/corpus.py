@@ -10,6 +10,7 @@ from candlemill.session import materialize, new_workspace
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 TEXT_KEY = ("place", "variant")
 
 _LAST_PLACE = 2**63 - 1
@@ -37,7 +38,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_PLACE)).alias("place"),
         (F.lit(0).cast("long") if ambiguous.isEmpty() else by_text).alias("variant"),
-        F.make_valid_utf8("text").alias("text"),
+        "text",
         F.struct("*").dropFields("text").alias("row"),
     )
 

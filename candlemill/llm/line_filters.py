@@ -5,51 +5,52 @@ every filter at the first word that they share (Xiao et al., "Efficient Similari
 2008; the bitmap bound follows Sandes et al., "Bitmap filter: Speeding up exact set similarity joins", 2020).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
-from candlemill.llm.batches import flat_bytes, ranges, run_starts, slices_by_weight, whole_groups
+from candlemill.llm.batches import flat_bytes, ranges, slices_by_weight
 from candlemill.llm.line_sets import LINE_KEY, MAX_BITMAP_WORDS
 
+POSTING = (*LINE_KEY, "size", "bitmap", "position", "word")
 EARLIER_KEY = tuple(f"earlier_{name}" for name in LINE_KEY)
 
-_POSTINGS_AT_ONCE = 30_000
 _PAIRS_AT_ONCE = 1 << 17
 # How many partners a posting tries when it only looks for a promising one.
 _TRIES = 256
 
 
-def likeliest_partners(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def likeliest_partners(threshold: Fraction, postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The postings that may have an earlier match, each with the likeliest one found, if any, and its ``distance``.
 
     A posting is left out only if it has met all postings of its word and none has passed the filters.
     """
-    for batch in whole_groups(batches, "cell", _POSTINGS_AT_ONCE):
-        everyone = np.ones(batch.num_rows, bool)
-        cells = _Cells(batch, threshold, everyone, everyone)
-        best = np.full(batch.num_rows, none := np.iinfo(np.int64).max)
-        for later, earlier, distances in cells.candidates(_TRIES):
-            np.minimum.at(best, later, distances << 32 | earlier)
-
-        unfinished = batch["tiles"].to_numpy() > 1
-        unfinished[cells.probes] |= cells.partner_counts > _TRIES
-        rows = np.flatnonzero(unfinished | (best != none))
-        partners = pa.array(best[rows] & 0xFFFFFFFF, mask=best[rows] == none)
-        found = {new: batch[name].take(partners) for name, new in zip(LINE_KEY, EARLIER_KEY)}
-        own = {name: batch[name].take(rows) for name in batch.column_names if name != "cell"}
-        yield pa.record_batch(own | found | {"distance": best[rows] >> 32})
-
-
-def all_partners(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    everyone = np.ones(postings.num_rows, bool)
+    cells = _Cells(postings, threshold, everyone, everyone)
+    best = np.full(postings.num_rows, none := np.iinfo(np.int64).max)
+    for later, earlier, distances in cells.candidates(_TRIES):
+        np.minimum.at(best, later, distances << 32 | earlier)
+
+    unfinished = postings["is_tiled"].to_numpy(zero_copy_only=False)
+    unfinished[cells.probes] |= cells.partner_counts > _TRIES
+    rows = np.flatnonzero(unfinished | (best != none))
+    partners = pa.array(best[rows] & 0xFFFFFFFF, mask=best[rows] == none)
+    found = {new: postings[name].take(partners) for name, new in zip(LINE_KEY, EARLIER_KEY)}
+    yield pa.record_batch({name: postings[name].take(rows) for name in POSTING} | found | {"distance": best[rows] >> 32})
+
+
+def all_partners(threshold: Fraction, postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each posting that ``is_probe``, the earlier lines among the other postings that pass the filters."""
-    for batch in whole_groups(batches, "cell", _POSTINGS_AT_ONCE):
-        is_probe, lines = batch["is_probe"].to_numpy(zero_copy_only=False), batch.select(LINE_KEY)
-        for later, earlier, _ in _Cells(batch, threshold, is_probe, ~is_probe).candidates(batch.num_rows):
-            columns = [*lines.take(later).columns, *lines.take(earlier).columns]
-            yield pa.record_batch(columns, [*LINE_KEY, *EARLIER_KEY])
+    is_probe, lines = postings["is_probe"].to_numpy(zero_copy_only=False), postings.select(LINE_KEY)
+    for later, earlier, _ in _Cells(postings, threshold, is_probe, ~is_probe).candidates(postings.num_rows):
+        yield pa.record_batch([*lines.take(later).columns, *lines.take(earlier).columns], [*LINE_KEY, *EARLIER_KEY])
+
+
+def cell_of(postings: pa.RecordBatch) -> np.ndarray:
+    """Postings meet if they agree in ``word`` and ``tile``."""
+    return (postings["tile"].to_numpy() << 32) + postings["word"].to_numpy()
 
 
 class _Cells:
@@ -62,8 +63,7 @@ class _Cells:
         self._remaining = self._sizes - batch["position"].to_numpy()
         self._widths, self._folded = _folded_bitmaps(batch["bitmap"])
 
-        starts = run_starts(batch["cell"].to_numpy())
-        cells = np.repeat(np.arange(len(starts)), np.diff(starts, append=batch.num_rows)) << 32
+        cells = np.unique_inverse(cell_of(batch)).inverse_indices << 32
         by_size = np.argsort(cells | self._sizes)
         self.probes, self._indexed = by_size[is_probe[by_size]], by_size[is_indexed[by_size]]
 

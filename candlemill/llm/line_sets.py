@@ -3,124 +3,94 @@
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from candlemill.llm.batches import binary_array, offsets_of, ranges, run_starts, small_batches
 from candlemill.llm.corpus import TEXT_KEY, settle
+from candlemill.llm.word_hashes import buckets, count_by_bucket, hash_words, scramble
+from candlemill.operators.ranking import top_per_group
 
 LINE_KEY = (*TEXT_KEY, "line")
 MAX_BITMAP_WORDS = 16
 
 _SUMMARIES = "place long, variant long, line int, size int, prefix array<int>, bitmap binary, high long, low long"
-_BITMAP_BITS_PER_TOKEN = 1.5
-_COUNTS_IN_MEMORY = 1 << 21
+# A word's sort key is its class of frequency above this many bits of its hash.
+_HASH_BITS = 58
+# Text in portions that, with the arrays made of them, fit the processor's cache.
+_PORTION_BYTES = 1 << 18
 
 
-def distinct_line_sets(texts: DataFrame, threshold: Fraction, listed_words: int) -> DataFrame:
+def distinct_line_sets(texts: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """The first line with each set of words, from the non-null texts of ``keyed_texts``.
 
     Beside its :data:`LINE_KEY` a line has the ``size`` of its set; its ``prefix``, the hashes of so many of its rarest
     words that two sets at the ``threshold`` share one; and a ``bitmap`` in which each of its words has flipped a bit.
-    Sets are taken as equal if the sums of their words' 128-bit hashes are.
-    """
-    rarity = texts.sparkSession.sparkContext.broadcast(_frequency_classes(texts, listed_words))
-    lines = texts.mapInArrow(partial(_summarise, rarity, threshold), _SUMMARIES)
-    first = F.min(F.struct(*LINE_KEY, "size", "prefix", "bitmap")).alias("first")
-    return settle(lines.groupBy("high", "low").agg(first).select("first.*"))
-
-
-def _frequency_classes(texts: DataFrame, listed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the most common words, and for each a class that grows with its count over all texts.
+    Words are known by 58-bit hashes, and sets by two sums of these.
 
-    At most ``listed_words`` are listed, and any other word counts as rarer than these. The join is exact under every
-    order of words that all tasks share; rarity only makes it fast.
+    All words of all texts are counted, in ``2 ** counter_bits`` counters. Words that share a counter look more common
+    than they are, which costs only time: the join is exact under every order of words that all tasks share.
     """
-    counts = texts.select("text").mapInArrow(_count_words, "word long, count long").groupBy("word").sum("count")
-    classes = settle(counts.selectExpr("word", "int(4 * log2(`sum(count)`)) AS class").where("class > 0"))
-    sizes = sorted(classes.groupBy("class").count().collect(), reverse=True)
-    totals = accumulate(size for _, size in sizes)
-    fitting = [number for (number, _), total in zip(sizes, totals) if total <= listed_words]
-    listed = classes.where(F.col("class").isin(fitting)).toArrow().sort_by("word")
-    # A last entry above every hash spares the lookup a bounds check.
-    return np.append(listed["word"].to_numpy(), np.iinfo(np.int64).max), np.append(listed["class"].to_numpy(), 0)
-
-
-def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its text and its entry in a vocabulary; and that vocabulary's hashes, as two longs each."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    vocabulary = words.dictionary.cast(pa.binary())
-    digests = b"".join(map(xxhash.xxh3_128_digest, vocabulary.to_numpy(zero_copy_only=False)))
-    entries = words.indices.to_numpy()
-    is_word = entries != vocabulary.index(b"").as_py()
-    owners = np.repeat(np.arange(len(texts)), split.value_lengths())
-    return owners[is_word], entries[is_word], np.frombuffer(digests, np.int64).reshape(-1, 2)
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns({"count_sum": "count"}).select(["word", "count"]).to_batches(1 << 16)
-
-    held = []
-    for batch in small_batches(batches, "text"):
-        _, entries, hashes = _split_words(batch["text"])
-        held.append(pa.table({"word": hashes[:, 0].copy(), "count": np.bincount(entries, minlength=len(hashes))}))
-        if sum(map(len, held)) >= _COUNTS_IN_MEMORY:
-            yield from summed(held)
-            held = []
-    if held:
-        yield from summed(held)
-
-
-def _summarise(rarity: Broadcast, threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    listed, classes = rarity.value
-    for batch in small_batches(batches, "text"):
-        split = pc.split_pattern(batch["text"], "\n")
-        lines, entries, hashes = _split_words(split.flatten())
-        if not len(lines):
-            continue
-
-        # Number the vocabulary from its rarest word on. One sort then orders every line and shows its repeats.
-        by_hash = np.argsort(hashes[:, 0])
-        found = np.searchsorted(listed, hashes[by_hash, 0])
-        frequency = np.where(listed[found] == hashes[by_hash, 0], classes[found], 0).astype(np.uint8)
-        by_rarity = by_hash[np.argsort(frequency, kind="stable")]
-        members = np.sort(lines << 32 | np.argsort(by_rarity)[entries])
-        members = members[run_starts(members)]
-        high, low = (half[by_rarity][members & 0xFFFFFFFF] for half in hashes.T)
-        starts = run_starts(members >> 32)
-        lines, sizes = members[starts] >> 32, np.diff(starts, append=len(members))
-
-        prefix_sizes = sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
-        prefixes = high[ranges(starts, prefix_sizes)].astype(np.int32)
-        first_lines = split.offsets.to_numpy()
-        rows = np.searchsorted(first_lines, lines, "right") - 1
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(rows) for name in TEXT_KEY},
-                "line": (lines - first_lines[rows]).astype(np.int32),
-                "size": sizes.astype(np.int32),
-                "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes).astype(np.int32), prefixes),
-                "bitmap": _bitmaps(low, sizes),
-                "high": np.add.reduceat(high, starts),
-                "low": np.add.reduceat(low, starts),
-            }
-        )
+    texts = texts.withColumn("text", texts["text"].cast("binary"))
+    counts = count_by_bucket(texts.select("text"), _all_words, counter_bits)
+    classes = np.minimum(2 * np.log2(counts + 1), (1 << 64 - _HASH_BITS) - 1).astype(np.uint8)
+    lines = texts.mapInArrow(partial(_summarise, texts.sparkSession.sparkContext.broadcast(classes), threshold), _SUMMARIES)
+    return settle(top_per_group(lines, ["high", "low"], LINE_KEY, 1).select(*LINE_KEY, "size", "prefix", "bitmap"))
+
+
+def _all_words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for portion in small_batches([batch], "text", _PORTION_BYTES):
+        yield hash_words(b"\n".join(portion["text"].to_pylist()))[1]
+
+
+def _summarise(classes: Broadcast, threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portions = small_batches([batch], "text", _PORTION_BYTES)
+        yield pa.concat_batches([_summaries(portion, classes.value, threshold) for portion in portions])
+
+
+def _summaries(batch: pa.RecordBatch, classes: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+    texts = batch["text"].to_pylist()
+    lines, sizes, words = _ordered_sets(b"\n".join(texts), classes)
+    first_lines = offsets_of(np.array([text.count(b"\n") + 1 for text in texts]))
+    rows, starts = np.searchsorted(first_lines, lines, "right") - 1, offsets_of(sizes)[:-1]
+    prefix_sizes = sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
+    prefixes = words[ranges(starts, prefix_sizes)].astype(np.int32)
+    mixed = scramble(words).view(np.int64)
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(rows) for name in TEXT_KEY},
+            "line": (lines - first_lines[rows]).astype(np.int32),
+            "size": sizes.astype(np.int32),
+            "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes).astype(np.int32), prefixes),
+            "bitmap": _bitmaps(mixed, sizes),
+            "high": np.add.reduceat(mixed, starts),
+            "low": np.add.reduceat(words.view(np.int64), starts),
+        }
+    )
+
+
+def _ordered_sets(text: bytes, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines that have words, the size of each one's set, and those sets back to back, rarest word first."""
+    starts, hashes = hash_words(text)
+    words = classes[buckets(hashes, classes)].astype(np.uint64) << _HASH_BITS | hashes & (1 << _HASH_BITS) - 1
+    line_feeds = np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n"))
+    bounds = np.concatenate([[0], np.searchsorted(starts, line_feeds), [len(starts)]])
+    lines = np.flatnonzero(np.diff(bounds))
+    for start, end in zip(bounds[lines].tolist(), bounds[lines + 1].tolist()):
+        words[start:end].sort()
+    is_new = np.ones(len(words), bool)
+    is_new[1:] = words[1:] != words[:-1]
+    is_new[bounds[lines]] = True
+    return lines, np.add.reduceat(is_new, bounds[lines], dtype=np.int64), words[is_new]
 
 
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Widths are powers of two, so that a wider bitmap folds into what a narrower one would have been."""
-    doublings = np.ceil(np.log2(np.clip(sizes * _BITMAP_BITS_PER_TOKEN / 64, 1, MAX_BITMAP_WORDS)))
-    widths = 64 << doublings.astype(np.int64)
+    """A bit or two per word. Widths are powers of two, so that a bitmap folds into what a narrower one would be."""
+    widths = 64 << np.ceil(np.log2(np.clip(sizes / 64, 1, MAX_BITMAP_WORDS))).astype(np.int64)
     offsets = offsets_of(widths)
     flips = np.bincount(np.repeat(offsets[:-1], sizes) + (hashes & np.repeat(widths - 1, sizes)), minlength=offsets[-1])
     return binary_array(np.packbits(flips.astype(np.uint8) & 1), offsets // 8)

@@ -31,7 +31,7 @@ from candlemill.llm.batches import (
     whole_groups,
 )
 from candlemill.llm.collection_bwt import Collection, build_transforms
-from candlemill.llm.corpus import TEXT_KEY, doc_id_of_key, keyed_texts, settle
+from candlemill.llm.corpus import TEXT_KEY, doc_id_of_key, keyed_texts, settle, text_of
 from candlemill.llm.minimizers import MIN_WINDOW, anchored_runs
 from candlemill.operators.skew import broadcast_if_small, task_count
 from candlemill.session import new_workspace
@@ -61,7 +61,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, pieces_per
     if min_bytes < MIN_WINDOW:
         raise ValueError(f"min_bytes must be at least {MIN_WINDOW}")
     key = list(TEXT_KEY)
-    texts = keyed_texts(docs).select(*key, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = keyed_texts(docs).select(*key, text_of().cast("binary").alias("text"))
     suspects = settle(_suspect_runs(texts, min_bytes))
 
     pieces = texts.join(suspects, key).mapInArrow(partial(_cut_pieces, min_bytes), _PIECES)

@@ -56,7 +56,7 @@ def test_the_threshold_is_inclusive_and_removed_lines_still_count(spark):
 
 @pytest.mark.parametrize(
     ("threshold", "options", "broadcast_bytes"),
-    [(0.8, {}, skew.MAX_BROADCAST_BYTES), (0.8, {"tile_rows": 9, "listed_words": 50}, -1), (0.45, {}, skew.MAX_BROADCAST_BYTES)],
+    [(0.8, {}, skew.MAX_BROADCAST_BYTES), (0.8, {"tile_rows": 9, "counter_bits": 8}, -1), (0.45, {}, skew.MAX_BROADCAST_BYTES)],
 )
 def test_lines_around_the_threshold_equal_brute_force(spark, monkeypatch, threshold, options, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
