@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.schemas import VECTOR
@@ -22,6 +22,11 @@ DEFAULT_DIMENSION = 384
 _TOKEN = r"\d+\.\d+|[\p{L}\p{N}][\p{L}\p{N}\p{M}]*"
 
 
+def distinct_words(text: str) -> Column:
+    """The lower-cased words and numbers of a text column, each once."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0))
+
+
 def hashing_encoder(dimension: int = DEFAULT_DIMENSION) -> Encoder:
     """An offline encoder: the distinct words of a text, hashed and scaled to length 1.
 
@@ -29,10 +34,9 @@ def hashing_encoder(dimension: int = DEFAULT_DIMENSION) -> Encoder:
     """
 
     def encode(rows: DataFrame, text: str) -> DataFrame:
-        tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
         hashing = HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=dimension, binary=True)
         scaling = Normalizer(inputCol="_hashed", outputCol="_scaled")
-        encoded = scaling.transform(hashing.transform(rows.withColumn("_tokens", tokens)))
+        encoded = scaling.transform(hashing.transform(rows.withColumn("_tokens", distinct_words(text))))
         embedding = F.when(F.size("_tokens") > 0, vector_to_array(F.col("_scaled"), "float32"))
         return encoded.select(*rows.columns, embedding.cast(VECTOR).alias("embedding"))
 

@@ -3,48 +3,32 @@
 Queries have a ``query_id`` and stored vectors an ``id``; both have an ``embedding``. No plan here makes a
 row per pair: tasks compare blocks and give out at most ``k`` rows per query.
 
-A few queries are broadcast and the store is scanned once. Otherwise both sides are shuffled by cell. A query
-first searches its own cell, which bounds the distance of its k-th neighbour. It then searches the other cells
-whose border lies within that distance, which is exact, or within a fraction of it, which is approximate.
+A few queries are broadcast and the store is scanned once. Otherwise the search goes by cells, exactly or just as far as
+a wanted recall takes. That distance is measured on every run, on these queries and this store.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators import vector_blocks as blocks
+from candlemill.operators.cell_search import CellSearch, VectorIndex, first_copies, index_of
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.skew import MAX_BROADCAST_BYTES, spread, task_count
+from candlemill.operators.skew import MAX_BROADCAST_BYTES, spread
 from candlemill.operators.vector_cells import assign_cells, measure_vectors, rough_anchors
 from candlemill.session import materialize
 
-# The share of the k-th distance within which other cells are searched. A neighbour seldom lies straight
-# across a border, so a fraction finds nearly all of them.
+# The share of the true neighbours that a search is to find. The second leaves a wide margin above nine in ten.
 EXACT = 1.0
-APPROXIMATE = 0.35
+APPROXIMATE = 0.96
 
 # With more queries than this, skipping cells saves more than the shuffle costs.
 MAX_BROADCAST_QUERIES = 16_384
 
-# No task compares more queries or stored vectors than about this many at once.
-_TILE_ROWS = 8_192
-# An exact search visits many cells, so they must be large enough to be worth a shuffled query each.
-_MIN_EXACT_CELL_ROWS = 2_048
-# In smaller cells than this, most neighbours lie across a border.
-_MIN_CELL_ROWS = 32
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """Stored vectors (``id``, ``embedding``, ``cell``) and the anchors that their cells were chosen by."""
-
-    anchors: np.ndarray
-    members: DataFrame
-    unit: bool = False
+# So many queries, picked by hash, are searched exactly to learn how far all of them have to look.
+_TRIAL_QUERIES = 1_000
 
 
 def nearest(
@@ -52,7 +36,7 @@ def nearest(
     store: DataFrame,
     k: int,
     unit: bool = False,
-    reach: float = EXACT,
+    recall: float = EXACT,
     max_broadcast_queries: int = MAX_BROADCAST_QUERIES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and Euclidean ``distance`` of each query's ``k`` nearest vectors.
@@ -61,7 +45,7 @@ def nearest(
     and those that are all zero take no part either.
     """
     queries, store = _comparable(queries, "query_id", unit), _comparable(store, "id", unit)
-    if reach >= EXACT:
+    if recall >= EXACT:
         query_count, dimension = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
         if query_count <= max_broadcast_queries and 8 * query_count * (dimension or 0) <= MAX_BROADCAST_BYTES:
             return _best(_scan(queries, store, k, unit), k)
@@ -69,138 +53,37 @@ def nearest(
     extent = measure_vectors(store)
     if extent.rows == 0:
         return _best(_no_pairs(store), k)
-    cell_count = extent.cell_count(_MIN_EXACT_CELL_ROWS if reach >= EXACT else _MIN_CELL_ROWS)
-    anchors = rough_anchors(store, extent, cell_count, unit)
-    return search_index(queries, VectorIndex(anchors, assign_cells(store, anchors, unit=unit), unit), k, reach)
+    anchors = rough_anchors(store, extent, unit)
+    members = materialize(assign_cells(first_copies(store, k), extent.share(anchors), unit=unit))
+    return search_index(queries, index_of(members, anchors, extent, unit), k, recall)
 
 
-def search_index(queries: DataFrame, index: VectorIndex, k: int, reach: float = APPROXIMATE) -> DataFrame:
+def search_index(queries: DataFrame, index: VectorIndex, k: int, recall: float = APPROXIMATE) -> DataFrame:
     """:func:`nearest` over an index that exists already."""
-    # Of many equal vectors only the first k can be anyone's neighbours. Keeping the rest would make the
-    # work grow with the square of their number.
-    hashed = index.members.select("id", "embedding", "cell", F.xxhash64("embedding").alias("hash"))
-    members = materialize(top_per_group(hashed, ["hash", "embedding"], ["id"], k).drop("hash", "rank"))
-    counts = members.groupBy("cell").count().toArrow()
-    if counts.num_rows == 0:
-        return _best(_no_pairs(members), k)
-    sizes = np.zeros(len(index.anchors), np.int64)
-    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    search = _CellSearch(VectorIndex(index.anchors, members, index.unit), sizes, k)
-
+    if index.extent.rows == 0:
+        return _best(_no_pairs(index.members), k)
+    search = CellSearch(index, k)
     at_home = materialize(search.home_cells(_comparable(queries, "query_id", index.unit)))
-    found_at_home = materialize(_best(search.compare(at_home), k)).drop("rank")
-    radius = found_at_home.groupBy("query_id").agg(F.max("distance").alias("radius"))
-    abroad = materialize(search.cells_in_reach(at_home.join(radius, "query_id"), reach))
-    return _best(found_at_home.unionByName(search.compare(abroad)), k)
-
-
-class _CellSearch:
-    """The steps of a search by cells. A probe is a query with the list of ``cells`` that it visits."""
-
-    _PROBES = "query_id long, embedding array<float>, cells array<int>"
-
-    def __init__(self, index: VectorIndex, sizes: np.ndarray, k: int):
-        self._index = index
-        self._k = k
-        self._cells = index.members.sparkSession.sparkContext.broadcast((index.anchors, sizes))
-
-    def home_cells(self, queries: DataFrame) -> DataFrame:
-        """Send each query to its nearest cells, as few as hold ``k`` vectors between them."""
-        shared, unit, k = self._cells, self._index.unit, self._k
-
-        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            anchors, sizes = shared.value
-            for batch in batches:
-                for part, squared in blocks.squared_distances(blocks.as_matrix(batch["embedding"], unit), anchors):
-                    squared[:, sizes == 0] = np.inf
-                    visit = np.zeros(squared.shape, bool)
-                    lacking = np.full(len(squared), min(k, sizes.sum()))
-                    while len(short := np.flatnonzero(lacking > 0)):
-                        cell = squared[short].argmin(axis=1)
-                        visit[short, cell], squared[short, cell] = True, np.inf
-                        lacking[short] -= sizes[cell]
-                    yield _probes(batch[part], visit)
-
-        return queries.mapInArrow(route, self._PROBES)
-
-    def cells_in_reach(self, probes: DataFrame, reach: float) -> DataFrame:
-        """Send each query on to the cells whose border is within ``reach`` times its ``radius``."""
-        shared, unit = self._cells, self._index.unit
-
-        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            anchors, sizes = shared.value
-            squares = np.einsum("ij,ij->i", anchors, anchors)
-            for batch in batches:
-                for part, squared in blocks.squared_distances(blocks.as_matrix(batch["embedding"], unit), anchors):
-                    rows, home = batch[part], squared.argmin(axis=1)
-                    slack = blocks.ROUNDING * (squares[home, None] + squares + np.abs(squared))
-                    apart = np.sqrt(np.abs(squares[home, None] + squares - 2 * anchors[home] @ anchors.T) + slack)
-                    # A cell lies beyond the plane halfway between its anchor and the query's nearest one.
-                    # The query's distance from that plane is this excess over twice the anchors' distance.
-                    excess = squared - squared.min(axis=1, keepdims=True)
-                    visit = excess <= 2 * apart * reach * rows["radius"].to_numpy()[:, None] + slack
-                    visit[:, sizes == 0] = False
-                    visit[rows["cells"].value_parent_indices().to_numpy(), rows["cells"].flatten().to_numpy()] = False
-                    yield _probes(rows, visit).filter(pa.array(visit.any(axis=1)))
-
-        return probes.mapInArrow(route, self._PROBES)
-
-    def compare(self, probes: DataFrame) -> DataFrame:
-        """The nearest vectors of each visited cell. A crowded cell is cut into tiles on both sides."""
-        unit, k = self._index.unit, self._k
-
-        def compare_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
-            pairs = blocks.NO_PAIRS
-            if asking.num_rows and stored.num_rows:
-                pairs = blocks.closest_pairs(
-                    asking["query_id"].to_numpy(),
-                    blocks.as_matrix(asking["embedding"], unit),
-                    stored["id"].to_numpy(),
-                    blocks.as_matrix(stored["embedding"], unit),
-                    k,
-                )
-            return pa.Table.from_batches([pairs.to_batch()])
-
-        visits = probes.select("query_id", "embedding", F.explode("cells").alias("cell"))
-        members = self._index.members
-        grid = (
-            visits.selectExpr("cell", "true AS asks")
-            .unionByName(members.selectExpr("cell", "false AS asks"))
-            .groupBy("cell")
-            .agg(
-                F.expr(f"ceil(count_if(asks) / {_TILE_ROWS}) AS lanes"),
-                F.expr(f"ceil(count_if(NOT asks) / {_TILE_ROWS}) AS shards"),
-            )
-            .where("lanes > 0")
-        )
-        # With three numbers per cell, the grid is smaller than the anchors, whose size is capped.
-        grid = F.broadcast(grid)
-        asking = visits.join(grid, "cell").selectExpr(
-            "cell AS query_cell",
-            "pmod(xxhash64(query_id), lanes) AS lane",
-            "explode(sequence(0L, shards - 1)) AS shard",
-            "query_id",
-            "embedding",
-        )
-        stored = members.join(grid, "cell").selectExpr(
-            "cell AS stored_cell",
-            "explode(sequence(0L, lanes - 1)) AS lane",
-            "pmod(xxhash64(id), shards) AS shard",
-            "id",
-            "embedding",
-        )
-
-        def by_tile(side: DataFrame):
-            tile = side.columns[:3]
-            return side.repartition(task_count(side), *tile).groupBy(*tile)
-
-        return by_tile(asking).cogroup(by_tile(stored)).applyInArrow(compare_tile, blocks.PAIRS_SCHEMA)
-
-
-def _probes(queries: pa.RecordBatch, visit: np.ndarray) -> pa.RecordBatch:
-    offsets = np.concatenate([[0], visit.sum(axis=1).cumsum()]).astype(np.int32)
-    cells = pa.ListArray.from_arrays(offsets, np.nonzero(visit)[1].astype(np.int32))
-    return queries.select(["query_id", "embedding"]).append_column("cells", cells)
+    found = materialize(_best(search.compare(at_home), k)).drop("rank")
+    bounded = at_home.join(found.groupBy("query_id").agg(F.max("distance").alias("radius")), "query_id")
+    reach = 1.0 if recall >= EXACT else _measured_reach(search, index, bounded, found, k, recall)
+    return _best(found.unionByName(search.compare(materialize(search.cells_in_reach(bounded, reach)))), k)
+
+
+def _measured_reach(
+    search: CellSearch, index: VectorIndex, bounded: DataFrame, found: DataFrame, k: int, recall: float
+) -> float:
+    """The least reach at which the trial queries get the share ``recall`` of their true neighbours."""
+    trial = materialize(bounded.orderBy(F.xxhash64("query_id")).limit(_TRIAL_QUERIES))
+    probes = materialize(search.cells_in_reach(trial, 1.0))
+    # The trial and its k neighbours per query have a fixed size.
+    at_home = found.join(F.broadcast(trial.select("query_id")), "query_id")
+    truth = materialize(_best(at_home.unionByName(search.compare(probes)), k).select("query_id", "id"))
+    visits = probes.select("query_id", F.inline("visits"))
+    abroad = index.members_of(visits).select("id", "cell").join(F.broadcast(truth), "id").join(visits, ["query_id", "cell"])
+    needed = sorted((reach for (reach,) in abroad.select("reach").collect()), reverse=True)
+    may_miss = int((1 - recall) * truth.count())
+    return needed[may_miss] * (1 + 1e-6) if may_miss < len(needed) else 0.0
 
 
 def _scan(queries: DataFrame, store: DataFrame, k: int, unit: bool) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import joined_in_order
-from candlemill.operators.encoders import Encoder
+from candlemill.operators.encoders import Encoder, distinct_words
 from candlemill.operators.neighbours import APPROXIMATE, EXACT, nearest
 from candlemill.operators.ranking import top_per_group
 from candlemill.operators.skew import broadcast_if_small, salted_join, spread
+from candlemill.operators.word_search import most_similar_sets
 from candlemill.session import materialize
 
 HITS = 5
@@ -18,15 +19,15 @@ def as_queries(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).alias("query_id"), "embedding")
 
 
-def nearest_documents(questions: DataFrame, store: DataFrame, k: int = HITS, reach: float = EXACT) -> DataFrame:
+def nearest_documents(questions: DataFrame, store: DataFrame, k: int = HITS, recall: float = EXACT) -> DataFrame:
     """Each question's nearest stored rows by Euclidean ``distance``."""
-    hits = nearest(as_queries(questions, "question_id"), store, k, reach=reach)
+    hits = nearest(as_queries(questions, "question_id"), store, k, recall=recall)
     return hits.withColumnRenamed("query_id", "question_id")
 
 
-def similar_documents(questions: DataFrame, store: DataFrame, k: int = HITS, reach: float = EXACT) -> DataFrame:
+def similar_documents(questions: DataFrame, store: DataFrame, k: int = HITS, recall: float = EXACT) -> DataFrame:
     """Each question's stored rows of greatest cosine ``similarity``, with the store's other columns."""
-    hits = nearest(as_queries(questions, "question_id"), store, k, unit=True, reach=reach)
+    hits = nearest(as_queries(questions, "question_id"), store, k, unit=True, recall=recall)
     # Between vectors of length 1 the squared distance is 2 - 2 cos.
     scored = hits.selectExpr("query_id AS question_id", "rank", "id", "1 - distance * distance / 2 AS similarity")
     return broadcast_if_small(scored).join(store.drop("embedding"), "id")
@@ -44,22 +45,27 @@ def vector_context(questions: DataFrame, store: DataFrame, k: int = HITS) -> Dat
     )
 
 
-def similar_rows(store: DataFrame, k: int = HITS, reach: float = APPROXIMATE) -> DataFrame:
+def similar_rows(store: DataFrame, k: int = HITS, recall: float = APPROXIMATE) -> DataFrame:
     """For every stored row, the nearest other rows as ``neighbour_id``."""
-    others = nearest(as_queries(store, "id"), store, k + 1, reach=reach).where("id != query_id")
+    others = nearest(as_queries(store, "id"), store, k + 1, recall=recall).where("id != query_id")
     return top_per_group(others, ["query_id"], ["distance", "id"], k).selectExpr(
         "query_id AS id", "rank", "id AS neighbour_id", "distance"
     )
 
 
-def retrieve_by_text(questions: DataFrame, documents: DataFrame, encoder: Encoder, k: int = HITS) -> DataFrame:
+def retrieve_by_text(questions: DataFrame, documents: DataFrame, encoder: Encoder | None = None, k: int = HITS) -> DataFrame:
     """:func:`similar_documents` from raw text: one encoder embeds each ``question`` and each ``document``.
 
+    Without an encoder, a text's vector has a dimension for each word, and the search goes through an inverted index.
     A question that many ask is encoded and searched for once.
     """
     wordings = questions.groupBy("question").agg(F.min("question_id").alias("question_id"))
-    asked = materialize(encoder(wordings, "question"))
-    stored = materialize(encoder(spread(documents.drop("embedding")), "document"))
-    hits = similar_documents(asked, stored, k).join(asked.drop("embedding"), "question_id").drop("question_id")
-    askers = questions.select("question_id", "question")
-    return salted_join(askers, hits, ["question"], ["question_id"]).drop("question")
+    documents = spread(documents.drop("embedding"))
+    if encoder is None:
+        asked = wordings.select(F.col("question_id").alias("query_id"), distinct_words("question").alias("words"))
+        hits = most_similar_sets(asked, documents.select("id", distinct_words("document").alias("words")), k)
+        hits = broadcast_if_small(hits.withColumnRenamed("query_id", "question_id")).join(documents, "id")
+    else:
+        hits = similar_documents(materialize(encoder(wordings, "question")), materialize(encoder(documents, "document")), k)
+    hits = hits.join(wordings, "question_id").drop("question_id")
+    return salted_join(questions.select("question_id", "question"), hits, ["question"], ["question_id"]).drop("question")

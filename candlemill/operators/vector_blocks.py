@@ -38,6 +38,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, unit: bool = False) -> np.nda
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True) if unit else matrix
 
 
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of :func:`as_matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from a few ``rows`` at a time to all ``others``, less each row's own square.
 
@@ -53,11 +58,6 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[sl
         yield part, block
 
 
-def nearest_row(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of ``rows``, the index of the nearest of ``others``."""
-    return np.concatenate([block.argmin(axis=1) for _, block in squared_distances(rows, others)])
-
-
 def closest_pairs(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, stored: np.ndarray, k: int) -> Pairs:
     """The ``k`` stored vectors nearest to each query, ties to the smaller id.
 

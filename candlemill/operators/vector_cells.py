@@ -1,13 +1,13 @@
 """Grouping vectors into cells with k-means.
 
-Every iteration is one pass in which tasks sum the vectors of each cell. Only the centres, whose size is
-capped, are collected and broadcast. MLlib's ``KMeans`` is not used because it stops on how far the centres
-move rather than on how many vectors are settled, and seeds many thousands of centres on a single machine.
+Every iteration is one pass in which tasks sum the vectors of each cell. MLlib's ``KMeans`` is not used because it stops
+on how far the centres move rather than on how many vectors are settled, and keeps all centres on a single machine.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,23 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.vector_blocks import as_matrix, nearest_row
+from candlemill.operators.centres import Centres
+from candlemill.operators.ranking import number_rows
+from candlemill.operators.vector_blocks import as_matrix, as_vectors
 from candlemill.session import materialize
 
-MAX_CENTRE_BYTES = 256 << 20
-
 _SAMPLE_PER_CELL = 40
 _SAMPLE_ITERATIONS = 2
-
-
-@dataclass(frozen=True)
-class Cells:
-    """A vector belongs to the cell of its nearest anchor. A cell's centre is the mean of its vectors."""
-
-    anchors: np.ndarray
-    centres: np.ndarray
-    iterations: int
-    squared_distance_sum: float
+# A task hands on its sums once they hold this many values.
+_SUMS_IN_MEMORY = 1 << 23
 
 
 class Extent(NamedTuple):
@@ -41,16 +33,28 @@ class Extent(NamedTuple):
     distinct: int
     dimension: int
 
-    def cell_count(self, min_cell_rows: int = 1) -> int:
-        """The square root of the rows, or fewer if cells would be too small or their centres too big."""
-        most = MAX_CENTRE_BYTES // (8 * self.dimension)
-        return min(math.ceil(math.sqrt(self.rows)), math.ceil(self.rows / min_cell_rows), most)
+    @property
+    def cell_count(self) -> int:
+        """The square root of the rows, rounded up."""
+        return math.ceil(math.sqrt(self.rows))
 
+    def share(self, points: DataFrame) -> Centres:
+        """At most one ``point`` for each ``cell``, made available to tasks."""
+        return Centres(points.select("cell", "point"), self.cell_count, self.dimension)
 
-class _Tally(NamedTuple):
-    means: np.ndarray
+
+@dataclass(frozen=True)
+class Cells:
+    """A vector belongs to the cell of its nearest anchor. A cell's centre is the mean of its vectors.
+
+    Both are tables of ``cell`` and ``point``.
+    """
+
+    extent: Extent
+    anchors: DataFrame
+    centres: DataFrame
+    iterations: int
     squared_distance_sum: float
-    moved: int
 
 
 def measure_vectors(vectors: DataFrame) -> Extent:
@@ -61,87 +65,92 @@ def measure_vectors(vectors: DataFrame) -> Extent:
     return Extent(rows, distinct, dimension or 0)
 
 
-def fit_cells(vectors: DataFrame, settled: float = 0.96, max_iterations: int = 100) -> Cells:
-    """Refine cells over all vectors until the ``settled`` share has no centre nearer than its own."""
+def fit_cells(vectors: DataFrame, settled: float = 0.96) -> Cells:
+    """Refine cells over all vectors until the ``settled`` share has no centre nearer than its own.
+
+    Every iteration that moves a vector lowers the sum of squared distances, so this ends.
+    """
     extent = measure_vectors(vectors)
-    if extent.rows == 0:
-        return Cells(np.empty((0, 0)), np.empty((0, 0)), 0, 0.0)
-    anchors = _seeds(_sample(vectors, extent, extent.cell_count()), extent.cell_count(), unit=False)
-    tally = _tally(vectors, anchors)
-    iterations = 1
-    while iterations < max_iterations:
-        following = _tally(vectors, tally.means, before=anchors)
-        if following.moved <= (1 - settled) * extent.rows:
-            break
-        anchors, tally, iterations = tally.means, following, iterations + 1
-    return Cells(anchors, tally.means, iterations, tally.squared_distance_sum)
-
-
-def rough_anchors(vectors: DataFrame, extent: Extent, count: int, unit: bool) -> np.ndarray:
-    """Anchors learned from a few dozen vectors per cell. They steer a search but never decide its result."""
-    sample = materialize(_sample(vectors, extent, count))
-    anchors = _seeds(sample, count, unit)
+    anchors = _seeds(_sample(vectors, extent), extent, unit=False)
+    before = extent.share(anchors)
+    centres = _tally(vectors, before)
+    for iterations in count(1):
+        current = extent.share(centres)
+        following = _tally(vectors, current, before)
+        if _total(following, "moved") <= (1 - settled) * extent.rows:
+            return Cells(extent, anchors, centres, iterations, max(_total(centres, "scatter"), 0.0))
+        anchors, centres, before = centres, following, current
+
+
+def rough_anchors(vectors: DataFrame, extent: Extent, unit: bool) -> DataFrame:
+    """Anchors learned from 40 vectors per cell. How far a search looks around them is measured, not assumed."""
+    sample = materialize(_sample(vectors, extent))
+    anchors = _seeds(sample, extent, unit)
     for _ in range(_SAMPLE_ITERATIONS):
-        anchors = _tally(sample, anchors, unit=unit).means
+        anchors = _tally(sample, extent.share(anchors), unit=unit)
     return anchors
 
 
-def assign_cells(
-    vectors: DataFrame, anchors: np.ndarray, centres: np.ndarray | None = None, unit: bool = False
-) -> DataFrame:
-    """Each vector's ``id``, ``embedding`` and ``cell``, and given ``centres``, its ``distance`` to its own."""
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, centres))
+def assign_cells(vectors: DataFrame, anchors: Centres, centres: Centres | None = None, unit: bool = False) -> DataFrame:
+    """Each vector's ``id``, ``embedding`` and ``cell``, and its ``distance`` to its centre, or else to its anchor."""
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell_anchors, cell_centres = shared.value
         for batch in batches:
             matrix = as_matrix(batch["embedding"], unit)
-            cell = nearest_row(matrix, cell_anchors)
-            placed = batch.append_column("cell", pa.array(cell, pa.int32()))
-            if cell_centres is not None:
-                placed = placed.append_column("distance", pa.array(np.linalg.norm(matrix - cell_centres[cell], axis=1)))
-            yield placed
+            cells, points = anchors.nearest(matrix)
+            points = points if centres is None else centres.points_of(cells, matrix.shape[1])
+            placed = batch.append_column("cell", pa.array(cells))
+            yield placed.append_column("distance", pa.array(np.linalg.norm(matrix - points, axis=1)))
 
-    schema = "id long, embedding array<float>, cell int" + ("" if centres is None else ", distance double")
-    return vectors.select("id", "embedding").mapInArrow(assign, schema)
+    return vectors.select("id", "embedding").mapInArrow(assign, "id long, embedding array<float>, cell int, distance double")
 
 
-def _sample(vectors: DataFrame, extent: Extent, cell_count: int) -> DataFrame:
+def _sample(vectors: DataFrame, extent: Extent) -> DataFrame:
     """Distinct vectors picked by their hash, so the choice is repeatable and copies carry no weight."""
-    share = min(1.0, _SAMPLE_PER_CELL * cell_count / max(extent.distinct, 1))
+    share = min(1.0, _SAMPLE_PER_CELL * max(extent.cell_count, 1) / max(extent.distinct, 1))
     greatest_hash = int(share * 2**64) - 2**63 - 1
     return vectors.select("embedding").where(F.xxhash64("embedding") <= greatest_hash).distinct()
 
 
-def _seeds(sample: DataFrame, count: int, unit: bool) -> np.ndarray:
-    return as_matrix(sample.orderBy(F.xxhash64("embedding")).limit(count).toArrow()["embedding"], unit)
+def _seeds(sample: DataFrame, extent: Extent, unit: bool) -> DataFrame:
+    chosen = number_rows(sample, [F.xxhash64("embedding")], "number").where(F.col("number") <= extent.cell_count)
+    length = "sqrt(aggregate(embedding, 0D, (sum, value) -> sum + double(value) * value))" if unit else "1D"
+    scaled = "transform(embedding, value -> value / length) AS point"
+    return chosen.withColumn("length", F.expr(length)).selectExpr("int(number - 1) AS cell", scaled)
 
 
-def _tally(vectors: DataFrame, anchors: np.ndarray, before: np.ndarray | None = None, unit: bool = False) -> _Tally:
-    """Assign all vectors to ``anchors``, and count those that the anchors ``before`` placed elsewhere."""
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, before))
-    # Per cell: the sum of its vectors, then their count, their squares and how many moved in.
-    shape = (len(anchors), anchors.shape[1] + 3)
+def _tally(vectors: DataFrame, anchors: Centres, before: Centres | None = None, unit: bool = False) -> DataFrame:
+    """For each cell in use its mean ``point``, its ``scatter``, and how many vectors ``moved`` in since ``before``."""
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, previous = shared.value
-        sums = np.zeros(shape)
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             matrix = as_matrix(batch["embedding"], unit)
-            cell = nearest_row(matrix, current)
-            moved = cell != (cell if previous is None else nearest_row(matrix, previous))
-            np.add.at(sums, cell, np.column_stack([matrix, np.ones(len(cell)), (matrix**2).sum(axis=1), moved]))
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch([slots, sums.flat[slots]], ["slot", "value"])
-
-    partial = vectors.select("embedding").mapInArrow(add_up, "slot long, value double")
-    summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    shared.unpersist()
-
-    totals = np.zeros(shape)
-    totals.flat[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    counts, squares, moved = totals[:, -3:].T
-    # A cell that has lost all its vectors keeps its anchor.
-    means = np.divide(totals[:, :-3], counts[:, None], out=anchors.copy(), where=counts[:, None] > 0)
-    scatter = squares.sum() - counts @ (means**2).sum(axis=1)
-    return _Tally(means, max(float(scatter), 0.0), int(moved.sum()))
+            cells, _ = anchors.nearest(matrix)
+            moved = cells != (cells if before is None else before.nearest(matrix)[0])
+            yield cells, np.column_stack([np.ones(len(cells)), (matrix**2).sum(axis=1), moved, matrix])
+
+    def finish(sums: pa.Table) -> pa.Table:
+        (size, squares, moved), total = np.split(as_matrix(sums["sums"]).sum(axis=0), [3])
+        found = {"point": [total / size], "scatter": [squares - total @ total / size], "moved": [moved]}
+        return pa.table({"cell": sums["cell"][:1], **found})
+
+    partial = vectors.select("embedding").mapInArrow(lambda batches: _add_up(place(batches)), "cell int, sums array<double>")
+    means = partial.groupBy("cell").applyInArrow(finish, "cell int, point array<double>, scatter double, moved double")
+    return materialize(means)
+
+
+def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Sum rows of values by their cell, in bounded memory."""
+    held = []
+    for part in parts:
+        cells, values = map(np.concatenate, zip(*held, part))
+        used, slots = np.unique_inverse(cells)
+        np.add.at(sums := np.zeros((len(used), values.shape[1])), slots, values)
+        held = [(used, sums)] if sums.size < _SUMS_IN_MEMORY else []
+        if not held:
+            yield pa.record_batch({"cell": used, "sums": as_vectors(sums)})
+    yield from (pa.record_batch({"cell": used, "sums": as_vectors(sums)}) for used, sums in held)
+
+
+def _total(rows: DataFrame, column: str) -> float:
+    return rows.agg(F.sum(column)).first()[0] or 0.0

@@ -53,10 +53,10 @@ def build_vector_index(store: DataFrame, location: str) -> Cells:
     """Group the stored vectors into cells and save the index. The result tells how the fit went."""
     vectors = store.where("embedding IS NOT NULL")
     cells = fit_cells(vectors)
-    save_index(cells, assign_cells(vectors, cells.anchors, cells.centres), location)
+    save_index(cells, assign_cells(vectors, *map(cells.extent.share, (cells.anchors, cells.centres))), location)
     log.info(
         "Built %d cells in %d iterations; the squared distances sum to %.6g",
-        len(cells.centres),
+        cells.centres.count(),
         cells.iterations,
         cells.squared_distance_sum,
     )

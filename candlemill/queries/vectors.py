@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import retrieval
-from candlemill.operators.encoders import hashing_encoder
 from candlemill.operators.neighbours import APPROXIMATE, search_index
 from candlemill.plans import embeddings
 from candlemill.queries.settings import LOADED_AT, scratch_warehouse
@@ -48,7 +47,7 @@ def nearest_documents_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near stored rows for each question, found in the few cells around it."""
-    return retrieval.nearest_documents(_questions(spark, data_dir), _store(spark, data_dir), reach=APPROXIMATE)
+    return retrieval.nearest_documents(_questions(spark, data_dir), _store(spark, data_dir), recall=APPROXIMATE)
 
 
 def similar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def build_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell of every stored vector in a newly built index, and its distance from the centre."""
     location = new_workspace(spark, "vector-index")
     embeddings.build_vector_index(_store(spark, data_dir), location)
-    return load_index(spark, location).members.drop("embedding")
+    return load_index(spark, location).members.select("id", "cell", "distance")
 
 
 def search_saved_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +67,14 @@ def search_saved_index(spark: SparkSession, data_dir: str) -> DataFrame:
     location = new_workspace(spark, "vector-index")
     embeddings.build_vector_index(_store(spark, data_dir), location)
     asking = retrieval.as_queries(_questions(spark, data_dir), "question_id")
-    hits = search_index(asking, load_index(spark, location), retrieval.HITS)
+    hits = search_index(asking, load_index(spark, location, retrieval.HITS), retrieval.HITS)
     return hits.withColumnRenamed("query_id", "question_id")
 
 
 def retrieve_by_question_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five documents closest to each question's text, both embedded by the offline encoder."""
+    """The five documents closest to each question's text, by the cosine of their sets of words."""
     documents = _store(spark, data_dir).select("id", "symbol", "ts", "document")
-    hits = retrieval.retrieve_by_text(_questions(spark, data_dir), documents, hashing_encoder())
+    hits = retrieval.retrieve_by_text(_questions(spark, data_dir), documents)
     return hits.select("question_id", "rank", *documents.columns, "similarity")
 
 

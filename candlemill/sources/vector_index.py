@@ -1,40 +1,49 @@
 """Saving and loading a vector index. Its cells and members are always published together."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.neighbours import VectorIndex
-from candlemill.operators.vector_blocks import as_matrix
-from candlemill.operators.vector_cells import Cells
+from candlemill.operators.cell_search import VectorIndex, first_copies, index_of, with_groups
+from candlemill.operators.vector_cells import Cells, Extent
+from candlemill.session import materialize, run_together
 from candlemill.sources.folders import current_version, publish_version
 
+# Further copies of a vector are kept apart, where only a search for more neighbours than this reads them.
+_READY_COPIES = 32
+_MEMBERS = "id long, embedding array<float>, cell int, distance double, cell_group int"
+
 
 def save_index(cells: Cells, members: DataFrame, location: str) -> None:
-    """Write the ``cells``, with the figures of their fit, and the ``members`` as the current index."""
-    spark = members.sparkSession
-    vector = pa.list_(pa.float64())
-    points = pa.table(
-        {
-            "cell": pa.array(range(len(cells.centres)), pa.int32()),
-            "anchor": pa.array(list(cells.anchors), vector),
-            "centre": pa.array(list(cells.centres), vector),
-        }
-    )
-    fit = {"iterations": F.lit(cells.iterations), "squared_distance_sum": F.lit(cells.squared_distance_sum)}
+    """Write the ``cells``, with the figures of their fit, and the ``members``, a folder per group, as the current index."""
+    members = materialize(members)
+    ready = materialize(first_copies(members, _READY_COPIES))
+    index = index_of(ready, cells.anchors, cells.extent)
+    spare = with_groups(members.join(ready, "id", "left_anti"), index.cells)
+    fit = {**cells.extent._asdict(), "iterations": cells.iterations, "squared_distance_sum": cells.squared_distance_sum}
+    described = index.cells.join(cells.centres.selectExpr("cell", "point AS centre"), "cell")
+
+    def write_members(rows: DataFrame, folder: str) -> None:
+        by_group = rows.hint("rebalance", "cell_group").sortWithinPartitions("cell_group", "cell")
+        by_group.write.partitionBy("cell_group").parquet(folder)
 
     def write(folder: str) -> None:
-        spark.createDataFrame(points).withColumns(fit).coalesce(1).write.parquet(f"{folder}/cells")
-        members.sortWithinPartitions("cell").write.parquet(f"{folder}/members")
+        run_together(
+            members.sparkSession,
+            lambda: described.withColumns({name: F.lit(value) for name, value in fit.items()}).write.parquet(f"{folder}/cells"),
+            lambda: write_members(index.members, f"{folder}/members"),
+            lambda: write_members(spare, f"{folder}/spare_copies"),
+        )
 
-    publish_version(spark, location, write)
+    publish_version(members.sparkSession, location, write)
 
 
-def load_index(spark: SparkSession, location: str) -> VectorIndex:
-    """The index that was saved last, ready for :func:`~candlemill.operators.neighbours.search_index`."""
+def load_index(spark: SparkSession, location: str, k: int | None = None) -> VectorIndex:
+    """The index that was saved last: with all its members, or with those that a search for ``k`` neighbours needs."""
     folder = current_version(spark, location, "vector index")
-    points = spark.read.schema("cell int, anchor array<double>").parquet(f"{folder}/cells").toArrow()
-    anchors = as_matrix(points.sort_by("cell")["anchor"]) if points.num_rows else np.empty((0, 0))
-    members = spark.read.schema("id long, embedding array<float>, cell int, distance double")
-    return VectorIndex(anchors, members.parquet(f"{folder}/members"))
+    cells = spark.read.parquet(f"{folder}/cells")
+    members = spark.read.schema(_MEMBERS).parquet(f"{folder}/members")
+    if k is None or k > _READY_COPIES:
+        spare = spark.read.schema(_MEMBERS).parquet(f"{folder}/spare_copies")
+        members = members.unionByName(spare if k is None else first_copies(spare, k - _READY_COPIES))
+    extent = Extent(*(cells.select(*Extent._fields).first() or (0, 0, 0)))
+    return VectorIndex(extent, cells.select("cell", "point", "size", "cell_group"), members)

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -79,6 +80,9 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
     keys = frame(spark, "key long", [(-1,), (2,), (4,)])
     with as_if_large(spark):
         joined = Lookup(keys, ["key"]).join(rows, how, ["id"])
-        assert "Broadcast" not in plan_of(joined)
+        # Only the bounded list of crowded keys is broadcast, and nothing is shuffled by the bare key.
+        plan = plan_of(joined)
+        assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject")
+        assert not re.search(r"hashpartitioning\(key#\w+, \d+\)", plan)
         assert_same_rows(joined, rows.join(keys, "key", how))
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 6_000

@@ -1,18 +1,21 @@
 import math
+import random
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.operators import neighbours, retrieval
-from candlemill.operators.encoders import hashing_encoder, sentence_encoder
+from candlemill.operators import cell_search, neighbours, retrieval, skew
+from candlemill.operators.encoders import distinct_words, hashing_encoder, sentence_encoder
+from candlemill.operators.vector_cells import Extent
+from candlemill.operators.word_search import most_similar_sets
 from candlemill.plans import embeddings
 from candlemill.queries import vectors
 from candlemill.sources import layouts
 from candlemill.sources.stored_table import StoredTable
 from candlemill.sources.vector_index import load_index
-from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, frame, table, values
+from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, data_files, frame, table, values
 
 BY_CELLS = {"max_broadcast_queries": 0}
 
@@ -65,8 +68,8 @@ def awkward_vectors():
 @pytest.mark.parametrize("unit", [False, True])
 @pytest.mark.parametrize("plan", [{}, BY_CELLS], ids=["scan", "cells"])
 def test_both_exact_plans_equal_brute_force(spark, awkward_vectors, monkeypatch, plan, unit):
-    monkeypatch.setattr(neighbours, "_MIN_EXACT_CELL_ROWS", 1)
-    monkeypatch.setattr(neighbours, "_TILE_ROWS", 16)
+    monkeypatch.setattr(cell_search, "_LANE_QUERIES", 16)
+    monkeypatch.setattr(cell_search, "_SHARD_VECTORS", 50)
     queries, store = awkward_vectors
     found = neighbours.nearest(
         vector_rows(spark, "query_id", queries), vector_rows(spark, "id", store), 7, unit, **plan
@@ -75,14 +78,13 @@ def test_both_exact_plans_equal_brute_force(spark, awkward_vectors, monkeypatch,
 
 
 @pytest.mark.parametrize("plan", [{}, BY_CELLS], ids=["scan", "cells"])
-def test_ties_across_cells_go_to_the_smaller_id(spark, monkeypatch, plan):
-    monkeypatch.setattr(neighbours, "_MIN_EXACT_CELL_ROWS", 1)
+def test_ties_across_cells_go_to_the_smaller_id(spark, plan):
     grid = np.random.default_rng(1).permutation(np.indices((12, 12)).reshape(2, -1).T) + 1000.0
     found = neighbours.nearest(vector_rows(spark, "query_id", grid), vector_rows(spark, "id", grid), 3, **plan)
     assert_same_rows(found, brute_force(grid, grid, 3))
 
 
-@pytest.mark.parametrize("plan", [{}, {"reach": neighbours.APPROXIMATE}], ids=["scan", "cells"])
+@pytest.mark.parametrize("plan", [{}, {"recall": neighbours.APPROXIMATE}], ids=["scan", "cells"])
 @pytest.mark.parametrize(("query_count", "stored_count"), [(2, 3), (2, 0), (0, 3)])
 def test_a_search_gives_what_there_is(spark, plan, query_count, stored_count):
     queries, store = np.eye(4)[:query_count], 2 * np.eye(4)[:stored_count]
@@ -109,6 +111,42 @@ def test_similar_bars_are_nearly_all_the_nearest(spark, data_dir):
     assert_nearly_all_nearest(vectors.similar_bars(spark, data_dir), store, store, exclude_self=True)
 
 
+@pytest.mark.parametrize("rank", [8, 64])
+def test_recall_holds_on_vectors_without_clusters(spark, tmp_path, rank):
+    draw = np.random.default_rng(rank)
+    basis = draw.normal(size=(rank, 64)) if rank < 64 else np.eye(64)
+    store, queries = ((draw.normal(size=(n, rank)) @ basis).astype(np.float32) for n in (2_500, 1_500))
+    stored, asking = vector_rows(spark, "id", store), vector_rows(spark, "query_id", queries)
+    store, queries = pd.DataFrame(store, dtype=float), pd.DataFrame(queries, dtype=float)
+    assert_nearly_all_nearest(retrieval.similar_rows(stored), store, store, exclude_self=True)
+    assert_nearly_all_nearest(neighbours.nearest(asking, stored, 5, recall=neighbours.APPROXIMATE), queries, store)
+    embeddings.build_vector_index(stored, str(tmp_path))
+    assert_nearly_all_nearest(neighbours.search_index(asking, load_index(spark, str(tmp_path), 5), 5), queries, store)
+
+
+def test_centres_too_large_to_broadcast_are_read_in_blocks(spark, awkward_vectors, tmp_path, monkeypatch):
+    assert Extent(rows=10**10, distinct=10**10, dimension=1_536).cell_count == 10**5
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 200)
+    queries, store = awkward_vectors
+    cells = embeddings.build_vector_index(vector_rows(spark, "id", store), str(tmp_path))
+    assert cells.centres.count() == 30
+    asking = vector_rows(spark, "query_id", queries)
+    found = neighbours.search_index(asking, load_index(spark, str(tmp_path), 40), 40, neighbours.EXACT)
+    assert_same_rows(found, brute_force(queries, store, 40))
+
+
+def test_a_saved_index_opens_only_the_groups_that_a_search_visits(spark, tmp_path):
+    store = np.arange(400.0).reshape(-1, 1) * [1, 0]
+    embeddings.build_vector_index(vector_rows(spark, "id", store), str(tmp_path))
+    far = [path for path in data_files(tmp_path) if "members" in path.parts and pd.read_parquet(path)["id"].min() > 60]
+    for path in far:
+        path.write_text("broken on purpose")
+    index = load_index(spark, str(tmp_path), 3)
+    for recall in (neighbours.EXACT, neighbours.APPROXIMATE):
+        found = neighbours.search_index(vector_rows(spark, "query_id", store[:1]), index, 3, recall)
+        assert far and values(found, "id") == [0, 1, 2]
+
+
 def test_cells_settle_around_their_means(spark, data_dir):
     store = read_vectors(data_dir, "stock_embeddings", "id").sort_index()
     placed = pd.DataFrame(values(vectors.build_vector_cells(spark, data_dir)), columns=["id", "cell", "distance"])
@@ -235,3 +273,30 @@ def test_questions_retrieve_the_documents_that_share_their_words(spark):
     )
     hits = retrieval.retrieve_by_text(questions, documents, hashing_encoder(), k=2)
     assert_same_rows(hits.select("question_id", "rank", "id", "similarity"), [(1, 1, 1, 1.0), (1, 2, 2, 8**-0.5)], 1e-6)
+
+
+def best_by_shared_words(queries, documents, k):
+    for query_id, asked in queries:
+        scores = ((len({*asked} & {*held}) ** 2 / len(asked) / len(held), n) for n, held in documents if asked and held)
+        best = sorted(scores, key=lambda scored: (-round(scored[0], 12), scored[1]))[:k]
+        yield from ((query_id, rank, n, score**0.5) for rank, (score, n) in enumerate(best, 1))
+
+
+def test_the_inverted_index_equals_brute_force(spark):
+    draw = random.Random(5)
+
+    def word_sets(count, most):
+        return [(n, list({str(int(draw.paretovariate(0.5))) for _ in range(draw.randint(0, most))})) for n in range(count)]
+
+    queries, documents = [*word_sets(150, 9), (-1, ["unknown"])], word_sets(900, 25)
+    tables = frame(spark, "query_id long, words array<string>", queries), frame(spark, "id long, words array<string>", documents)
+    assert_same_rows(most_similar_sets(*tables, 4), best_by_shared_words(queries, documents, 4))
+
+
+def test_stored_questions_retrieve_what_brute_force_does(spark, data_dir):
+    queries, documents = (
+        values(spark.read.parquet(f"{data_dir}/{name}.parquet").select(key, distinct_words(text)))
+        for name, key, text in [("chat_questions", "question_id", "question"), ("stock_embeddings", "id", "document")]
+    )
+    found = vectors.retrieve_by_question_text(spark, data_dir).select("question_id", "rank", "id", "similarity")
+    assert_same_rows(found, best_by_shared_words(queries, documents, 5))
