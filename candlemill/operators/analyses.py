@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import text_array
 from candlemill.operators.columns import evaluate_once
-from candlemill.operators.ranking import rank_newest_first, top_rows
-from candlemill.operators.series import measure_series
+from candlemill.operators.ranking import number_rows, top_rows
 from candlemill.operators.skew import Lookup
 from candlemill.session import materialize
 
@@ -35,10 +34,9 @@ def search_analyses(analyses: DataFrame, phrases: Sequence[str], columns: Sequen
 def analyses_by_symbol(analyses: DataFrame, symbols: DataFrame) -> DataFrame:
     """The analyses tagged with each of ``symbols``, with ``rank`` from 1 at the symbol's newest."""
     tags = analyses.withColumn("symbol", F.explode(F.array_distinct(F.array_compact("symbols")))).drop("symbols")
-    return rank_newest_first(
-        Lookup(symbols.select("symbol"), ["symbol"]).join(tags, "left_semi", ["id"]),
-        ["symbol"],
-        time="created_at",
-        ties=[F.desc("id")],
-        split=measure_series(tags, ["symbol"], "created_at"),
-    )
+    tags = Lookup(symbols.select("symbol"), ["symbol"]).join(tags, "left_semi", ["id"])
+    # A range sort cuts a crowded symbol anywhere, even between analyses of one instant.
+    numbered = number_rows(tags, ["symbol", F.desc("created_at"), F.desc("id")], "_number")
+    firsts = Lookup(numbered.groupBy("symbol").agg(F.min("_number").alias("_first")), ["symbol"])
+    rank = F.expr("int(_number - _first + 1) AS rank")
+    return firsts.join(numbered, "inner", ["_number"]).select(*tags.columns, rank)

@@ -1,18 +1,18 @@
 """Conversation histories as text.
 
-A history is never shortened unless the caller asks, so one result row can hold a whole chat. A chat is
-therefore gathered only as far as its longest history reaches, and the copies, which grow with the square of
-its length, are made in many tasks.
+A history is never shortened unless the caller asks, so one result row can hold a whole chat, and a chat's histories
+grow with the square of its length. No step here therefore handles a chat as one group. Its messages are gathered in
+blocks of bounded size, those who ask for its history are dealt into lanes, and each lane gets its own copy of the blocks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import transcript_line
-from candlemill.operators.skew import salted_join, task_count
+from candlemill.operators.skew import Lookup, task_count
 
-# How many histories are cut from one shuffled copy of a chat.
-_COPIES_PER_BLOCK = 64
+_BLOCK_MESSAGES = 256
+_LANE_HISTORIES = 64
 
 
 def conversation_history(messages: DataFrame, max_turns: int | None = None) -> DataFrame:
@@ -20,38 +20,12 @@ def conversation_history(messages: DataFrame, max_turns: int | None = None) -> D
 
     ``max_turns`` keeps only that many of the latest turns in the text.
     """
-    before = Window.partitionBy("chat_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    turns = messages.where("chat_id IS NOT NULL").select(
-        "chat_id",
+    asks = messages.where("chat_id IS NOT NULL AND NOT is_bot").select("id", "chat_id")
+    return _with_earlier_lines(asks, "id", "id", messages, "id", asks).select(
         "id",
-        "is_bot",
-        _line().alias("line"),
-        F.count("*").over(before).cast("int").alias("earlier"),
-        F.floor(F.count_if(~F.col("is_bot")).over(before) / _COPIES_PER_BLOCK).alias("block"),
-    )
-    blocks = turns.groupBy("chat_id", "block").agg(
-        F.min("earlier").alias("start"),
-        F.expr("sort_array(collect_list(struct(earlier, line))).line AS lines"),
-        F.expr("collect_list(struct(id, earlier)) FILTER (WHERE NOT is_bot) AS asks"),
-    )
-    reach = Window.unboundedPreceding if max_turns is None else -(max_turns // _COPIES_PER_BLOCK + 1)
-    so_far = Window.partitionBy("chat_id").orderBy("block").rowsBetween(reach, 0)
-    transcripts = blocks.select(
         "chat_id",
-        "block",
-        "asks",
-        F.flatten(F.collect_list("lines").over(so_far)).alias("lines"),
-        F.min("start").over(so_far).alias("skipped"),
-    )
-    return (
-        transcripts.repartition(task_count(messages), "chat_id", "block")
-        .selectExpr("chat_id", "lines", "skipped", "inline(asks)")
-        .select(
-            "id",
-            "chat_id",
-            F.expr("bigint(earlier) AS turn_count"),
-            _as_text(F.expr("slice(lines, 1, earlier - skipped)"), max_turns).alias("history"),
-        )
+        F.zeroifnull(F.array_size("_lines")).cast("long").alias("turn_count"),
+        _as_text(F.col("_lines"), max_turns).alias("history"),
     )
 
 
@@ -63,16 +37,31 @@ def add_question_history(
     ``asked`` is a cheaper table with the ``chat_id`` and ``asked_at`` of the same questions.
     """
     asked = questions if asked is None else asked
-    last_asked = asked.groupBy("chat_id").agg(F.max("asked_at").alias("last_asked"))
-    chats = (
-        messages.join(last_asked, "chat_id")
-        .where("created_at < last_asked")
-        .groupBy("chat_id")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "created_at", _line().alias("line")))).alias("_turns"))
+    joined = _with_earlier_lines(questions, "question_id", "asked_at", messages, "created_at", asked)
+    return joined.select(*questions.columns, _as_text(F.col("_lines"), max_turns).alias("history"))
+
+
+def _with_earlier_lines(
+    asks: DataFrame, ask_id: str, limit: str, messages: DataFrame, position: str, counted_on: DataFrame
+) -> DataFrame:
+    """Add the ``_lines``, in order of saving, of the chat's messages whose ``position`` is below the ask's ``limit``."""
+    asking = counted_on.groupBy("chat_id").agg(
+        F.ceil(F.count("*") / _LANE_HISTORIES).alias("_lanes"), F.max(limit).alias("_furthest")
     )
-    joined = salted_join(questions, chats, ["chat_id"], ["question_id"], "left", _COPIES_PER_BLOCK, counted_on=asked)
-    earlier = F.expr("filter(_turns, turn -> turn.created_at < asked_at).line")
-    return joined.select(*questions.columns, _as_text(earlier, max_turns).alias("history"))
+    sizes = messages.groupBy("chat_id").agg(F.ceil(F.count("*") / _BLOCK_MESSAGES).alias("_blocks"))
+    chats = Lookup(asking.join(sizes, "chat_id"), ["chat_id"])
+
+    turn = F.struct("id", F.col(position).alias("position"), _line().alias("line"))
+    needed = chats.join(messages, "inner", ["id"]).where(F.col(position) < F.col("_furthest"))
+    blocks = needed.groupBy("chat_id", "_lanes", F.pmod(F.xxhash64("id"), "_blocks")).agg(F.collect_list(turn).alias("turns"))
+    copies = blocks.select("chat_id", "turns", F.expr("explode(sequence(0L, _lanes - 1)) AS _lane"))
+    lanes = copies.repartition(task_count(messages), "chat_id", "_lane").groupBy("chat_id", "_lane")
+    transcripts = lanes.agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("_turns"))
+
+    dealt = chats.join(asks, "left", [ask_id]).withColumn("_lane", F.pmod(F.xxhash64(ask_id), F.coalesce("_lanes", F.lit(2**31))))
+    # The hint keeps the join in the lanes' tasks even if the transcripts look small; their copies are not.
+    joined = dealt.join(transcripts.hint("merge"), ["chat_id", "_lane"], "left")
+    return joined.withColumn("_lines", F.expr(f"filter(_turns, turn -> turn.position < `{limit}`).line"))
 
 
 def _line() -> Column:

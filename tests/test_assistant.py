@@ -15,7 +15,7 @@ from candlemill.plans import assistant
 from candlemill.queries.analyses import horizon_report_commentary, horizon_reports
 from candlemill.sources import layouts
 from candlemill.sources.stored_table import StoredTable
-from tests.support import CREATED_AT, at, data_files, frame, question_row, table, values, watch_list
+from tests.support import as_if_large, CREATED_AT, at, data_files, frame, question_row, table, values, watch_list
 
 
 def message(number, text, chat_id="chat", is_bot=False, created_at=CREATED_AT):
@@ -272,3 +272,14 @@ def test_sections_are_found_under_decorated_headings(spark):
     assert values(spark.range(1).select(*horizons.commentary_sections(answer).values())) == [
         ("up\nand up", None, None, "hold")
     ]
+
+
+def test_the_histories_of_a_hot_chat_are_built_in_many_tasks(spark):
+    messages = spark.range(3_000).selectExpr(
+        "id", "IF(id % 3 = 0, 'hot', string(id div 9)) AS chat_id", "false AS is_bot", "string(id) AS message_text"
+    )
+    with as_if_large(spark):
+        found = history.conversation_history(messages).withColumn("task", F.spark_partition_id())
+        hot = [row for row in found.collect() if row.chat_id == "hot"]
+    assert all(row.history == "\n".join(f"User: {n}" for n in range(0, row.id, 3)) for row in hot)
+    assert len(hot) == 1_000 and len({row.task for row in hot}) > 4
