@@ -17,17 +17,21 @@ def digest_model(prompt: str) -> str:
 
 
 def rule_based_commentator(prompt: str) -> str:
-    """Write the four sections of a commentary from the figures in its prompt."""
+    """Write the four sections of a commentary from the figures of every timeframe in its prompt."""
     figure = r"(-?\d+\.\d+)"
-    found = re.findall(rf"close {figure}, mean {figure}, low {figure}, high {figure}", prompt)
+    found = re.findall(rf"- (\w+) bars .*close {figure}, mean {figure}, low {figure}, high {figure} .*: (.*)", prompt)
     if not found:
         return "Trend: unknown.\nKey levels: unknown.\nRisks: recent prices are missing.\nConclusion: wait for data."
-    close, mean, low, high = map(float, found[0])
-    direction = "rising" if close > mean else "falling" if close < mean else "flat"
-    nearer = "support" if close - low < high - close else "resistance"
+    trends, levels, directions = [], [], set()
+    for timeframe, *recent, averages in found:
+        (close, mean, low, high), averages = map(float, recent), [float(each) for each in re.findall(figure, averages)]
+        directions.add(direction := "rising" if close > mean else "falling" if close < mean else "flat")
+        beaten = f", above {sum(close > each for each in averages)} of {len(averages)} moving averages" if averages else ""
+        trends.append(f"{direction} on {timeframe} bars, at {close:.2f} against a recent mean of {mean:.2f}{beaten}")
+        levels.append(f"{timeframe} support near {low:.2f} and resistance near {high:.2f}")
+    fall = float(found[0][1]) - min(float(figures[3]) for figures in found)
+    conclusion = f"the price is {direction}" if len(directions) == 1 else "the timeframes disagree"
     return (
-        f"Trend: {direction}, with the close at {close:.2f} against a recent mean of {mean:.2f}.\n"
-        f"Key levels: support near {low:.2f} and resistance near {high:.2f}.\n"
-        f"Risks: a return to the recent low would cost {max(close - low, 0):.2f} a share.\n"
-        f"Conclusion: the price is {direction} and nearer to {nearer}."
+        f"Trend: {'; '.join(trends)}.\nKey levels: {'; '.join(levels)}.\n"
+        f"Risks: a return to the recent low would cost {max(fall, 0):.2f} a share.\nConclusion: {conclusion}."
     )

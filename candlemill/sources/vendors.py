@@ -5,6 +5,7 @@ because Spark would otherwise call the vendor again for every reader. A task tha
 its calls.
 """
 
+import json
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -71,8 +72,7 @@ def fetch_payloads(requests: DataFrame, fetcher: JsonFetcher, fetched_at: dateti
                     successes = 0
                 try:
                     body, error = fetcher(symbol, interval), None
-                    if SERIES_MEMBER % interval in body:
-                        successes += 1
+                    successes += _holds_prices(body, interval)
                 except Exception as failure:
                     body, error = None, repr(failure)
                 yield pd.DataFrame([{"symbol": symbol, "bar_interval": interval, "payload": body, "error": error}])
@@ -83,6 +83,15 @@ def fetch_payloads(requests: DataFrame, fetcher: JsonFetcher, fetched_at: dateti
     return materialize(stamped.withColumn("payload_id", F.xxhash64("symbol", "bar_interval", "fetched_at")))
 
 
+def _holds_prices(body: str, interval: str) -> bool:
+    """Whether a response has a series with numbers in it, and nothing there that is not one."""
+    try:
+        entries = json.loads(body)[SERIES_MEMBER % interval].values()
+        return bool([float(value) for entry in entries for value in entry.values() if value is not None])
+    except (AttributeError, KeyError, TypeError, ValueError):
+        return False
+
+
 def _standard_frame(frame: pd.DataFrame) -> pd.DataFrame:
     """A vendor table with lower-case names and UTC times; other columns are dropped."""
     if frame.empty:
