@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import resample
+from candlemill.operators import momentum, resample
 from candlemill.operators.columns import all_present
 from candlemill.operators.indicators import add_bar_features, add_indicators
 from candlemill.operators.series import NO_SPLIT
@@ -38,6 +38,11 @@ def bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_indicators(bars.select(*BAR_KEY, "close", "volume"))
 
 
+def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-bar RSI and the 12/26/9 MACD over the whole history of every series of the main table."""
+    return momentum.momentum_indicators(read_table(spark, data_dir, "stock_data_v2").where(all_present(BAR_KEY)))
+
+
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday, hour and percent changes of every legacy bar."""
     bars = read_table(spark, data_dir, "stock_data").where(all_present(LEGACY_BAR_KEY))
