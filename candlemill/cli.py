@@ -16,17 +16,20 @@ from candlemill.operators import close_model
 from candlemill.operators.prompts import Knowledge
 from candlemill.operators.watch_list import WatchList
 from candlemill.plans import assistant, bar_updates, embeddings, health, ingest, lake_loads, training
+from candlemill.plans.serving import serve_stored
 from candlemill.plans.warehouse_sql import StatementError, run_sql
 from candlemill.queries import all_queries
+from candlemill.schemas import INPUT_TABLES
 from candlemill.session import build_session
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
+from candlemill.sources.object_folders import read_object_folder
 from candlemill.sources.published import publish_rows
 from candlemill.sources.saved_models import load_model
-from candlemill.sources.snapshot_files import read_object_folder, stream_object_folder
-from candlemill.sources.stored_table import Layout, StoredTable
+from candlemill.sources.stored_table import Grain, Layout, StoredTable
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming import bar_feeds, exchanges, scoring, trade_bars
+from candlemill.streaming.closed_bars import ClosedBars
 from candlemill.streaming.triggers import await_all, utc_now
 
 SQL_TABLES = (layouts.LEGACY_BARS, layouts.BARS, layouts.BAR_VECTORS, layouts.MESSAGES, layouts.ANALYSES)
@@ -42,7 +45,9 @@ class Run:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, initial_dir=self.options.input)
+        buckets, fine = self.options.symbol_buckets, self.options.fine_periods
+        grain = Grain(buckets or 1, fine) if buckets or fine else None
+        return Warehouse(self.spark, self.options.warehouse, self.options.input, grain)
 
     def table(self, layout: Layout) -> StoredTable:
         return self.warehouse.table(layout)
@@ -57,11 +62,6 @@ class Run:
         folder = self.options.lake
         return read_object_folder(self.spark, folder, BAR_BUCKET) if folder else self.read("lake_objects")
 
-    def arriving_snapshots(self) -> DataFrame:
-        if self.options.lake:
-            return stream_object_folder(self.spark, self.options.lake, BAR_BUCKET, self.options.files_per_batch)
-        return self.stream("lake_objects")
-
     def now(self) -> datetime:
         return self.options.loaded_at or utc_now()
 
@@ -101,11 +101,24 @@ def _relabel(run: Run) -> None:
     bar_updates.relabel_timeframes(run.table(layouts.BARS), run.table(layouts.QUARANTINE))
 
 
-def _import_json(run: Run) -> None:
+def _import_json(run: Run) -> DataFrame | None:
     """load the lake's coin snapshots and analysis files into tables"""
-    objects, quarantine = run.read("lake_objects"), run.table(layouts.QUARANTINE)
-    lake_loads.ingest_coin_snapshots(objects, run.table(layouts.COINS), quarantine)
-    lake_loads.import_analysis_files(objects, run.table(layouts.IMPORTED_ANALYSES), quarantine)
+    coins, analyses, quarantine = map(run.table, (layouts.COINS, layouts.IMPORTED_ANALYSES, layouts.QUARANTINE))
+    if run.options.lake:
+        files = lake_loads.import_json_folder(run.options.lake, coins, analyses, quarantine)
+        return files.groupBy("bucket", "status").count().orderBy("bucket", "status")
+    lake_loads.ingest_coin_snapshots(run.read("lake_objects"), coins, quarantine)
+    lake_loads.import_analysis_files(run.read("lake_objects"), analyses, quarantine)
+    return None
+
+
+def _serve(run: Run) -> DataFrame:
+    """answer the series requests, or one for a given symbol, from the stored bar tables"""
+    options, tables = run.options, (run.table(layouts.BARS), run.table(layouts.LEGACY_BARS))
+    if options.symbol is None:
+        return publish_rows(serve_stored(run.read("series_requests"), *tables), run.warehouse.report("served_bars"))
+    request = {"request_id": 1, "symbol": options.symbol, "timeframe": options.timeframe, "row_limit": options.limit}
+    return serve_stored(run.spark.createDataFrame([request], INPUT_TABLES["series_requests"]), *tables).orderBy("bar_no")
 
 
 def _check(run: Run) -> DataFrame:
@@ -170,8 +183,11 @@ def _stream(run: Run) -> None:
 def _start_streams(run: Run, **schedule: str | None) -> list[StreamingQuery]:
     bars, quarantine = run.table(layouts.BARS), run.table(layouts.QUARANTINE)
     match run.options.job:
+        case "snapshots" if run.options.lake:
+            folder, every, batch_size = run.options.lake, run.options.every, run.options.files_per_batch
+            return bar_feeds.ingest_snapshot_folder(folder, bars, quarantine, every, run.now, batch_size)
         case "snapshots":
-            return [bar_feeds.ingest_snapshots(run.arriving_snapshots(), bars, quarantine, clock=run.now, **schedule)]
+            return [bar_feeds.ingest_snapshots(run.stream("lake_objects"), bars, quarantine, clock=run.now, **schedule)]
         case "restate":
             return [bar_feeds.restate_indicators(run.stream("vendor_bars"), bars, clock=run.now, **schedule)]
         case "payloads":
@@ -181,8 +197,7 @@ def _start_streams(run: Run, **schedule: str | None) -> list[StreamingQuery]:
             trades, hourly = run.table(layouts.TRADES), run.table(layouts.TRADE_BARS)
             return [trade_bars.maintain_bars(run.stream("trade_ticks"), trades, hourly, **schedule)]
         case "closed-bars":
-            location, late = run.warehouse.closed_bars, run.table(layouts.LATE_TICKS)
-            return trade_bars.publish_closed_bars(run.stream("trade_ticks"), location, late, **schedule)
+            return ClosedBars.of(run.warehouse).publish(run.stream("trade_ticks"), **schedule)
         case "predictions":
             model, predictions = run.warehouse.model("close"), run.table(layouts.PREDICTIONS)
             return [scoring.score_vendor_bars(run.stream("vendor_bars"), model, predictions, **schedule)]
@@ -208,6 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
         if handler is not _query:
             sub.add_argument("--warehouse", required=True, help="the root of tables, reports and models")
             sub.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time in UTC; now by default")
+            sub.add_argument("--symbol-buckets", type=int, metavar="N", help="cut new bar tables N ways by symbol")
+            sub.add_argument("--fine-periods", action="store_true", help="cut new bar tables into shorter periods")
         if lake:
             sub.add_argument("--lake", help="a folder of CSV snapshots")
         return sub
@@ -217,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, lake=True)
     command("restate", _restate, lake=True)
     command("relabel", _relabel)
-    command("import-json", _import_json)
+    command("import-json", _import_json).add_argument("--lake", help="a folder that holds a folder for each bucket")
     command("check", _check, lake=True)
     command("answer", _answer).add_argument("--model", metavar="MODULE:NAME", help="recorded replies by default")
     command("embed", _embed).add_argument("--encoder", metavar="MODULE:NAME", help="hashed words by default")
@@ -225,6 +242,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("predict", _predict)
     command("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="name")
 
+    serve = command("serve", _serve)
+    serve.add_argument("--symbol", help="serve this symbol instead of the table of requests")
+    serve.add_argument("--timeframe", help="daily by default")
+    serve.add_argument("--limit", type=int, help="how many of the newest bars; 100 by default")
+
     sql = command("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--parameter", nargs=2, action="append", metavar=("NAME", "VALUE"), help="a value for :NAME")

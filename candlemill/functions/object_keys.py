@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candlemill.functions.timeframes import DEFAULT_TIMEFRAME
-from candlemill.functions.times import run_stamp
+from candlemill.functions.times import run_stamp, second_fraction
 
 # The buckets of the lake.
 BAR_BUCKET = "stock-data"
@@ -34,5 +34,23 @@ def snapshot_timeframe(key: Column) -> Column:
 
 
 def snapshot_key(symbol: Column, timeframe: Column, run_at: Column) -> Column:
-    """``<symbol>/<timeframe>/<run stamp>.csv``. Within a series, a later run has a greater key."""
+    """``<symbol>/<timeframe>/<run stamp>.csv``."""
     return F.concat(F.concat_ws("/", symbol, timeframe, run_stamp(run_at)), F.lit(".csv"))
+
+
+def is_plain_name(name: Column) -> Column:
+    """Whether a text can name a file or folder as it is, on any file system. A leading ``%`` marks encoded names."""
+    return name.rlike(r"^(?!%|\.\.?\z|\..*\.part\z)[^/\\:\p{Cntrl}]+\z") & (F.octet_length(name) <= 200)
+
+
+def snapshot_path(symbol: Column, timeframe: Column, run_at: Column) -> Column:
+    """Where a run's snapshot lies in the lake. Within a series, a later run has a greater path.
+
+    It is the :func:`snapshot_key`, except that a symbol which cannot name a folder is URL-encoded, and that a
+    fraction of a second follows the stamp.
+    """
+    folder = F.when(is_plain_name(symbol), symbol).otherwise(F.concat(F.lit("%"), F.url_encode(symbol)))
+    digits = F.substring(second_fraction(run_at), 2, 6)
+    # An underscore sorts after the dot of the extension, so the whole second comes first.
+    stamp = F.concat_ws("_", run_stamp(run_at), F.when(digits != "", F.rpad(digits, 6, "0")))
+    return F.concat(F.concat_ws("/", folder, timeframe, stamp), F.lit(".csv"))

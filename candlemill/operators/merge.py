@@ -1,10 +1,15 @@
 """Upserts as pure functions of the stored rows and the updates.
 
-A stored bar remembers the snapshot that it came from in ``source`` and ``source_seq``. Snapshot keys sort
-by run time, so an old run that is replayed or arrives late cannot replace a newer one.
+Every writer of bars follows one rule: a value replaces the stored one unless that came from a greater snapshot.
+Snapshot keys sort by run time, so an old run that is replayed or arrives late changes only the columns for which it is
+still the newest, while a file that was corrected under its old key replaces what it gave before.
+
+A stored bar has its greatest snapshot in ``source``. ``column_sources`` names an older one for each of ``BAR_VALUES``
+that has it, and is empty text for a value that no snapshot gave. ``source_seq`` is the landing order of a vendor row,
+since the rows of one run may come in separate batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +24,6 @@ from candlemill.schemas import BAR_KEY, BAR_VALUES
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 BAR_VERSION = ("source", "source_seq")
-# The ``source_seq`` of a bar that is already the last word of its run.
-FINAL_SEQ = 2**63 - 1
-
-
-def with_bar_version(updates: DataFrame, source: Column, sequence: Column) -> DataFrame:
-    """Stamp bar updates with their snapshot and their place in it. They speak for the bar as a whole."""
-    whole_bar = F.lit(None).cast("array<string>")
-    return updates.withColumns({"source": source, "source_seq": sequence.cast("long"), "column_sources": whole_bar})
 
 
 def upsert(
@@ -74,32 +71,45 @@ def merge_touched(stored: DataFrame, updates: DataFrame, key: Sequence[str], mer
     return merge(touched, updates).unionByName(untouched)
 
 
-def upsert_supplied_columns(stored: DataFrame, lines: DataFrame, created_at: Column) -> DataFrame:
-    """Merge snapshot lines into stored bars, each line overwriting only the columns it has ``supplied``.
+def upsert_bars(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge updates that all supply the same value columns, and have a ``source`` and a ``created_at``.
 
-    Every column takes its value from the greatest snapshot that names it, so one bar can mix snapshots.
-    ``column_sources`` records that snapshot for each of ``BAR_VALUES``. A snapshot that comes late can then
-    fill exactly the columns for which it is still the newest.
+    Among the updates of one source the greatest ``source_seq`` or ``line_no`` counts, if they have either.
     """
+    offers = latest_per_key(updates, key, [name for name in (*BAR_VERSION, "line_no") if name in updates.columns])
+    return _merge_values(stored, offers, key, {name: "new.source" for name in BAR_VALUES if name in updates.columns})
+
+
+def upsert_supplied_columns(stored: DataFrame, lines: DataFrame, created_at: Column) -> DataFrame:
+    """Merge snapshot lines into stored bars, each line overwriting only the columns it has ``supplied``."""
     newest_cells = (
         f"max(struct(object_key AS source, line_no, {name} AS value)) FILTER (WHERE supplied[{index}])"
         for index, name in enumerate(BAR_VALUES)
     )
-    offered = lines.groupBy(*BAR_KEY).agg(
-        F.expr("max(struct(object_key AS source, bigint(line_no) AS source_seq)) AS version"),
-        F.expr(f"array({', '.join(newest_cells)}) AS cells"),
-    )
-    held = f"coalesce(column_sources, array_repeat(coalesce(source, ''), {len(BAR_VALUES)}))"
-    compared = stored.join(offered, list(BAR_KEY), "full_outer").withColumn(
-        "newer", F.expr(f"zip_with(cells.source, {held}, (offered, held) -> offered >= held)")
-    )
-    return compared.withColumn("created_at", F.coalesce("created_at", created_at)).selectExpr(
-        *BAR_KEY,
-        *(f"IF(newer[{index}], cells[{index}].value, {name}) AS {name}" for index, name in enumerate(BAR_VALUES)),
-        "created_at",
-        *(f"greatest(version, struct(source, source_seq)).{name} AS {name}" for name in BAR_VERSION),
-        f"coalesce(zip_with(cells.source, {held}, (a, b) -> greatest(a, b)), column_sources) AS column_sources",
+    cells = F.expr(f"array({', '.join(newest_cells)}) AS cells")
+    offers = lines.groupBy(*BAR_KEY).agg(F.max("object_key").alias("source"), cells).withColumn("created_at", created_at)
+    offers = offers.selectExpr("*", *(f"cells[{index}].value AS {name}" for index, name in enumerate(BAR_VALUES)))
+    sources = {name: f"new.cells[{index}].source" for index, name in enumerate(BAR_VALUES)}
+    return _merge_values(stored, offers, BAR_KEY, sources)
+
+
+def upsert_counting_writes(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Store the updates of one ``arrival_no`` that are new or strictly outrank the stored row, and record that.
+
+    Rows keep their ``first_arrival_no``, ``last_arrival_no`` and ``write_count``. A replay outranks nothing.
+    """
+    history = {
+        "first_arrival_no": "coalesce(old.first_arrival_no, new.arrival_no)",
+        "last_arrival_no": "new.arrival_no",
+        "write_count": "coalesce(old.write_count, 0) + 1",
+    }
+    new, old = (", ".join(f"{side}.{name}" for name in version) for side in ("new", "old"))
+    merged = (
+        name if name in key else f"IF(struct({new}) > struct({old}), {history.get(name, f'new.{name}')}, old.{name}) AS {name}"
+        for name in stored.columns
     )
+    offers = latest_per_key(updates, key, version).alias("new")
+    return stored.alias("old").join(offers, list(key), "full_outer").selectExpr(*merged)
 
 
 def relabel_timeframes(bars: DataFrame) -> DataFrame:
@@ -107,3 +117,24 @@ def relabel_timeframes(bars: DataFrame) -> DataFrame:
     coded = F.col("timeframe").isin(*TIMEFRAME_OF_CODE)
     moved = bars.where(coded).withColumn("timeframe", look_up(F.col("timeframe"), TIMEFRAME_OF_CODE))
     return merge_touched(bars.where(~coded), moved, BAR_KEY, partial(upsert, key=BAR_KEY))
+
+
+def _merge_values(stored: DataFrame, offers: DataFrame, key: Sequence[str], offered: Mapping[str, str]) -> DataFrame:
+    """Apply the version rule to one offer per key. ``offered`` has SQL for the source of each value that they supply."""
+    if "source_seq" not in offers.columns:
+        offers = offers.withColumn("source_seq", F.lit(None).cast("long"))
+    older = "old.column_sources[{}]" if "column_sources" in stored.columns else "NULL"
+    held = {name: f"coalesce({older.format(index)}, old.source, '')" for index, name in enumerate(BAR_VALUES)}
+    in_turn = "(new.source = old.source AND new.source_seq < old.source_seq) IS NOT TRUE"
+    newest = "greatest(old.source, new.source)"
+    sources = (f"nullif(greatest({held[name]}, {offered.get(name, 'NULL')}), {newest})" for name in BAR_VALUES)
+    merged = {
+        **{name: name for name in key},
+        **{name: f"IF({source} >= {held[name]} AND {in_turn}, new.{name}, old.{name})" for name, source in offered.items()},
+        "created_at": "coalesce(old.created_at, new.created_at)",
+        "source": newest,
+        "source_seq": f"greatest({', '.join(f'IF({side}.source = {newest}, {side}.source_seq, NULL)' for side in ('old', 'new'))})",
+        "column_sources": f"IF(new.source IS NULL, old.column_sources, array({', '.join(sources)}))",
+    }
+    joined = stored.alias("old").join(offers.alias("new"), list(key), "full_outer")
+    return joined.selectExpr(*(f"{merged.get(name, f'old.{name}')} AS {name}" for name in stored.columns))

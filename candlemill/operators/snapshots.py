@@ -13,7 +13,6 @@ from candlemill.functions.numbers import finite, parse_number
 from candlemill.functions.object_keys import BAR_BUCKET, first_segment, is_snapshot, snapshot_timeframe
 from candlemill.functions.times import parse_timestamp
 from candlemill.operators.columns import all_present, evaluate_once
-from candlemill.operators.merge import BAR_VERSION, with_bar_version
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.skew import spread
 from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV, SERIES_KEY
@@ -72,8 +71,7 @@ def snapshot_bars(files: DataFrame) -> DataFrame:
 
 def snapshot_prices(files: DataFrame) -> DataFrame:
     """The prices and volumes of :func:`snapshot_bars` as updates, versioned by file and line."""
-    prices = snapshot_bars(files).select("object_key", "line_no", *BAR_KEY, *OHLCV)
-    return with_bar_version(prices, F.col("object_key"), F.col("line_no")).drop("object_key", "line_no")
+    return snapshot_bars(files).select(F.col("object_key").alias("source"), "line_no", *BAR_KEY, *OHLCV)
 
 
 def snapshot_rejects(files: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def snapshot_rejects(files: DataFrame) -> DataFrame:
 
 def load_check(files: DataFrame, stored: DataFrame) -> DataFrame:
     """Per series of the lake, how many of its bars are missing from, differ from or equal ``stored``."""
-    lake = latest_per_key(snapshot_prices(files), BAR_KEY, BAR_VERSION)
+    lake = latest_per_key(snapshot_prices(files), BAR_KEY, ["source", "line_no"])
     values = f"struct({', '.join(OHLCV)})"
     both = lake.selectExpr(*BAR_KEY, f"{values} AS lake").join(
         stored.where(all_present(BAR_KEY)).selectExpr(*BAR_KEY, f"{values} AS held"), list(BAR_KEY), "full_outer"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import finite
-from candlemill.functions.object_keys import snapshot_key
+from candlemill.functions.object_keys import snapshot_path
 from candlemill.functions.timeframes import (
     HISTORY_FETCHES,
     INTRADAY_FETCHES,
@@ -22,9 +22,8 @@ from candlemill.functions.timeframes import (
     look_up,
     lookback_start,
 )
-from candlemill.functions.times import second_fraction, time_literal
+from candlemill.functions.times import time_literal
 from candlemill.operators.indicators import add_indicators
-from candlemill.operators.merge import with_bar_version
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.series import measure_series
 from candlemill.operators.skew import Lookup
@@ -93,15 +92,29 @@ def newest_run_bars(landed: DataFrame, fetch: Fetch, symbols: DataFrame | None =
 
 
 def run_source() -> Column:
-    """The version of a run's bars: the key of its snapshot, extended to tell runs of one second apart."""
-    run_at = F.col("run_at")
-    return F.concat(snapshot_key(F.col("symbol"), F.col("timeframe"), run_at), second_fraction(run_at))
+    """The version of a run's bars: the path of its snapshot, just as a load of the lake's folder sees it."""
+    return snapshot_path(*map(F.col, RUN_KEY))
+
+
+def run_fingerprints(landed: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each run of ``symbols`` that has bars, with a ``fingerprint`` that changes whenever its rows do."""
+    row_hash = F.xxhash64("row_id", "ts", *(F.coalesce(name, F.lit(float("nan"))) for name in OHLCV))
+    runs = _within_lookback(landed, HISTORY_FETCHES).groupBy(*RUN_KEY)
+    summed = runs.agg(F.xxhash64(F.sum(row_hash.cast("decimal(20, 0)"))).alias("fingerprint"))
+    return summed.join(symbols, "symbol", "left_semi")
+
+
+def rows_of_runs(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The landed rows that belong to some runs of :func:`run_fingerprints`."""
+    code = look_up(F.col("timeframe"), {fetch.label: fetch.vendor_code for fetch in HISTORY_FETCHES})
+    wanted = runs.select("symbol", code.alias("bar_interval"), "run_at")
+    return Lookup(wanted, wanted.columns).join(landed, "left_semi", ["row_id"])
 
 
 def price_updates(landed: DataFrame) -> DataFrame:
     """Every timed row of a stored timeframe as an update, versioned by its run and landing order."""
     timed = normalize_bars(landed).where("ts IS NOT NULL")
-    return with_bar_version(timed, run_source(), F.col("row_id")).drop("run_at", "row_id")
+    return timed.withColumn("source", run_source()).withColumnRenamed("row_id", "source_seq").drop("run_at")
 
 
 def _within_lookback(landed: DataFrame, fetches: Sequence[Fetch]) -> DataFrame:

@@ -99,5 +99,8 @@ def write_commentaries(bars: DataFrame, model: TextModel, location: str) -> Data
 
 
 def _append_with_ids(rows: DataFrame, table: StoredTable, order: Sequence[str]) -> None:
-    last_id = table.read().agg(F.max("id")).first()[0] or 0
-    table.append(number_rows(table.unseen(rows), order, "id").withColumn("id", F.col("id") + last_id))
+    last_id = table.marks.get("last_id") or table.read().agg(F.max("id")).first()[0] or 0
+    numbered = number_rows(table.unseen(rows), order, "id")
+    # Ids are reserved before they are used, so a stop in between leaves a gap and never a double.
+    table.marks.advance("last_id", last_id + numbered.count())
+    table.append(numbered.withColumn("id", F.col("id") + last_id))

@@ -5,18 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.timeframes import TIMEFRAME_OF_CODE
+from candlemill.functions.timeframes import TIMEFRAME_OF_CODE, look_up
 from candlemill.functions.times import time_literal
 from candlemill.operators import merge
-from candlemill.operators.indicators import add_indicators
+from candlemill.operators.indicators import AVERAGE_SPANS, add_indicators
 from candlemill.operators.series import measure_series
 from candlemill.operators.skew import Lookup
 from candlemill.operators.vendor_frames import normalize_bars, price_updates
 from candlemill.schemas import BAR_KEY, INDICATORS, SERIES_KEY
 from candlemill.session import materialize, run_together
+from candlemill.sources.layouts import RESTATED_SERIES
 from candlemill.sources.quarantine import null_key_entries, set_aside
 from candlemill.sources.stored_table import StoredTable
 
+# The bars on either side of a change that its indicators depend on or reach, and the days that usually hold as many.
+_REACH_BARS = max(AVERAGE_SPANS) - 1
+_REACH_DAYS = {"hourly": 60, "daily": 330, "weekly": 1_500, "monthly": 6_500}
+
 
 def upsert_vendor_prices(landed: DataFrame, bars: StoredTable, quarantine: StoredTable, loaded_at: datetime) -> None:
     """Upsert the prices and volumes of landed rows into either bar table; stored indicators stay.
@@ -29,29 +34,44 @@ def upsert_vendor_prices(landed: DataFrame, bars: StoredTable, quarantine: Store
     run_together(
         bars.spark,
         lambda: set_aside(quarantine, rejects, refused_by=[bars]),
-        lambda: bars.upsert(updates, merge.BAR_VERSION),
+        lambda: bars.upsert_bars(updates),
     )
 
 
-def upsert_and_restate(updates: DataFrame, bars: StoredTable, loaded_at: datetime) -> None:
-    """Upsert versioned prices, and recompute every series that they touch over its whole history."""
-    updates = updates.withColumn("created_at", time_literal(loaded_at))
+def upsert_and_restate(updates: DataFrame, bars: StoredTable, loaded_at: datetime, incremental: bool = False) -> None:
+    """Upsert versioned prices, and give every series that they touch the indicators of its whole history.
+
+    An ``incremental`` caller is the table's only writer. It recomputes a series in full just once, and from then on
+    only around the changes.
+    """
+    updates, restated = updates.withColumn("created_at", time_literal(loaded_at)), bars.ledger(RESTATED_SERIES)
     if bars.exists():
-        bars.upsert(updates, merge.BAR_VERSION)
-        restate_series(bars, updates)
+        updates = materialize(updates)
+        bars.upsert_bars(updates, checkpointed=True)
+        series = updates.select(*SERIES_KEY).distinct()
+        if incremental:
+            series = series.join(_reach_of_changes(bars, updates, restated.read()), list(SERIES_KEY), "left")
+        restate_series(bars, series)
     else:
         # The first write covers every folder anyway, so it does both at once.
         bars.rewrite(updates, _merged_and_restated)
+    if incremental:
+        restated.append_new(updates.select(*SERIES_KEY))
 
 
 def restate_series(bars: StoredTable, series: DataFrame) -> None:
-    """Recompute the stored indicators of the given series. Only folders in which a value changes are rewritten."""
+    """Recompute the stored indicators of distinct series. Only folders in which a value changes are rewritten.
+
+    Optional times narrow the work: bars are read from ``since`` to ``until``, and restated from ``first`` on.
+    """
     bars.recover()
-    wanted = Lookup(series.select(*SERIES_KEY).distinct(), SERIES_KEY)
+    open_bounds = {name: F.lit(None).cast("timestamp_ntz") for name in ("since", "first", "until") if name not in series.columns}
+    wanted = Lookup(series.withColumns(open_bounds), SERIES_KEY)
     indicators = f"struct({', '.join(INDICATORS)})"
-    stored = bars.read_near(wanted.rows, by=["tier"]).selectExpr(*BAR_KEY, "close", "volume", f"{indicators} AS held")
-    restated = add_indicators(wanted.join(stored, "left_semi", ["ts"]))
-    bars.upsert(restated.where(f"held != {indicators}").select(*BAR_KEY, *INDICATORS))
+    stored = bars.read_series(wanted.rows).selectExpr(*BAR_KEY, "close", "volume", f"{indicators} AS held")
+    needed = wanted.join(stored, "inner", ["ts"]).where("(ts < since OR ts > until) IS NOT TRUE").drop("since", "until")
+    changed = add_indicators(needed).where(f"(ts < first) IS NOT TRUE AND held != {indicators}")
+    bars.upsert(changed.select(*BAR_KEY, *INDICATORS))
 
 
 def relabel_timeframes(bars: StoredTable, quarantine: StoredTable) -> None:
@@ -65,9 +85,25 @@ def relabel_timeframes(bars: StoredTable, quarantine: StoredTable) -> None:
     )
 
 
+def _reach_of_changes(bars: StoredTable, updates: DataFrame, restated: DataFrame) -> DataFrame:
+    """Bounds for :func:`restate_series`. A side stays open unless enough complete bars are found near the changes."""
+    margin = F.make_dt_interval(look_up(F.col("timeframe"), _REACH_DAYS))
+    changes = updates.groupBy(*SERIES_KEY).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    changes = changes.withColumns({"since": F.col("first") - margin, "until": F.col("last") + margin})
+    guesses = Lookup(changes.join(restated, list(SERIES_KEY), "left_semi"), SERIES_KEY)
+    complete = bars.read_series(guesses.rows).where("close IS NOT NULL AND volume IS NOT NULL").select(*BAR_KEY)
+    near = guesses.join(complete, "inner", ["ts"]).where("ts BETWEEN since AND until")
+    enough_before, enough_after = (F.expr(f"count_if({side}) >= {_REACH_BARS}") for side in ("ts < first", "ts > last"))
+    return near.groupBy(*SERIES_KEY).agg(
+        F.when(enough_before, F.min("since")).alias("since"),
+        F.when(enough_before, F.min("first")).alias("first"),
+        F.when(enough_after, F.min("until")).alias("until"),
+    )
+
+
 def _merged_and_restated(stored: DataFrame, updates: DataFrame) -> DataFrame:
     touched = Lookup(updates.select(*SERIES_KEY).distinct(), SERIES_KEY)
-    merged = merge.upsert(touched.join(stored, "left_semi", ["ts"]), updates, BAR_KEY, merge.BAR_VERSION)
+    merged = merge.upsert_bars(touched.join(stored, "left_semi", ["ts"]), updates, BAR_KEY)
     split = measure_series(stored.select(*BAR_KEY).unionByName(updates.select(*BAR_KEY)), SERIES_KEY)
     if split.needed:
         # Cutting a long series reads it twice, which would repeat the merge.

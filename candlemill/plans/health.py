@@ -10,8 +10,8 @@ from candlemill.operators.coverage import warehouse_beside_lake
 from candlemill.operators.serving import recent_bars
 from candlemill.operators.snapshots import parse_snapshots
 from candlemill.session import run_together
+from candlemill.sources.object_folders import read_object_folder
 from candlemill.sources.published import publish_rows
-from candlemill.sources.snapshot_files import read_object_folder
 
 NEWEST_BARS_SHOWN = 3
 

@@ -11,11 +11,11 @@ from candlemill.functions.timeframes import intraday_fetch
 from candlemill.functions.times import time_literal
 from candlemill.operators import vendor_choice
 from candlemill.operators.coverage import stored_rows
-from candlemill.operators.merge import BAR_VERSION, FINAL_SEQ, with_bar_version
-from candlemill.operators.vendor_frames import history_bars, ingest_requests, run_source
+from candlemill.operators.vendor_frames import history_bars, ingest_requests, rows_of_runs, run_fingerprints, run_source
 from candlemill.operators.vendor_payloads import RESPONSE_COLUMNS, parse_payloads, payload_bars, payload_rejects
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import materialize, run_together
+from candlemill.sources.layouts import LOADED_RUNS
 from candlemill.sources.published import publish_rows
 from candlemill.sources.quarantine import set_aside
 from candlemill.sources.snapshot_files import read_snapshots, write_snapshots
@@ -63,17 +63,32 @@ def scheduled_ingest(
     ``landed`` holds the vendor's runs, or is a function that fetches a new one at ``loaded_at``. The newest
     run wins each bar in whatever order runs are loaded. Returns the rows now stored per loaded series, which
     are also published at ``report``. Live fetches that fail are published under it as ``failed_fetches``.
+
+    A run that this table has taken through this lake before is passed over, unless its rows have changed.
     """
     if callable(landed):
         landed = fetch_frames(ingest_requests(symbols, loaded_at), landed, loaded_at)
         failed = landed.where("error IS NOT NULL").select("symbol", "bar_interval", "error")
         if failure_count := publish_rows(failed, f"{report}/failed_fetches").count():
             log.warning("%d fetches failed; see %s/failed_fetches", failure_count, report)
+    ledger = bars.ledger(LOADED_RUNS)
+    runs = fresh = materialize(run_fingerprints(landed, symbols).withColumn("lake", F.lit(lake)))
+    if ledger.exists():
+        fresh = materialize(runs.join(ledger.read_near(runs), runs.columns, "left_anti"))
+        landed = rows_of_runs(landed, fresh)
+
     written = _land(symbols, landed, lake)
-    loaded = read_snapshots(written.select(*SERIES_KEY, run_source().alias("run"), "file_path"))
-    updates = with_bar_version(loaded, F.col("run"), F.lit(FINAL_SEQ)).withColumn("created_at", time_literal(loaded_at))
-    run_together(bars.spark, lambda: manifest.upsert(written), lambda: bars.upsert(updates, BAR_VERSION))
-    return publish_rows(stored_rows(written.select(*SERIES_KEY).distinct(), bars.read()), report)
+    loaded = read_snapshots(written.select(*SERIES_KEY, run_source().alias("source"), "file_path"))
+    updates = loaded.withColumn("created_at", time_literal(loaded_at))
+    run_together(bars.spark, lambda: manifest.upsert(written), lambda: bars.upsert_bars(updates))
+
+    series = runs.select(*SERIES_KEY).distinct()
+    counts, _ = run_together(
+        bars.spark,
+        lambda: publish_rows(stored_rows(series, bars.read_series(series)), report),
+        lambda: ledger.replace_rows(fresh),
+    )
+    return counts
 
 
 def multi_symbol_ingest(

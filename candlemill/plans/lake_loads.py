@@ -4,15 +4,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from candlemill.functions.object_keys import ANALYSIS_BUCKET, COIN_BUCKET
 from candlemill.functions.times import time_literal
 from candlemill.operators import json_objects
 from candlemill.operators.coverage import stored_rows, table_counts
-from candlemill.operators.merge import BAR_VERSION, upsert_supplied_columns
+from candlemill.operators.merge import upsert_supplied_columns
 from candlemill.operators.snapshots import parse_snapshots, snapshot_bars, snapshot_prices, snapshot_rejects
 from candlemill.plans.bar_updates import upsert_and_restate
 from candlemill.schemas import SERIES_KEY
 from candlemill.session import materialize, run_together
+from candlemill.sources.object_folders import read_bucket_folders
 from candlemill.sources.published import publish_rows
 from candlemill.sources.quarantine import set_aside
 from candlemill.sources.stored_table import StoredTable
@@ -35,7 +38,7 @@ def upsert_snapshots(objects: DataFrame, bars: StoredTable, quarantine: StoredTa
     run_together(
         bars.spark,
         lambda: set_aside(quarantine, snapshot_rejects(files), refused_by=[bars]),
-        lambda: bars.merge_by_key(lines, partial(upsert_supplied_columns, created_at=created_at)),
+        lambda: bars.merge_by_key(lines, partial(upsert_supplied_columns, created_at=created_at), checkpointed=True),
     )
     return lines
 
@@ -65,8 +68,8 @@ def lake_backfill(
     run_together(
         main.spark,
         lambda: set_aside(quarantine, snapshot_rejects(files), refused_by=[legacy, main]),
-        lambda: legacy.upsert(updates, BAR_VERSION),
-        lambda: main.upsert(updates, BAR_VERSION),
+        lambda: legacy.upsert_bars(updates, checkpointed=True),
+        lambda: main.upsert_bars(updates, checkpointed=True),
     )
     return publish_rows(table_counts({table.layout.name: table.read() for table in (legacy, main)}), report)
 
@@ -91,6 +94,27 @@ def import_analysis_files(objects: DataFrame, analyses: StoredTable, quarantine:
     _add_records(json_objects.parse_analysis_files(objects), analyses, quarantine)
 
 
+def import_json_folder(folder: str, coins: StoredTable, analyses: StoredTable, quarantine: StoredTable) -> DataFrame:
+    """Load the coin snapshots and analysis files under ``<folder>/<bucket>/``, and account for every file there.
+
+    A file is ``skipped`` unless its name ends in ``.json``; else ``loaded``, with the main values that its table now
+    holds for it, or ``rejected``. Importing again adds nothing.
+    """
+    objects = read_bucket_folders(coins.spark, folder)
+    ingest_coin_snapshots(objects, coins, quarantine)
+    import_analysis_files(objects, analyses, quarantine)
+
+    def held(table: StoredTable, bucket: str, *columns: str) -> DataFrame:
+        return table.read().select(F.lit(bucket).alias("bucket"), "object_key", F.lit("loaded").alias("status"), *columns)
+
+    stored = held(coins, COIN_BUCKET, "id", "current_price", "last_updated").unionByName(
+        held(analyses, ANALYSIS_BUCKET, "title", "content", "symbols", "created_at"), allowMissingColumns=True
+    )
+    files = objects.select("bucket", "object_key", F.col("size_bytes").alias("file_bytes"))
+    not_loaded = F.when(F.col("object_key").endswith(".json"), "rejected").otherwise("skipped")
+    return files.join(stored, ["bucket", "object_key"], "left").withColumn("status", F.coalesce("status", not_loaded))
+
+
 def _add_records(parsed: DataFrame, table: StoredTable, quarantine: StoredTable) -> None:
     parsed = materialize(parsed)
     run_together(

@@ -10,7 +10,7 @@ from candlemill.queries.settings import LOADED_AT, scratch_warehouse, stored_bar
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
 from candlemill.streaming import bar_feeds, exchanges, scoring, trade_bars
-from candlemill.streaming.triggers import await_all
+from candlemill.streaming.closed_bars import ClosedBars
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,9 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute bars that were published as final, an hour after their end."""
     warehouse = scratch_warehouse(spark, data_dir, "stream-closed")
-    running = trade_bars.publish_closed_bars(
-        stream_table(spark, data_dir, "trade_ticks"),
-        warehouse.closed_bars,
-        warehouse.table(layouts.LATE_TICKS),
-        warehouse.checkpoint("closed_bars"),
-    )
-    await_all(running)
-    return trade_bars.read_closed_bars(spark, warehouse.closed_bars)
+    job = ClosedBars.of(warehouse)
+    job.publish(stream_table(spark, data_dir, "trade_ticks"), warehouse.checkpoint("closed_bars"))
+    return job.bars.read()
 
 
 def stream_predict_close(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from candlemill.functions.timeframes import FETCHES
 from candlemill.operators import vendor_frames
 from candlemill.operators.vendor_payloads import DAILY, parse_payloads
 from candlemill.plans import health, ingest
+from candlemill.plans.serving import serve_stored
 from candlemill.queries.settings import LOADED_AT, RUN_AT, scratch_warehouse, stored_bars
 from candlemill.schemas import OHLCV
+from candlemill.session import run_together
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table
 from candlemill.sources.warehouse import Warehouse
@@ -78,17 +80,29 @@ def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main bar table after the hourly job has taken every tracked series through the lake."""
     warehouse = scratch_warehouse(spark, data_dir, "scheduled-ingest")
-    bars = warehouse.table(layouts.BARS)
+    _ingest(spark, data_dir, warehouse)
+    return stored_bars(warehouse.table(layouts.BARS))
+
+
+def ingest_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From vendor to client: store both bar tables, run the hourly job on them, then answer every series request."""
+    warehouse = scratch_warehouse(spark, data_dir, "ingest-and-serve")
+    main, legacy = warehouse.table(layouts.BARS), warehouse.table(layouts.LEGACY_BARS)
+    run_together(spark, main.create, legacy.create)
+    _ingest(spark, data_dir, warehouse)
+    return serve_stored(read_table(spark, data_dir, "series_requests"), main, legacy)
+
+
+def _ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
     ingest.scheduled_ingest(
         read_table(spark, data_dir, "tracked_symbols"),
         read_table(spark, data_dir, "vendor_bars"),
         LOADED_AT,
         warehouse.lake,
         warehouse.table(layouts.MANIFEST),
-        bars,
+        warehouse.table(layouts.BARS),
         warehouse.report("stored_rows"),
     )
-    return stored_bars(bars)
 
 
 def _crawl(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:

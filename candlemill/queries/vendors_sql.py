@@ -8,6 +8,7 @@ from candlemill.queries.bars_sql import (
     upserted,
     with_indicators,
 )
+from candlemill.queries.serving_sql import SERVED_BARS
 from candlemill.schemas import BAR_VALUES, OHLCV
 
 
@@ -58,6 +59,11 @@ WITH newest AS (
 SELECT * FROM {upserted("newest", BAR_VALUES)}
 """
 
+SERVED_INGESTED_BARS = f"""
+WITH ingested AS ({INGESTED_BARS})
+SELECT * FROM (WITH stock_data_v2 AS (FROM ingested) FROM ({SERVED_BARS}))
+"""
+
 _FIELD_VALUES = ", ".join(f"max(nullif(number, 'NaN')) FILTER (field = '{name}') AS {name}" for name in OHLCV)
 
 PARSED_PAYLOADS = f"""

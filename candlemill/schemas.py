@@ -45,6 +45,9 @@ INPUT_TABLES = {
         volume=LONG,
     ),
     "vendor_payloads": schema_of(payload_id=LONG, symbol=TEXT, bar_interval=TEXT, fetched_at=TIME, payload=TEXT),
+    "payload_arrivals": schema_of(
+        payload_id=LONG, arrival_no=INT, symbol=TEXT, bar_interval=TEXT, fetched_at=TIME, payload=TEXT
+    ),
     "trade_ticks": schema_of(tick_id=LONG, symbol=TEXT, traded_at=TIME, price=DOUBLE, quantity=LONG, received_at=TIME),
     "lake_objects": schema_of(object_key=TEXT, bucket=TEXT, size_bytes=LONG, last_modified=TIME, content=TEXT),
     "stock_data": schema_of(id=LONG, symbol=TEXT, ts=TIME, **doubles(*OHLCV), created_at=TIME),

@@ -54,6 +54,25 @@ class Folder:
         return self._path_class(self._root, name)
 
 
+class Marks:
+    """Named numbers that only grow. Each is the name of an empty file, so it changes in one step."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def get(self, name: str, default: int | None = None) -> int | None:
+        """The number that a mark has reached."""
+        return max((int(found.split("@")[1]) for found in self._folder.find(f"{name}@*")), default=default)
+
+    def advance(self, name: str, value: int) -> None:
+        """Raise a mark to ``value``, unless it is there or beyond."""
+        current = self.get(name)
+        if current is None:
+            self._folder.mark(f"{name}@{value}")
+        elif value > current:
+            self._folder.move(f"{name}@{current}", f"{name}@{value}")
+
+
 def publish_version(spark: SparkSession, location: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new version folder, then make it the current one. Returns that folder.
 

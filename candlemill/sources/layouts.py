@@ -1,9 +1,13 @@
 """The layout of every table that the jobs keep.
 
-Folders follow time, because new and revised rows are recent. To choose another grain for a new table, pass
-``dataclasses.replace(layout, folders=...)`` to :class:`~candlemill.sources.stored_table.StoredTable`.
+Folders follow time, because new and revised rows are recent. A large table of series is cut finer still, by symbol
+and by shorter periods; see :class:`~candlemill.sources.stored_table.Grain`.
 """
 
+from dataclasses import replace
+
+from pyspark.sql.types import StructType
+
 from candlemill.functions.json_values import RAW_JSON
 from candlemill.functions.timeframes import HISTORY_FETCHES
 from candlemill.operators.json_objects import COIN_SNAPSHOT
@@ -16,6 +20,7 @@ from candlemill.schemas import (
     LEGACY_BAR_KEY,
     LONG,
     OHLCV,
+    SERIES_KEY,
     TEXT,
     TEXT_LIST,
     TIME,
@@ -47,6 +52,10 @@ _SPAN = (
     f"CASE WHEN {_TIER} IN ('weekly', 'monthly') THEN concat(left(string(ts), 3), '0s') "
     f"WHEN {_TIER} = 'daily' THEN {_year('ts')} ELSE {_month('ts')} END"
 )
+_FINE_SPAN = (
+    f"CASE WHEN {_TIER} IN ('weekly', 'monthly') THEN {_year('ts')} "
+    f"WHEN {_TIER} = 'daily' THEN {_month('ts')} ELSE {_day('ts')} END"
+)
 
 BARS = Layout(
     "stock_data_v2",
@@ -62,6 +71,7 @@ BARS = Layout(
     ),
     key=BAR_KEY,
     folders={"tier": _TIER, "span": _SPAN},
+    fine_period=_FINE_SPAN,
 )
 
 LEGACY_BARS = Layout(
@@ -69,6 +79,7 @@ LEGACY_BARS = Layout(
     schema_of(symbol=TEXT, ts=TIME, **doubles(*OHLCV), created_at=TIME, source=TEXT, source_seq=LONG),
     key=LEGACY_BAR_KEY,
     folders={"year": _year("ts")},
+    fine_period=_month("ts"),
 )
 
 PAYLOAD_BARS = Layout(
@@ -76,6 +87,13 @@ PAYLOAD_BARS = Layout(
     schema_of(symbol=TEXT, bar_interval=TEXT, ts=TIME, **doubles(*OHLCV), fetched_at=TIME, payload_id=LONG),
     key=("symbol", "bar_interval", "ts"),
     folders={"span": f"IF(bar_interval = 'Daily', {_year('ts')}, {_month('ts')})"},
+    fine_period=f"IF(bar_interval = 'Daily', {_month('ts')}, {_day('ts')})",
+)
+
+ARRIVED_BARS = replace(
+    PAYLOAD_BARS,
+    name="arrived_bars",
+    schema=StructType([*PAYLOAD_BARS.schema, *schema_of(first_arrival_no=INT, last_arrival_no=INT, write_count=LONG)]),
 )
 
 TRADES = Layout(
@@ -85,9 +103,11 @@ TRADES = Layout(
     folders={"day": _day("traded_at")},
 )
 
+ON_TIME_TICKS = replace(TRADES, name="on_time_ticks")
+
 LATE_TICKS = Layout(
     "late_ticks",
-    schema_of(tick_id=LONG, symbol=TEXT, traded_at=TIME, price=DOUBLE, quantity=LONG, received_at=TIME),
+    schema_of(tick_id=LONG, symbol=TEXT, traded_at=TIME, price=DOUBLE, quantity=LONG, received_at=TIME, reason=TEXT),
     key=("tick_id",),
     folders={"month": _month("received_at")},
 )
@@ -97,8 +117,11 @@ TRADE_BARS = Layout(
     schema_of(symbol=TEXT, ts=TIME, **doubles(*OHLCV), tick_count=LONG),
     key=("symbol", "ts"),
     folders={"month": _month("ts")},
+    fine_period=_day("ts"),
 )
 
+CLOSED_BARS = replace(TRADE_BARS, name="closed_bars")
+
 MANIFEST = Layout(
     "manifest",
     schema_of(
@@ -108,6 +131,23 @@ MANIFEST = Layout(
     folders={"month": _month("run_at")},
 )
 
+# What has been done to a bar table already, so that a job can pass it over the next time.
+LOADED_RUNS = Layout(
+    "loaded_runs",
+    schema_of(symbol=TEXT, timeframe=TEXT, run_at=TIME, fingerprint=LONG, lake=TEXT),
+    key=MANIFEST.key,
+    folders=MANIFEST.folders,
+)
+
+LOADED_FILES = Layout(
+    "loaded_files",
+    schema_of(path=TEXT, size_bytes=LONG, last_modified=TIME),
+    key=("path", "size_bytes", "last_modified"),
+    folders={"month": _month("last_modified")},
+)
+
+RESTATED_SERIES = Layout("restated_series", schema_of(symbol=TEXT, timeframe=TEXT), SERIES_KEY, {"tier": _TIER})
+
 QUARANTINE = Layout(
     "quarantine",
     schema_of(origin=TEXT, item=TEXT, reason=TEXT, detail=TEXT),
@@ -229,6 +269,7 @@ BAR_VECTORS = Layout(
     ),
     key=LEGACY_BAR_KEY,
     folders={"year": _year("ts")},
+    fine_period=_month("ts"),
 )
 
 PREDICTIONS = Layout(

@@ -6,35 +6,31 @@ is fixed by its rows, which makes a repeated task or run harmless.
 """
 
 import io
-import posixpath
 import re
-import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from datetime import datetime
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from candlemill.functions.object_keys import snapshot_key
-from candlemill.functions.times import from_instant, run_stamp
+from candlemill.functions.object_keys import snapshot_key, snapshot_path
+from candlemill.functions.times import run_stamp
 from candlemill.operators.skew import task_count
 from candlemill.operators.vendor_frames import RUN_KEY
 from candlemill.schemas import BAR_VALUES, LONG, TEXT, TIME, doubles, schema_of
 from candlemill.sources.folders import Folder
-from candlemill.sources.task_files import TaskFileSystems, folder_for_tasks
+from candlemill.sources.task_files import TaskFileSystems, folder_for_tasks, whole_file
 
 SNAPSHOT_HEADER = ("symbol", "timestamp", "timeframe", *BAR_VALUES)
+# Cells are not quoted, so an empty symbol or one with a comma or line break cannot be written in one.
+UNWRITABLE_SYMBOL = r"^$|[,\r\n]"
 
 _HEADER_LINE = ",".join(SNAPSHOT_HEADER).encode() + b"\n"
 _CELL_TYPES = {"timestamp": pa.timestamp("us", "UTC"), **dict.fromkeys(BAR_VALUES, pa.float64())}
@@ -43,11 +39,16 @@ _BLOCK_BYTES = 2 << 20
 
 
 def write_snapshots(bars: DataFrame, lake: str) -> DataFrame:
-    """A manifest whose evaluation writes the snapshots of ``bars``, oldest bar first. Evaluate it once."""
+    """A manifest whose evaluation writes the snapshots of ``bars``, oldest bar first. Evaluate it once.
+
+    The cell of an :data:`UNWRITABLE_SYMBOL` stays empty. Only the manifest then names it, and a load of the folder
+    quarantines those lines.
+    """
     root = folder_for_tasks(bars.sparkSession, lake)
     Folder(bars.sparkSession, root).create()
     ordered = bars.repartition(*RUN_KEY).sortWithinPartitions(*RUN_KEY, "ts")
     cells = ordered.selectExpr(*RUN_KEY, "concat(string(ts), '+00:00') AS timestamp", *BAR_VALUES)
+    cells = cells.withColumn("path", snapshot_path(*map(F.col, RUN_KEY)))
     return cells.mapInArrow(partial(_write_files, root), _WRITTEN).select(
         *RUN_KEY,
         run_stamp(F.col("run_at")).alias("execution_date"),
@@ -67,86 +68,34 @@ def read_snapshots(manifest: DataFrame) -> DataFrame:
     return files.mapInArrow(_read_files, schema_of(**kept, ts=TIME, **doubles(*BAR_VALUES)))
 
 
-def read_object_folder(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
-    """The files under a folder as the lake objects of one bucket, keyed by their relative paths.
-
-    Spark skips empty files and names that start with ``_`` or ``.``. Content is read only if it is used.
-    """
-    return _as_objects(spark.read, Folder(spark, folder), bucket)
-
-
-def stream_object_folder(
-    spark: SparkSession, folder: str, bucket: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_object_folder` as a stream of new files. A file that is replaced is not read again."""
-    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_objects(reader, Folder(spark, folder), bucket)
-
-
-def _as_objects(reader: DataFrameReader | DataStreamReader, folder: Folder, bucket: str) -> DataFrame:
-    root = folder.qualified_path()
-    if not folder.has():
-        raise FileNotFoundError(f"There is no folder {root}")
-    return reader.load(root, "binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("object_key"),
-        F.lit(bucket).alias("bucket"),
-        F.col("length").alias("size_bytes"),
-        from_instant(F.col("modificationTime")).alias("last_modified"),
-        F.col("content").cast("string"),
-    )
-
-
-def _plain_name(symbol: str) -> str:
-    """A symbol as it is, or percent-encoded if it could break a line apart or lead out of its folder."""
-    return symbol if re.fullmatch(r"[A-Za-z0-9^][A-Za-z0-9^=._-]*", symbol) else "%" + quote(symbol, safe="")
-
-
-def _file_name(run_at: datetime) -> str:
-    return run_at.isoformat("_").replace(":", "-") + ".csv"
-
-
-def _cut_at_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut sorted batches wherever the run changes, and give each piece with its run."""
+def _cut_at_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut sorted batches wherever the run changes, and give each piece with the path of its snapshot."""
     for batch in batches:
-        changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in RUN_KEY], axis=0)
-        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), batch.num_rows]):
-            yield tuple(batch[name][start].as_py() for name in RUN_KEY), batch[start:end]
-
-
-@contextmanager
-def _whole_file(files: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write to a hidden draft of this attempt's own, which gets its real name once it is complete."""
-    folder = posixpath.dirname(path)
-    files.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.part"
-    out = files.open_output_stream(draft, compression=None)
-    try:
-        with out:
-            yield out
-    except BaseException:
-        files.delete_file(draft)
-        raise
-    files.move(draft, path)
+        changes = np.flatnonzero(pc.not_equal(batch["path"][1:], batch["path"][:-1])) + 1
+        for start, end in pairwise([0, *changes, batch.num_rows]):
+            yield batch["path"][start].as_py(), batch[start:end]
 
 
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_systems = TaskFileSystems()
-    unquoted = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
-    for (symbol, timeframe, run_at), pieces in groupby(_cut_at_runs(batches), key=itemgetter(0)):
-        name = _plain_name(symbol)
-        uri = f"{root}/{name}/{timeframe}/{_file_name(run_at)}"
-        row_count = 0
-        with _whole_file(*file_systems.locate(uri)) as out:
+    for path, pieces in groupby(_cut_at_runs(batches), key=itemgetter(0)):
+        uri, row_count = f"{root}/{path}", 0
+        with whole_file(*file_systems.locate(uri)) as out:
             out.write(_HEADER_LINE)
             for _, piece in pieces:
-                cells = [pa.repeat(name, piece.num_rows), *piece.select(SNAPSHOT_HEADER[1:]).columns]
-                arrow_csv.write_csv(pa.record_batch(cells, SNAPSHOT_HEADER), out, unquoted)
+                out.write(_as_lines(piece))
                 row_count += piece.num_rows
         yield pa.record_batch([*piece[:1].select(RUN_KEY).columns, [uri], [row_count]], _WRITTEN.names)
 
 
+def _as_lines(bars: pa.RecordBatch) -> bytes:
+    symbol, rest = bars["symbol"][0].as_py(), io.BytesIO()
+    cell = b"," if re.search(UNWRITABLE_SYMBOL, symbol) else symbol.encode() + b","
+    unquoted = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
+    arrow_csv.write_csv(bars.select(SNAPSHOT_HEADER[1:]), rest, unquoted)
+    return cell + cell.join(rest.getvalue().splitlines(keepends=True))
+
+
 def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Snapshots are small and share a header, so the lines of many are parsed in one go."""
     file_systems = TaskFileSystems()
@@ -176,7 +125,8 @@ def _parse_blocks(manifest: pa.RecordBatch, blocks: list[tuple[int, bytes]]) ->
     cells = arrow_csv.read_csv(
         pa.py_buffer(b"".join(texts)),
         arrow_csv.ReadOptions(column_names=SNAPSHOT_HEADER, use_threads=False),
-        convert_options=arrow_csv.ConvertOptions(column_types=_CELL_TYPES, include_columns=list(_CELL_TYPES)),
+        arrow_csv.ParseOptions(quote_char=False),
+        arrow_csv.ConvertOptions(column_types=_CELL_TYPES, include_columns=list(_CELL_TYPES)),
     )
     origins = manifest.drop_columns("file_path").take(np.repeat(entries, [text.count(b"\n") for text in texts]))
     columns = [*origins.columns, cells["timestamp"].cast(pa.timestamp("us")), *cells.select(BAR_VALUES).columns]

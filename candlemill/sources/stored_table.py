@@ -5,25 +5,47 @@ overwrite. That assumes one writer per table and is not atomic across folders. U
 are idempotent, so running a stopped job again completes it.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlemill.operators.columns import all_present, conform
-from candlemill.operators.merge import Merge, merge_touched, upsert
+from candlemill.operators.merge import Merge, merge_touched, upsert, upsert_bars
 from candlemill.operators.skew import fits_broadcast
 from candlemill.schemas import TEXT
 from candlemill.session import materialize
-from candlemill.sources.folders import Folder
+from candlemill.sources.folders import Folder, Marks
 
 # Marks that the writing of initial rows has begun, and that a write has ended.
 _BEGUN = "_BEGUN"
 _COMPLETE = "_SUCCESS"
 
+# A new table gets a bucket for so many initial rows, and fine periods if it fills so many buckets.
+_BUCKET_ROWS = 5_000_000
+_BUCKETS_PER_FINE_BUCKET = 12
+# Up to so many symbols are named in a scan, which lets Parquet skip the row groups of the others.
+_NAMED_SYMBOLS = 10
+
+
+class Grain(NamedTuple):
+    """How finely a table of series is cut: into ``buckets`` by a hash of the symbol, and into ``fine`` periods."""
+
+    buckets: int = 1
+    fine: bool = False
+
+    @classmethod
+    def for_rows(cls, rows: int) -> "Grain":
+        """The grain that keeps the folders of a table of that size from growing with it."""
+        buckets = max(1, rows // _BUCKET_ROWS)
+        is_fine = buckets >= _BUCKETS_PER_FINE_BUCKET
+        return cls(buckets // _BUCKETS_PER_FINE_BUCKET if is_fine else buckets, is_fine)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,6 +54,8 @@ class Layout:
     ``folders`` maps partition columns to SQL over the table's columns. Two versions of a row must fall in
     the same folder. ``key_required`` is false for tables whose oldest rows were written without the key.
     ``regroup`` is false if a write fills only a folder or two, so that its rows need no shuffle.
+
+    A table of series has a ``fine_period``: shorter spans of ``ts`` for its last folder column, for a :class:`Grain`.
     """
 
     name: str
@@ -42,18 +66,41 @@ class Layout:
     regroup: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    fine_period: str | None = None
 
 
 class StoredTable:
-    """The table at ``path``. Until its first write it holds the ``initial`` rows, or none."""
+    """The table at ``path``. Until its first write it holds the ``initial`` rows, or none.
+
+    The first write fixes the ``grain`` for good. By default it suits the number of initial rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, initial: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, initial: DataFrame | None = None, grain: Grain | None = None
+    ):
         self.spark = spark
         self.path = path
         self.layout = layout
+        self.marks = Marks(spark, f"{path}/_marks")
         self._initial = initial
+        self._wanted_grain = grain
         self._folder = Folder(spark, path)
 
+    @property
+    def folders(self) -> dict[str, str]:
+        """The layout's folder columns at this table's grain."""
+        folders = dict(self.layout.folders)
+        if self.layout.fine_period:
+            if self.marks.get("fine"):
+                folders[list(folders)[-1]] = self.layout.fine_period
+            if buckets := self.marks.get("buckets"):
+                folders["bucket"] = f"pmod(xxhash64(symbol), {buckets})"
+        return folders
+
+    def ledger(self, layout: Layout) -> "StoredTable":
+        """A table inside this one's folder, in which a job records what it has done to this one."""
+        return StoredTable(self.spark, f"{self.path}/_ledgers/{layout.name}", layout)
+
     def exists(self) -> bool:
         """Whether the table has been written. Initial rows count as written only once all of them are."""
         if self._folder.has(_COMPLETE):
@@ -66,17 +113,44 @@ class StoredTable:
         """Whether any row has been stored under these values of the leading folder columns."""
         return self._folder.has("/".join(f"{name}={value}" for name, value in values.items()))
 
-    def read(self) -> DataFrame:
-        """All rows. Read again after a write: a DataFrame keeps the files that it first saw."""
-        return self._scan().select(*self.layout.schema.names) if self.exists() else self._starting_rows()
+    def read(self, folders: Column | str | None = None) -> DataFrame:
+        """All rows, or at least those whose ``folders`` meet a condition.
 
-    def read_near(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows of the folders that ``rows`` fall in, going by all folder columns or some."""
+        Read again after a write: a DataFrame keeps the files that it first saw.
+        """
         if not self.exists():
             return self._starting_rows()
-        folder = F.concat_ws("/", *(by or self.layout.folders))
-        touched = [name for (name,) in self._with_folders(rows).select(folder).distinct().collect()]
-        return self._scan().where(folder.isin(touched)).select(*self.layout.schema.names)
+        return (self._scan() if folders is None else self._scan().where(folders)).select(*self.layout.schema.names)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the folders that ``rows`` fall in."""
+        if not self.exists():
+            return self._starting_rows()
+        folder = F.concat_ws("/", *self.folders)
+        return self.read(folder.isin([name for (name,) in self._with_folders(rows).select(folder).distinct().collect()]))
+
+    def read_series(self, series: DataFrame) -> DataFrame:
+        """At least the rows of the given ``series``, from only the folders that can hold them.
+
+        Optional columns ``since`` and ``until`` bound the times wanted; null leaves a side open.
+        """
+        if not self.exists():
+            return self._starting_rows()
+        folders = self.folders
+        period_name = list(self.layout.folders)[-1]
+        period = F.expr(folders.pop(period_name))
+        place = F.concat_ws("/", *(F.expr(sql).cast("string") for sql in folders.values())).alias("place")
+        for bound, unbounded in (("since", ""), ("until", "~")):
+            ts = F.col(bound) if bound in series.columns else F.lit(None).cast("timestamp_ntz")
+            series = series.withColumn("ts", ts).withColumn(bound, F.coalesce(period, F.lit(unbounded)))
+
+        # The names of periods sort by time. There is one range of them for each tier and bucket.
+        spans = series.groupBy(place).agg(F.min("since"), F.max("until")).collect()
+        span = F.from_json(F.lit(json.dumps({name: ends for name, *ends in spans})), "map<string, array<string>>")
+        span = span[F.concat_ws("/", *folders)]
+        stored = self.read(F.col(period_name).between(span[0], span[1]))
+        symbols = [symbol for (symbol,) in series.select("symbol").distinct().take(_NAMED_SYMBOLS + 1)]
+        return stored.where(F.col("symbol").isin(symbols)) if len(symbols) <= _NAMED_SYMBOLS else stored
 
     def refused_rows(self) -> DataFrame | None:
         """The initial rows that the table leaves out for a null key part, if it can have any."""
@@ -84,12 +158,17 @@ class StoredTable:
             return None
         return self._initial.where(~all_present(self.layout.key))
 
+    def create(self) -> None:
+        """Write the initial rows, unless the table exists."""
+        if not self.exists():
+            self._write(self._starting_rows(), "overwrite")
+
     def recover(self) -> None:
         """Put back a folder that an overwrite had taken away, but not yet replaced, when it was killed.
 
         :meth:`rewrite` does this itself. A writer that reads the table first has to do it before reading.
         """
-        pattern = "/".join(f"{name}=*" for name in self.layout.folders)
+        pattern = "/".join(f"{name}=*" for name in self.folders)
         for marker in self._folder.find(f".spark-staging-*/{_COMPLETE}"):
             staging = marker.split("/")[0]
             for staged in self._folder.find(f"{staging}/{pattern}"):
@@ -97,16 +176,24 @@ class StoredTable:
                 if not self._folder.has(target):
                     self._folder.move(staged, target)
 
-    def rewrite(self, changes: DataFrame, merge: Merge) -> None:
-        """Replace the folders that ``changes`` fall in with ``merge(their rows, changes)``."""
+    def rewrite(self, changes: DataFrame, merge: Merge, checkpointed: bool = False) -> None:
+        """Replace the folders that ``changes`` fall in with ``merge(their rows, changes)``.
+
+        The changes are read several times, so they are stored first unless they come from ``checkpointed`` rows.
+        """
         if self.exists():
             self.recover()
-            changes = materialize(changes)
+            changes = changes if checkpointed else materialize(changes)
         self._write(merge(self.read_near(changes), changes), "overwrite")
 
-    def merge_by_key(self, updates: DataFrame, merge: Merge) -> None:
+    def merge_by_key(self, updates: DataFrame, merge: Merge, checkpointed: bool = False) -> None:
         """:meth:`rewrite` for a merge that changes only the rows whose key is among the updates."""
-        self.rewrite(updates, partial(merge_touched, key=self.layout.key, merge=merge) if self.exists() else merge)
+        by_key = partial(merge_touched, key=self.layout.key, merge=merge)
+        self.rewrite(updates, by_key if self.exists() else merge, checkpointed)
+
+    def upsert_bars(self, updates: DataFrame, checkpointed: bool = False) -> None:
+        """Store :func:`candlemill.operators.merge.upsert_bars` of the table and ``updates``."""
+        self.merge_by_key(updates, partial(upsert_bars, key=self.layout.key), checkpointed)
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = ()) -> None:
         """Store :func:`candlemill.operators.merge.upsert` of the table and ``updates``."""
@@ -148,17 +235,27 @@ class StoredTable:
         return rows.where(all_present(self.layout.key)) if self.layout.key_required else rows
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
-        folders = (f"coalesce(string({sql}), 'none') AS {name}" for name, sql in self.layout.folders.items())
+        folders = (f"coalesce(string({sql}), 'none') AS {name}" for name, sql in self.folders.items())
         return conform(rows, self.layout.schema).selectExpr("*", *folders)
 
     def _scan(self) -> DataFrame:
-        schema = T.StructType([*self.layout.schema, *(T.StructField(name, TEXT) for name in self.layout.folders)])
+        schema = T.StructType([*self.layout.schema, *(T.StructField(name, TEXT) for name in self.folders)])
         return self.spark.read.load(self.path, self.layout.file_format, schema, **self.layout.options)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if self._initial is not None and not self.exists():
+    def _begin(self) -> None:
+        if self.layout.fine_period and not self._folder.has(_BEGUN):
+            grain = self._wanted_grain or Grain.for_rows(0 if self._initial is None else self._initial.count())
+            if grain.buckets > 1:
+                self.marks.advance("buckets", grain.buckets)
+            if grain.fine:
+                self.marks.advance("fine", 1)
+        if self._initial is not None:
             self._folder.mark(_BEGUN)
-        folders = list(self.layout.folders)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        if not self.exists():
+            self._begin()
+        folders = list(self.folders)
         rows = self._with_folders(rows)
         if self.layout.regroup:
             # Rebalancing splits a crowded folder over many tasks and gives each small one a single file.

@@ -3,8 +3,13 @@
 Tasks go through PyArrow, which takes its credentials from the executor's environment, not from Spark's settings.
 """
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -28,7 +33,7 @@ def folder_for_tasks(spark: SparkSession, path: str) -> str:
     uri = path if re.match(r"\w+:", path) else Folder(spark, path).qualified_path()
     if uri.split(":")[0] not in _ARROW_SCHEMES:
         raise ValueError(f"Tasks cannot open {uri}; use a folder with one of the schemes {', '.join(_ARROW_SCHEMES)}")
-    return Folder(spark, uri).qualified_path()
+    return Folder(spark, uri).qualified_path().rstrip("/")
 
 
 class TaskFileSystems:
@@ -45,3 +50,24 @@ class TaskFileSystems:
             self._connected[address] = arrow_fs.FileSystem.from_uri(address)
         files, top = self._connected[address]
         return files, top.rstrip("/") + path
+
+
+@contextmanager
+def whole_file(files: arrow_fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write to a hidden draft of this attempt's own, which gets its real name once it is complete."""
+    folder = posixpath.dirname(path)
+    files.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.part"
+    out = files.open_output_stream(draft, compression=None)
+    try:
+        with out:
+            yield out
+    except BaseException:
+        files.delete_file(draft)
+        raise
+    files.move(draft, path)
+
+
+def is_draft(name: str) -> bool:
+    """Whether a file is named like the drafts of :func:`whole_file`."""
+    return re.fullmatch(r"\.[0-9a-f]{32}\.part", name) is not None

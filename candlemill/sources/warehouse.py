@@ -7,34 +7,33 @@ from pyspark.sql import SparkSession
 from candlemill.schemas import INPUT_TABLES
 from candlemill.sources.folders import Folder
 from candlemill.sources.inputs import read_table
-from candlemill.sources.stored_table import Layout, StoredTable
+from candlemill.sources.stored_table import Grain, Layout, StoredTable
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A root folder. Given ``initial_dir``, a table starts as the input table of its name, if there is one."""
+    """A root folder. Given ``initial_dir``, a table starts as the input table of its name, if there is one.
+
+    ``grain`` applies to the tables of series that have not been written yet.
+    """
 
     spark: SparkSession
     root: str
     initial_dir: str | None = None
+    grain: Grain | None = None
 
     @property
     def lake(self) -> str:
         """Where CSV snapshots are landed."""
         return f"{self.root}/lake"
 
-    @property
-    def closed_bars(self) -> str:
-        """Where final bars are published."""
-        return f"{self.root}/tables/closed_bars"
-
     def table(self, layout: Layout) -> StoredTable:
         """The table of a layout."""
         offered = self.initial_dir is not None and layout.name in INPUT_TABLES
         initial = None
         if offered and Folder(self.spark, self.initial_dir).has(f"{layout.name}.parquet"):
             initial = read_table(self.spark, self.initial_dir, layout.name)
-        return StoredTable(self.spark, f"{self.root}/tables/{layout.name}", layout, initial)
+        return StoredTable(self.spark, f"{self.root}/tables/{layout.name}", layout, initial, self.grain)
 
     def report(self, name: str) -> str:
         """Where a report is published."""

@@ -4,16 +4,26 @@ These streams keep no state and have no watermark. The tables record which versi
 correction is too late, and neither batching, order nor replays change the result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.functions.object_keys import BAR_BUCKET
+from candlemill.operators.merge import upsert_counting_writes
+from candlemill.operators.ranking import number_rows
 from candlemill.operators.skew import spread
 from candlemill.operators.vendor_frames import price_updates
 from candlemill.plans.bar_updates import upsert_and_restate
 from candlemill.plans.ingest import validate_payloads
 from candlemill.plans.lake_loads import upsert_snapshots
+from candlemill.sources.layouts import LOADED_FILES
+from candlemill.sources.object_folders import list_files, read_files
 from candlemill.sources.stored_table import StoredTable
-from candlemill.streaming.triggers import Clock, for_each_batch, utc_now
+from candlemill.streaming.triggers import Clock, for_each_batch, on_schedule, utc_now
+
+_RESPONSE_VERSION = ("fetched_at", "payload_id")
 
 
 def ingest_snapshots(
@@ -32,13 +42,42 @@ def ingest_snapshots(
     return for_each_batch(objects, load, checkpoint, every)
 
 
+def ingest_snapshot_folder(
+    folder: str,
+    bars: StoredTable,
+    quarantine: StoredTable,
+    every: str | None = None,
+    clock: Clock = utc_now,
+    files_per_batch: int | None = None,
+) -> list[StreamingQuery]:
+    """Load the snapshots of a folder that are new or have been replaced, now or at ``every`` interval.
+
+    Spark's file source would list the lake in one process and never read a file twice. Here tasks list it, and the
+    table records the size and time of each file that it has taken.
+    """
+    loaded = bars.ledger(LOADED_FILES)
+
+    def catch_up() -> None:
+        waiting = number_rows(loaded.unseen(list_files(bars.spark, folder)), (), "number")
+        count = waiting.count()
+        step = files_per_batch or count or 1
+        for first in range(1, count + 1, step):
+            batch = waiting.where(F.col("number").between(first, first + step - 1))
+            upsert_snapshots(read_files(spread(batch, 1), folder, BAR_BUCKET), bars, quarantine, clock())
+            loaded.append(batch)
+
+    return on_schedule(bars.spark, catch_up, every)
+
+
 def restate_indicators(
     landed: DataFrame, bars: StoredTable, checkpoint: str, every: str | None = None, clock: Clock = utc_now
 ) -> StreamingQuery:
     """Upsert late and revised vendor rows, and recompute the indicators of the series that they touch."""
-    return for_each_batch(
-        landed, lambda batch: upsert_and_restate(price_updates(batch), bars, clock()), checkpoint, every
-    )
+
+    def restate(batch: DataFrame) -> None:
+        upsert_and_restate(price_updates(batch), bars, clock(), incremental=True)
+
+    return for_each_batch(landed, restate, checkpoint, every)
 
 
 def ingest_payloads(
@@ -47,7 +86,24 @@ def ingest_payloads(
     """Validate JSON responses as they arrive, and keep each bar as the newest response gave it."""
 
     def load(batch: DataFrame) -> None:
-        bars.upsert(validate_payloads(_ready_to_parse(batch), quarantine).bars, version=["fetched_at", "payload_id"])
+        bars.upsert(validate_payloads(_ready_to_parse(batch), quarantine).bars, _RESPONSE_VERSION)
+
+    return for_each_batch(payloads, load, checkpoint, every)
+
+
+def ingest_payload_arrivals(
+    payloads: DataFrame, bars: StoredTable, quarantine: StoredTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """:func:`ingest_payloads` for responses with an ``arrival_no``, recording which arrivals wrote each bar.
+
+    The files of an arrival must land together. If a batch holds several arrivals, they are applied in order.
+    """
+    merge = partial(upsert_counting_writes, key=bars.layout.key, version=_RESPONSE_VERSION)
+
+    def load(batch: DataFrame) -> None:
+        for (number,) in sorted(batch.select("arrival_no").distinct().collect()):
+            arrived = validate_payloads(_ready_to_parse(batch.where(F.col("arrival_no") == number)), quarantine).bars
+            bars.merge_by_key(arrived.withColumn("arrival_no", F.lit(number)), merge, checkpointed=True)
 
     return for_each_batch(payloads, load, checkpoint, every)
 

@@ -1,18 +1,14 @@
-"""Bars from a stream of trades: a table that is corrected for ever, and bars that are published once."""
+"""A table of bars that a stream of trades corrects for ever."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.times import CLOCK_MINUTES, bucket_start, to_instant
+from candlemill.functions.times import CLOCK_MINUTES, bucket_start
 from candlemill.operators.resample import TRADE_COLUMNS, USABLE_TICK, trade_aggregates
 from candlemill.operators.skew import broadcast_if_small
-from candlemill.sources.layouts import TRADE_BARS
 from candlemill.sources.stored_table import StoredTable
-from candlemill.streaming.triggers import for_each_batch, resumable
-
-CLOSED_BAR_SIZE = "5min"
-GRACE_MINUTES = 60
+from candlemill.streaming.triggers import for_each_batch
 
 
 def maintain_bars(
@@ -40,60 +36,3 @@ def maintain_bars(
         bars.upsert(affected.groupBy("symbol", "ts").agg(*trade_aggregates()))
 
     return for_each_batch(ticks, refresh, checkpoint, every)
-
-
-def closed_bars(ticks: DataFrame, timeframe: str = CLOSED_BAR_SIZE, grace_minutes: int = GRACE_MINUTES) -> DataFrame:
-    """A stream of final bars from ticks that come in ``received_at`` order.
-
-    A bar counts the ticks received before its deadline, which is its end plus the grace period. It is given
-    out, and its state dropped, once any tick has been received at or after that deadline. A tick that was
-    received in time but reaches the stream only after that is taken for a repeat and ignored.
-    """
-    received = F.col("received_at")
-
-    def due_at(deadline: Column) -> DataFrame:
-        return ticks.withColumn("deadline", to_instant(deadline)).withWatermark("deadline", "0 seconds")
-
-    # State has to expire by deadline, but the watermark has to follow the time of receipt. Spark takes the
-    # lesser of two watermarks, so a second copy of the stream, due on receipt, serves as the clock. The
-    # test for being on time then drops that copy along with the late and unusable ticks.
-    trades = due_at(F.greatest(F.when(F.expr(USABLE_TICK), _deadline(timeframe, grace_minutes)), received))
-    on_time = trades.unionByName(due_at(received)).where(F.col("deadline") > to_instant(received))
-    return (
-        on_time.dropDuplicates(["tick_id", "deadline"])
-        .groupBy("deadline", "symbol", bucket_start(F.col("traded_at"), timeframe).alias("ts"))
-        .agg(*trade_aggregates())
-        .drop("deadline")
-    )
-
-
-def late_ticks(ticks: DataFrame, timeframe: str = CLOSED_BAR_SIZE, grace_minutes: int = GRACE_MINUTES) -> DataFrame:
-    """The usable ticks that :func:`closed_bars` leaves out because they missed their deadline."""
-    return ticks.where(USABLE_TICK).where(F.col("received_at") >= _deadline(timeframe, grace_minutes))
-
-
-def publish_closed_bars(
-    ticks: DataFrame,
-    location: str,
-    late: StoredTable,
-    checkpoint: str,
-    timeframe: str = CLOSED_BAR_SIZE,
-    grace_minutes: int = GRACE_MINUTES,
-    every: str | None = None,
-) -> list[StreamingQuery]:
-    """Append each final bar to ``location`` exactly once, and each late tick to the table ``late``."""
-    bars = closed_bars(ticks, timeframe, grace_minutes)
-    return [
-        resumable(bars, f"{checkpoint}/bars", every).start(location, "parquet"),
-        for_each_batch(late_ticks(ticks, timeframe, grace_minutes), late.append_new, f"{checkpoint}/late", every),
-    ]
-
-
-def read_closed_bars(spark: SparkSession, location: str) -> DataFrame:
-    """The bars published so far."""
-    return spark.read.schema(TRADE_BARS.schema).parquet(location)
-
-
-def _deadline(timeframe: str, grace_minutes: int) -> Column:
-    wait = F.expr(f"INTERVAL {CLOCK_MINUTES[timeframe] + grace_minutes} MINUTE")
-    return bucket_start(F.col("traded_at"), timeframe) + wait

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from candlemill.session import new_workspace
+
 # Gives the time at which a batch is loaded.
 Clock = Callable[[], datetime]
 
@@ -32,6 +34,15 @@ def for_each_batch(
     return resumable(stream, checkpoint, every).foreachBatch(on_batch).start()
 
 
+def on_schedule(spark: SparkSession, run: Callable[[], None], every: str | None) -> list[StreamingQuery]:
+    """Call ``run``, which records its own progress, once now; or return a stream that calls it at ``every`` interval."""
+    if every is None:
+        run()
+        return []
+    beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return [for_each_batch(beats, lambda _: run(), new_workspace(spark, "schedule"), every)]
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all streams of a job have ended. If one fails, the others are stopped."""
     try:

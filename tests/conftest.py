@@ -16,6 +16,7 @@ NEVER_NULL = {
     "tracked_symbols": {"symbol"},
     "vendor_bars": {"row_id", "symbol", "bar_interval", "run_at"},
     "vendor_payloads": {"payload_id", "symbol", "bar_interval", "fetched_at"},
+    "payload_arrivals": {"payload_id", "arrival_no", "symbol", "bar_interval", "fetched_at", "payload"},
     "trade_ticks": {"tick_id", "received_at"},
     "lake_objects": {"object_key", "bucket", "size_bytes", "last_modified", "content"},
     "stock_data": {"id", "created_at"},

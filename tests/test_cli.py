@@ -56,6 +56,29 @@ def test_json_objects_are_imported(run, warehouse):
     assert all(warehouse.table(layout).read().count() for layout in (layouts.COINS, layouts.IMPORTED_ANALYSES))
 
 
+def test_json_files_are_imported_from_a_folder_once(run, warehouse, tmp_path, capsys):
+    # Made-up files, one of them broken on purpose.
+    files = {"coin-data/.X/1.json": '{"id": "x"}', "coin-data/X/2.json": "", "analyses/_a.json": '{"title": "t"}'}
+    for name, content in files.items():
+        (tmp_path / "lake" / name).parent.mkdir(parents=True)
+        (tmp_path / "lake" / name).write_text(content)
+    for _ in range(2):
+        run("import-json", "--lake", str(tmp_path / "lake"))
+    assert "rejected" in capsys.readouterr().out
+    written = {layouts.COINS.name: "id", layouts.IMPORTED_ANALYSES.name: "title", layouts.QUARANTINE.name: "item"}
+    tables = map(warehouse.table, (layouts.COINS, layouts.IMPORTED_ANALYSES, layouts.QUARANTINE))
+    assert [values(table.read(), written[table.layout.name]) for table in tables] == [["x"], ["t"], ["X/2.json"]]
+
+
+def test_what_an_ingest_stored_is_served(spark, run, small_dir, warehouse, capsys):
+    run("ingest", "--symbol-buckets", "2")
+    run("serve")
+    assert_matches_sql(read_published(spark, warehouse.report("served_bars")), small_dir, vendors_sql.SERVED_INGESTED_BARS)
+    capsys.readouterr()
+    run("serve", "--symbol", "ZORV", "--timeframe", "hourly", "--limit", "3")
+    assert capsys.readouterr().out.count("stock_data_v2") == 3
+
+
 def test_every_stream_catches_up_and_ends(spark, run, warehouse):
     run("retrain")
     for job in cli.STREAM_JOBS:

@@ -11,9 +11,9 @@ from candlemill.operators import inventory, json_objects, snapshots
 from candlemill.plans import bar_updates, health, lake_loads
 from candlemill.sources import layouts
 from candlemill.sources.exports import EXPORT_FORMATS, read_export, write_export
+from candlemill.sources.object_folders import read_bucket_folders, read_object_folder, write_bucket_folders
 from candlemill.sources.object_store import ObjectStore
 from candlemill.sources.published import read_published
-from candlemill.sources.snapshot_files import read_object_folder
 from candlemill.sources.stored_table import StoredTable
 from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, frame, lake_rows, landed_row, table, values
 
@@ -75,10 +75,22 @@ def test_cells_bind_by_header_and_only_bad_input_is_set_aside(spark, warehouse):
 
 def test_a_folder_of_files_reads_like_the_object_table(spark, tmp_path):
     folder = tmp_path / "the lake"
-    for key, content in SNAPSHOTS.items():
+    files = SNAPSHOTS | {".DJI/daily/1.csv": "x", "_A/_SUCCESS": "", "top.part": "y", "A/b/c/d/.e.gz": "z"}
+    for key, content in (files | {f"A/daily/.{'0' * 32}.part": "an unfinished write"}).items():
         (folder / key).parent.mkdir(parents=True, exist_ok=True)
         (folder / key).write_bytes(content.encode())
-    assert dict(values(read_object_folder(spark, f"{folder}/", BAR_BUCKET), "object_key", "content")) == SNAPSHOTS
+    objects = read_object_folder(spark, f"{folder}/", BAR_BUCKET)
+    assert dict(values(objects, "object_key", "content")) == files
+    assert objects.where("size_bytes != octet_length(content) OR last_modified IS NULL").isEmpty()
+
+
+def test_any_key_comes_back_from_a_folder_unchanged(spark, tmp_path):
+    keys = ["a", "a/b.json", "../up", "/lead", "two//slashes/", "", "%/41.key", "x" * 700, "é\n\0:", f".{'0' * 32}.part"]
+    objects = table(spark, "lake_objects", lake_rows(COIN_BUCKET, {key: key[:3] for key in keys}))
+    write_bucket_folders(objects, str(tmp_path / "lake"))
+    columns = ("bucket", "object_key", "content")
+    assert values(read_bucket_folders(spark, str(tmp_path / "lake")), *columns) == values(objects, *columns)
+    assert (tmp_path / "lake" / COIN_BUCKET / "a/b.json").exists() and len(list(tmp_path.iterdir())) == 1
 
 
 def test_each_column_comes_from_the_greatest_file_that_names_it_in_any_load_order(spark, warehouse):

@@ -7,16 +7,17 @@ import pytest
 from candlemill.queries import all_queries, assistant, bars, lake, serving, vendors
 from tests.support import as_if_large, plan_of
 
-# The queries whose results pass through Python: vector arithmetic and small systems of equations.
+# The queries whose results pass through Python: vector arithmetic, recurrences, small equations, real files.
 USES_PYTHON = {
     "approx_nearest_documents",
     "build_prompts",
     "close_model_walk_forward",
+    "momentum_indicators",
     "nearest_documents_exact",
-    "retrieve_by_question_text",
     "search_saved_index",
     "similar_bars",
     "similarity_topk",
+    "snapshot_audit",
     "vector_context",
 }
 FITS_ONE_MODEL = {"boosted_close_model", "predict_close", "retrain_close_model", "stream_predict_close"}

@@ -33,6 +33,7 @@ STATED_IN_SQL = {
     vendors.multi_symbol_ingest: vendors_sql.BARS_FROM_CHOSEN_VENDORS,
     vendors.symbols_without_bars: vendors_sql.SYMBOLS_WITHOUT_BARS,
     vendors.scheduled_ingest: vendors_sql.INGESTED_BARS,
+    vendors.ingest_and_serve: vendors_sql.SERVED_INGESTED_BARS,
     lake.lake_listing: lake_sql.LISTED_OBJECTS,
     lake.lake_inventory: lake_sql.FOLDER_INVENTORY,
     lake.lake_file_triage: lake_sql.SNAPSHOT_VERDICTS,

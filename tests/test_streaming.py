@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from candlemill.functions.object_keys import BAR_BUCKET
 from candlemill.operators.exchanges import analyses_from_records, chat_activity
 from candlemill.operators.watch_list import WatchList
 from candlemill.plans.assistant import ExchangeTables
@@ -17,11 +16,10 @@ from candlemill.queries import lake_sql, streams_sql, vendors_sql
 from candlemill.queries.settings import stored_bars
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table, stream_table
-from candlemill.sources.snapshot_files import stream_object_folder
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming import bar_feeds, exchanges, scoring, trade_bars
-from candlemill.streaming.triggers import await_all
-from tests.support import LOADED_AT, arrow_rows, assert_matches_sql, at, values
+from candlemill.streaming.closed_bars import ClosedBars
+from tests.support import LOADED_AT, arrow_rows, assert_matches_sql, at, payload_row, values
 
 
 class Feed:
@@ -81,16 +79,20 @@ def test_snapshots_arriving_in_any_order_end_like_one_load(spark, tmp_path, data
     assert_matches_sql(rejects, data_dir, lake_sql.SNAPSHOT_REJECTS, unstated=["detail"])
 
 
-def test_files_landing_in_a_folder_are_loaded(spark, tmp_path):
+def test_files_that_land_in_a_folder_or_are_replaced_there_are_loaded(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     bars, folder = warehouse.table(layouts.BARS), Path(warehouse.lake, "^A=X", "daily")
-    quarantine = warehouse.table(layouts.QUARANTINE)
     folder.mkdir(parents=True)
-    for name, lines in [("2.csv", "2025-03-03,2"), ("1.csv", "2025-03-03,1\n2025-03-04,3")]:
-        (folder / name).write_text(f"timestamp,close\n{lines}")
-        arriving = stream_object_folder(spark, warehouse.lake, BAR_BUCKET)
-        bar_feeds.ingest_snapshots(arriving, bars, quarantine, warehouse.checkpoint("job")).awaitTermination()
-    assert values(bars.read(), "symbol", "close") == [("^A=X", 2.0), ("^A=X", 3.0)]
+
+    def land(files):
+        for name, lines in files.items():
+            (folder / name).write_text(f"timestamp,close\n{lines}")
+        bar_feeds.ingest_snapshot_folder(warehouse.lake, bars, warehouse.table(layouts.QUARANTINE), files_per_batch=1)
+        return values(bars.read(), "symbol", "close")
+
+    assert land({"2.csv": "2025-03-03,2", "1.csv": "2025-03-03,1\n2025-03-04,3"}) == [("^A=X", 2.0), ("^A=X", 3.0)]
+    assert land({"1.csv": "2025-03-03,8\n2025-03-04,9"}) == [("^A=X", 2.0), ("^A=X", 9.0)]
+    assert values(bars.ledger(layouts.LOADED_FILES).read().groupBy("path").count(), "count") == [1, 2]
 
 
 def test_late_and_revised_bars_restate_their_series(spark, tmp_path, data_dir, warehouse):
@@ -116,6 +118,22 @@ def test_an_old_response_never_beats_a_newer_one(spark, tmp_path, data_dir, ware
     assert_matches_sql(quarantine.read().select("item", "reason"), data_dir, rejected)
 
 
+def test_arrivals_count_only_the_writes_that_outrank_even_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    def arrival(number, payload_id, close):
+        body = {"Time Series (60min)": {"2025-03-14 13:30:00": {"4. close": str(close)}}}
+        return [payload_row(payload_id, body) | {"arrival_no": number}]
+
+    feed = Feed(spark, tmp_path, "payload_arrivals")
+    bars, quarantine = warehouse.table(layouts.ARRIVED_BARS), warehouse.table(layouts.QUARANTINE)
+    feed.deliver(arrival(4, 6, 6) + arrival(2, 5, 5) + arrival(3, 1, 1), arrival(7, 8, 8), arrival(9, 8, 8))
+    write = bars._write
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(bars, "_write", lambda *arguments: write(*arguments) or 1 / 0)
+        bar_feeds.ingest_payload_arrivals(feed.stream, bars, quarantine, warehouse.checkpoint("job")).awaitTermination()
+    bar_feeds.ingest_payload_arrivals(feed.stream, bars, quarantine, warehouse.checkpoint("job")).awaitTermination()
+    assert values(bars.read(), "close", "first_arrival_no", "last_arrival_no", "write_count") == [(8.0, 2, 7, 3)]
+
+
 def test_every_trade_counts_once_however_late(spark, tmp_path, data_dir, warehouse):
     feed = Feed(spark, tmp_path, "trade_ticks")
     trades, bars = warehouse.table(layouts.TRADES), warehouse.table(layouts.TRADE_BARS)
@@ -160,23 +178,44 @@ def test_each_row_is_scored_once_and_only_with_a_saved_model(spark, tmp_path, sm
     )
 
 
-def publish(spark, feed, warehouse):
-    late = warehouse.table(layouts.LATE_TICKS)
-    queries = trade_bars.publish_closed_bars(feed.stream, warehouse.closed_bars, late, warehouse.checkpoint("job"))
-    await_all(queries)
-    return trade_bars.read_closed_bars(spark, warehouse.closed_bars), values(late.read(), "tick_id"), queries[0]
+def publish(feed, warehouse):
+    job = ClosedBars.of(warehouse)
+    job.publish(feed.stream, warehouse.checkpoint("job"))
+    return job.bars.read(), values(job.late.read(), "tick_id", "reason")
 
 
-def test_closed_bars_do_not_depend_on_batches_and_leave_little_state(spark, tmp_path, data_dir, warehouse):
+def test_closed_bars_do_not_depend_on_batches_or_runs(spark, tmp_path, data_dir, warehouse):
     feed = Feed(spark, tmp_path, "trade_ticks")
     ticks = pq.read_table(f"{data_dir}/trade_ticks.parquet").sort_by("received_at").to_pylist()
     third = len(ticks) // 3
     feed.deliver(ticks[:third])
-    publish(spark, feed, warehouse)
+    publish(feed, warehouse)
     feed.deliver(ticks[third - 500 : 2 * third], ticks[2 * third :] + ticks[:third])
-    bars, _, query = publish(spark, feed, warehouse)
+    bars, late = publish(feed, warehouse)
     assert_matches_sql(bars, data_dir, streams_sql.CLOSED_BARS)
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < len(ticks) / 20
+    assert {reason for _, reason in late} == {"after_deadline"}
+
+
+def test_unordered_files_and_a_stop_lose_no_tick(spark, tmp_path, small_dir, warehouse, monkeypatch):
+    feed, job = Feed(spark, tmp_path, "trade_ticks"), ClosedBars.of(warehouse)
+    ticks = pq.read_table(f"{small_dir}/trade_ticks.parquet").to_pylist()
+    feed.deliver(*(ticks[start::4] for start in range(4)))
+    write = job.bars._write
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(job.bars, "_write", lambda *arguments: write(*arguments) or 1 / 0)
+        job.publish(feed.stream, warehouse.checkpoint("job"))
+    assert_matches_sql(publish(feed, warehouse)[0], small_dir, streams_sql.CLOSED_BARS)
+
+
+def test_closed_bars_are_published_on_a_schedule(spark, small_dir, warehouse):
+    job = ClosedBars.of(warehouse)
+    (query,) = job.publish(stream_table(spark, small_dir, "trade_ticks"), warehouse.checkpoint("job"), every="1 hour")
+    try:
+        while not query.awaitTermination(0.2) and not query.lastProgress:
+            pass
+    finally:
+        query.stop()
+    assert_matches_sql(job.bars.read(), small_dir, streams_sql.CLOSED_BARS)
 
 
 def test_a_bar_closes_exactly_at_its_deadline_by_the_time_of_receipt(spark, tmp_path, warehouse):
@@ -187,15 +226,16 @@ def test_a_bar_closes_exactly_at_its_deadline_by_the_time_of_receipt(spark, tmp_
     feed = Feed(spark, tmp_path, "trade_ticks")
     dated_ahead = tick(9, "23:00", "01:01")
     feed.deliver([tick(1, "01:04:59", "01:05"), dated_ahead], [tick(2, "01:00", "02:04:59.999999")])
-    assert values(publish(spark, feed, warehouse)[0]) == []
+    assert values(publish(feed, warehouse)[0]) == []
 
     closed = [("A", at("2025-03-09 01:00"), 2.0, 2.0, 1.0, 1.0, 0.0, 2)]
     feed.deliver([tick(3, "01:00", "02:05", symbol=None)])
-    assert values(publish(spark, feed, warehouse)[0]) == closed
+    assert values(publish(feed, warehouse)[0]) == closed
 
     feed.deliver([tick(4, "01:00", "02:05")], [tick(4, "01:00", "02:05"), tick(1, "01:04:59", "01:05")])
-    bars, late, _ = publish(spark, feed, warehouse)
-    assert (values(bars), late) == (closed, [4])
+    feed.deliver([tick(5, "01:02", "01:03")])
+    bars, late = publish(feed, warehouse)
+    assert (values(bars), late) == (closed, [(4, "after_deadline"), (5, "bar_closed")])
 
 
 def test_a_scheduled_stream_keeps_running_after_it_has_caught_up(spark, small_dir, warehouse):

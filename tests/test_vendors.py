@@ -18,8 +18,10 @@ from candlemill.queries import vendors, vendors_sql
 from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV
 from candlemill.sources import layouts
 from candlemill.sources.inputs import read_table
+from candlemill.sources.object_folders import read_object_folder
 from candlemill.sources.published import read_published
-from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, _whole_file, read_object_folder, read_snapshots
+from candlemill.sources.snapshot_files import SNAPSHOT_HEADER, read_snapshots
+from candlemill.sources.task_files import whole_file
 from candlemill.sources.vendors import Pace, fetch_payloads
 from tests.support import (
     LOADED_AT,
@@ -160,13 +162,21 @@ def test_live_fetchers_replace_the_landed_answers(spark, warehouse):
     ]
 
 
-@pytest.mark.parametrize(("member", "pauses"), [(SERIES, [False, True, False, True]), ("Note", [False] * 4)])
-def test_json_fetches_pause_after_successes_only(spark, member, pauses):
+@pytest.mark.parametrize(
+    ("body", "pauses"),
+    [
+        ({SERIES: {"2025-03-14": {"4. close": "1.5"}}}, [False, True, False, True]),
+        ({SERIES: {"2025-03-14": {"4. close": "bad"}}}, [False] * 4),
+        ({SERIES: {}}, [False] * 4),
+        ({"Note": SERIES}, [False] * 4),
+    ],
+)
+def test_json_fetches_pause_after_successes_only(spark, body, pauses):
     requests = frame(spark, "symbol string, bar_interval string", [(symbol, "60min") for symbol in "ABCDE"])
     fetched = fetch_payloads(
-        requests, lambda *_: json.dumps({member: {}, "at": time.time()}), LOADED_AT, Pace(successes=2, pause_seconds=1)
+        requests, lambda *_: json.dumps({**body, "at": time.time()}), LOADED_AT, Pace(successes=2, pause_seconds=1)
     )
-    times = sorted(json.loads(body)["at"] for body in values(fetched, "payload"))
+    times = sorted(json.loads(text)["at"] for text in values(fetched, "payload"))
     assert [later - earlier >= 1 for earlier, later in zip(times, times[1:])] == pauses
     assert Pace() == Pace(successes=5, pause_seconds=65, lanes=1)
 
@@ -269,6 +279,16 @@ def test_an_audit_finds_missing_changed_and_unlisted_files(spark, warehouse):
     assert [verdict for _, verdict in audit] == ["complete", "changed", "missing", "unlisted"]
 
 
+def test_the_audit_of_a_real_crawl_finds_every_snapshot_complete(spark, small_dir):
+    expected = f"""
+        SELECT symbol || '/' || timeframe || '/' || strftime(run_at, '%Y-%m-%d_%H-%M-%S')
+               || if(run_at = date_trunc('second', run_at), '', strftime(run_at, '_%f')) || '.csv' AS object_key,
+               count(*) AS listed_bars, count(*) AS found_bars, 'complete' AS verdict
+        FROM ({vendors_sql.HISTORY_BARS}) SEMI JOIN tracked_symbols USING (symbol) GROUP BY 1
+    """
+    assert_matches_sql(vendors.snapshot_audit(spark, small_dir), small_dir, expected)
+
+
 def test_history_can_be_asked_for_any_lookback(spark):
     days = ["2020-01-01", "2024-12-01", "2025-01-01", "2025-03-10"]
     codes = ["1h", "1d", "3mo"]
@@ -298,14 +318,14 @@ def test_a_run_larger_than_a_batch_is_one_ordered_file_that_reads_back_exactly(s
     )
     expected = vendor_frames.history_bars(landed)
     assert_same_rows(read_snapshots(manifest).select(expected.columns), expected, tolerance=0)
-    times = pd.read_csv(f"{warehouse.lake}/LONG/hourly/2025-03-14_00-00-00.500000.csv")["timestamp"]
+    times = pd.read_csv(f"{warehouse.lake}/LONG/hourly/2025-03-14_00-00-00_500000.csv")["timestamp"]
     assert len(times) == 59_997 and pd.to_datetime(times, format="ISO8601").is_monotonic_increasing
 
 
 def test_an_interrupted_write_leaves_the_earlier_snapshot_and_no_draft(tmp_path):
     snapshot = tmp_path / "snapshot.csv"
     snapshot.write_text("earlier")
-    with pytest.raises(EOFError), _whole_file(LocalFileSystem(), str(snapshot)) as out:
+    with pytest.raises(EOFError), whole_file(LocalFileSystem(), str(snapshot)) as out:
         out.write(b"half")
         raise EOFError
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"snapshot.csv": "earlier"}
