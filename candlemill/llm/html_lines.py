@@ -9,7 +9,8 @@ from typing import NamedTuple
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     *("a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins"),
-    *("kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"),
+    *("kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"),
+    "wbr",
 }
 _UNSEEN = {"audio", "canvas", "iframe", "noscript", "object", "script", "style", "svg", "template", "title", "video"}
 _FURNITURE = {"aside", "button", "dialog", "footer", "form", "header", "label", "menu", "nav", "select", "textarea"}

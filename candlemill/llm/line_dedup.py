@@ -7,28 +7,18 @@ One earlier match is enough to remove a line. So each line first verifies only i
 group of near copies with one pair per line. The lines that this leaves in doubt are then verified against all partners.
 """
 
-from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import using
-from candlemill.llm.batches import bundle, bundled, ranges, slices_by_weight, unbundle
 from candlemill.llm.corpus import TEXT_KEY, WHITE_SPACE, WORD, keyed_texts, settle, unwrap
-from candlemill.llm.line_filters import EARLIER_KEY, POSTING, all_partners, cell_of, likeliest_partners
+from candlemill.llm.line_filters import EARLIER_KEY, POSTING
+from candlemill.llm.line_postings import Postings
 from candlemill.llm.line_sets import LINE_KEY, distinct_line_sets
-from candlemill.llm.word_hashes import buckets, count_by_bucket, scramble
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.skew import broadcast_if_small, salted_join, task_count
-
-_LINE = "place long, variant long, line int"
-_EARLIER = "earlier_place long, earlier_variant long, earlier_line int"
-_POSTING = f"{_LINE}, size int, bitmap binary, position int, word int"
-_SHARD_POSTINGS = 1 << 16
+from candlemill.operators.skew import broadcast_if_small, salted_join
 
 
 def remove_similar_lines(
@@ -51,7 +41,7 @@ def remove_similar_lines(
     everything = keyed_texts(docs)
     texts = everything.drop("row").where(F.isnotnull("text"))
     lines = distinct_line_sets(texts, exact_threshold, counter_bits)
-    matched = _matched(texts, lines, exact_threshold, counter_bits, tile_rows)
+    matched = _matched(texts, Postings(lines, counter_bits, tile_rows), exact_threshold)
     verdicts = lines.selectExpr(*LINE_KEY, "false AS matched").union(matched.selectExpr(*LINE_KEY, "true"))
     unmatched = F.expr("array_except(collect_list(line), collect_list(line) FILTER (WHERE matched)) AS staying")
     staying = verdicts.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(unmatched)
@@ -73,90 +63,15 @@ def remove_similar_lines(
     return unwrap(cleaned, text=F.col("text"), n_lines=F.col("n_lines"), n_removed=F.col("n_removed"))
 
 
-def _matched(texts: DataFrame, lines: DataFrame, threshold: Fraction, counter_bits: int, tile_rows: int) -> DataFrame:
-    """The keys of the ``lines`` that match an earlier one."""
-    everyone = _Tiling(lines.select(F.col("prefix").alias("words")), counter_bits, tile_rows)
-
-    def own_tile(postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tiles, tile = everyone.place(postings)
-        yield postings.append_column("tile", pa.array(tile)).append_column("is_tiled", pa.array(tiles > 1))
-
-    dealt = _deal(lines, own_tile, "is_tiled", everyone.shards())
-    tried = settle(_search(dealt, partial(likeliest_partners, threshold), f"{_POSTING}, {_EARLIER}, distance long"))
+def _matched(texts: DataFrame, postings: Postings, threshold: Fraction) -> DataFrame:
+    """The keys of the lines that match an earlier one."""
+    tried = settle(postings.likeliest_partners(threshold))
     pairs = top_per_group(tried.where(F.isnotnull("earlier_line")), LINE_KEY, ["distance", *EARLIER_KEY], 1)
     matched = _verified(texts, pairs, threshold)
-
     doubtful = settle(tried.select(*POSTING).join(matched, list(LINE_KEY), "left_anti"))
     if doubtful.isEmpty():
         return matched
-    asking = _Tiling(doubtful.select(F.array("word").alias("words")), counter_bits, tile_rows)
-
-    # Each tile of the postings still in doubt meets each tile of all postings of its word.
-    def in_grid(is_probe: bool, postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        (columns, column), (rows, row) = everyone.place(postings), asking.place(postings)
-        copies, first, step = (columns, row, rows) if is_probe else (rows, column * rows, np.ones_like(rows))
-        for part in slices_by_weight(copies, _SHARD_POSTINGS):
-            chosen = np.repeat(np.arange(part.start, part.stop), copies[part])
-            copied = postings.take(chosen).append_column("tile", pa.array(first[chosen] + step[chosen] * ranges(0, copies[part])))
-            yield copied.append_column("is_probe", pa.repeat(is_probe, len(chosen)))
-
-    shards = everyone.shards(asking)
-    grid = _deal(doubtful, partial(in_grid, True), "is_probe", shards)
-    grid = grid.union(_deal(lines, partial(in_grid, False), "is_probe", shards))
-    pairs = _search(grid, partial(all_partners, threshold), f"{_LINE}, {_EARLIER}")
-    return matched.union(_verified(texts, pairs.distinct(), threshold))
-
-
-class _Tiling:
-    """Into how many tiles the postings of each word are dealt, from a table of lists of ``words``."""
-
-    def __init__(self, lists: DataFrame, counter_bits: int, tile_rows: int):
-        counts = count_by_bucket(lists, lambda batch: [batch["words"].flatten().to_numpy()], counter_bits)
-        self._counts = lists.sparkSession.sparkContext.broadcast(counts.astype(np.min_scalar_type(counts.max())))
-        self._tile_rows = tile_rows
-        self._tasks = task_count(lists)
-
-    def place(self, postings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tiles of each posting's word, and the one that the posting lies in."""
-        counts, draw = self._counts.value, np.zeros(postings.num_rows, np.uint64)
-        tiles = self._tiles(counts[buckets(postings["word"].to_numpy(), counts)])
-        for name in (*LINE_KEY, "word"):
-            draw = scramble(draw + postings[name].to_numpy().astype(np.uint64))
-        return tiles, draw.view(np.int64) % np.maximum(tiles, 1)
-
-    def shards(self, meeting: "_Tiling | None" = None) -> int:
-        """How many shards of bounded size hold these postings, or a copy of them for each tile of another tiling."""
-        copies = 1 if meeting is None else meeting._tiles(meeting._counts.value)
-        return max(self._tasks, int((self._counts.value * copies).sum()) // _SHARD_POSTINGS)
-
-    def _tiles(self, counts: np.ndarray) -> np.ndarray:
-        return -(-counts.astype(np.int64) // self._tile_rows)
-
-
-def _deal(rows: DataFrame, with_tiles: Callable, flag: str, shards: int) -> DataFrame:
-    """Bundles of the postings of ``rows``, which are postings or whole lines, such that a cell lies in one shard."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for postings in _postings(batch) if "prefix" in batch.column_names else [batch]:
-                yield from (bundle(tiled, scramble(cell_of(tiled).view(np.uint64)) % shards) for tiled in with_tiles(postings))
-
-    return rows.mapInArrow(deal, bundled(f"{_POSTING}, tile long, {flag} boolean"))
-
-
-def _postings(lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = lines["prefix"].value_lengths().to_numpy()
-    for part in slices_by_weight(sizes, 2 * _SHARD_POSTINGS):
-        copies = lines.drop_columns("prefix").take(np.repeat(np.arange(part.start, part.stop), sizes[part]))
-        positioned = copies.append_column("position", pa.array(ranges(0, sizes[part]).astype(np.int32)))
-        yield positioned.append_column("word", lines["prefix"][part].flatten())
-
-
-def _search(bundles: DataFrame, find: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    def in_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from find(pa.concat_batches([unbundle(batch) for batch in batches]))
-
-    return bundles.repartition(task_count(bundles), "shard").groupBy("shard").applyInArrow(in_shard, schema)
+    return matched.union(_verified(texts, postings.all_partners(doubtful, threshold).distinct(), threshold))
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:

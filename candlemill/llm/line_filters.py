@@ -38,7 +38,8 @@ def likeliest_partners(threshold: Fraction, postings: pa.RecordBatch) -> Iterato
     rows = np.flatnonzero(unfinished | (best != none))
     partners = pa.array(best[rows] & 0xFFFFFFFF, mask=best[rows] == none)
     found = {new: postings[name].take(partners) for name, new in zip(LINE_KEY, EARLIER_KEY)}
-    yield pa.record_batch({name: postings[name].take(rows) for name in POSTING} | found | {"distance": best[rows] >> 32})
+    own = {name: postings[name].take(rows) for name in POSTING}
+    yield pa.record_batch(own | found | {"distance": best[rows] >> 32})
 
 
 def all_partners(threshold: Fraction, postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -76,7 +77,7 @@ class _Cells:
         self.partner_counts = np.maximum(ends - self._firsts, 0)
 
     def candidates(self, tries: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Probes, their earlier partners among the first ``tries``, and how many words each pair differs by at least."""
+        """Probes, their earlier partners among the first ``tries``, and the least number of words that differ."""
         counts, narrowest = np.minimum(self.partner_counts, tries), self._folded[1][:, 0]
         loosest = self._max_difference(self._sizes[self.probes] + self._largest)
         for part in slices_by_weight(counts, _PAIRS_AT_ONCE):

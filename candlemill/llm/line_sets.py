@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from candlemill.llm.batches import binary_array, offsets_of, ranges, run_starts, small_batches
+from candlemill.llm.batches import binary_array, offsets_of, ranges, small_batches
 from candlemill.llm.corpus import TEXT_KEY, settle
 from candlemill.llm.word_hashes import buckets, count_by_bucket, hash_words, scramble
 from candlemill.operators.ranking import top_per_group
@@ -37,7 +37,8 @@ def distinct_line_sets(texts: DataFrame, threshold: Fraction, counter_bits: int)
     texts = texts.withColumn("text", texts["text"].cast("binary"))
     counts = count_by_bucket(texts.select("text"), _all_words, counter_bits)
     classes = np.minimum(2 * np.log2(counts + 1), (1 << 64 - _HASH_BITS) - 1).astype(np.uint8)
-    lines = texts.mapInArrow(partial(_summarise, texts.sparkSession.sparkContext.broadcast(classes), threshold), _SUMMARIES)
+    shared = texts.sparkSession.sparkContext.broadcast(classes)
+    lines = texts.mapInArrow(partial(_summarise, shared, threshold), _SUMMARIES)
     return settle(top_per_group(lines, ["high", "low"], LINE_KEY, 1).select(*LINE_KEY, "size", "prefix", "bitmap"))
 
 

@@ -124,7 +124,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_lines")
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_lines")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

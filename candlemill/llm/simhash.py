@@ -79,7 +79,8 @@ def fingerprint_links(
     size the work and do not change what is connected.
     """
     shelves = _shelves(fingerprints.count(), radius, shelf_rows)
-    placed = fingerprints.select("fingerprint", F.explode(shelves).alias("shelf"), F.bit_count("fingerprint").alias("ones"))
+    ones = F.bit_count("fingerprint").alias("ones")
+    placed = fingerprints.select("fingerprint", F.explode(shelves).alias("shelf"), ones)
     tile_counts = placed.groupBy("shelf", "ones").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     plan = Lookup(tile_counts, ["shelf", "ones"])
     dealt = plan.join(placed, "inner", ["fingerprint"]).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))

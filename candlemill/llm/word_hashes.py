@@ -42,7 +42,9 @@ def hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes
 
 
-def count_by_bucket(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int) -> np.ndarray:
+def count_by_bucket(
+    rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int
+) -> np.ndarray:
     """How many hashes of all ``rows`` end in each value of ``bits`` bits. The result does not grow with the rows."""
     shards = task_count(rows)
 

@@ -13,7 +13,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns, in other spellings too, and one that needs quoting.
 CLASHING_NAMES = (
     *("row", "place", "variant", "line", "fingerprint", "identity", "first", "root", "count", "rank", "number"),
-    *("Score", "kept", "copy", "copies", "target", "host", "piece", "offset", "part", "n_lines", "_salt", "_key", "a.b"),
+    *("Score", "kept", "copy", "copies", "target", "host", "piece", "offset", "part", "n_lines", "_salt", "_key"),
+    "a.b",
 )
 
 

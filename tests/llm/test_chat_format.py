@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.chat_format import END, START, format_chats, parse_chat
 from candlemill.llm.queries import chat_digests
 from tests.llm.corpora import assert_no_python, stored_rows, with_clashing_columns
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -20,7 +20,8 @@ def assert_round_trip(rows, formatted):
     for conv_id, turns in chats.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        expected.append((conv_id, len(turns), *(hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)), len(loss)))
+        hashes = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(turns), *hashes, len(loss)))
     digests = chat_digests(formatted)
     assert_no_python(digests)
     assert_same_rows(digests.select("conv_id", "n_turns", "turns_sha256", "loss_sha256", "loss_chars"), expected)
@@ -44,7 +45,8 @@ def test_markers_in_a_text_cannot_open_a_turn(spark):
 
 def test_hostile_turns_survive_the_round_trip(spark):
     # Made-up roles and texts of markers, their parts and their escaped forms.
-    draw, parts = random.Random(6), [START, END, "<", "\\", "|im_end|>", "|im_start|>", "\n", "\r", "%41", "+", " ", "é", "$1"]
+    parts = [START, END, "<", "\\", "|im_end|>", "|im_start|>", "\n", "\r", "%41", "+", " ", "é", "$1"]
+    draw = random.Random(6)
 
     def noise(most):
         return "".join(draw.choices(parts, k=draw.randint(0, most)))
@@ -75,6 +77,6 @@ def test_stored_conversations_survive_the_round_trip(spark, data_dir):
 def test_odd_rows_are_all_turns(spark):
     # Made-up turns with nulls, a tie, a repeated row and a very long text.
     rows = [(1, 0, "user", None), (1, None, "assistant", "last"), (1, 1, None, "x"), (None, 0, "assistant", "")]
-    rows += [(2, 0, "user", "b"), (2, 0, "assistant", "a"), (2, 0, "assistant", "a"), (3, 0, "assistant", "<\\" * 300_000)]
+    rows += [(2, 0, "user", "b"), *[(2, 0, "assistant", "a")] * 2, (3, 0, "assistant", "<\\" * 300_000)]
     assert_round_trip(rows, format_chats(with_clashing_columns(frame(spark, TURNS, rows))))
     assert_round_trip([], format_chats(frame(spark, TURNS, [])))

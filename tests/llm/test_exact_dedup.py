@@ -36,7 +36,8 @@ def test_copies_match_their_sql(spark, data_dir):
 @pytest.mark.parametrize(("bits", "broadcast_bytes"), [(2, skew.MAX_BROADCAST_BYTES), (64, -1)])
 def test_bytes_decide_under_collisions_and_a_hot_text(spark, monkeypatch, bits, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    texts = ["hot" if number % 3 else f"text {number % 500}" for number in range(1800)] + ["Hot", "hot ", "é", "e\u0301"]
+    texts = ["hot" if number % 3 else f"text {number % 500}" for number in range(1800)]
+    texts += ["Hot", "hot ", "é", "e\N{COMBINING ACUTE ACCENT}"]
     sizes, last = Counter(texts), {text: number for number, text in enumerate(texts)}
     marked = mark_exact_copies(documents(spark, list(enumerate(texts))), fingerprint_bits=bits)
     expected = [(number, last[text], sizes[text], number == last[text]) for number, text in enumerate(texts)]

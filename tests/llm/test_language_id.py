@@ -33,7 +33,7 @@ def test_held_out_documents_are_recognised(spark, data_dir):
 def test_labels_of_held_out_documents_teach_nothing(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     relabelled = docs.withColumn("lang", F.when(queries.is_held_out(), "xx").otherwise(F.col("lang")))
-    expected, found = (values(queries.with_languages(rows), "doc_id", "lang_pred", "score") for rows in (docs, relabelled))
+    expected, found = (values(queries.with_languages(rows).drop("lang")) for rows in (docs, relabelled))
     assert found == expected
 
 

@@ -13,14 +13,14 @@ from tests.support import assert_same_rows, values
 def plain_removal(ordered, threshold=0.8):
     """For each pair of id and text: what is left of the text, its lines, and how many went."""
     shared, whole = Fraction(str(threshold)).as_integer_ratio()
-    earlier, results = set(), {}
+    seen, results = set(), {}
     for doc_id, text in ordered:
         lines, kept = [] if text is None else text.split("\n"), []
         for line in lines:
             own = frozenset(words_of(line))
-            if not own or all(len(own & other) * (whole + shared) < (len(own) + len(other)) * shared for other in earlier):
+            if not own or all(len(own & other) * (whole + shared) < (len(own) + len(other)) * shared for other in seen):
                 kept.append(line)
-            earlier.add(own)
+            seen.add(own)
         results[doc_id, text] = None if text is None else "\n".join(kept), len(lines), len(lines) - len(kept)
     return results
 
@@ -56,13 +56,18 @@ def test_the_threshold_is_inclusive_and_removed_lines_still_count(spark):
 
 @pytest.mark.parametrize(
     ("threshold", "options", "broadcast_bytes"),
-    [(0.8, {}, skew.MAX_BROADCAST_BYTES), (0.8, {"tile_rows": 9, "counter_bits": 8}, -1), (0.45, {}, skew.MAX_BROADCAST_BYTES)],
+    [
+        (0.8, {}, skew.MAX_BROADCAST_BYTES),
+        (0.8, {"tile_rows": 9, "counter_bits": 8}, -1),
+        (0.45, {}, skew.MAX_BROADCAST_BYTES),
+    ],
 )
 def test_lines_around_the_threshold_equal_brute_force(spark, monkeypatch, threshold, options, broadcast_bytes):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     bases = [prose(number, size, 3000) for number, size in enumerate([1, 3, 5, 9, 20, 41, 44, 86, 170, 900] * 6)]
     rows = variations(1, 600, bases, 2 * (1 - threshold))
-    assert_equals_brute_force(spark, rows, remove_similar_lines(documents(spark, rows), threshold, **options), threshold)
+    cleaned = remove_similar_lines(documents(spark, rows), threshold, **options)
+    assert_equals_brute_force(spark, rows, cleaned, threshold)
 
 
 def test_a_large_group_of_near_copies_equals_brute_force(spark):

@@ -49,7 +49,7 @@ def test_stored_sources_meet_their_targets(spark, data_dir):
 
 def test_excess_is_shared_again_and_reruns_agree(spark):
     counts = {"Z": 2, "a": 110, "b": 900, "é": 260, "🙂": 1500, "\uffff": 30, None: 10}
-    rows = [(1000 * index + n, source, n % 37) for index, (source, count) in enumerate(counts.items()) for n in range(count)]
+    rows = [(number, source, number % 37) for number, source in enumerate(Counter(counts).elements())]
     docs = frame(spark, SIZED, rows)
     planned = queries.with_mix(docs)
     assert_meets_targets(planned)

@@ -16,7 +16,7 @@ from candlemill.llm.tokenization import CachingTokenizer
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, with_clashing_columns
 from tests.support import frame, values
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1f", "a", "The", "'s", "'", "7", "é", "東", "🙂", "."]
+FRAGMENTS = [*" \n\t\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x1f'a7é東🙂.|>", "  ", "The", "'s", "'ll"]
 
 
 @pytest.fixture(scope="module")

@@ -28,10 +28,10 @@ def extracted(spark, rows):
     ("page", "lines"),
     [
         ("<p>a &amp; <b>b</b>c\n &#233;<br>d<p>e", ["a & bc é", "d", "e"]),
-        ('<title>t</title><style>p{}</style><script>x="</p><p>y"</script><!-- <p>c --><p>a<span hidden>h</span>b', ["ab"]),
+        ('<title>t</title><style>p{}</style><script>x="</p><p>y"</script><!-- <p>c --><p>a<i hidden>h</i>b', ["ab"]),
         ("<header>h</header><nav><ul><li>a<li>b</ul></nav><p>x</p><aside>s</aside><form>f</form><footer>f", ["x"]),
         ('<p class="ad">buy<p>x<div id="cookie-notice"><div>ok</div>no</div><div class="has-sidebar">y', ["x", "y"]),
-        ('<div>out</div><article><header><h1>T</h1></header><p>x<div class="comments"><article>c</article></div>', ["T", "x"]),
+        ('out<article><header><h1>T</h1></header><p>x<div class="comments"><article>c</article></div>', ["T", "x"]),
         ('<body class="sidebar"><form><div>out</div><main><table><tr><td>a<td>b</table></main></form>', ["a", "b"]),
         ("<![if x]><p>1 < 2</b></div><p>cut <a href", ["1 < 2", "cut"]),
     ],
@@ -56,7 +56,8 @@ def test_the_common_subsequence_is_a_longest_one(own, other):
 def test_stored_pages_give_their_articles(spark, data_dir):
     expected = []
     for page_id, url, page in stored_rows(data_dir, "pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.page_texts(spark, data_dir).drop("n_template_lines"), expected)
@@ -74,7 +75,8 @@ def test_each_page_loses_the_template_of_its_own_section(spark):
 def test_other_hosts_refetches_and_copies_are_no_templates(spark):
     first, second = (unmarked_page("news", prose(seed, 30)) for seed in (1, 2))
     rows = [(1, "http://A.example/n/1", first), (2, "https://a.example:443/n/1/?x=1#top", first)]
-    rows += [(3, "http://a.example/n/1-print", first), (4, "http://a.example/n/0", second), (5, "http://b.example/n/1", first)]
+    rows += [(3, "http://a.example/n/1-print", first), (4, "http://a.example/n/0", second)]
+    rows += [(5, "http://b.example/n/1", first)]
     whole = "\n".join(["Home | About", "All of news", prose(1, 30), "Write to us"])
     assert extracted(spark, rows) == [(1, prose(1, 30)), (2, prose(1, 30)), (3, whole), (4, prose(2, 30)), (5, whole)]
 
@@ -86,8 +88,9 @@ def test_a_paragraph_that_two_articles_quote_stays(spark):
 
 
 def test_odd_rows_each_get_a_text(spark):
-    rows = [(1, None, "<p>a"), (2, "http://a.example/x", None), (None, "::", "b"), (3, "", ""), (4, "a.example", "<p>c")]
-    rows += [rows[-1], (5, "http://a.example/long", "<div>deep" * 30_000), (6, "http://a.example/other", "<p>deep<p>" + "z" * 9)]
+    rows = [(1, None, "<p>a"), (2, "http://a.example/x", None), (None, "::", "b"), (3, "", "")]
+    rows += [(4, "a.example", "<p>c")] * 2
+    rows += [(5, "http://a.example/long", "<div>deep" * 30_000), (6, "http://a.example/other", "<p>deep<p>" + "z" * 9)]
     found = extract_main_text(with_clashing_columns(frame(spark, PAGES, rows)))
     long_text = "\n".join(["deep"] * 29_999)
     expected = [(None, "b"), (1, "a"), (2, ""), (3, ""), (4, "c"), (4, "c"), (5, long_text), (6, "z" * 9)]

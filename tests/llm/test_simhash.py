@@ -51,7 +51,8 @@ def test_tiles_and_shelves_lose_no_link(spark, radius, tile_rows, shelf_rows):
         for _ in range(8):
             value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, radius + 1)))
             prints.add(value - 2**63)
-    links = fingerprint_links(frame(spark, "fingerprint long", [(value,) for value in prints]), radius, tile_rows, shelf_rows)
+    table = frame(spark, "fingerprint long", [(value,) for value in prints])
+    links = fingerprint_links(table, radius, tile_rows, shelf_rows)
     assert "Cartesian" not in plan_of(links) and "NestedLoop" not in plan_of(links)
     assert smallest_reachable(prints, values(links)) == plain_roots(prints, radius)
 
