@@ -118,7 +118,8 @@ def _serve(run: Run) -> DataFrame:
     if options.symbol is None:
         return publish_rows(serve_stored(run.read("series_requests"), *tables), run.warehouse.report("served_bars"))
     request = {"request_id": 1, "symbol": options.symbol, "timeframe": options.timeframe, "row_limit": options.limit}
-    return serve_stored(run.spark.createDataFrame([request], INPUT_TABLES["series_requests"]), *tables).orderBy("bar_no")
+    requests = run.spark.createDataFrame([request], INPUT_TABLES["series_requests"])
+    return serve_stored(requests, *tables).orderBy("bar_no")
 
 
 def _check(run: Run) -> DataFrame:

@@ -36,11 +36,6 @@ def epoch_micros(ts: Column) -> Column:
     return F.call_function("div", ts - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
-def to_instant(ts: Column) -> Column:
-    """A UTC time as Spark's zoned timestamp, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(ts))
-
-
 def from_instant(instant: Column) -> Column:
     """Spark's zoned timestamp as a UTC time."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)

@@ -104,7 +104,8 @@ class CellSearch:
         lanes = visits.groupBy("cell_group").agg(F.ceil(F.count("*") / _LANE_QUERIES).alias("lanes"))
         visited = self._index.cells.join(probes.select(F.explode("visits.cell").alias("cell")).distinct(), "cell")
         shards = F.ceil(F.sum("size") / _SHARD_VECTORS).alias("shards")
-        grid = materialize(visited.groupBy("cell_group").agg(shards, F.collect_list("cell").alias("cells")).join(lanes, "cell_group"))
+        grid = visited.groupBy("cell_group").agg(shards, F.collect_list("cell").alias("cells"))
+        grid = materialize(grid.join(lanes, "cell_group"))
 
         asking = Lookup(grid.drop("cells"), ["cell_group"]).join(visits, "inner", ["query_id"])
         asking = asking.selectExpr(
@@ -117,7 +118,8 @@ class CellSearch:
             "filter(visits, visit -> visit.cell_group = cell_group).cell AS cells",
         )
         members = self._index.members_of(grid)
-        stored = Lookup(grid.selectExpr("explode(cells) AS cell", "lanes", "shards"), ["cell"]).join(members, "inner", ["id"])
+        wanted_cells = Lookup(grid.selectExpr("explode(cells) AS cell", "lanes", "shards"), ["cell"])
+        stored = wanted_cells.join(members, "inner", ["id"])
         stored = stored.selectExpr(
             "cell_group",
             "explode(sequence(0L, lanes - 1)) AS lane",
@@ -139,7 +141,8 @@ def _route_home(cells: Centres, unit: bool, k: int, batches: Iterable[pa.RecordB
         for block in cells.blocks():
             for part, squared in blocks.squared_distances(queries, block.points):
                 best = np.argpartition(squared, min(k, squared.shape[1]) - 1, axis=1)[:, :k]
-                found = [np.take_along_axis(squared, best, 1), *(block[name][best] for name in ("cell", "cell_group", "size"))]
+                described = (block[name][best] for name in ("cell", "cell_group", "size"))
+                found = [np.take_along_axis(squared, best, 1), *described]
                 both = np.concatenate([nearest[:, part], found], axis=2)
                 nearest[:, part] = np.take_along_axis(both, np.argsort(both[:1], axis=2)[..., :k], 2)
         _, cell, group, size = np.nan_to_num(nearest, posinf=0)
@@ -147,7 +150,9 @@ def _route_home(cells: Centres, unit: bool, k: int, batches: Iterable[pa.RecordB
         yield _probes(batch, np.nonzero(needed)[0], cell[needed], group[needed], np.zeros(needed.sum()))
 
 
-def _route_abroad(cells: Centres, unit: bool, reach: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route_abroad(
+    cells: Centres, unit: bool, reach: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         queries, radius = blocks.as_matrix(batch["embedding"], unit), batch["radius"].to_numpy()[:, None]
         _, homes = cells.nearest(queries)
@@ -167,12 +172,15 @@ def _route_abroad(cells: Centres, unit: bool, reach: float, batches: Iterable[pa
                 found.append((part.start + rows, block["cell"][columns], block["cell_group"][columns], reaches))
         rows, cell, *rest = map(np.concatenate, zip(*found))
         visited = batch["visits"]
-        been = np.repeat(np.arange(len(queries)), visited.value_lengths()) << 32 | visited.flatten().field("cell").to_numpy()
+        visitors = np.repeat(np.arange(len(queries)), visited.value_lengths())
+        been = visitors << 32 | visited.flatten().field("cell").to_numpy()
         is_new = ~np.isin(rows << 32 | cell, been)
         yield _probes(batch, *(values[is_new] for values in (rows, cell, *rest)))
 
 
-def _probes(queries: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray, groups: np.ndarray, reaches: np.ndarray) -> pa.RecordBatch:
+def _probes(
+    queries: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray, groups: np.ndarray, reaches: np.ndarray
+) -> pa.RecordBatch:
     order = np.argsort(rows, kind="stable")
     asking, starts = np.unique(rows[order], return_index=True)
     fields = [cells[order].astype(np.int32), groups[order].astype(np.int32), reaches[order]]
@@ -192,7 +200,8 @@ def _compare_tiles(unit: bool, k: int, batches: Iterable[pa.RecordBatch]) -> Ite
                 waiting.append((ids, matrix, visitors, rows["cells"].flatten().to_numpy()))
                 continue
             for query_ids, queries, visitors, visited in waiting:
-                found.append(blocks.closest_pairs(query_ids[visitors[visited == cell]], queries[visitors[visited == cell]], ids, matrix, k))
+                here = visitors[visited == cell]
+                found.append(blocks.closest_pairs(query_ids[here], queries[here], ids, matrix, k))
             if len(found) > 64:
                 found = [blocks.best_pairs(found, k)]
         yield blocks.best_pairs(found, k).to_batch()

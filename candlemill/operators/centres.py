@@ -62,7 +62,8 @@ class Centres:
                 best, lowest = squared.argmin(axis=1), squared.min(axis=1)
                 nearer = np.flatnonzero(lowest < least[part])
                 rows = part.start + nearer
-                cells[rows], points[rows], least[rows] = block["cell"][best[nearer]], block.points[best[nearer]], lowest[nearer]
+                cells[rows], points[rows] = block["cell"][best[nearer]], block.points[best[nearer]]
+                least[rows] = lowest[nearer]
         return cells, points
 
     def points_of(self, cells: np.ndarray, dimension: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 A history is never shortened unless the caller asks, so one result row can hold a whole chat, and a chat's histories
 grow with the square of its length. No step here therefore handles a chat as one group. Its messages are gathered in
-blocks of bounded size, those who ask for its history are dealt into lanes, and each lane gets its own copy of the blocks.
+blocks of bounded size, those who ask for its history are dealt into lanes, and each lane gets a copy of the blocks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +44,7 @@ def add_question_history(
 def _with_earlier_lines(
     asks: DataFrame, ask_id: str, limit: str, messages: DataFrame, position: str, counted_on: DataFrame
 ) -> DataFrame:
-    """Add the ``_lines``, in order of saving, of the chat's messages whose ``position`` is below the ask's ``limit``."""
+    """Add the ``_lines``, by id, of the chat's messages whose ``position`` is below the ask's ``limit``."""
     asking = counted_on.groupBy("chat_id").agg(
         F.ceil(F.count("*") / _LANE_HISTORIES).alias("_lanes"), F.max(limit).alias("_furthest")
     )
@@ -53,12 +53,15 @@ def _with_earlier_lines(
 
     turn = F.struct("id", F.col(position).alias("position"), _line().alias("line"))
     needed = chats.join(messages, "inner", ["id"]).where(F.col(position) < F.col("_furthest"))
-    blocks = needed.groupBy("chat_id", "_lanes", F.pmod(F.xxhash64("id"), "_blocks")).agg(F.collect_list(turn).alias("turns"))
+    by_block = needed.groupBy("chat_id", "_lanes", F.pmod(F.xxhash64("id"), "_blocks"))
+    blocks = by_block.agg(F.collect_list(turn).alias("turns"))
     copies = blocks.select("chat_id", "turns", F.expr("explode(sequence(0L, _lanes - 1)) AS _lane"))
     lanes = copies.repartition(task_count(messages), "chat_id", "_lane").groupBy("chat_id", "_lane")
     transcripts = lanes.agg(F.sort_array(F.flatten(F.collect_list("turns"))).alias("_turns"))
 
-    dealt = chats.join(asks, "left", [ask_id]).withColumn("_lane", F.pmod(F.xxhash64(ask_id), F.coalesce("_lanes", F.lit(2**31))))
+    # A chat without messages has no transcript to meet, so its asks may go anywhere.
+    lane = F.pmod(F.xxhash64(ask_id), F.coalesce("_lanes", F.lit(2**31)))
+    dealt = chats.join(asks, "left", [ask_id]).withColumn("_lane", lane)
     # The hint keeps the join in the lanes' tasks even if the transcripts look small; their copies are not.
     joined = dealt.join(transcripts.hint("merge"), ["chat_id", "_lane"], "left")
     return joined.withColumn("_lines", F.expr(f"filter(_turns, turn -> turn.position < `{limit}`).line"))

@@ -87,13 +87,15 @@ def upsert_supplied_columns(stored: DataFrame, lines: DataFrame, created_at: Col
         for index, name in enumerate(BAR_VALUES)
     )
     cells = F.expr(f"array({', '.join(newest_cells)}) AS cells")
-    offers = lines.groupBy(*BAR_KEY).agg(F.max("object_key").alias("source"), cells).withColumn("created_at", created_at)
+    offers = lines.groupBy(*BAR_KEY).agg(F.max("object_key").alias("source"), cells, created_at.alias("created_at"))
     offers = offers.selectExpr("*", *(f"cells[{index}].value AS {name}" for index, name in enumerate(BAR_VALUES)))
     sources = {name: f"new.cells[{index}].source" for index, name in enumerate(BAR_VALUES)}
     return _merge_values(stored, offers, BAR_KEY, sources)
 
 
-def upsert_counting_writes(stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def upsert_counting_writes(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
     """Store the updates of one ``arrival_no`` that are new or strictly outrank the stored row, and record that.
 
     Rows keep their ``first_arrival_no``, ``last_arrival_no`` and ``write_count``. A replay outranks nothing.
@@ -104,8 +106,9 @@ def upsert_counting_writes(stored: DataFrame, updates: DataFrame, key: Sequence[
         "write_count": "coalesce(old.write_count, 0) + 1",
     }
     new, old = (", ".join(f"{side}.{name}" for name in version) for side in ("new", "old"))
+    outranks = f"struct({new}) > struct({old})"
     merged = (
-        name if name in key else f"IF(struct({new}) > struct({old}), {history.get(name, f'new.{name}')}, old.{name}) AS {name}"
+        name if name in key else f"IF({outranks}, {history.get(name, f'new.{name}')}, old.{name}) AS {name}"
         for name in stored.columns
     )
     offers = latest_per_key(updates, key, version).alias("new")
@@ -120,7 +123,7 @@ def relabel_timeframes(bars: DataFrame) -> DataFrame:
 
 
 def _merge_values(stored: DataFrame, offers: DataFrame, key: Sequence[str], offered: Mapping[str, str]) -> DataFrame:
-    """Apply the version rule to one offer per key. ``offered`` has SQL for the source of each value that they supply."""
+    """Apply the version rule to one offer per key. ``offered`` has SQL for the source of each value supplied."""
     if "source_seq" not in offers.columns:
         offers = offers.withColumn("source_seq", F.lit(None).cast("long"))
     older = "old.column_sources[{}]" if "column_sources" in stored.columns else "NULL"
@@ -130,10 +133,10 @@ def _merge_values(stored: DataFrame, offers: DataFrame, key: Sequence[str], offe
     sources = (f"nullif(greatest({held[name]}, {offered.get(name, 'NULL')}), {newest})" for name in BAR_VALUES)
     merged = {
         **{name: name for name in key},
-        **{name: f"IF({source} >= {held[name]} AND {in_turn}, new.{name}, old.{name})" for name, source in offered.items()},
+        **{name: f"IF({offered[name]} >= {held[name]} AND {in_turn}, new.{name}, old.{name})" for name in offered},
         "created_at": "coalesce(old.created_at, new.created_at)",
         "source": newest,
-        "source_seq": f"greatest({', '.join(f'IF({side}.source = {newest}, {side}.source_seq, NULL)' for side in ('old', 'new'))})",
+        "source_seq": "greatest(struct(old.source, old.source_seq), struct(new.source, new.source_seq)).source_seq",
         "column_sources": f"IF(new.source IS NULL, old.column_sources, array({', '.join(sources)}))",
     }
     joined = stored.alias("old").join(offers.alias("new"), list(key), "full_outer")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.series import SeriesSplit, measure_series
 from candlemill.operators.skew import broadcast_if_small, task_count
-from candlemill.schemas import BAR_KEY, SERIES_KEY
+from candlemill.schemas import BAR_KEY, SERIES_KEY, TEXT, TIME, doubles, schema_of
 
 MOMENTUM = ("rsi_14", "macd", "macd_signal")
 
@@ -61,7 +61,7 @@ def momentum_indicators(bars: DataFrame, split: SeriesSplit | None = None) -> Da
     else:
         parts = closes.selectExpr("*", "0L AS part", "double(NULL) AS carried", "CAST(NULL AS array<double>) AS state")
 
-    schema = "symbol string, timeframe string, ts timestamp_ntz, close double, rsi_14 double, macd double, macd_signal double"
+    schema = schema_of(symbol=TEXT, timeframe=TEXT, ts=TIME, **doubles("close", *MOMENTUM))
     smoothed = parts.repartition(task_count(parts), *_PART).groupBy(_PART).applyInArrow(_indicators, schema)
     return smoothed.unionByName(bars.where("close IS NULL"), allowMissingColumns=True)
 
@@ -118,5 +118,6 @@ def _indicators(part: pa.Table) -> pa.Table:
     fast, slow, signal, gains, losses = _smooth(part, part["state"][0].as_py())
     result, moved = part.select([*BAR_KEY, "close"]), gains + losses
     for name, values in zip(MOMENTUM, (100 * gains / np.where(moved > 0, moved, np.nan), fast - slow, signal)):
-        result = result.append_column(name, pa.array(np.where(abs(values) < _NEGLIGIBLE, 0.0, values), from_pandas=True))
+        shown = np.where(abs(values) < _NEGLIGIBLE, 0.0, values)
+        result = result.append_column(name, pa.array(shown, mask=np.isnan(shown)))
     return result

@@ -80,7 +80,8 @@ def _measured_reach(
     at_home = found.join(F.broadcast(trial.select("query_id")), "query_id")
     truth = materialize(_best(at_home.unionByName(search.compare(probes)), k).select("query_id", "id"))
     visits = probes.select("query_id", F.inline("visits"))
-    abroad = index.members_of(visits).select("id", "cell").join(F.broadcast(truth), "id").join(visits, ["query_id", "cell"])
+    placed = index.members_of(visits).select("id", "cell").join(F.broadcast(truth), "id")
+    abroad = placed.join(visits, ["query_id", "cell"])
     needed = sorted((reach for (reach,) in abroad.select("reach").collect()), reverse=True)
     may_miss = int((1 - recall) * truth.count())
     return needed[may_miss] * (1 + 1e-6) if may_miss < len(needed) else 0.0

@@ -26,7 +26,8 @@ def rule_based_commentator(prompt: str) -> str:
     for timeframe, *recent, averages in found:
         (close, mean, low, high), averages = map(float, recent), [float(each) for each in re.findall(figure, averages)]
         directions.add(direction := "rising" if close > mean else "falling" if close < mean else "flat")
-        beaten = f", above {sum(close > each for each in averages)} of {len(averages)} moving averages" if averages else ""
+        below = sum(each < close for each in averages)
+        beaten = f", above {below} of {len(averages)} moving averages" if averages else ""
         trends.append(f"{direction} on {timeframe} bars, at {close:.2f} against a recent mean of {mean:.2f}{beaten}")
         levels.append(f"{timeframe} support near {low:.2f} and resistance near {high:.2f}")
     fall = float(found[0][1]) - min(float(figures[3]) for figures in found)

@@ -53,7 +53,9 @@ def similar_rows(store: DataFrame, k: int = HITS, recall: float = APPROXIMATE) -
     )
 
 
-def retrieve_by_text(questions: DataFrame, documents: DataFrame, encoder: Encoder | None = None, k: int = HITS) -> DataFrame:
+def retrieve_by_text(
+    questions: DataFrame, documents: DataFrame, encoder: Encoder | None = None, k: int = HITS
+) -> DataFrame:
     """:func:`similar_documents` from raw text: one encoder embeds each ``question`` and each ``document``.
 
     Without an encoder, a text's vector has a dimension for each word, and the search goes through an inverted index.
@@ -66,6 +68,8 @@ def retrieve_by_text(questions: DataFrame, documents: DataFrame, encoder: Encode
         hits = most_similar_sets(asked, documents.select("id", distinct_words("document").alias("words")), k)
         hits = broadcast_if_small(hits.withColumnRenamed("query_id", "question_id")).join(documents, "id")
     else:
-        hits = similar_documents(materialize(encoder(wordings, "question")), materialize(encoder(documents, "document")), k)
+        asked, stored = materialize(encoder(wordings, "question")), materialize(encoder(documents, "document"))
+        hits = similar_documents(asked, stored, k)
     hits = hits.join(wordings, "question_id").drop("question_id")
-    return salted_join(questions.select("question_id", "question"), hits, ["question"], ["question_id"]).drop("question")
+    askers = questions.select("question_id", "question")
+    return salted_join(askers, hits, ["question"], ["question_id"]).drop("question")

@@ -84,7 +84,8 @@ def salted_join(
     crowded = F.broadcast(counts.where("_salts > 1").orderBy(F.desc("_salts"), "_key").limit(_SALTED_KEYS))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.withColumn("_key", key_hash).join(crowded, "_key", "left").select(*rows.columns, salt.alias("_salt"))
+        counted = rows.withColumn("_key", key_hash).join(crowded, "_key", "left")
+        return counted.select(*rows.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
     dealt = salted(many, F.pmod(F.xxhash64(*row_id), salts)).repartition(task_count(many), *key, "_salt")

@@ -102,7 +102,8 @@ def assign_cells(vectors: DataFrame, anchors: Centres, centres: Centres | None =
             placed = batch.append_column("cell", pa.array(cells))
             yield placed.append_column("distance", pa.array(np.linalg.norm(matrix - points, axis=1)))
 
-    return vectors.select("id", "embedding").mapInArrow(assign, "id long, embedding array<float>, cell int, distance double")
+    schema = "id long, embedding array<float>, cell int, distance double"
+    return vectors.select("id", "embedding").mapInArrow(assign, schema)
 
 
 def _sample(vectors: DataFrame, extent: Extent) -> DataFrame:
@@ -134,7 +135,8 @@ def _tally(vectors: DataFrame, anchors: Centres, before: Centres | None = None,
         found = {"point": [total / size], "scatter": [squares - total @ total / size], "moved": [moved]}
         return pa.table({"cell": sums["cell"][:1], **found})
 
-    partial = vectors.select("embedding").mapInArrow(lambda batches: _add_up(place(batches)), "cell int, sums array<double>")
+    embeddings = vectors.select("embedding")
+    partial = embeddings.mapInArrow(lambda batches: _add_up(place(batches)), "cell int, sums array<double>")
     means = partial.groupBy("cell").applyInArrow(finish, "cell int, point array<double>, scatter double, moved double")
     return materialize(means)
 

@@ -23,22 +23,27 @@ def most_similar_sets(queries: DataFrame, documents: DataFrame, k: int) -> DataF
     Both tables have distinct ``words``; rows without any take no part. Ties go to the smaller id, so a query that few
     documents share a word with is filled up with the first documents, at similarity 0.
     """
-    documents = top_per_group(documents.where("size(words) > 0").selectExpr("id", "sort_array(words) AS held"), ["held"], ["id"], k)
+    sets = documents.where("size(words) > 0").selectExpr("id", "sort_array(words) AS held")
+    documents = top_per_group(sets, ["held"], ["id"], k)
     documents = materialize(documents.selectExpr("id", "held", "size(held) AS length"))
     queries = materialize(queries.where("size(words) > 0").selectExpr("query_id", "words AS asked"))
     postings = documents.select("id", "length", F.explode("held").alias("word"))
     vocabulary = Lookup(_vocabulary(postings, k), ["word"])
-    terms = materialize(_by_rarity(vocabulary, queries.select("query_id", F.explode("asked").alias("word")), "query_id"))
+    terms = queries.select("query_id", F.explode("asked").alias("word"))
+    terms = materialize(_by_rarity(vocabulary, terms, "query_id"))
 
     def best_of(pairs: DataFrame) -> DataFrame:
-        both = salted_join(salted_join(materialize(pairs.distinct()), documents, ["id"], ["query_id"]), queries, ["query_id"], ["id"])
+        pairs = materialize(pairs.distinct())
+        with_documents = salted_join(pairs, documents, ["id"], ["query_id"])
+        both = salted_join(with_documents, queries, ["query_id"], ["id"], counted_on=pairs)
         # Squared, a score is one correctly rounded fraction, so equal scores are equal numbers.
         squared = "pow(size(array_intersect(asked, held)), 2) / (bigint(size(asked)) * length)"
         scored = both.selectExpr("query_id", "id", "size(asked) AS size", f"sqrt({squared}) AS similarity")
         return top_per_group(scored, ["query_id"], [F.desc("similarity"), "id"], k)
 
     first_ids = F.lit([row.id for row in documents.select("id").orderBy("id").take(k)]).cast("array<long>")
-    seeds = terms.select("query_id", F.explode("shortest").alias("id")).union(queries.select("query_id", F.explode(first_ids)))
+    seeds = terms.select("query_id", F.explode("shortest").alias("id"))
+    seeds = seeds.union(queries.select("query_id", F.explode(first_ids)))
     leading = materialize(best_of(seeds))
     to_beat = leading.where(F.col("rank") == k).selectExpr("query_id", "size", f"similarity - {_ROUNDING} AS to_beat")
 
@@ -46,14 +51,16 @@ def most_similar_sets(queries: DataFrame, documents: DataFrame, k: int) -> DataF
     terms = terms.join(to_beat, "query_id").where(f"left > 1 AND holders > {k}")
     terms = terms.where("left / sqrt(size * bigint(greatest(left, least_length))) >= to_beat")
     terms = terms.selectExpr("word", "query_id", "size", "to_beat", "left AS asked_left")
-    postings = materialize(_by_rarity(vocabulary, postings, "id").where("left > 1").select("word", "id", "length", "left"))
-    met = salted_join(postings, terms, ["word"], ["id"]).where("least(left, asked_left) / sqrt(bigint(size) * length) >= to_beat")
+    postings = _by_rarity(vocabulary, postings, "id").where("left > 1")
+    postings = materialize(postings.select("word", "id", "length", "left"))
+    within_bound = "least(left, asked_left) / sqrt(bigint(size) * length) >= to_beat"
+    met = salted_join(postings, terms, ["word"], ["id"]).where(within_bound)
     found = best_of(met.select("query_id", "id").union(leading.select("query_id", "id")))
     return found.select("query_id", "rank", "id", "similarity")
 
 
 def _vocabulary(postings: DataFrame, k: int) -> DataFrame:
-    """For each word, how many ``holders`` it has, the ids of the ``k`` ``shortest``, and the ``least_length`` of any."""
+    """For each word, how many ``holders`` it has, the ids of the ``k`` ``shortest``, and their ``least_length``."""
     shortest = top_per_group(postings, ["word"], ["length", "id"], k).groupBy("word")
     shortest = shortest.agg(F.collect_list("id").alias("shortest"), F.min("length").alias("least_length"))
     return shortest.join(postings.groupBy("word").agg(F.count("*").alias("holders")), "word")

@@ -65,7 +65,8 @@ def restate_series(bars: StoredTable, series: DataFrame) -> None:
     Optional times narrow the work: bars are read from ``since`` to ``until``, and restated from ``first`` on.
     """
     bars.recover()
-    open_bounds = {name: F.lit(None).cast("timestamp_ntz") for name in ("since", "first", "until") if name not in series.columns}
+    unbounded = F.lit(None).cast("timestamp_ntz")
+    open_bounds = {name: unbounded for name in ("since", "first", "until") if name not in series.columns}
     wanted = Lookup(series.withColumns(open_bounds), SERIES_KEY)
     indicators = f"struct({', '.join(INDICATORS)})"
     stored = bars.read_series(wanted.rows).selectExpr(*BAR_KEY, "close", "volume", f"{indicators} AS held")

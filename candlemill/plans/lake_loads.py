@@ -105,7 +105,7 @@ def import_json_folder(folder: str, coins: StoredTable, analyses: StoredTable, q
     import_analysis_files(objects, analyses, quarantine)
 
     def held(table: StoredTable, bucket: str, *columns: str) -> DataFrame:
-        return table.read().select(F.lit(bucket).alias("bucket"), "object_key", F.lit("loaded").alias("status"), *columns)
+        return table.read().selectExpr(f"'{bucket}' AS bucket", "object_key", "'loaded' AS status", *columns)
 
     stored = held(coins, COIN_BUCKET, "id", "current_price", "last_updated").unionByName(
         held(analyses, ANALYSIS_BUCKET, "title", "content", "symbols", "created_at"), allowMissingColumns=True

@@ -76,7 +76,12 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, initial: DataFrame | None = None, grain: Grain | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        initial: DataFrame | None = None,
+        grain: Grain | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -127,7 +132,8 @@ class StoredTable:
         if not self.exists():
             return self._starting_rows()
         folder = F.concat_ws("/", *self.folders)
-        return self.read(folder.isin([name for (name,) in self._with_folders(rows).select(folder).distinct().collect()]))
+        touched = [name for (name,) in self._with_folders(rows).select(folder).distinct().collect()]
+        return self.read(folder.isin(touched))
 
     def read_series(self, series: DataFrame) -> DataFrame:
         """At least the rows of the given ``series``, from only the folders that can hold them.

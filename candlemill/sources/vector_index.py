@@ -14,13 +14,14 @@ _MEMBERS = "id long, embedding array<float>, cell int, distance double, cell_gro
 
 
 def save_index(cells: Cells, members: DataFrame, location: str) -> None:
-    """Write the ``cells``, with the figures of their fit, and the ``members``, a folder per group, as the current index."""
+    """Write the ``cells``, with the figures of their fit, and the ``members`` by group, as the current index."""
     members = materialize(members)
     ready = materialize(first_copies(members, _READY_COPIES))
     index = index_of(ready, cells.anchors, cells.extent)
     spare = with_groups(members.join(ready, "id", "left_anti"), index.cells)
     fit = {**cells.extent._asdict(), "iterations": cells.iterations, "squared_distance_sum": cells.squared_distance_sum}
     described = index.cells.join(cells.centres.selectExpr("cell", "point AS centre"), "cell")
+    described = described.withColumns({name: F.lit(value) for name, value in fit.items()})
 
     def write_members(rows: DataFrame, folder: str) -> None:
         by_group = rows.hint("rebalance", "cell_group").sortWithinPartitions("cell_group", "cell")
@@ -29,7 +30,7 @@ def save_index(cells: Cells, members: DataFrame, location: str) -> None:
     def write(folder: str) -> None:
         run_together(
             members.sparkSession,
-            lambda: described.withColumns({name: F.lit(value) for name, value in fit.items()}).write.parquet(f"{folder}/cells"),
+            lambda: described.write.parquet(f"{folder}/cells"),
             lambda: write_members(index.members, f"{folder}/members"),
             lambda: write_members(spare, f"{folder}/spare_copies"),
         )

@@ -35,7 +35,7 @@ def for_each_batch(
 
 
 def on_schedule(spark: SparkSession, run: Callable[[], None], every: str | None) -> list[StreamingQuery]:
-    """Call ``run``, which records its own progress, once now; or return a stream that calls it at ``every`` interval."""
+    """Call ``run``, which records its own progress, now; or return a stream that calls it at ``every`` interval."""
     if every is None:
         run()
         return []

@@ -62,7 +62,7 @@ def write(spark, warehouse, writer, bars):
 
 def test_any_writer_after_any_other_with_an_older_a_corrected_or_a_newer_run(spark, warehouse):
     # Every case is played on a symbol of its own. The first writer brings the run of the 11th.
-    cases = {f"{first}-{second}-{day}": (first, second, day) for first, second, day in product(WRITERS, WRITERS, (10, 11, 12))}
+    cases = {"-".join(map(str, case)): case for case in product(WRITERS, WRITERS, (10, 11, 12))}
     for writer in WRITERS:
         write(spark, warehouse, writer, [(symbol, 11, 1.0) for symbol, case in cases.items() if case[0] == writer])
     for writer in WRITERS:
@@ -87,7 +87,9 @@ def test_a_corrected_file_with_fewer_lines_replaces_its_bars_in_both_tables(spar
 def test_loading_the_landed_folder_equals_the_ingest(spark, warehouse):
     runs = ["2025-03-14 00:00:00", "2025-03-14 00:00:00.25", "2025-03-14 00:00:00.5"]
     symbols = ["M&M.NS", "BRK/B", ".DJI", "_X", "日本 é", 'Q"', "%41", "A,B"]
-    landed = [landed_row(1, "2025-03-03", float(n), symbol, run_at=run) for symbol in symbols for n, run in enumerate(runs)]
+    landed = [
+        landed_row(1, "2025-03-03", float(n), symbol, run_at=run) for symbol in symbols for n, run in enumerate(runs)
+    ]
     run_ingest(spark, warehouse, landed)
     ingested, quarantine = stored_bars(warehouse.table(layouts.BARS)), warehouse.table(layouts.QUARANTINE)
     assert values(ingested, "symbol", "close") == [(symbol, 2.0) for symbol in sorted(symbols)]
@@ -144,7 +146,8 @@ def test_one_series_is_served_without_opening_the_folders_of_others(spark, bucke
     request = table(spark, "series_requests", [{"request_id": 1, "symbol": "A", "timeframe": "daily"}])
     plan = plan_of(bucketed.read_series(request))
     assert "PartitionFilters: []" not in plan and "EqualTo(symbol,A)" in plan
-    own = set(values(bucketed.read().where("symbol = 'A' AND timeframe = 'daily'").selectExpr("input_file_name() f"), "f"))
+    series = bucketed.read().where("symbol = 'A' AND timeframe = 'daily'")
+    own = set(values(series.selectExpr("input_file_name() AS file"), "file"))
     for path in data_files(bucketed.path):
         if f"file://{path}" not in own:
             path.write_text("broken on purpose")
@@ -156,12 +159,14 @@ def test_the_legacy_table_serves_while_the_main_one_is_missing(spark, warehouse)
     legacy = warehouse.table(layouts.LEGACY_BARS)
     legacy.upsert_bars(updates(spark, ("2025-03-03", 2.0, "run 1")))
     request = table(spark, "series_requests", [{"request_id": 1, "symbol": "A"}])
-    assert values(serve_stored(request, warehouse.table(layouts.BARS), legacy), "close", "source_table") == [(2.0, "stock_data")]
+    served = serve_stored(request, warehouse.table(layouts.BARS), legacy)
+    assert values(served, "close", "source_table") == [(2.0, "stock_data")]
 
 
 def test_restating_reads_only_the_range_around_a_change(spark, tmp_path):
     days = [at("2019-01-01") + timedelta(days=n) for n in range(2_250)]
-    rows = [{"symbol": "A", "timeframe": "daily", "ts": day, "close": 1 + n / 7, "volume": n + 1.0} for n, day in enumerate(days)]
+    series = {"symbol": "A", "timeframe": "daily"}
+    rows = [series | {"ts": day, "close": 1 + n / 7, "volume": n + 1.0} for n, day in enumerate(days)]
     bars = StoredTable(spark, str(tmp_path), layouts.BARS, table(spark, "stock_data_v2", rows))
     bar_updates.upsert_and_restate(updates(spark, ("2025-03-03", 5.0, "run 1")), bars, LOADED_AT, incremental=True)
 

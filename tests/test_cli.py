@@ -73,7 +73,8 @@ def test_json_files_are_imported_from_a_folder_once(run, warehouse, tmp_path, ca
 def test_what_an_ingest_stored_is_served(spark, run, small_dir, warehouse, capsys):
     run("ingest", "--symbol-buckets", "2")
     run("serve")
-    assert_matches_sql(read_published(spark, warehouse.report("served_bars")), small_dir, vendors_sql.SERVED_INGESTED_BARS)
+    served = read_published(spark, warehouse.report("served_bars"))
+    assert_matches_sql(served, small_dir, vendors_sql.SERVED_INGESTED_BARS)
     capsys.readouterr()
     run("serve", "--symbol", "ZORV", "--timeframe", "hourly", "--limit", "3")
     assert capsys.readouterr().out.count("stock_data_v2") == 3

@@ -85,7 +85,8 @@ def test_a_folder_of_files_reads_like_the_object_table(spark, tmp_path):
 
 
 def test_any_key_comes_back_from_a_folder_unchanged(spark, tmp_path):
-    keys = ["a", "a/b.json", "../up", "/lead", "two//slashes/", "", "%/41.key", "x" * 700, "é\n\0:", f".{'0' * 32}.part"]
+    keys = ["a", "a/b.json", "../up", "/lead", "two//slashes/", "", "%/41.key", "x" * 700, "é\n\0:"]
+    keys.append(f".{'0' * 32}.part")
     objects = table(spark, "lake_objects", lake_rows(COIN_BUCKET, {key: key[:3] for key in keys}))
     write_bucket_folders(objects, str(tmp_path / "lake"))
     columns = ("bucket", "object_key", "content")

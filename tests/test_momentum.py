@@ -37,7 +37,9 @@ def brute_force(rows):
                 continue
             short, long = fast(close), slow(close)
             macd = None if long is None else short - long
-            up, down = (None, None) if previous is None else (gains(max(close - previous, 0)), losses(max(previous - close, 0)))
+            up = down = None
+            if previous is not None:
+                up, down = gains(max(close - previous, 0)), losses(max(previous - close, 0))
             found, previous = (100 * up / (up + down) if up or down else None, macd, signal(macd)), close
             yield *key, close, *(0.0 if value and abs(value) < 1e-6 else value for value in found)
 
@@ -54,7 +56,8 @@ def test_a_series_cut_into_parts_keeps_its_whole_history(spark, part_rows):
     draw = random.Random(4)
     moving = [None if draw.random() < 0.05 else draw.uniform(90, 110) for _ in range(700)]
     # After a long standstill the RSI still rests on the moves before it, which no warm-up would reach.
-    rows = series(moving + [100.0] * 1500 + moving[:50]) + series([7.0] * 40, symbol="FLAT") + series([1.0], symbol="ONE")
+    rows = series(moving + [100.0] * 1500 + moving[:50])
+    rows += series([7.0] * 40, symbol="FLAT") + series([1.0], symbol="ONE")
     table = frame(spark, BARS, rows)
     split = measure_series(table, SERIES_KEY, part_rows=part_rows)
     assert split.needed

@@ -286,10 +286,12 @@ def test_the_inverted_index_equals_brute_force(spark):
     draw = random.Random(5)
 
     def word_sets(count, most):
-        return [(n, list({str(int(draw.paretovariate(0.5))) for _ in range(draw.randint(0, most))})) for n in range(count)]
+        sizes = (draw.randint(0, most) for _ in range(count))
+        return [(n, list({str(int(draw.paretovariate(0.5))) for _ in range(size)})) for n, size in enumerate(sizes)]
 
     queries, documents = [*word_sets(150, 9), (-1, ["unknown"])], word_sets(900, 25)
-    tables = frame(spark, "query_id long, words array<string>", queries), frame(spark, "id long, words array<string>", documents)
+    sides = {"query_id": queries, "id": documents}
+    tables = (frame(spark, f"{key} long, words array<string>", rows) for key, rows in sides.items())
     assert_same_rows(most_similar_sets(*tables, 4), best_by_shared_words(queries, documents, 4))
 
 
