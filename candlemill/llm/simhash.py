@@ -106,7 +106,8 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFram
     prints = settle(docs.select("doc_id", _identity().alias("identity"), fingerprint))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity"))
     distinct = settle(prints.groupBy("fingerprint").agg(first.alias("first")))
-    roots = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    # A repeated task may find another spanning forest, so one is stored before any of it is shuffled.
+    roots = connected_components(settle(fingerprint_links(distinct, radius))).withColumnRenamed("node", "fingerprint")
     classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     return prints, settle(classes)
 

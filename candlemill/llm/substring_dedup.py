@@ -79,7 +79,9 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, pieces_per
 
 def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
     """For each text, its ``runs`` of windows whose anchor occurs more than once in the corpus."""
-    runs = texts.where(F.octet_length("text") >= window).mapInArrow(partial(_find_runs, window), _RUNS)
+    # A run's lane depends on its batch. Sorting gives a repeated task the same batches, and so the same lanes.
+    ordered = texts.where(F.octet_length("text") >= window).sortWithinPartitions(*TEXT_KEY)
+    runs = ordered.mapInArrow(partial(_find_runs, window), _RUNS)
     shared = F.count("*").over(Window.partitionBy("anchor", "lane")) > 1
     suspects = runs.withColumn("repeated", F.col("repeated") | shared).where("repeated")
     collected = F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")
