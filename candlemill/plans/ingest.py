@@ -72,12 +72,17 @@ def scheduled_ingest(
         if failure_count := publish_rows(failed, f"{report}/failed_fetches").count():
             log.warning("%d fetches failed; see %s/failed_fetches", failure_count, report)
     ledger = bars.ledger(LOADED_RUNS)
-    runs = fresh = materialize(run_fingerprints(landed, symbols).withColumn("lake", F.lit(lake)))
+    fingerprints = run_fingerprints(landed, symbols).withColumn("lake", F.lit(lake))
     if ledger.exists():
+        runs = materialize(fingerprints)
         fresh = materialize(runs.join(ledger.read_near(runs), runs.columns, "left_anti"))
-        landed = rows_of_runs(landed, fresh)
+        written = _land(symbols, rows_of_runs(landed, fresh), lake)
+    else:
+        runs, written = run_together(
+            bars.spark, lambda: materialize(fingerprints), lambda: _land(symbols, landed, lake)
+        )
+        fresh = runs
 
-    written = _land(symbols, landed, lake)
     loaded = read_snapshots(written.select(*SERIES_KEY, run_source().alias("source"), "file_path"))
     updates = loaded.withColumn("created_at", time_literal(loaded_at))
     run_together(bars.spark, lambda: manifest.upsert(written), lambda: bars.upsert_bars(updates))

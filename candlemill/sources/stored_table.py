@@ -8,7 +8,7 @@ are idempotent, so running a stopped job again completes it.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +29,6 @@ _COMPLETE = "_SUCCESS"
 # A new table gets a bucket for so many initial rows, and fine periods if it fills so many buckets.
 _BUCKET_ROWS = 5_000_000
 _BUCKETS_PER_FINE_BUCKET = 12
-# Up to so many symbols are named in a scan, which lets Parquet skip the row groups of the others.
-_NAMED_SYMBOLS = 10
 
 
 class Grain(NamedTuple):
@@ -91,17 +89,6 @@ class StoredTable:
         self._wanted_grain = grain
         self._folder = Folder(spark, path)
 
-    @property
-    def folders(self) -> dict[str, str]:
-        """The layout's folder columns at this table's grain."""
-        folders = dict(self.layout.folders)
-        if self.layout.fine_period:
-            if self.marks.get("fine"):
-                folders[list(folders)[-1]] = self.layout.fine_period
-            if buckets := self.marks.get("buckets"):
-                folders["bucket"] = f"pmod(xxhash64(symbol), {buckets})"
-        return folders
-
     def ledger(self, layout: Layout) -> "StoredTable":
         """A table inside this one's folder, in which a job records what it has done to this one."""
         return StoredTable(self.spark, f"{self.path}/_ledgers/{layout.name}", layout)
@@ -131,7 +118,7 @@ class StoredTable:
         """The stored rows of the folders that ``rows`` fall in."""
         if not self.exists():
             return self._starting_rows()
-        folder = F.concat_ws("/", *self.folders)
+        folder = F.concat_ws("/", *self._folders)
         touched = [name for (name,) in self._with_folders(rows).select(folder).distinct().collect()]
         return self.read(folder.isin(touched))
 
@@ -142,7 +129,7 @@ class StoredTable:
         """
         if not self.exists():
             return self._starting_rows()
-        folders = self.folders
+        folders = dict(self._folders)
         period_name = list(self.layout.folders)[-1]
         period = F.expr(folders.pop(period_name))
         place = F.concat_ws("/", *(F.expr(sql).cast("string") for sql in folders.values())).alias("place")
@@ -151,12 +138,13 @@ class StoredTable:
             series = series.withColumn("ts", ts).withColumn(bound, F.coalesce(period, F.lit(unbounded)))
 
         # The names of periods sort by time. There is one range of them for each tier and bucket.
-        spans = series.groupBy(place).agg(F.min("since"), F.max("until")).collect()
-        span = F.from_json(F.lit(json.dumps({name: ends for name, *ends in spans})), "map<string, array<string>>")
-        span = span[F.concat_ws("/", *folders)]
+        spans = series.groupBy(place).agg(F.min("since"), F.max("until"), F.min("symbol"), F.max("symbol")).collect()
+        periods = json.dumps({name: [since, until] for name, since, until, *_ in spans})
+        span = F.from_json(F.lit(periods), "map<string, array<string>>")[F.concat_ws("/", *folders)]
+        # Files are sorted by symbol, so a narrow range of symbols skips most of their row groups.
+        symbols = [symbol for row in spans for symbol in row[-2:] if symbol is not None] or [""]
         stored = self.read(F.col(period_name).between(span[0], span[1]))
-        symbols = [symbol for (symbol,) in series.select("symbol").distinct().take(_NAMED_SYMBOLS + 1)]
-        return stored.where(F.col("symbol").isin(symbols)) if len(symbols) <= _NAMED_SYMBOLS else stored
+        return stored.where(F.col("symbol").between(min(symbols), max(symbols)))
 
     def refused_rows(self) -> DataFrame | None:
         """The initial rows that the table leaves out for a null key part, if it can have any."""
@@ -174,7 +162,9 @@ class StoredTable:
 
         :meth:`rewrite` does this itself. A writer that reads the table first has to do it before reading.
         """
-        pattern = "/".join(f"{name}=*" for name in self.folders)
+        if not self.exists():
+            return
+        pattern = "/".join(f"{name}=*" for name in self._folders)
         for marker in self._folder.find(f".spark-staging-*/{_COMPLETE}"):
             staging = marker.split("/")[0]
             for staged in self._folder.find(f"{staging}/{pattern}"):
@@ -234,6 +224,17 @@ class StoredTable:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
         self.append(self.unseen(rows))
 
+    @cached_property
+    def _folders(self) -> dict[str, str]:
+        """The layout's folder columns at this table's grain, which is known once its first write has begun."""
+        folders = dict(self.layout.folders)
+        if self.layout.fine_period:
+            if self.marks.get("fine"):
+                folders[list(folders)[-1]] = self.layout.fine_period
+            if buckets := self.marks.get("buckets"):
+                folders["bucket"] = f"pmod(xxhash64(symbol), {buckets})"
+        return folders
+
     def _starting_rows(self) -> DataFrame:
         if self._initial is None:
             return conform(self.spark.range(0).limit(0), self.layout.schema)
@@ -241,11 +242,11 @@ class StoredTable:
         return rows.where(all_present(self.layout.key)) if self.layout.key_required else rows
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
-        folders = (f"coalesce(string({sql}), 'none') AS {name}" for name, sql in self.folders.items())
+        folders = (f"coalesce(string({sql}), 'none') AS {name}" for name, sql in self._folders.items())
         return conform(rows, self.layout.schema).selectExpr("*", *folders)
 
     def _scan(self) -> DataFrame:
-        schema = T.StructType([*self.layout.schema, *(T.StructField(name, TEXT) for name in self.folders)])
+        schema = T.StructType([*self.layout.schema, *(T.StructField(name, TEXT) for name in self._folders)])
         return self.spark.read.load(self.path, self.layout.file_format, schema, **self.layout.options)
 
     def _begin(self) -> None:
@@ -261,7 +262,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         if not self.exists():
             self._begin()
-        folders = list(self.folders)
+        folders = list(self._folders)
         rows = self._with_folders(rows)
         if self.layout.regroup:
             # Rebalancing splits a crowded folder over many tasks and gives each small one a single file.

@@ -145,7 +145,7 @@ def test_the_grain_keeps_folders_from_growing_with_the_table():
 def test_one_series_is_served_without_opening_the_folders_of_others(spark, bucketed, warehouse):
     request = table(spark, "series_requests", [{"request_id": 1, "symbol": "A", "timeframe": "daily"}])
     plan = plan_of(bucketed.read_series(request))
-    assert "PartitionFilters: []" not in plan and "EqualTo(symbol,A)" in plan
+    assert "PartitionFilters: []" not in plan and "LessThanOrEqual(symbol,A)" in plan
     series = bucketed.read().where("symbol = 'A' AND timeframe = 'daily'")
     own = set(values(series.selectExpr("input_file_name() AS file"), "file"))
     for path in data_files(bucketed.path):
