@@ -40,18 +40,18 @@ class Collection:
         """Add the suffixes that start at ``offset`` to the transform of those that start after it."""
         symbols = bwt[self._places]
         by_symbol = np.argsort(symbols, kind="stable")
-        # Sorting the transform gives the first symbols of the extended suffixes in their new order.
-        sources = np.argsort(bwt, kind="stable")
-        is_newest = np.zeros(len(bwt), bool)
-        is_newest[self._places] = True
+        # Each symbol above its place: sorted, these give the new order of the suffixes that the symbols extend.
+        entries = np.arange(len(bwt), dtype="<u4" if len(bwt) < 1 << 24 else "<u8")
+        entries.view(np.uint8)[entries.itemsize - 1 :: entries.itemsize] = bwt
+        newest = entries[self._places]
+        entries.sort()
         ranks = np.empty_like(self._places)
-        ranks[by_symbol] = np.flatnonzero(is_newest[sources])
+        ranks[by_symbol] = np.searchsorted(entries, newest[by_symbol])
 
         # A new suffix's neighbours extend the nearest suffixes that have the same symbol before them.
-        above, below = sources.take(ranks - 1, mode="clip"), sources.take(ranks + 1, mode="clip")
         padded = np.append(lcp, lcp.dtype.type(0))
-        with_above = _shared_after_extension(padded, above, self._places, bwt[above] == symbols)
-        with_below = _shared_after_extension(padded, self._places, below, bwt[below] == symbols)
+        with_above = _shared_after_extension(padded, entries.take(ranks - 1, mode="clip"), newest)
+        with_below = _shared_after_extension(padded, newest, entries.take(ranks + 1, mode="clip"))
 
         # Empty suffixes sort first, in the order in which their strings joined.
         joining = np.flatnonzero(self.lengths == offset)
@@ -111,7 +111,10 @@ def _read(source: pa.NativeFile, size: int, collection: Collection) -> tuple[np.
     return bwt, np.frombuffer(source.read(size * collection.prefix_type.itemsize), collection.prefix_type)
 
 
-def _shared_after_extension(lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray, alike: np.ndarray) -> np.ndarray:
-    """The common prefix of the suffixes at two places, once each has got a symbol that is ``alike`` or not."""
-    between = np.minimum.reduceat(lcp, np.stack([upper + 1, lower + 1], axis=1).ravel())[::2]
-    return np.where(alike & (upper < lower), between + 1, 0)
+def _shared_after_extension(lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The common prefix of the suffixes of two entries, once each has got its symbol."""
+    place_mask = (1 << 8 * (upper.itemsize - 1)) - 1
+    bounds = np.empty(2 * len(upper), np.int64)
+    bounds[::2], bounds[1::2] = upper & place_mask, lower & place_mask
+    alike = (upper < lower) & (upper ^ lower <= place_mask)
+    return (np.minimum.reduceat(lcp, bounds + 1)[::2] + 1) * alike

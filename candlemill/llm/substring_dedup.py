@@ -44,7 +44,7 @@ _CUT = f"{_KEY}, n_bytes long, kept_bytes binary, spans array<struct<start long,
 _POSITION = [*TEXT_KEY, "start"]
 
 _PIECES_PER_FILE = 50_000
-_PIECES_PER_COLLECTION = 1024
+_PIECES_PER_COLLECTION = 2048
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, pieces_per_key: int = 1 << 15) -> DataFrame:
@@ -166,7 +166,9 @@ def _first_windows(window: int, scratch: str, batches: Iterable[pa.RecordBatch])
             yield pa.record_batch(columns | {"start": starts.astype(np.int32), "windows": windows.astype(np.int32)})
 
 
-def _earliest_of_blocks(collection: Collection, bwt: np.ndarray, lcp: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def _earliest_of_blocks(
+    collection: Collection, bwt: np.ndarray, lcp: np.ndarray, window: int
+) -> tuple[np.ndarray, ...]:
     """The string, offset and length of each run of windows that come first among those with the same bytes."""
     # One column more than any string has windows keeps the runs of different strings apart.
     width = collection.longest - window + 2
