@@ -44,10 +44,10 @@ def cut_into_pieces(
     A piece has ``doc_id``, ``start`` and ``length`` among the row's ``doc_tokens``, ``loss_tokens`` (its last ones)
     and ``ids``, as little-endian 32-bit integers. Other input columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     prompts = text_of(prompt) if prompt else F.lit("")
     examples = docs.select(F.col("doc_id").cast("long"), prompts.alias("prompt"), text_of().alias("text"))
-    return examples.mapInArrow(partial(_cut, definition, end_id, limits), _PIECES)
+    return examples.mapInArrow(partial(_cut, shared, end_id, limits), _PIECES)
 
 
 def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:
@@ -112,10 +112,11 @@ def place_by_dot_product(tokens: np.ndarray, loss_tokens: np.ndarray, limits: Li
     return sequences, offsets
 
 
-def _cut(
-    definition: Broadcast, end_id: int, limits: Limits, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tokenizer = CachingTokenizer(definition.value)
+def _cut(shared: Broadcast, end_id: int, limits: Limits, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A Python worker keeps its copy of a broadcast value between tasks, and with it the words that it has cached.
+    if "tokenizer" not in shared.value:
+        shared.value["tokenizer"] = CachingTokenizer(shared.value["definition"])
+    tokenizer = shared.value["tokenizer"]
     for batch in small_batches(small_batches(batches, "prompt"), "text"):
         prompt_ids, prompt_tokens = tokenizer.encode(batch["prompt"])
         text_ids, text_tokens = tokenizer.encode(batch["text"])

@@ -10,7 +10,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm.batches import binary_array, flat_bytes
 
-_CACHED_WORDS = 400_000
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
 # First bytes of the UTF-8 forms of all white space.
 _WHITE_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -41,6 +41,7 @@ class CachingTokenizer:
         self._ends_word = _byte_set((string.ascii_letters + string.digits).encode())
         self._is_mark = _byte_set(string.punctuation.encode()) & ~in_added
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and the number of ids of each text."""
@@ -70,11 +71,15 @@ class CachingTokenizer:
         places[is_new] = len(self._words) + np.arange(len(new_words))
         step = _WORDS_PER_CALL if self._may_cut else 1
         encoded = (self._encode(new_words.slice(at, step)) for at in range(0, len(new_words), step))
-        ids = pa.concat_arrays([self._ids, *encoded])
-        # Common words turn up early, so the cache simply stops growing.
-        if len(self._words) < _CACHED_WORDS and self._words.nbytes < 32 * _CACHED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *encoded])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        self._uses[places] += 1
+        found = self._ids.take(places)
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # The third that was used least makes room, the oldest words first.
+            staying = np.sort(np.argsort(self._uses, kind="stable")[len(self._uses) // 3 + 1 :])
+            self._words, self._ids, self._uses = self._words.take(staying), self._ids.take(staying), self._uses[staying]
+        return found
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         # Unlike a batch, one list of words makes one result and starts no threads beside the task's own.
