@@ -24,8 +24,13 @@ def finite(name: str) -> Column:
 
 
 def fixed_text(value: Column, decimals: int = 2) -> Column:
-    """``value`` without grouping or exponent, rounded half-even from its exact binary value."""
-    return F.call_function("format_number", value, F.lit("0." + "0" * decimals))
+    """``value`` without grouping or exponent, rounded half-even from its exact binary value if that is below 1e37."""
+    fraction = "." + "0" * decimals
+    # From 2^53 on, Java pads the shortest digits with zeros. Such a number is whole, and is made of two longs.
+    high, low = (part.cast("long").cast("decimal(19, 0)") for part in (value / 2.0**62, value % 2.0**62))
+    whole = F.concat((high * 2**62 + low).cast("string"), F.lit(fraction))
+    rounded = F.call_function("format_number", value, F.lit(f"0{fraction}"))
+    return F.when(F.abs(value).between(2.0**53, 1e37), whole).otherwise(rounded)
 
 
 def or_not_available(text: Column) -> Column:

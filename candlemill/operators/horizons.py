@@ -12,6 +12,7 @@ from candlemill.functions.timeframes import TIMEFRAMES
 from candlemill.functions.times import minute_label
 from candlemill.operators.columns import all_present
 from candlemill.operators.indicators import AVERAGE_SPANS
+from candlemill.operators.momentum import momentum_indicators
 from candlemill.operators.ranking import newest_per_series
 from candlemill.schemas import BAR_KEY, SERIES_KEY
 
@@ -33,7 +34,7 @@ _OPENING = "{symbol}, {horizon} term, {timeframe} bars up to {as_of}\nLast close
 _CLOSING = "Trend: {trend}\nKey levels: {key_levels}\nRisks: {risks}\nConclusion: {conclusion}\n"
 REPORT_TEMPLATES = {
     "short": _OPENING + "20-bar average: {sma_20}\n50-bar average: {sma_50}\n" + _CLOSING,
-    "mid": _OPENING + "50-bar average: {sma_50}\n200-bar average: {sma_200}\n" + _CLOSING,
+    "mid": _OPENING + "50-bar average: {sma_50}\n200-bar average: {sma_200}\nRSI: {rsi}\nMACD: {macd}\n" + _CLOSING,
     "long": _OPENING + _CLOSING,
 }
 
@@ -107,6 +108,13 @@ def add_reports(
     return rows.select(*figures.columns, F.coalesce(*reports).alias("report"))
 
 
+def momentum_slots(bars: DataFrame) -> DataFrame:
+    """The ``rsi`` and ``macd`` of each series' newest bar, as ``slots`` for the mid-term reports."""
+    covered = bars.where(all_present(BAR_KEY) & F.col("timeframe").isin(*HORIZONS["mid"].timeframes))
+    newest = newest_per_series(momentum_indicators(covered), SERIES_KEY, 1)
+    return newest.select(*SERIES_KEY, fixed_text(F.col("rsi_14")).alias("rsi"), fixed_text(F.col("macd")).alias("macd"))
+
+
 def commentary_prompts(figures: DataFrame, template: str = COMMENTARY_PROMPT) -> DataFrame:
     """One ``prompt`` per symbol and horizon, with the figures of its timeframes, the finer one first."""
     fineness = F.array_position(F.lit(list(TIMEFRAMES)), F.col("timeframe"))

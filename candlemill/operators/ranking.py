@@ -47,19 +47,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def rank_newest_first(
-    rows: DataFrame,
-    key: Sequence[str],
-    time: str = "ts",
-    ties: Sequence[Column] = (),
-    limit: Column | None = None,
-    split: SeriesSplit | None = None,
+    rows: DataFrame, key: Sequence[str], limit: Column | None = None, split: SeriesSplit | None = None
 ) -> DataFrame:
-    """Add ``rank``, from 1 at the newest row of each series, for series of any length.
+    """Add ``rank``, from 1 at the newest row of each series, for series of any length with one row per ``ts``.
 
     ``limit`` may differ between series. Slices of a long series that lie beyond it are never shuffled.
     """
-    split = split or measure_series(rows, key, time)
-    order = [F.desc(time), *ties]
+    split = split or measure_series(rows, key)
+    order = [F.desc("ts")]
     if not split.needed:
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
         return ranked if limit is None else ranked.where(F.col("rank") <= limit)

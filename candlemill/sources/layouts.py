@@ -101,6 +101,7 @@ TRADES = Layout(
     schema_of(tick_id=LONG, symbol=TEXT, traded_at=TIME, price=DOUBLE, quantity=LONG),
     key=("tick_id",),
     folders={"day": _day("traded_at")},
+    fine_period=_day("traded_at"),
 )
 
 ON_TIME_TICKS = replace(TRADES, name="on_time_ticks")

@@ -53,7 +53,7 @@ class Layout:
     the same folder. ``key_required`` is false for tables whose oldest rows were written without the key.
     ``regroup`` is false if a write fills only a folder or two, so that its rows need no shuffle.
 
-    A table of series has a ``fine_period``: shorter spans of ``ts`` for its last folder column, for a :class:`Grain`.
+    A table of series has a ``fine_period``: what its last folder column becomes at a fine :class:`Grain`.
     """
 
     name: str

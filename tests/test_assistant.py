@@ -283,3 +283,11 @@ def test_the_histories_of_a_hot_chat_are_built_in_many_tasks(spark):
         hot = [row for row in found.collect() if row.chat_id == "hot"]
     assert all(row.history == "\n".join(f"User: {n}" for n in range(0, row.id, 3)) for row in hot)
     assert len(hot) == 1_000 and len({row.task for row in hot}) > 4
+
+
+def test_analyses_of_one_symbol_and_instant_are_ranked_in_many_tasks(spark):
+    saved = table(spark, "stock_analyses", [{"id": n, "symbols": ["A"], "created_at": CREATED_AT} for n in range(800)])
+    with as_if_large(spark):
+        ranked = analyses.analyses_by_symbol(saved, table(spark, "tracked_symbols", [{"symbol": "A"}]))
+        assert values(ranked, "rank", "id") == [(800 - n, n) for n in reversed(range(800))]
+        assert max(values(ranked.groupBy(F.spark_partition_id()).count(), "count")) < 200

@@ -113,7 +113,7 @@ def test_numbers_are_read_strictly(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.floats(-1e12, 1e12) | st.integers(-(10**6), 10**6).map(lambda n: n / 1000), min_size=100))
 def test_fixed_text_rounds_like_python(spark, drawn):
-    inputs = [2.675, 0.125, -0.001, 0.005, 12345678.0, *drawn]
+    inputs = [2.675, 0.125, -0.001, 0.005, 12345678.0, 2.0**53, 2.0**63, -1.2345e30, *drawn]
     assert applied(spark, "double", inputs, numbers.fixed_text) == [f"{value:.2f}" for value in inputs]
 
 

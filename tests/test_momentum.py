@@ -3,6 +3,7 @@ from itertools import groupby
 
 import pytest
 
+from candlemill.operators import horizons
 from candlemill.operators.momentum import momentum_indicators
 from candlemill.operators.series import measure_series
 from candlemill.queries import bars
@@ -62,3 +63,10 @@ def test_a_series_cut_into_parts_keeps_its_whole_history(spark, part_rows):
     split = measure_series(table, SERIES_KEY, part_rows=part_rows)
     assert split.needed
     assert_same_rows(momentum_indicators(table, split), brute_force(rows))
+
+
+def test_the_newest_values_fill_the_mid_term_report(spark):
+    rising = frame(spark, BARS, series([float(close) for close in range(40)]))
+    daily = rising.selectExpr("symbol", "'daily' AS timeframe", "ts", "close", "close AS high", "close AS low")
+    reports = horizons.add_reports(horizons.horizon_figures(daily), slots=horizons.momentum_slots(daily))
+    assert "\nRSI: 100.00\nMACD: 7.00\n" in reports.where("horizon = 'mid'").first().report

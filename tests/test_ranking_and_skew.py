@@ -27,7 +27,7 @@ def test_rows_are_numbered_across_partitions(spark):
 def test_a_sliced_series_ranks_like_one_window(spark, limited):
     draw = random.Random(3)
     events = [
-        (key, at("1969-12-20") + timedelta(hours=draw.randrange(600)), number, depth)
+        (key, at("1969-12-20") + timedelta(hours=draw.randrange(600), seconds=number), number, depth)
         for number in range(900)
         for key, depth in [draw.choice([("hot", 120), ("hot", 120), ("warm", 1), (f"k{number % 40}", 5)])]
     ]
@@ -36,9 +36,7 @@ def test_a_sliced_series_ranks_like_one_window(spark, limited):
     expected = rows.withColumn(
         "rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("ts"), F.desc("id")))
     )
-    ranked = rank_newest_first(
-        rows, ["key"], ties=[F.desc("id")], limit=F.col("depth") if limited else None, split=split
-    )
+    ranked = rank_newest_first(rows, ["key"], limit=F.col("depth") if limited else None, split=split)
     assert split.needed
     assert_same_rows(ranked, expected.where("rank <= depth") if limited else expected)
 
