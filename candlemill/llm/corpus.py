@@ -68,6 +68,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def settle_compactly(rows: DataFrame) -> DataFrame:
+    """:func:`settle` for the small output of a large step: a few well-sized files instead of a tiny one per task."""
+    return settle(rows.hint("rebalance"))
+
+
 def settle_as_table(rows: DataFrame, label: str) -> DataFrame:
     """:func:`settle` for wide rows. They become Parquet, so that later steps read only the columns they need."""
     spark = rows.sparkSession

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import using
-from candlemill.llm.corpus import TEXT_KEY, WHITE_SPACE, WORD, keyed_texts, settle, unwrap
+from candlemill.llm.corpus import TEXT_KEY, WHITE_SPACE, WORD, keyed_texts, settle, settle_compactly, unwrap
 from candlemill.llm.line_filters import EARLIER_KEY, POSTING
 from candlemill.llm.line_postings import Postings
 from candlemill.llm.line_sets import LINE_KEY, distinct_line_sets
@@ -65,7 +65,7 @@ def remove_similar_lines(
 
 def _matched(texts: DataFrame, postings: Postings, threshold: Fraction) -> DataFrame:
     """The keys of the lines that match an earlier one."""
-    tried = settle(postings.likeliest_partners(threshold))
+    tried = settle_compactly(postings.likeliest_partners(threshold))
     pairs = top_per_group(tried.where(F.isnotnull("earlier_line")), LINE_KEY, ["distance", *EARLIER_KEY], 1)
     matched = _verified(texts, pairs, threshold)
     doubtful = settle(tried.select(*POSTING).join(matched, list(LINE_KEY), "left_anti"))
@@ -96,4 +96,4 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFr
         shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
         return shared * threshold.denominator >= (F.size(sets[0]) + F.size(sets[1]) - shared) * threshold.numerator
 
-    return settle(both.where(using(F.array(own, other), reaches)).select(*LINE_KEY))
+    return settle_compactly(both.where(using(F.array(own, other), reaches)).select(*LINE_KEY))

@@ -140,3 +140,4 @@ def _cut(shared: Broadcast, end_id: int, limits: Limits, batches: Iterable[pa.Re
                 "ids": binary_array(ids, offsets_of(lengths)),
             }
         )
+    pa.default_memory_pool().release_unused()

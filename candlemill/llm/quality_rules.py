@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import using
-from candlemill.llm.corpus import WORD, settle, text_of
+from candlemill.llm.corpus import WORD, settle, settle_compactly, text_of
 from candlemill.operators.skew import Lookup
 
 SYMBOL = r"[#*$%&|<>]"
@@ -36,7 +36,7 @@ def quality_verdicts(
     host = F.col(host) if isinstance(host, str) else host
     signals = docs.select("doc_id", host.alias("host"), F.inline(F.array(quality_signals(text_of()))))
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    judged = settle(signals.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive))
+    judged = settle_compactly(signals.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive))
 
     rates = Lookup(host_failure_rates(judged).select("host", "host_failure_rate"), ["host"])
     host_failed = F.coalesce(F.col("host_failure_rate") > max_host_failure_rate, F.lit(False))

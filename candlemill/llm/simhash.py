@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.components import LINKS, connected_components, spanning_stars
-from candlemill.llm.corpus import settle, text_of, unwrap, wrap
+from candlemill.llm.corpus import settle, settle_compactly, text_of, unwrap, wrap
 from candlemill.operators.ranking import top_per_group
 from candlemill.operators.skew import Lookup, salted_join, task_count
 
@@ -103,11 +103,12 @@ def _identity() -> Column:
 def _classes(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint; and each distinct fingerprint with its ``first`` row and the ``root`` of its group."""
     fingerprint = simhash(text_of(), shingle_words).alias("fingerprint")
-    prints = settle(docs.select("doc_id", _identity().alias("identity"), fingerprint))
+    prints = settle_compactly(docs.select("doc_id", _identity().alias("identity"), fingerprint))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity"))
     distinct = settle(prints.groupBy("fingerprint").agg(first.alias("first")))
     # A repeated task may find another spanning forest, so one is stored before any of it is shuffled.
-    roots = connected_components(settle(fingerprint_links(distinct, radius))).withColumnRenamed("node", "fingerprint")
+    links = settle_compactly(fingerprint_links(distinct, radius))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     return prints, settle(classes)
 

@@ -10,7 +10,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm.batches import binary_array, flat_bytes
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 20 << 20
 _WORDS_PER_CALL = 500
 # First bytes of the UTF-8 forms of all white space.
 _WHITE_SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
