@@ -5,6 +5,7 @@ belongs to the language whose dictionary makes it smallest, unless the runner-up
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -21,6 +22,7 @@ MAX_MODEL_BYTES = 256 << 20
 _CHUNK_BYTES = 1024
 _LEVEL = 5
 _MIN_MATCH = 4
+_OVERSAMPLING = 4
 
 
 def train_dictionaries(labelled: DataFrame, excerpts: int = 512, excerpt_chars: int = 512) -> dict[str, bytes]:
@@ -30,17 +32,21 @@ def train_dictionaries(labelled: DataFrame, excerpts: int = 512, excerpt_chars:
     the middle of its texts, chosen by hash. Rows with a null ``lang`` or without a letter teach nothing, and an
     empty table gives no dictionaries. A model that could exceed :data:`MAX_MODEL_BYTES` is refused.
     """
-    middle = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
-    texts = labelled.select("lang", text_of().alias("text")).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    passages = texts.select("lang", F.substr("text", middle, F.lit(excerpt_chars)).alias("excerpt"))
-
     max_languages = MAX_MODEL_BYTES // (4 * excerpts * excerpt_chars)
     counts = labelled.where(F.isnotnull("lang")).groupBy("lang").count()
-    languages = [row.lang for row in counts.orderBy(F.desc("count"), "lang").take(max_languages + 1)]
+    languages = dict(counts.orderBy(F.desc("count"), "lang").take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"Dictionaries of this size allow {max_languages} languages; take fewer or shorter excerpts")
+    if not languages:
+        return {}
 
-    sample = top_per_group(passages.distinct(), ["lang"], [F.xxhash64("excerpt"), "excerpt"], excerpts)
+    middle = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
+    passages = labelled.select("doc_id", "lang", F.substr(text_of(), middle, F.lit(excerpt_chars)).alias("excerpt"))
+    # Only a few times the passages needed are shuffled, however common a language is.
+    draw = F.xxhash64("doc_id", "excerpt") / 2.0**64 + 0.5
+    rows = F.create_map(*map(F.lit, chain.from_iterable(languages.items())))[F.col("lang")]
+    drawn = passages.where((draw * rows <= _OVERSAMPLING * excerpts) & F.col("excerpt").rlike(r"\p{L}"))
+    sample = top_per_group(drawn.drop("doc_id").distinct(), ["lang"], [F.xxhash64("excerpt"), "excerpt"], excerpts)
     contents = {language: [] for language in languages}
     for row in sorted(sample.collect(), key=lambda row: row.rank):
         contents[row.lang].append(row.excerpt)
