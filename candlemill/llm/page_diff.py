@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.corpus import settle_as_table, text_of
+from candlemill.llm.corpus import settle, settle_as_table, text_of
 from candlemill.llm.html_lines import Zone, text_lines
 from candlemill.operators.ranking import number_rows
 from candlemill.operators.skew import broadcast_if_small, salted_join
@@ -23,11 +23,14 @@ _URL = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?
 
 
 def extract_main_text(pages: DataFrame, max_shared: float = 0.9) -> DataFrame:
-    """For every row of ``page_id``, ``url`` and ``html``: those first two, the main ``text``, and ``n_template_lines``.
+    """For every row of ``page_id``, ``url`` and ``html``: those first two, and the main ``text``, a block per line.
 
-    Lines are joined by a line feed. Paths are compared without query, fragment and final slash, so that a page is never
-    paired with another fetch of itself. A neighbour that shares over ``max_shared`` of a page's characters, its longest
-    line included, is a copy of it, and the neighbour on the other side is taken.
+    ``n_shared_lines`` counts the lines aligned with the neighbour, and ``n_template_lines`` those of them that were
+    deleted. The others are prose of the article, which markup protects.
+
+    Paths are compared without query, fragment and final slash, so that a page is never paired with another fetch of
+    itself. A neighbour that shares over ``max_shared`` of a page's characters, its longest line included, is a copy of
+    it, and the neighbour on the other side is taken.
 
     A page without a neighbour, as with a null ``url``, is judged by its markup alone. Null ``html`` gives empty text.
     Repeated rows get equal results, other columns are ignored, and an empty table stays empty.
@@ -45,12 +48,19 @@ def extract_main_text(pages: DataFrame, max_shared: float = 0.9) -> DataFrame:
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
     parsed = settle_as_table(parsed.withColumns({"page": F.monotonically_increasing_id(), "outline": outline}), "pages")
-    judged = parsed.join(broadcast_if_small(_template_lines(parsed, max_shared)), "page", "left")
+    judged = parsed.join(broadcast_if_small(_shared_lines(parsed, max_shared)), "page", "left")
 
-    template = F.coalesce("template", F.array().cast("array<int>"))
+    shared = F.coalesce("shared", F.array().cast("array<int>"))
+    template = F.filter(shared, lambda index: F.col("zones")[index] != Zone.ARTICLE.value)
     content = F.array_compact(F.transform("zones", lambda zone, index: F.when(zone != Zone.FURNITURE.value, index)))
-    text = F.array_join(F.transform(F.array_except(content, template), lambda index: F.col("lines")[index]), "\n")
-    return judged.select("page_id", "url", text.alias("text"), F.size(template).cast("long").alias("n_template_lines"))
+    kept = F.transform(F.array_except(content, template), lambda index: F.col("lines")[index])
+    return judged.select(
+        "page_id",
+        "url",
+        F.array_join(kept, "\n").alias("text"),
+        F.size(shared).cast("long").alias("n_shared_lines"),
+        F.size(template).cast("long").alias("n_template_lines"),
+    )
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -61,23 +71,21 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return [positions[index] for index in aligned]
 
 
-def _template_lines(parsed: DataFrame, max_shared: float) -> DataFrame:
-    """For each ``page`` that has any, the positions of the undecided lines that it shares with its neighbour."""
+def _shared_lines(parsed: DataFrame, max_shared: float) -> DataFrame:
+    """For each ``page`` that has any, the positions of the lines that it shares with its neighbour."""
 
     @F.pandas_udf("array<int>")
-    def shared_lines(paths: pd.Series, outlines: pd.DataFrame, neighbours: pd.Series) -> pd.Series:
+    def align(paths: pd.Series, outlines: pd.DataFrame, neighbours: pd.Series) -> pd.Series:
         pages = zip(paths, outlines["hashes"], outlines["lengths"], neighbours)
         return pd.Series([_shared_with_nearest(*page, max_shared) for page in pages], dtype=object)
 
     host, path = (F.regexp_extract(text_of("url"), _URL, part) for part in (1, 2))
-    located = parsed.select(
-        "page", "zones", "outline", F.lower(host).alias("host"), F.rtrim(path, F.lit("/")).alias("path")
-    ).where("host != '' AND size(zones) > 0")
-    undecided = located.where(F.array_contains("zones", Zone.UNDECIDED.value))
-    paired = salted_join(undecided, _neighbours(located), ["host", "path"], ["page"])
-    shared = paired.withColumn("shared", shared_lines.asNondeterministic()("path", "outline", "neighbours"))
-    template = F.filter("shared", lambda index: F.col("zones")[index] == Zone.UNDECIDED.value)
-    return shared.select("page", template.alias("template")).where("size(template) > 0")
+    located = parsed.select("page", "outline", F.lower(host).alias("host"), F.rtrim(path, F.lit("/")).alias("path"))
+    located = located.where("host != '' AND size(outline.hashes) > 0")
+    paired = salted_join(located, settle(_neighbours(located)), ["host", "path"], ["page"])
+    # Marked so that the filter does not make Spark align every page twice.
+    shared = paired.select("page", align.asNondeterministic()("path", "outline", "neighbours").alias("shared"))
+    return shared.where("size(shared) > 0")
 
 
 def _neighbours(located: DataFrame) -> DataFrame:

@@ -124,7 +124,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_lines")
+    return extracted.selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_shared_lines", "n_template_lines"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +138,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that resemble an earlier one."""
-    return remove_similar_lines(read_corpus_table(spark, data_dir))
+    return remove_similar_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))

@@ -60,7 +60,7 @@ def test_stored_pages_give_their_articles(spark, data_dir):
         blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
-    assert_same_rows(queries.page_texts(spark, data_dir).drop("n_template_lines"), expected)
+    assert_same_rows(queries.page_texts(spark, data_dir).select("page_id", "url", "text", "n_chars"), expected)
 
 
 def test_each_page_loses_the_template_of_its_own_section(spark):
