@@ -41,7 +41,7 @@ def format_chats(turns: DataFrame, loss_role: str = "assistant", turns_per_part:
         text_of().alias("text"),
     )
     source = source.withColumn("part", F.expr(f"turn div {int(turns_per_part)}")).repartition("conv_id", "part")
-    rendered = source.select("*", F.inline(F.array(_faithful_rendering(F.col("role"), F.col("text")))))
+    rendered = source.withColumn("found", _faithful_rendering(F.col("role"), F.col("text"))).select("*", "found.*")
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     ends = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -13,7 +13,7 @@ from candlemill.llm.page_diff import extract_main_text
 from candlemill.llm.quality_rules import quality_verdicts
 from candlemill.llm.simhash import near_duplicate_groups
 from candlemill.llm.substring_dedup import remove_repeated_substrings
-from candlemill.operators.skew import spread
+from candlemill.operators.skew import Lookup, spread
 from candlemill.sources.inputs import read_table_as_stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -88,25 +88,38 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Parse the output of ``format_chats`` back, and digest each conversation's turns and loss-bearing text.
 
-    Parts are parsed where they lie. Only their results meet, because a SHA-256 cannot be computed in pieces.
+    Parts are parsed where they lie. A SHA-256 cannot be computed in pieces, so the parsed texts of a conversation with
+    several parts have to meet; all others are digested on the spot.
     """
-    turns = chat_format.parse_chat(F.col("text"))
+    part_counts = formatted.groupBy("conv_id").agg(F.count("*").alias("n_parts"))
+    counted = Lookup(part_counts.where("n_parts > 1"), ["conv_id"]).join(formatted, "left", ["part"])
+    # A null id joins nothing, so it is taken for a conversation of several parts.
+    is_whole = F.isnull("n_parts") & F.isnotnull("conv_id")
+
+    def digest_if(condition: Column, texts: Column) -> Column:
+        return F.when(condition, F.sha2(F.array_join(texts, ""), 256)).otherwise(F.array_join(texts, ""))
+
+    text = F.col("text")
+    parsed = counted.withColumns(
+        {"turns": chat_format.parse_chat(text), "loss": chat_format.loss_texts(text, F.col("loss_spans"))}
+    )
     as_lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss = F.array_join(chat_format.loss_texts(F.col("text"), F.col("loss_spans")), "")
-    read_back = F.struct("part", F.array_join(as_lines, "").alias("turns"), loss.alias("loss"))
-    chats = formatted.withColumn("turns", turns).groupBy("conv_id")
-    chats = chats.agg(
+    read_back = F.struct(
+        "part", digest_if(is_whole, as_lines).alias("turns"), digest_if(is_whole, F.col("loss")).alias("loss")
+    )
+    chats = parsed.groupBy("conv_id", "n_parts").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sum(F.length(F.array_join("loss", ""))).alias("loss_chars"),
+        F.sum(F.length(text)).alias("formatted_chars"),
         F.sum("n_escaped").alias("n_escaped"),
     )
     return chats.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.loss", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
+        digest_if(~is_whole, F.col("parts.turns")).alias("turns_sha256"),
+        "loss_chars",
+        digest_if(~is_whole, F.col("parts.loss")).alias("loss_sha256"),
         "formatted_chars",
         "n_escaped",
     )
