@@ -5,7 +5,8 @@ Snapshot keys sort by run time, so an old run that is replayed or arrives late c
 still the newest, while a file that was corrected under its old key replaces what it gave before.
 
 A stored bar has its greatest snapshot in ``source``. ``column_sources`` names an older one for each of ``BAR_VALUES``
-that has it, and is empty text for a value that no snapshot gave. ``source_seq`` is the landing order of a vendor row,
+that has it, and is empty text for a value that no snapshot gave. The two usual cases take no room: the list is empty if
+``source`` gave all values, and null if it gave just the prices. ``source_seq`` is the landing order of a vendor row,
 since the rows of one run may come in separate batches.
 """
 
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 from candlemill.functions.timeframes import TIMEFRAME_OF_CODE, look_up
 from candlemill.operators.ranking import latest_per_key
 from candlemill.operators.skew import fits_broadcast
-from candlemill.schemas import BAR_KEY, BAR_VALUES
+from candlemill.schemas import BAR_KEY, BAR_VALUES, OHLCV
 
 # From stored rows and their updates to the rows to store.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 BAR_VERSION = ("source", "source_seq")
 
+_PRICES_ONLY = f"array({', '.join('NULL' if name in OHLCV else repr('') for name in BAR_VALUES)})"
+
 
 def upsert(
     stored: DataFrame,
@@ -126,18 +129,26 @@ def _merge_values(stored: DataFrame, offers: DataFrame, key: Sequence[str], offe
     """Apply the version rule to one offer per key. ``offered`` has SQL for the source of each value supplied."""
     if "source_seq" not in offers.columns:
         offers = offers.withColumn("source_seq", F.lit(None).cast("long"))
-    older = "old.column_sources[{}]" if "column_sources" in stored.columns else "NULL"
-    held = {name: f"coalesce({older.format(index)}, old.source, '')" for index, name in enumerate(BAR_VALUES)}
+    older = f"coalesce(old.column_sources, {_PRICES_ONLY})" if "column_sources" in stored.columns else _PRICES_ONLY
+    held = {name: f"coalesce(get({older}, {index}), old.source, '')" for index, name in enumerate(BAR_VALUES)}
     in_turn = "(new.source = old.source AND new.source_seq < old.source_seq) IS NOT TRUE"
     newest = "greatest(old.source, new.source)"
-    sources = (f"nullif(greatest({held[name]}, {offered.get(name, 'NULL')}), {newest})" for name in BAR_VALUES)
+
+    each_offered = [offered.get(name, "NULL") for name in BAR_VALUES]
+    stays_prices_only = "old.column_sources IS NULL" if offered.keys() == set(OHLCV) else "false"
+    sources = f"""CASE
+        WHEN new.source IS NULL OR {stays_prices_only} THEN old.column_sources
+        WHEN {" AND ".join(f"{source} = {newest}" for source in dict.fromkeys(each_offered))} THEN array()
+        ELSE zip_with({older}, array({", ".join(each_offered)}),
+                      (held, offered) -> nullif(greatest(coalesce(held, old.source, ''), offered), {newest}))
+    END"""
     merged = {
         **{name: name for name in key},
         **{name: f"IF({offered[name]} >= {held[name]} AND {in_turn}, new.{name}, old.{name})" for name in offered},
         "created_at": "coalesce(old.created_at, new.created_at)",
         "source": newest,
         "source_seq": "greatest(struct(old.source, old.source_seq), struct(new.source, new.source_seq)).source_seq",
-        "column_sources": f"IF(new.source IS NULL, old.column_sources, array({', '.join(sources)}))",
+        "column_sources": sources,
     }
     joined = stored.alias("old").join(offers.alias("new"), list(key), "full_outer")
     return joined.selectExpr(*(f"{merged.get(name, f'old.{name}')} AS {name}" for name in stored.columns))
