@@ -36,8 +36,11 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, name: s
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1, by a range sort if there is an ``order``. One count per partition is collected."""
-    ordered = rows.orderBy(*order) if order else rows
+    """Number all rows from 1, by a range sort if there is an ``order``. One count per partition is collected.
+
+    Rows that tie are ordered by the partition they come from, so that a huge tie is cut into many ranges.
+    """
+    ordered = rows.withColumn("_place", F.spark_partition_id()).orderBy(*order, "_place") if order else rows
     ordered = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     counts = dict(ordered.groupBy(partition).count().collect())

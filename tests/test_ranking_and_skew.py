@@ -23,6 +23,14 @@ def test_rows_are_numbered_across_partitions(spark):
     assert values(number_rows(rows.limit(0), ["name"], "n")) == []
 
 
+def test_a_huge_tie_is_numbered_in_many_tasks(spark):
+    rows = spark.range(3000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 1500) AS value")
+    with as_if_large(spark):
+        numbered = number_rows(rows, ["value"], "n")
+    assert values(numbered, "n", "value") == list(enumerate(values(rows, "value"), 1))
+    assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 1000
+
+
 @pytest.mark.parametrize("limited", [False, True])
 def test_a_sliced_series_ranks_like_one_window(spark, limited):
     draw = random.Random(3)
