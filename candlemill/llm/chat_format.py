@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.arrays import using
 from candlemill.llm.corpus import text_of
+from candlemill.operators.ranking import number_rows
+from candlemill.operators.skew import Lookup
 
 START = "<|im_start|>"
 END = "<|im_end|>"
 
+_TURN_ORDER = ("turn", "role", "text")
 _MARKER_TAIL = r"\|im_(?:start|end)\|>"
 _ESCAPED_AT_LEVEL = {1: rf"<(?={_MARKER_TAIL})", 2: rf"<(?=\\*+{_MARKER_TAIL})"}
 _ESCAPE = rf"<\\(?=\\*+{_MARKER_TAIL})"
@@ -32,7 +35,8 @@ def format_chats(turns: DataFrame, loss_role: str = "assistant", turns_per_part:
     escaping) and ``loss_spans``: the start, from 0, and length in code points of each body of ``loss_role``.
 
     A null role or text is empty, null turns come last, and a null ``conv_id`` is one conversation. Every row is a
-    turn, repeated ones too; rows with one number are ordered by role, then text. Other columns are ignored.
+    turn, repeated ones too; rows with one number are ordered by role, then text. However many rows share a number,
+    a part has fewer than twice ``turns_per_part``. Other columns are ignored, and an empty table stays empty.
     """
     source = turns.select(
         "conv_id",
@@ -40,10 +44,10 @@ def format_chats(turns: DataFrame, loss_role: str = "assistant", turns_per_part:
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    source = source.withColumn("part", F.expr(f"turn div {int(turns_per_part)}")).repartition("conv_id", "part")
+    source = _with_parts(source, int(turns_per_part)).repartition("conv_id", "part")
     rendered = source.withColumn("found", _faithful_rendering(F.col("role"), F.col("text"))).select("*", "found.*")
 
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
     ends = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     header = F.instr("rendered", "\n")
     body = F.struct(
@@ -88,6 +92,21 @@ def unescape(body: Column) -> Column:
     return F.regexp_replace(body, _ESCAPE, "<")
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. A conversation whose repeated numbers would overfill one is numbered afresh."""
+    part = F.expr(f"turn div {turns_per_part}")
+    # Unlike the id, its hash is never null. A collision only renumbers one more conversation.
+    keyed = turns.withColumn("chat", F.xxhash64("conv_id"))
+    overfull = keyed.groupBy("chat", part).count().where(F.col("count") >= 2 * turns_per_part)
+    if overfull.isEmpty():
+        return turns.withColumn("part", part)
+
+    crowded = Lookup(overfull.select("chat").distinct(), ["chat"])
+    tied, others = (crowded.join(keyed, how, _TURN_ORDER).drop("chat") for how in ("left_semi", "left_anti"))
+    renumbered = number_rows(tied, ["conv_id", *_TURN_ORDER], "turn")
+    return others.unionByName(renumbered).withColumn("part", part)
+
+
 def _render(role: Column, text: Column, level: int) -> Column:
     if level:
         role, text = F.url_encode(role), F.regexp_replace(text, _ESCAPED_AT_LEVEL[level], r"<\\")

@@ -69,6 +69,17 @@ def test_a_huge_conversation_comes_in_parts(spark):
     assert_round_trip(rows, formatted)
 
 
+def test_repeated_and_null_turn_numbers_do_not_overfill_a_part(spark):
+    # Made-up chats: one without turn numbers, one without an id, one row many times over, and an ordinary one.
+    rows = [(1, None, ("user", "assistant")[number % 2], f"turn {number}") for number in range(200)]
+    rows += [(None, number % 3, "assistant", f"turn {number}") for number in range(200)]
+    rows += [*[(2, 5, "assistant", "again")] * 200, (2, 0, "user", "first"), (2, 90, "user", "last")]
+    rows += [(3, 0, "user", "hi"), (3, 1, "assistant", "hello")]
+    formatted = format_chats(frame(spark, TURNS, rows), turns_per_part=10)
+    assert formatted.agg(F.max(F.size(parse_chat(F.col("text"))))).first()[0] < 20
+    assert_round_trip(rows, formatted)
+
+
 def test_stored_conversations_survive_the_round_trip(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     assert_round_trip(stored_rows(data_dir, "conversations"), format_chats(turns))
