@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.components import LINKS, connected_components, spanning_stars
 from candlemill.llm.corpus import settle, settle_compactly, text_of, unwrap, wrap
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.skew import Lookup, salted_join, task_count
+from candlemill.operators.skew import Lookup, broadcast_if_small, salted_join, task_count
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -62,12 +62,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
-    It is the one with the smallest ``doc_id``, null last. Among rows that share this id, a hash decides.
+    It is the one with the smallest ``doc_id``, null last. Among rows that share this id, a hash decides. Texts are
+    shuffled only if rows repeat, or if too many leave for their keys to be broadcast.
     """
-    _, classes = _classes(docs, shingle_words, radius)
+    prints, classes = _classes(docs, shingle_words, radius)
     firsts = classes.groupBy("root").agg(F.min("first").alias("first")).select("first.identity")
-    staying = wrap(docs, identity=_identity()).join(firsts, "identity", "left_semi")
-    return unwrap(top_per_group(staying, ["identity"], [F.xxhash64(F.col("row").cast("string"))], 1))
+    rows, identities = wrap(docs, identity=_identity()), prints.groupBy("identity").count()
+    if not identities.where("count > 1").isEmpty():
+        # Ahead of the join, where each task drops its own repeats before any is shuffled.
+        rows = top_per_group(rows, ["identity"], [F.xxhash64(F.col("row").cast("string"))], 1)
+    leaving = broadcast_if_small(identities.select("identity").join(firsts, "identity", "left_anti"))
+    return unwrap(rows.join(leaving, "identity", "left_anti"))
 
 
 def fingerprint_links(

@@ -83,5 +83,12 @@ def test_one_row_of_each_group_stays(spark):
     assert values(staying, "doc_id") == [None, -7, 1, 2, 5, 6, 6, 8, 20]
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, small_dir):
+    staying = drop_near_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    with as_if_large(spark):
+        assert "hashpartitioning" not in plan_of(staying)
+    assert values(staying, "doc_id") == sorted({name for *_, name in plain_groups(stored_rows(small_dir))})
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
