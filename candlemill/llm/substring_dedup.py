@@ -4,8 +4,9 @@ A column-wise transform takes a round for every symbol of its longest string, an
 transform of a corpus. So documents are cut into short overlapping pieces, keyed such that equal windows share a key:
 
 1. Only the keys are shuffled. A piece whose key occurs once holds no repeated window, and is left where it is.
-2. The other pieces are shuffled by key. Tasks build the Burrows-Wheeler transform and the common prefixes of their
-   pieces. Suffixes that share a window's length are neighbours there, and the earliest of each such block is reported.
+2. The other pieces are shuffled by key, and equal ones are reduced to the earliest. If that leaves a key just once, its
+   piece is reported whole. For the rest, tasks build the Burrows-Wheeler transform and the common prefixes. Suffixes
+   that share a window's length are neighbours there, and the earliest of each such block is reported.
 3. In each document, the windows of those pieces that were not reported are repeats, and their bytes are cut out.
 
 Hashes only route pieces; the bytes decide. The result is exact.
@@ -16,6 +17,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,15 +158,38 @@ def _first_windows(window: int, scratch: str, batches: Iterable[pa.RecordBatch])
     for pieces in whole_groups(batches, "anchor", _PIECES_PER_FILE):
         # The sort is stable, so the pieces of an anchor stay in corpus order.
         pieces = _earliest_copies(pieces).sort_by("anchor")
-        bounds = np.append(run_starts(pieces["anchor"].to_numpy()), pieces.num_rows)
-        anchors = slices_by_weight(np.diff(bounds), _PIECES_PER_COLLECTION)
-        parts = [pieces[bounds[some.start] : bounds[some.stop]] for some in anchors]
-        collections = [Collection(part["piece"]) for part in parts]
-        for (bwt, lcp), part, collection in zip(build_transforms(collections, files, folder), parts, collections):
-            rows, shifts, windows = _earliest_of_blocks(collection, bwt, lcp, window)
-            columns = {name: part[name].take(rows) for name in TEXT_KEY}
-            starts = part["start"].to_numpy()[rows] + shifts
-            yield pa.record_batch(columns | {"start": starts.astype(np.int32), "windows": windows.astype(np.int32)})
+        contested = _may_share_a_window(pieces, window)
+        lone = pieces.filter(~contested)
+        yield _window_runs(lone, 0, pc.binary_length(lone["piece"]).to_numpy() - window + 1)
+        if contested.any():
+            yield from _first_in_suffix_order(pieces.filter(contested), window, files, folder)
+
+
+def _may_share_a_window(pieces: pa.RecordBatch, window: int) -> np.ndarray:
+    """False for each piece whose windows can equal neither one another nor those of another piece."""
+    _, _, groups, counts = np.unique_all(pieces["anchor"].to_numpy())
+    # The middle of a piece lies in all its windows. If two of them are equal, it occurs again further on.
+    periodic = [piece.rfind(piece[-window:window]) > len(piece) - window for piece in pieces["piece"].to_pylist()]
+    return (counts[groups] > 1) | periodic
+
+
+def _first_in_suffix_order(
+    pieces: pa.RecordBatch, window: int, files: arrow_fs.FileSystem, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """:func:`_first_windows` by transforms, each over the pieces of some whole anchors."""
+    bounds = np.append(run_starts(pieces["anchor"].to_numpy()), pieces.num_rows)
+    anchors = slices_by_weight(np.diff(bounds), _PIECES_PER_COLLECTION)
+    parts = [pieces[bounds[some.start] : bounds[some.stop]] for some in anchors]
+    collections = [Collection(part["piece"]) for part in parts]
+    for (bwt, lcp), part, collection in zip(build_transforms(collections, files, folder), parts, collections):
+        rows, shifts, windows = _earliest_of_blocks(collection, bwt, lcp, window)
+        yield _window_runs(part.select(_POSITION).take(rows), shifts, windows)
+
+
+def _window_runs(pieces: pa.RecordBatch, shifts: np.ndarray | int, windows: np.ndarray) -> pa.RecordBatch:
+    starts = pieces["start"].to_numpy() + shifts
+    columns = {name: pieces[name] for name in TEXT_KEY}
+    return pa.record_batch(columns | {"start": starts.astype(np.int32), "windows": windows.astype(np.int32)})
 
 
 def _earliest_of_blocks(

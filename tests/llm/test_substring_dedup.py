@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import string
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -96,6 +97,17 @@ def test_shared_and_periodic_passages_equal_brute_force(spark, min_bytes, pieces
     assert_equals_brute_force(spark, rows, min_bytes=min_bytes, pieces_per_key=pieces_per_key)
 
 
+@pytest.mark.parametrize("min_bytes", [12, 100])
+def test_a_repeat_within_a_single_piece_is_found(spark, min_bytes):
+    # Each text has a short period of its own, and ends just before or after its first repeated window.
+    draw, rows = random.Random(min_bytes), []
+    for period in range(1, min_bytes):
+        unit = "".join(draw.choices(string.ascii_letters, k=period))
+        text = (unit * 2 * min_bytes)[: min_bytes + period + draw.randint(-1, 2)]
+        rows += [(period, text), (1000 + period, text)]
+    assert_equals_brute_force(spark, rows, min_bytes=min_bytes)
+
+
 def test_odd_rows_equal_brute_force(spark):
     assert_equals_brute_force(spark, odd_rows(), with_clashing_columns(documents(spark, odd_rows())))
 
