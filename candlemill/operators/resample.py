@@ -1,5 +1,6 @@
 """Building bars from trades, and coarser bars from finer ones."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -17,6 +18,9 @@ USABLE_TICK = "symbol IS NOT NULL AND traded_at IS NOT NULL AND price IS NOT NUL
 # The coarser timeframes that each stored timeframe is rolled up into.
 ROLLUPS = {"1min": ("hourly",), "hourly": ("daily",), "daily": ("weekly", "monthly")}
 
+# A task holds all the bars that it builds, and a trade can open one at every size.
+_TICKS_PER_TASK = 100_000
+
 
 def usable_trades(ticks: DataFrame) -> DataFrame:
     """The ticks that have a symbol, a time and a price, each once however often it was delivered."""
@@ -41,10 +45,15 @@ def bars_from_trades(trades: DataFrame, timeframe: str) -> DataFrame:
 
 
 def resample_ticks(ticks: DataFrame, timeframes: Sequence[str] = BAR_SIZES) -> DataFrame:
-    """Bars at several sizes. Trades are aggregated once, into minutes; all sizes are built from those."""
+    """Bars at several sizes. Trades are aggregated once, into minutes; all sizes are built from those.
+
+    The ticks are counted first, so that more of them make more tasks instead of larger ones.
+    """
     minutes = bars_from_trades(usable_trades(ticks), "1min")
+    # Left to itself, Spark sizes these tasks by the compressed minutes, a small fraction of what they grow into.
+    tasks = max(ticks.sparkSession.sparkContext.defaultParallelism, math.ceil(ticks.count() / _TICKS_PER_TASK))
     # A symbol has at most 1,440 minutes a day. With those in one task, only weeks and months shuffle again.
-    by_day = minutes.withColumn("_day", F.col("ts").cast("date")).repartition("symbol", "_day")
+    by_day = minutes.withColumn("_day", F.col("ts").cast("date")).repartition(tasks, "symbol", "_day")
     within_days = [size for size in timeframes if size not in CALENDAR_UNITS]
     across_days = [size for size in timeframes if size in CALENDAR_UNITS]
     parts = [
