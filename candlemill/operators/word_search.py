@@ -1,72 +1,152 @@
 """Exact lexical search through an inverted index.
 
-Texts are sets of words, scored by cosine: the words that two share, over the geometric mean of their sizes. A query
-first scores the shortest documents of each of its words, which sets a score to beat. With all sets in order of rarity,
-a pair can share no more words than follow its rarest shared one. Most postings, above all those of common words, are
-thereby known to be useless before they are joined.
+Texts are sets of words, scored by cosine: the words that two share, over the geometric mean of their sizes. Common
+words link most queries with a fixed share of all documents, so no plan here makes a row per pair. Queries are dealt
+into lanes and documents into shards of bounded size, and a tile is one of each. Its task indexes the shard, streams the
+lane past it and gives out ``k`` rows per query, of which the best over all shards stay.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.ranking import top_per_group
-from candlemill.operators.skew import Lookup, salted_join
-from candlemill.session import materialize
 
-# Bounds are compared with this much allowance for rounding.
-_ROUNDING = 1e-12
+# About how many words of documents a task holds at most, and how many words of queries it streams past them.
+_SHARD_WORDS = 1 << 22
+_LANE_WORDS = 1 << 21
+# What a task spends on keeping the bitmaps of the words that were asked for last.
+_BITMAP_BYTES = 64 << 20
 
 
 def most_similar_sets(queries: DataFrame, documents: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``id`` and ``similarity`` of the ``k`` best documents for each query.
 
-    Both tables have distinct ``words``; rows without any take no part. Ties go to the smaller id, so a query that few
-    documents share a word with is filled up with the first documents, at similarity 0.
+    Both tables have distinct ``words``; rows without any, or without an id, take no part. Ties go to the smaller id,
+    so a query that few documents share a word with is filled up with the first documents, at similarity 0.
+    """
+    queries = queries.where("query_id IS NOT NULL AND size(words) > 0").select("query_id", "words")
+    documents = documents.where("id IS NOT NULL AND size(words) > 0").select("id", "words")
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    lanes = max(math.ceil(_word_count(queries) / _LANE_WORDS), math.isqrt(cores))
+    shards = max(math.ceil(_word_count(documents) / _SHARD_WORDS), cores // lanes, 1)
+
+    stored = documents.selectExpr(
+        "*", f"explode(sequence(0, {lanes - 1})) AS lane", f"pmod(hash(id, words), {shards}) AS shard"
+    )
+    asking = queries.selectExpr(
+        "*", f"pmod(hash(query_id), {lanes}) AS lane", f"explode(sequence(0, {shards - 1})) AS shard"
+    )
+    tiles = stored.unionByName(asking, allowMissingColumns=True)
+    tiles = tiles.repartitionById(lanes * shards, F.col("lane") * shards + F.col("shard"))
+    tiles = tiles.select("query_id", "id", "words").sortWithinPartitions(F.isnull("id"))
+    schema = tiles.select("query_id", "id", F.lit(0.0).alias("similarity")).schema
+    found = tiles.mapInArrow(partial(_search_tile, k), schema)
+    best = top_per_group(found, ["query_id"], [F.desc("similarity"), "id"], k)
+    return best.select("query_id", "rank", "id", "similarity")
+
+
+def _word_count(sets: DataFrame) -> int:
+    return sets.agg(F.sum(F.size("words"))).first()[0] or 0
+
+
+def _search_tile(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A tile brings its documents first, and then its queries, which have no ``id``."""
+    documents = []
+    for batch in batches:
+        stored = batch.num_rows - batch["id"].null_count
+        documents.append(batch[:stored])
+        if stored < batch.num_rows:
+            shard = _Shard(pa.concat_batches(documents))
+            documents.clear()
+            yield from (shard.search(queries, k) for queries in chain([batch[stored:]], batches))
+
+
+class _Shard:
+    """An inverted index of some documents, which are numbered by id.
+
+    A set of documents is the bits of an integer. Shorter documents have higher bits, and then those with smaller ids,
+    so of the documents that share equally many words with a query the best are the highest bits.
     """
-    sets = documents.where("size(words) > 0").selectExpr("id", "sort_array(words) AS held")
-    documents = top_per_group(sets, ["held"], ["id"], k)
-    documents = materialize(documents.selectExpr("id", "held", "size(held) AS length"))
-    queries = materialize(queries.where("size(words) > 0").selectExpr("query_id", "words AS asked"))
-    postings = documents.select("id", "length", F.explode("held").alias("word"))
-    vocabulary = Lookup(_vocabulary(postings, k), ["word"])
-    terms = queries.select("query_id", F.explode("asked").alias("word"))
-    terms = materialize(_by_rarity(vocabulary, terms, "query_id"))
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.distinct())
-        with_documents = salted_join(pairs, documents, ["id"], ["query_id"])
-        both = salted_join(with_documents, queries, ["query_id"], ["id"], counted_on=pairs)
+
+    def __init__(self, documents: pa.RecordBatch):
+        documents = documents.sort_by("id")
+        lengths = documents["words"].value_lengths().to_numpy()
+        self._ids, self._lengths = documents["id"], lengths.tolist()
+        self._rows = np.argsort(lengths, kind="stable")[::-1].tolist()
+        words = documents["words"].flatten().dictionary_encode(null_encoding="encode")
+        codes = words.indices.to_numpy()
+        self._vocabulary = words.dictionary
+        self._postings = np.argsort(self._rows).astype(np.int32).repeat(lengths)[np.argsort(codes)]
+        self._starts = np.append(0, np.bincount(codes).cumsum())
+
+    def search(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """``query_id``, ``id`` and ``similarity`` of this shard's ``k`` best documents for each query."""
+        holders = lru_cache(8 * _BITMAP_BYTES // max(len(self._rows), 1))(self._holders)
+        codes = pc.index_in(queries["words"].flatten(), self._vocabulary).fill_null(-1).to_numpy()
+        sizes = queries["words"].value_lengths().to_numpy().astype(np.int64)
+        hits = [
+            (query, row, shared, self._lengths[row])
+            for query, (size, end) in enumerate(zip(sizes.tolist(), sizes.cumsum().tolist()))
+            for row, shared in self._best((holders(code) for code in codes[end - size : end].tolist() if code >= 0), k)
+        ]
+        query, row, shared, length = np.array(hits, np.int64).reshape(-1, 4).T
         # Squared, a score is one correctly rounded fraction, so equal scores are equal numbers.
-        squared = "pow(size(array_intersect(asked, held)), 2) / (bigint(size(asked)) * length)"
-        scored = both.selectExpr("query_id", "id", "size(asked) AS size", f"sqrt({squared}) AS similarity")
-        return top_per_group(scored, ["query_id"], [F.desc("similarity"), "id"], k)
-
-    first_ids = F.lit([row.id for row in documents.select("id").orderBy("id").take(k)]).cast("array<long>")
-    seeds = terms.select("query_id", F.explode("shortest").alias("id"))
-    seeds = seeds.union(queries.select("query_id", F.explode(first_ids)))
-    leading = materialize(best_of(seeds))
-    to_beat = leading.where(F.col("rank") == k).selectExpr("query_id", "size", f"similarity - {_ROUNDING} AS to_beat")
-
-    # Of the documents that share only one word with a query, the best are among the seeds.
-    terms = terms.join(to_beat, "query_id").where(f"left > 1 AND holders > {k}")
-    terms = terms.where("left / sqrt(size * bigint(greatest(left, least_length))) >= to_beat")
-    terms = terms.selectExpr("word", "query_id", "size", "to_beat", "left AS asked_left")
-    postings = _by_rarity(vocabulary, postings, "id").where("left > 1")
-    postings = materialize(postings.select("word", "id", "length", "left"))
-    within_bound = "least(left, asked_left) / sqrt(bigint(size) * length) >= to_beat"
-    met = salted_join(postings, terms, ["word"], ["id"]).where(within_bound)
-    found = best_of(met.select("query_id", "id").union(leading.select("query_id", "id")))
-    return found.select("query_id", "rank", "id", "similarity")
-
-
-def _vocabulary(postings: DataFrame, k: int) -> DataFrame:
-    """For each word, how many ``holders`` it has, the ids of the ``k`` ``shortest``, and their ``least_length``."""
-    shortest = top_per_group(postings, ["word"], ["length", "id"], k).groupBy("word")
-    shortest = shortest.agg(F.collect_list("id").alias("shortest"), F.min("length").alias("least_length"))
-    return shortest.join(postings.groupBy("word").agg(F.count("*").alias("holders")), "word")
-
-
-def _by_rarity(vocabulary: Lookup, words: DataFrame, owner: str) -> DataFrame:
-    """The known words of each ``owner``, each with how many are ``left`` from it on, going from rare to common."""
-    left = F.expr(f"row_number() OVER (PARTITION BY {owner} ORDER BY holders DESC, word)")
-    return vocabulary.join(words, "inner", [owner]).withColumn("left", left)
+        similarity = np.sqrt(shared**2 / (sizes[query] * length))
+        return pa.record_batch(
+            {"query_id": queries["query_id"].take(query), "id": self._ids.take(row), "similarity": similarity}
+        )
+
+    def _holders(self, code: int) -> int:
+        bits = self._postings[self._starts[code] : self._starts[code + 1]]
+        bitmap = np.zeros(len(self._rows) // 8 + 1, np.uint8)
+        np.add.at(bitmap, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+        return int.from_bytes(bitmap.tobytes(), "little")
+
+    def _best(self, holders: Iterable[int], k: int) -> list[tuple[int, int]]:
+        """The row and the number of shared words of the ``k`` best documents, from the holders of each asked word."""
+        best = []
+        for shared, documents in _by_count(holders):
+            # No document is shorter than what it shares.
+            if len(best) == k and -shared > best[-1][0]:
+                break
+            while documents:
+                bit = documents.bit_length() - 1
+                row = self._rows[bit]
+                hit = (-(shared**2) / self._lengths[row], row, shared)
+                if len(best) == k and hit > best[-1]:
+                    break
+                best = sorted([*best, hit])[:k]
+                documents ^= 1 << bit
+        found = {row: shared for _, row, shared in best}
+        unrelated = [(row, 0) for row in range(min(k, len(self._rows))) if row not in found]
+        return [*found.items(), *unrelated][:k]
+
+
+def _by_count(bitmaps: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Each positive count, from the greatest down, with the bits that are set in just so many of the bitmaps."""
+    # All bits are counted at once: plane i holds binary digit i of every count.
+    planes, anywhere = [], 0
+    for carry in bitmaps:
+        anywhere |= carry
+        for digit, plane in enumerate(planes):
+            planes[digit], carry = plane ^ carry, plane & carry
+            if not carry:
+                break
+        else:
+            planes.append(carry)
+    pending = [(len(planes), 0, anywhere)]
+    while pending:
+        digits, count, bits = pending.pop()
+        if bits and digits:
+            ones = bits & planes[digits - 1]
+            pending += [(digits - 1, 2 * count, bits ^ ones), (digits - 1, 2 * count + 1, ones)]
+        elif bits:
+            yield count, bits

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.operators import cell_search, neighbours, retrieval, skew
+from candlemill.operators import cell_search, neighbours, retrieval, skew, word_search
 from candlemill.operators.encoders import distinct_words, hashing_encoder, sentence_encoder
 from candlemill.operators.vector_cells import Extent
 from candlemill.operators.word_search import most_similar_sets
@@ -15,7 +15,17 @@ from candlemill.queries import vectors
 from candlemill.sources import layouts
 from candlemill.sources.stored_table import StoredTable
 from candlemill.sources.vector_index import load_index
-from tests.support import CREATED_AT, LOADED_AT, assert_same_rows, at, data_files, frame, table, values
+from tests.support import (
+    CREATED_AT,
+    LOADED_AT,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    session_settings,
+    table,
+    values,
+)
 
 BY_CELLS = {"max_broadcast_queries": 0}
 
@@ -295,6 +305,39 @@ def test_the_inverted_index_equals_brute_force(spark):
     assert_same_rows(most_similar_sets(*tables, 4), best_by_shared_words(queries, documents, 4))
 
 
+def word_tables(spark, queries, documents):
+    sides = {"query_id": queries, "id": documents}
+    return [frame(spark, f"{key} long, words array<string>", rows) for key, rows in sides.items()]
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_common_words_do_not_make_the_shuffles_grow_with_the_pairs(spark):
+    draw, words, written = random.Random(6), [f"w{number}" for number in range(30)], []
+    for count in (200, 800):
+        queries, documents = ([(n, draw.sample(words, 8)) for n in range(count)] for _ in range(2))
+        before = shuffled_bytes(spark)
+        found = most_similar_sets(*word_tables(spark, queries, documents), 5)
+        assert_same_rows(found, best_by_shared_words(queries, documents, 5))
+        written.append(shuffled_bytes(spark) - before)
+    assert 0 < written[1] < 5 * written[0]
+
+
+@pytest.mark.parametrize("count", [0, 2, 120])
+def test_small_shards_and_batches_give_the_same_documents(spark, monkeypatch, count):
+    monkeypatch.setattr(word_search, "_SHARD_WORDS", 150)
+    monkeypatch.setattr(word_search, "_LANE_WORDS", 150)
+    draw, words = random.Random(count), [f"w{number}" for number in range(60)]
+    queries, documents = ([(-n, draw.sample(words, draw.randint(1, 20))) for n in range(size)] for size in (40, count))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = most_similar_sets(*word_tables(spark, queries, [*documents, (None, words)]), 5)
+        assert_same_rows(found, best_by_shared_words(queries, documents, 5))
+
+
 def test_stored_questions_retrieve_what_brute_force_does(spark, data_dir):
     queries, documents = (
         values(spark.read.parquet(f"{data_dir}/{name}.parquet").select(key, distinct_words(text)))
