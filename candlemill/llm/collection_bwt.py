@@ -16,6 +16,8 @@ from candlemill.llm.batches import flat_bytes
 
 # Rounds that a collection goes through each time it is read from one file and written to the next.
 _ROUNDS_PER_PASS = 24
+# Entries are moved in blocks, whose temporary arrays stay in the cache and need no fresh pages.
+_BLOCK = 1 << 14
 
 
 class Collection:
@@ -33,39 +35,57 @@ class Collection:
         self._before = np.zeros((self.longest + 1, len(strings)), np.uint8)
         self._before[1:].T[np.arange(self.longest) < self.lengths[:, None]] = data + 1
         self.prefix_type = np.min_scalar_type(self.longest + 1)
+        self._entry_type = np.dtype(np.uint32 if len(data) + len(strings) < 1 << 24 else np.uint64)
         # The sorted places of the newest suffixes, and the strings that they belong to.
         self._places = self._owners = np.empty(0, np.int64)
 
-    def insert_column(self, offset: int, bwt: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add the suffixes that start at ``offset`` to the transform of those that start after it."""
+    def insert_columns(self, offsets: range, bwt: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the suffixes that start at the falling ``offsets`` to the transform of those that start after them."""
+        # Insertions never reorder the suffixes that are there, so one sort of their entries serves all rounds.
+        entries = np.sort(np.delete(self._entries(bwt, np.arange(len(bwt))), self._places))
         symbols = bwt[self._places]
+        buffers = np.empty((2, len(bwt) + len(offsets) * len(self.lengths)), entries.dtype)
+        for offset in offsets:
+            merged = buffers[offset % 2, : len(lcp)]
+            lcp = self._insert_column(offset, symbols, entries, lcp, merged)
+            entries, symbols = merged, self._before[offset].take(self._owners)
+        bwt = np.empty(len(lcp), np.uint8)
+        bwt[_places_of(entries)], bwt[self._places] = entries >> _place_bits(entries.dtype), symbols
+        return bwt, lcp
+
+    def _entries(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Each symbol above its place: sorted, these give the order of the suffixes that the symbols extend."""
+        return symbols.astype(self._entry_type) << _place_bits(self._entry_type) | places.astype(self._entry_type)
+
+    def _insert_column(
+        self, offset: int, symbols: np.ndarray, entries: np.ndarray, lcp: np.ndarray, merged: np.ndarray
+    ) -> np.ndarray:
+        """Extend the newest suffixes by their ``symbols``, and return the new common prefixes.
+
+        The sorted ``entries`` lack those of the newest suffixes. ``merged`` is filled with both, at their new places.
+        """
         by_symbol = np.argsort(symbols, kind="stable")
-        # Each symbol above its place: sorted, these give the new order of the suffixes that the symbols extend.
-        entries = np.arange(len(bwt), dtype="<u4" if len(bwt) < 1 << 24 else "<u8")
-        entries.view(np.uint8)[entries.itemsize - 1 :: entries.itemsize] = bwt
-        newest = entries[self._places]
-        entries.sort()
-        ranks = np.empty_like(self._places)
-        ranks[by_symbol] = np.searchsorted(entries, newest[by_symbol])
-
-        # A new suffix's neighbours extend the nearest suffixes that have the same symbol before them.
-        padded = np.append(lcp, lcp.dtype.type(0))
-        with_above = _shared_after_extension(padded, entries.take(ranks - 1, mode="clip"), newest)
-        with_below = _shared_after_extension(padded, newest, entries.take(ranks + 1, mode="clip"))
+        newest = self._entries(symbols, self._places).take(by_symbol)
+        ranks = np.searchsorted(entries, newest) + np.arange(len(newest))
 
         # Empty suffixes sort first, in the order in which their strings joined.
         joining = np.flatnonzero(self.lengths == offset)
         active = len(self._owners) + len(joining)
-        self._places = np.concatenate([np.arange(len(self._owners), active), active + ranks[by_symbol]])
-        self._owners = np.concatenate([joining, self._owners[by_symbol]])
+        self._places = np.concatenate([np.arange(len(self._owners), active), active + ranks])
+        self._owners = np.concatenate([joining, self._owners.take(by_symbol)])
 
-        is_old = np.ones(active + len(bwt), bool)
+        is_old = np.ones(active + len(lcp), bool)
         is_old[self._places] = False
-        new_bwt, new_lcp = np.empty(len(is_old), np.uint8), np.zeros(len(is_old) + 1, lcp.dtype)
-        new_bwt[is_old], new_lcp[:-1][is_old] = bwt, lcp
-        new_bwt[self._places] = self._before[offset, self._owners]
-        new_lcp[active + ranks], new_lcp[active + ranks + 1] = with_above, with_below
-        return new_bwt, new_lcp[:-1]
+        new_lcp = np.zeros(len(is_old) + 1, lcp.dtype)
+        merged[is_old[active:]], merged[ranks], new_lcp[:-1][is_old] = entries, newest, lcp
+
+        # A new suffix's neighbours extend the nearest suffixes that have the same symbol before them.
+        padded = np.append(lcp, lcp.dtype.type(0))
+        new_lcp[active + ranks] = _shared_after_extension(padded, merged.take(ranks - 1, mode="clip"), newest)
+        new_lcp[active + ranks + 1] = _shared_after_extension(padded, newest, merged.take(ranks + 1, mode="clip"))
+
+        _make_room(merged, self._places)
+        return new_lcp[:-1]
 
     def suffix_ranks(self, bwt: np.ndarray, offsets: int) -> np.ndarray:
         """From the finished transform, the suffix-array rank of each string's suffixes at the first ``offsets``."""
@@ -94,9 +114,8 @@ def build_transforms(
             previous, current = current, f"{own}/from-column-{top}"
             with files.open_input_stream(previous) as source, files.open_output_stream(current) as target:
                 for index, collection in enumerate(collections):
-                    bwt, lcp = _read(source, sizes[index], collection)
-                    for offset in range(min(top, collection.longest), max(top - _ROUNDS_PER_PASS, -1), -1):
-                        bwt, lcp = collection.insert_column(offset, bwt, lcp)
+                    offsets = range(min(top, collection.longest), max(top - _ROUNDS_PER_PASS, -1), -1)
+                    bwt, lcp = collection.insert_columns(offsets, *_read(source, sizes[index], collection))
                     target.write(bwt.tobytes() + lcp.tobytes())
                     sizes[index] = len(bwt)
             files.delete_file(previous)
@@ -111,10 +130,27 @@ def _read(source: pa.NativeFile, size: int, collection: Collection) -> tuple[np.
     return bwt, np.frombuffer(source.read(size * collection.prefix_type.itemsize), collection.prefix_type)
 
 
+def _place_bits(entry_type: np.dtype) -> int:
+    return 8 * (entry_type.itemsize - 1)
+
+
+def _places_of(entries: np.ndarray) -> np.ndarray:
+    return entries & (1 << _place_bits(entries.dtype)) - 1
+
+
+def _make_room(entries: np.ndarray, taken: np.ndarray) -> None:
+    """Move the place of every entry down by the number of new suffixes above it, whose places are ``taken``."""
+    gaps = np.diff(np.concatenate([[-1], taken, [len(entries) + len(taken)]])) - 1
+    shifts = np.arange(len(gaps), dtype=np.min_scalar_type(len(gaps))).repeat(gaps)
+    for start in range(0, len(entries), _BLOCK):
+        block = entries[start : start + _BLOCK]
+        block += shifts.take(_places_of(block), mode="wrap")
+
+
 def _shared_after_extension(lcp: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """The common prefix of the suffixes of two entries, once each has got its symbol."""
-    place_mask = (1 << 8 * (upper.itemsize - 1)) - 1
+    # reduceat also scans from the end of each range to the start of the next, unless that lies before it.
     bounds = np.empty(2 * len(upper), np.int64)
-    bounds[::2], bounds[1::2] = upper & place_mask, lower & place_mask
-    alike = (upper < lower) & (upper ^ lower <= place_mask)
-    return (np.minimum.reduceat(lcp, bounds + 1)[::2] + 1) * alike
+    bounds[-2::-2], bounds[::-2] = _places_of(upper), _places_of(lower)
+    alike = (upper < lower) & (upper ^ lower < 1 << _place_bits(upper.dtype))
+    return (np.minimum.reduceat(lcp, bounds + 1)[-2::-2] + 1) * alike

@@ -14,8 +14,8 @@ MIN_WINDOW = 8
 
 _BLOCK = 1 << 14
 _POSITION_BITS = 20
-# Odd multipliers with well-mixed bits, one for each doubling of a gram from 8 bytes to 32.
-_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# Odd multipliers with well-mixed bits, one for each doubling of a gram from 8 bytes to 64.
+_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xFF51AFD7ED558CCD)
 
 
 class Runs(NamedTuple):
@@ -28,12 +28,12 @@ class Runs(NamedTuple):
     recurs: np.ndarray
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int) -> Runs:
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram_share: float = 0.5) -> Runs:
     """Every window of ``window`` bytes of the texts between ``offsets``, in runs of fewer than ``window`` windows.
 
-    No text may be shorter than a window.
+    No text may be shorter than a window. Grams are as long as fits in ``gram_share`` of a window, and at least 8 bytes.
     """
-    gram = 32 if window >= 64 else 16 if window >= 32 else 8
+    gram = next((size for size in (64, 32, 16) if size <= gram_share * window), 8)
     blocks = range(0, len(data) - window + 1, _BLOCK)
     changes, places, anchors = map(np.concatenate, zip(*(_anchor_changes(data, at, window, gram) for at in blocks)))
 
@@ -65,7 +65,7 @@ def _anchor_changes(data: np.ndarray, first: int, window: int, gram: int) -> tup
     """Among a block of windows, those that begin a new anchor, with that anchor's position and hash."""
     block = data[first : first + _BLOCK + window - 1]
     hashes = np.ndarray(len(block) - 7, "<u8", block, strides=1) * np.uint64(_MULTIPLIERS[0])
-    for width, multiplier in zip((8, 16), _MULTIPLIERS[1:]):
+    for width, multiplier in zip((8, 16, 32), _MULTIPLIERS[1:]):
         if width < gram:
             front = hashes[:-width]
             hashes = ((front ^ (front >> 29)) + hashes[width:]) * np.uint64(multiplier)

@@ -4,9 +4,10 @@ A column-wise transform takes a round for every symbol of its longest string, an
 transform of a corpus. So documents are cut into short overlapping pieces, keyed such that equal windows share a key:
 
 1. Only the keys are shuffled. A piece whose key occurs once holds no repeated window, and is left where it is.
-2. The other pieces are shuffled by key, and equal ones are reduced to the earliest. If that leaves a key just once, its
-   piece is reported whole. For the rest, tasks build the Burrows-Wheeler transform and the common prefixes. Suffixes
-   that share a window's length are neighbours there, and the earliest of each such block is reported.
+2. The other pieces are shuffled by key, and equal ones are reduced to the earliest. A piece that is then alone under
+   its key, or under all its longer anchors, is reported whole. For the rest, tasks build the Burrows-Wheeler transform
+   and the common prefixes. Suffixes that share a window's length are neighbours there, and the earliest of each such
+   block is reported.
 3. In each document, the windows of those pieces that were not reported are repeats, and their bytes are cut out.
 
 Hashes only route pieces; the bytes decide. The result is exact.
@@ -168,9 +169,16 @@ def _first_windows(window: int, scratch: str, batches: Iterable[pa.RecordBatch])
 def _may_share_a_window(pieces: pa.RecordBatch, window: int) -> np.ndarray:
     """False for each piece whose windows can equal neither one another nor those of another piece."""
     _, _, groups, counts = np.unique_all(pieces["anchor"].to_numpy())
+    may_share = counts[groups] > 1
+    alone = pieces["piece"].filter(~may_share).to_numpy(zero_copy_only=False)
     # The middle of a piece lies in all its windows. If two of them are equal, it occurs again further on.
-    periodic = [piece.rfind(piece[-window:window]) > len(piece) - window for piece in pieces["piece"].to_pylist()]
-    return (counts[groups] > 1) | periodic
+    may_share[~may_share] = [piece.rfind(piece[-window:window]) > len(piece) - window for piece in alone]
+    if may_share.any():
+        # A short anchor is often a common phrase. Equal windows agree in their anchors of any length.
+        runs = anchored_runs(*flat_bytes(pieces["piece"].filter(may_share)), window, gram_share=1)
+        _, _, groups, counts = np.unique_all(runs.anchor)
+        may_share[np.flatnonzero(may_share)] = np.bincount(runs.text, runs.recurs | (counts[groups] > 1)) > 0
+    return may_share
 
 
 def _first_in_suffix_order(

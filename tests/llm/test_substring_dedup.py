@@ -14,7 +14,7 @@ from candlemill.llm import queries
 from candlemill.llm.batches import flat_bytes
 from candlemill.llm.collection_bwt import Collection, build_transforms
 from candlemill.llm.minimizers import anchored_runs
-from candlemill.llm.substring_dedup import remove_repeated_substrings
+from candlemill.llm.substring_dedup import _may_share_a_window, remove_repeated_substrings
 from tests.llm.corpora import documents, in_corpus_order, odd_rows, prose, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, values
 
@@ -59,6 +59,16 @@ def test_the_transform_equals_that_of_sorted_suffixes(tmp_path, groups):
         assert all(suffixes[ranks[index, at]][2:] == (index, at) for index in range(len(strings)) for at in (0, 1))
 
 
+def test_the_transform_of_many_strings_equals_that_of_sorted_suffixes(tmp_path):
+    strings = [prose(number % 200, 40).encode()[number % 7 : 60 + number % 50] for number in range(600)]
+    [(bwt, lcp)] = build_transforms([Collection(pa.array(strings))], LocalFileSystem(), str(tmp_path))
+    suffixes = sorted(
+        (text[at:], -len(text), index, at) for index, text in enumerate(strings) for at in range(len(text) + 1)
+    )
+    assert bwt.tolist() == [strings[index][at - 1] + 1 if at else 0 for *_, index, at in suffixes]
+    assert lcp.tolist() == [0, *(len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:]))]
+
+
 @pytest.mark.parametrize("window", [8, 40, 100])
 def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor(window):
     texts = [prose(1, 9000, 3).encode(), b"ab" * 400, b"z" * window, prose(1, 700, 3).encode()[5:]]
@@ -71,6 +81,16 @@ def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor(window):
     assert runs.windows.max() < window
 
 
+def test_a_shared_phrase_alone_sends_no_piece_into_a_transform():
+    def letters(seed, count):
+        return "".join(random.Random(seed).choices(string.ascii_letters, k=count)).encode()
+
+    with_phrase = [letters(seed, 50) + letters("phrase", 40) + letters(seed + 10, 50) for seed in (1, 2)]
+    with_passage = [letters(seed, 10 * seed) + letters("passage", 100) + letters(seed + 10, 5) for seed in (3, 4)]
+    pieces = pa.record_batch({"anchor": [1, 1, 2, 2, 3], "piece": [*with_phrase, *with_passage, b"abc" * 35]})
+    assert _may_share_a_window(pieces, 100).tolist() == [False, False, True, True, True]
+
+
 def test_digests_equal_brute_force(spark, data_dir):
     removal = plain_removal(sorted(row[:2] for row in stored_rows(data_dir)))
     expected = [
