resample_ticks: let one shuffle serve repeats, minutes and bars

Symptom: The query wrote 136 MB and read 166 MB of shuffle for 25 MB of ticks.
Evidence: Removing repeats, building minutes and gathering days each shuffled about a million rows by a different key (33, 59 and 30 MB), and the last shuffle was read twice.
Fix: Partition the ticks before removing repeats. A quiet symbol gets all its bars in one task; a busy one is partitioned by minute, and a burst within one minute is still spread by tick. At most 10,000 busy symbols are broadcast.
Effect: at 1 GB of input CPU 536 -> 554 s, shuffle 1.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.64 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 201 -> 182 MB; at 6 GB of input CPU 1833 -> 1465 s, shuffle 8.58 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 3.86 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 443 -> 488 s, shuffle 1.30 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.64 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 182 MB.

@@ -11,6 +11,7 @@ from candlemill.functions.timeframes import look_up
 from candlemill.functions.times import BAR_SIZES, CALENDAR_UNITS, bucket_start
 from candlemill.operators.columns import all_present
 from candlemill.schemas import BAR_KEY
+from candlemill.session import materialize
 
 TRADE_COLUMNS = ("tick_id", "symbol", "traded_at", "price", "quantity")
 USABLE_TICK = "symbol IS NOT NULL AND traded_at IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)"
@@ -20,11 +21,15 @@ ROLLUPS = {"1min": ("hourly",), "hourly": ("daily",), "daily": ("weekly", "month
 
 # A task holds all the bars that it builds, and a trade can open one at every size.
 _TICKS_PER_TASK = 100_000
+# A symbol is busy if it has more than this share of a task's ticks.
+_BUSY_SHARE = 0.1
+# Only so many busy symbols are set apart, which bounds their broadcast. With more, all symbols are treated as busy.
+_MAX_BUSY_SYMBOLS = 10_000
 
 
-def usable_trades(ticks: DataFrame) -> DataFrame:
+def usable_trades(ticks: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The ticks that have a symbol, a time and a price, each once however often it was delivered."""
-    return ticks.where(USABLE_TICK).select(*TRADE_COLUMNS).distinct()
+    return ticks.where(USABLE_TICK).select(*TRADE_COLUMNS, *also_by).distinct()
 
 
 def trade_aggregates() -> list[Column]:
@@ -39,19 +44,60 @@ def trade_aggregates() -> list[Column]:
     ]
 
 
-def bars_from_trades(trades: DataFrame, timeframe: str) -> DataFrame:
+def bars_from_trades(trades: DataFrame, timeframe: str, also_by: Sequence[str] = ()) -> DataFrame:
     """One bar per symbol and bucket that has :func:`usable_trades`; ``ts`` is the bucket's start."""
-    return trades.groupBy("symbol", bucket_start(F.col("traded_at"), timeframe).alias("ts")).agg(*trade_aggregates())
+    ts = bucket_start(F.col("traded_at"), timeframe).alias("ts")
+    return trades.groupBy("symbol", *also_by, ts).agg(*trade_aggregates()).drop(*also_by)
 
 
 def resample_ticks(ticks: DataFrame, timeframes: Sequence[str] = BAR_SIZES) -> DataFrame:
     """Bars at several sizes. Trades are aggregated once, into minutes; all sizes are built from those.
 
-    The ticks are counted first, so that more of them make more tasks instead of larger ones.
+    The ticks are counted first, so that more of them make more tasks instead of larger ones. A symbol with few ticks
+    gets all its bars in one task, for a single shuffle. Only the busy ones are cut up by time.
     """
-    minutes = bars_from_trades(usable_trades(ticks), "1min")
-    # Left to itself, Spark sizes these tasks by the compressed minutes, a small fraction of what they grow into.
-    tasks = max(ticks.sparkSession.sparkContext.defaultParallelism, math.ceil(ticks.count() / _TICKS_PER_TASK))
+    ticks = ticks.where(USABLE_TICK)
+    counts = materialize(ticks.groupBy("symbol").count())
+    is_busy = F.col("count") > _BUSY_SHARE * _TICKS_PER_TASK
+    totals = counts.agg(F.sum("count"), F.sum(F.when(is_busy, F.col("count"))), F.count_if(is_busy)).first()
+    all_ticks, busy_ticks, busy_symbols = (total or 0 for total in totals)
+    if busy_ticks == 0:
+        return _resample_whole_symbols(ticks, all_ticks, timeframes)
+    if busy_ticks == all_ticks or busy_symbols > _MAX_BUSY_SYMBOLS:
+        return _resample_by_time(ticks, all_ticks, timeframes)
+
+    busy = F.broadcast(counts.where(is_busy).select("symbol"))
+    quiet_bars = _resample_whole_symbols(ticks.join(busy, "symbol", "left_anti"), all_ticks - busy_ticks, timeframes)
+    return quiet_bars.unionByName(_resample_by_time(ticks.join(busy, "symbol", "left_semi"), busy_ticks, timeframes))
+
+
+def rollup_bars(bars: DataFrame, rollups: Mapping[str, Sequence[str]] = ROLLUPS) -> DataFrame:
+    """Coarser bars from stored ones. Null values are skipped; ``bar_count`` counts all source bars."""
+    sources = bars.where(all_present(BAR_KEY) & F.col("timeframe").isin(*rollups))
+    buckets = look_up(F.col("timeframe"), {source: _buckets(targets) for source, targets in rollups.items()})
+    return _coarsen(sources, buckets, F.count("*").alias("bar_count"))
+
+
+def _task_count(ticks: DataFrame, tick_count: int) -> int:
+    # Left to itself, Spark sizes these tasks by their compressed input, a small fraction of what it grows into.
+    return max(ticks.sparkSession.sparkContext.defaultParallelism, math.ceil(tick_count / _TICKS_PER_TASK))
+
+
+def _resample_whole_symbols(ticks: DataFrame, tick_count: int, timeframes: Sequence[str]) -> DataFrame:
+    # These tasks hold their trades as well as their bars, and whole symbols fill them unevenly, so they get fewer.
+    by_symbol = ticks.repartition(_task_count(ticks, 4 * tick_count), "symbol")
+    minutes = bars_from_trades(usable_trades(by_symbol), "1min")
+    return _coarsen(minutes, _buckets(timeframes), F.sum("tick_count").alias("tick_count"))
+
+
+def _resample_by_time(ticks: DataFrame, tick_count: int, timeframes: Sequence[str]) -> DataFrame:
+    tasks = _task_count(ticks, tick_count)
+    timed = ticks.withColumn("_minute", bucket_start(F.col("traded_at"), "1min"))
+    # The copies of a tick share its minute, so one shuffle serves both their removal and the minute bars.
+    # A burst that would overfill a task needs two, which spread it by tick and sum it up in parts.
+    if timed.groupBy("symbol", "_minute").count().where(F.col("count") > _TICKS_PER_TASK).isEmpty():
+        timed = timed.repartition(tasks, "symbol", "_minute")
+    minutes = bars_from_trades(usable_trades(timed, ["_minute"]), "1min", ["_minute"])
     # A symbol has at most 1,440 minutes a day. With those in one task, only weeks and months shuffle again.
     by_day = minutes.withColumn("_day", F.col("ts").cast("date")).repartition(tasks, "symbol", "_day")
     within_days = [size for size in timeframes if size not in CALENDAR_UNITS]
@@ -64,13 +110,6 @@ def resample_ticks(ticks: DataFrame, timeframes: Sequence[str] = BAR_SIZES) -> D
     return reduce(DataFrame.unionByName, parts)
 
 
-def rollup_bars(bars: DataFrame, rollups: Mapping[str, Sequence[str]] = ROLLUPS) -> DataFrame:
-    """Coarser bars from stored ones. Null values are skipped; ``bar_count`` counts all source bars."""
-    sources = bars.where(all_present(BAR_KEY) & F.col("timeframe").isin(*rollups))
-    buckets = look_up(F.col("timeframe"), {source: _buckets(targets) for source, targets in rollups.items()})
-    return _coarsen(sources, buckets, F.count("*").alias("bar_count"))
-
-
 def _buckets(timeframes: Sequence[str]) -> Column:
     ts = F.col("ts")
     return F.array(
