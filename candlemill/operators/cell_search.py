@@ -5,6 +5,9 @@ cells whose border lies within some share of that distance, its *reach*. A reach
 
 Nearby cells form groups. A query travels once to each group that it visits, with a list of cells, and the vectors of
 the visited cells stream past the waiting queries. Other groups are not read, and other cells not shuffled.
+
+A group's vectors are shuffled once for every lane of queries. Smaller groups draw fewer queries and need fewer lanes,
+but a query may visit more of them. Both sizes are counted, and a comparison takes the one that moves fewer rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,8 +32,13 @@ from candlemill.session import materialize
 _LANE_QUERIES = 8_192
 _SHARD_VECTORS = 1 << 20
 
-_PROBES = "query_id long, embedding array<float>, visits array<struct<cell int, cell_group int, reach double>>"
-_TILE = ["cell_group", "lane", "shard"]
+# The hashes of at most so many vectors are broadcast.
+_MAX_COPIED_VECTORS = 100_000
+
+_GROUPINGS = ("cell_group", "small_group")
+_VISIT = "struct<cell int, cell_group int, small_group int, reach double>"
+_PROBES = f"query_id long, embedding array<float>, visits array<{_VISIT}>"
+_TILE = ["tile_group", "lane", "shard"]
 
 
 @dataclass(frozen=True)
@@ -53,9 +61,20 @@ class VectorIndex:
 
 
 def first_copies(members: DataFrame, copies: int) -> DataFrame:
-    """Of equal vectors those with the smallest ids. No other can be among anyone's so many nearest."""
+    """Of equal vectors those with the smallest ids. No other can be among anyone's so many nearest.
+
+    Hashes are counted first, so that only the vectors with too many copies need to be shuffled.
+    """
+
+    def cut(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["hash", "embedding"], ["id"], copies).select(members.columns)
+
     hashed = members.withColumn("hash", F.xxhash64("embedding"))
-    return top_per_group(hashed, ["hash", "embedding"], ["id"], copies).drop("hash", "rank")
+    copied = materialize(hashed.groupBy("hash").count().where(F.col("count") > copies).select("hash"))
+    if copied.count() > _MAX_COPIED_VECTORS:
+        return cut(hashed)
+    common, rare = (hashed.join(F.broadcast(copied), "hash", how) for how in ("left_semi", "left_anti"))
+    return cut(common).unionByName(rare.drop("hash"))
 
 
 def index_of(members: DataFrame, anchors: DataFrame, extent: Extent, unit: bool = False) -> VectorIndex:
@@ -64,13 +83,7 @@ def index_of(members: DataFrame, anchors: DataFrame, extent: Extent, unit: bool
     used = number_rows(used, ["cell"], "number")
     group_count = max(task_count(members), extent.rows // _SHARD_VECTORS)
     leaders = extent.share(used.where(F.col("number") <= group_count))
-
-    def join_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell_group", pa.array(leaders.nearest(blocks.as_matrix(batch["point"]))[0]))
-
-    schema = "cell int, point array<double>, size long, cell_group int"
-    cells = materialize(used.drop("number").mapInArrow(join_leaders, schema))
+    cells = materialize(_join_leaders(used.drop("number"), leaders, "cell_group"))
     return VectorIndex(extent, cells, with_groups(members, cells), unit)
 
 
@@ -85,7 +98,14 @@ class CellSearch:
     def __init__(self, index: VectorIndex, k: int):
         self._index = index
         self._k = k
-        self._cells = Centres(index.cells, index.extent.cell_count, index.extent.dimension)
+        # A small group has about half as many vectors as a lane has queries. A small store has no use for them.
+        small_count = 2 * index.extent.rows // _LANE_QUERIES
+        if small_count > task_count(index.cells):
+            leaders = index.extent.share(index.cells.orderBy("cell").limit(small_count))
+            self._grouped, self._groupings = materialize(_join_leaders(index.cells, leaders, "small_group")), _GROUPINGS
+        else:
+            self._grouped, self._groupings = index.cells.withColumn("small_group", F.col("cell_group")), ["cell_group"]
+        self._cells = Centres(self._grouped, index.extent.cell_count, index.extent.dimension)
 
     def home_cells(self, queries: DataFrame) -> DataFrame:
         """Send each query to its nearest cells, as few as hold ``k`` vectors between them."""
@@ -100,28 +120,26 @@ class CellSearch:
 
         A crowded group is cut into lanes of queries and shards of vectors, and a tile is one of each.
         """
-        visits = probes.select("*", F.explode(F.array_distinct("visits.cell_group")).alias("cell_group"))
-        lanes = visits.groupBy("cell_group").agg(F.ceil(F.count("*") / _LANE_QUERIES).alias("lanes"))
-        visited = self._index.cells.join(probes.select(F.explode("visits.cell").alias("cell")).distinct(), "cell")
-        shards = F.ceil(F.sum("size") / _SHARD_VECTORS).alias("shards")
-        grid = visited.groupBy("cell_group").agg(shards, F.collect_list("cell").alias("cells"))
-        grid = materialize(grid.join(lanes, "cell_group"))
-
-        asking = Lookup(grid.drop("cells"), ["cell_group"]).join(visits, "inner", ["query_id"])
-        asking = asking.selectExpr(
-            "cell_group",
+        visited = probes.select(F.explode("visits.cell").alias("cell")).distinct()
+        visited = materialize(self._grouped.drop("point").join(visited, "cell"))
+        grids = {grouping: _grid(probes, visited, grouping) for grouping in self._groupings}
+        grouping, grid = min(grids.items(), key=lambda item: _rows_moved(item[1]))
+
+        asking = Lookup(grid.select("tile_group", "lanes", "shards"), ["tile_group"])
+        asking = asking.join(_group_visits(probes, grouping), "inner", ["query_id"]).selectExpr(
+            "tile_group",
             "pmod(xxhash64(query_id), lanes) AS lane",
             "explode(sequence(0L, shards - 1)) AS shard",
             "-1 AS cell",
             "query_id AS id",
             "embedding",
-            "filter(visits, visit -> visit.cell_group = cell_group).cell AS cells",
+            f"filter(visits, visit -> visit.{grouping} = tile_group).cell AS cells",
         )
-        members = self._index.members_of(grid)
-        wanted_cells = Lookup(grid.selectExpr("explode(cells) AS cell", "lanes", "shards"), ["cell"])
+        members = self._index.members_of(visited)
+        wanted_cells = Lookup(grid.selectExpr("explode(cells) AS cell", "tile_group", "lanes", "shards"), ["cell"])
         stored = wanted_cells.join(members, "inner", ["id"])
         stored = stored.selectExpr(
-            "cell_group",
+            "tile_group",
             "explode(sequence(0L, lanes - 1)) AS lane",
             "pmod(xxhash64(id), shards) AS shard",
             "cell",
@@ -133,21 +151,49 @@ class CellSearch:
         return tiles.mapInArrow(partial(_compare_tiles, self._index.unit, self._k), blocks.PAIRS_SCHEMA)
 
 
+def _join_leaders(cells: DataFrame, leaders: Centres, name: str) -> DataFrame:
+    """Add the nearest of the ``leaders`` to each cell, as the column ``name``."""
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(name, pa.array(leaders.nearest(blocks.as_matrix(batch["point"]))[0]))
+
+    return cells.mapInArrow(join, ", ".join(f"{column} {kind}" for column, kind in [*cells.dtypes, (name, "int")]))
+
+
+def _group_visits(probes: DataFrame, grouping: str) -> DataFrame:
+    return probes.select("*", F.explode(F.array_distinct(f"visits.{grouping}")).alias("tile_group"))
+
+
+def _grid(probes: DataFrame, visited: DataFrame, grouping: str) -> DataFrame:
+    """For each ``tile_group``: its visited ``cells``, their ``size`` in ``shards`` and its ``queries`` in ``lanes``."""
+    asking = _group_visits(probes, grouping).groupBy("tile_group").agg(F.count("*").alias("queries"))
+    stored = visited.groupBy(F.col(grouping).alias("tile_group"))
+    stored = stored.agg(F.sum("size").alias("size"), F.collect_list("cell").alias("cells"))
+    cuts = {"lanes": F.ceil(F.col("queries") / _LANE_QUERIES), "shards": F.ceil(F.col("size") / _SHARD_VECTORS)}
+    return materialize(stored.join(asking, "tile_group").withColumns(cuts))
+
+
+def _rows_moved(grid: DataFrame) -> int:
+    """A query counts twice, as its candidates have to come back."""
+    return grid.agg(F.expr("sum(2 * queries * shards + size * lanes)")).first()[0] or 0
+
+
 def _route_home(cells: Centres, unit: bool, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         queries = blocks.as_matrix(batch["embedding"], unit)
-        # For each query, the distance, cell, group and size of its k nearest cells so far.
-        nearest = np.full((4, len(queries), k), np.inf)
+        # For each query, the distance, cell, groups and size of its k nearest cells so far.
+        nearest = np.full((5, len(queries), k), np.inf)
         for block in cells.blocks():
             for part, squared in blocks.squared_distances(queries, block.points):
                 best = np.argpartition(squared, min(k, squared.shape[1]) - 1, axis=1)[:, :k]
-                described = (block[name][best] for name in ("cell", "cell_group", "size"))
+                described = (block[name][best] for name in ("cell", *_GROUPINGS, "size"))
                 found = [np.take_along_axis(squared, best, 1), *described]
                 both = np.concatenate([nearest[:, part], found], axis=2)
                 nearest[:, part] = np.take_along_axis(both, np.argsort(both[:1], axis=2)[..., :k], 2)
-        _, cell, group, size = np.nan_to_num(nearest, posinf=0)
+        _, *places, size = np.nan_to_num(nearest, posinf=0)
         needed = (size > 0) & (size.cumsum(axis=1) - size < k)
-        yield _probes(batch, np.nonzero(needed)[0], cell[needed], group[needed], np.zeros(needed.sum()))
+        yield _probes(batch, np.nonzero(needed)[0], *(place[needed] for place in places), np.zeros(needed.sum()))
 
 
 def _route_abroad(
@@ -169,7 +215,7 @@ def _route_abroad(
                 excess, at_radius = np.maximum(squared - at_home[part] - slack, 0), 2 * apart * radius[part]
                 rows, columns = within = np.nonzero(excess <= reach * at_radius)
                 reaches = excess[within] / np.maximum(at_radius[within], np.finfo(float).tiny)
-                found.append((part.start + rows, block["cell"][columns], block["cell_group"][columns], reaches))
+                found.append((part.start + rows, *(block[name][columns] for name in ("cell", *_GROUPINGS)), reaches))
         rows, cell, *rest = map(np.concatenate, zip(*found))
         visited = batch["visits"]
         visitors = np.repeat(np.arange(len(queries)), visited.value_lengths())
@@ -179,12 +225,17 @@ def _route_abroad(
 
 
 def _probes(
-    queries: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray, groups: np.ndarray, reaches: np.ndarray
+    queries: pa.RecordBatch,
+    rows: np.ndarray,
+    cells: np.ndarray,
+    groups: np.ndarray,
+    small_groups: np.ndarray,
+    reaches: np.ndarray,
 ) -> pa.RecordBatch:
     order = np.argsort(rows, kind="stable")
     asking, starts = np.unique(rows[order], return_index=True)
-    fields = [cells[order].astype(np.int32), groups[order].astype(np.int32), reaches[order]]
-    visits = pa.StructArray.from_arrays(fields, ["cell", "cell_group", "reach"])
+    fields = [*(place[order].astype(np.int32) for place in (cells, groups, small_groups)), reaches[order]]
+    visits = pa.StructArray.from_arrays(fields, ["cell", *_GROUPINGS, "reach"])
     visits = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), visits)
     return queries.select(["query_id", "embedding"]).take(asking).append_column("visits", visits)
 

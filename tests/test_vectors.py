@@ -22,6 +22,7 @@ from tests.support import (
     at,
     data_files,
     frame,
+    plan_of,
     session_settings,
     table,
     values,
@@ -102,6 +103,41 @@ def test_a_search_gives_what_there_is(spark, plan, query_count, stored_count):
     assert_same_rows(found, brute_force(queries, store, 5))
 
 
+@pytest.mark.parametrize(("spread", "grouping"), [(0.01, "small_group"), (100.0, "cell_group")])
+def test_smaller_groups_are_used_only_if_they_move_fewer_vectors(spark, monkeypatch, spread, grouping):
+    monkeypatch.setattr(cell_search, "_LANE_QUERIES", 50)
+    moved, grid_of, used, visits_of = {}, cell_search._grid, [], cell_search._group_visits
+
+    def recording_grid(probes, visited, name):
+        moved[name] = cell_search._rows_moved(grid := grid_of(probes, visited, name))
+        return grid
+
+    def recording_visits(probes, name):
+        used.append(name)
+        return visits_of(probes, name)
+
+    monkeypatch.setattr(cell_search, "_grid", recording_grid)
+    monkeypatch.setattr(cell_search, "_group_visits", recording_visits)
+    draw = np.random.default_rng(3)
+    line = np.arange(900.0).reshape(-1, 1) * np.eye(32)[0] / 100
+    store, queries = (draw.normal(points, spread).astype(np.float32) for points in (line, line[::2]))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        asking, stored = vector_rows(spark, "query_id", queries), vector_rows(spark, "id", store)
+        assert_same_rows(neighbours.nearest(asking, stored, 5, **BY_CELLS), brute_force(queries, store, 5))
+    assert used[-1] == min(moved, key=moved.get) == grouping
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_only_much_copied_vectors_are_shuffled_to_be_cut(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(cell_search, "_MAX_COPIED_VECTORS", most_broadcast, raising=False)
+    kept = [(1, [1.0]), (2, [1.0]), (3, [2.0]), (3, [2.0]), (4, None), (5, None), (6, [])]
+    members = frame(spark, "id long, embedding array<float>", [(9, [1.0]), (8, None), (2, [1.0]), *kept])
+    found = cell_search.first_copies(members, 2)
+    assert values(found) == kept
+    assert ("LeftSemi" in plan_of(found)) == ("Broadcast" in plan_of(found)) == (most_broadcast > 0)
+    assert values(cell_search.first_copies(members.limit(0), 2)) == []
+
+
 def test_copies_are_each_others_neighbours_but_never_their_own(spark):
     found = retrieval.similar_rows(vector_rows(spark, "id", np.ones((40, 3))), k=2)
     expected = [
